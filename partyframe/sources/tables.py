@@ -48,8 +48,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
             names = spark.read.options(**options).csv(data_file).columns
         schema = StructType([StructField(name, StringType(), metadata={_UNTYPED: True}) for name in names])
         options.update(enforceSchema=False)
-    with exact_column_names(spark):
+
+    if len({name.lower() for name in schema.names}) == len(schema):
         return spark.read.schema(schema).options(**options).csv(path)
+    # A scan cannot hold names that differ only in case, unless the whole session is case-sensitive.
+    fields = [StructField(f"_c{index}", field.dataType, metadata=field.metadata) for index, field in enumerate(schema)]
+    return spark.read.schema(StructType(fields)).options(**options).csv(path, enforceSchema=True).toDF(*schema.names)
 
 
 def _can_split_lines(spark: SparkSession, files: Files, path: str) -> bool:
