@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,16 +18,24 @@ def sigmoid(z: Column, kind: str = "real") -> Column:
     """Turn a score into a probability. The polynomials are clipped to [0, 1]; null stays null."""
     if kind not in SIGMOIDS:
         raise ValueError(f"sig_type must be one of {SIGMOIDS}, not {kind!r}")
-    if kind == "real":
-        return 1 / (1 + F.exp(-z))
-    polynomial = 0.5 + z / 4
-    if kind in ("t3", "t5"):
-        polynomial -= F.pow(z, 3) / 48
-    if kind == "t5":
-        polynomial += F.pow(z, 5) / 480
-    return clipped(polynomial, 0.0, 1.0)
+    return 1 / (1 + F.exp(-z)) if kind == "real" else clipped(_polynomial(z, kind), 0.0, 1.0)
+
+
+def sigmoid_of_array(z: np.ndarray, kind: str = "real") -> np.ndarray:
+    """`sigmoid` for the arrays that training computes with."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-z)) if kind == "real" else np.clip(_polynomial(z, kind), 0.0, 1.0)
 
 
 def predicted_class(probability: Column) -> Column:
     """1 from the decision threshold upwards, else 0. Null stays null."""
     return (probability >= DECISION_THRESHOLD).cast("int")
+
+
+def _polynomial(z: Column | np.ndarray, kind: str) -> Column | np.ndarray:
+    value = 0.5 + z / 4
+    if kind in ("t3", "t5"):
+        value = value - z * z * z / 48
+    if kind == "t5":
+        value = value + z * z * z * z * z / 480
+    return value

@@ -38,7 +38,7 @@ def run_regression_training(spark: SparkSession, config: JobConfig) -> dict[str,
 
     def train(joint: JointTable, features: list[str], label: str) -> tuple[Model, dict[str, Any]]:
         trained = train_regression(joint.frame, features, label, params, joint.keys)
-        return trained.model, {"n_rows": trained.n_rows, "batches": trained.batches, "final_loss": trained.final_loss}
+        return trained.model, {"n_rows": trained.n_rows, "epochs": params.epochs, "final_loss": trained.final_loss}
 
     return _run_training(spark, config, train, asdict(params)) | {
         "model_path": config.paths("model_output"),

@@ -1,16 +1,18 @@
 """Training gradient-boosted trees from second-order histograms (Chen and Guestrin 2016).
 
-Features are cut once at their exact quantiles. For each level of a tree, one aggregate sums the
-gradients per node, feature and bin; the best splits are then read off these sums, whose number
-does not depend on the number of rows. Only the smaller child of a split is summed, since its
-sibling's sums are the parent's less its own.
+Features are cut once at their quantiles, which leaves a byte per value. For each level of a tree,
+one pass over the cluster sums the gradients per node, feature and bin. The best splits are read
+off these sums, whose number does not depend on the number of rows. Only the smaller child of a
+split is summed, since its sibling's sums are the parent's less its own.
 """
 
 from __future__ import annotations
 
+import logging
 import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -18,19 +20,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.functions.columns import columns_named, require_columns
-from partyframe.functions.numbers import edges_below_sql, literal_sql, number
+from partyframe.functions.numbers import number
+from partyframe.models.histograms import (
+    GRADIENT,
+    HESSIAN,
+    ROWS,
+    Routes,
+    Sample,
+    Split,
+    advanced,
+    gradient_histograms,
+    routes_to,
+)
 from partyframe.models.objectives import OBJECTIVES, SCORE, NothingToLearn, TrainingParams, labelled_rows
-from partyframe.models.trees import ROOT, Node, TreeModel, sum_of_leaves
-from partyframe.plans.quantiles import exact_quantiles
-from partyframe.plans.storage import cached, checkpointed
+from partyframe.models.trees import ROOT, Node, TreeModel
+from partyframe.plans.blocks import GROUP, Blocks, cached_blocks, pack
+from partyframe.plans.quantiles import quantile_points
+from partyframe.plans.storage import cached
 
 MAX_DEPTH = 30
-TREES_PER_CHECKPOINT = 10
-HISTOGRAM_CELLS_PER_SCAN = 1 << 20
+MAX_BINS = 1024
+HISTOGRAM_BINS_PER_PASS = 1 << 20
+
+# Every pass walks the trees since the last checkpoint, and a checkpoint rewrites all scores.
+TREES_PER_CHECKPOINT = 5
 
 # Gains that differ by less than this share are ties, so the order of summing cannot pick a split.
 _GAIN_NOISE = 1e-10
-_GRADIENT, _HESSIAN, _ROWS = range(3)
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -51,25 +69,16 @@ class BoostingParams(TrainingParams):
     def __post_init__(self) -> None:
         self._require_count("num_boost_round")
         self._require_number("max_depth", f"from 1 to {MAX_DEPTH}", lambda value: 1 <= value <= MAX_DEPTH, whole=True)
-        self._require_number("max_bins", "from 2 to 1024", lambda value: 2 <= value <= 1024, whole=True)
+        self._require_number("max_bins", f"from 2 to {MAX_BINS}", lambda value: 2 <= value <= MAX_BINS, whole=True)
         self._require_number("learning_rate", "above 0", lambda value: value > 0)
         self._require_number("reg_lambda", "0 or more", lambda value: value >= 0)
         for name in ("subsample", "colsample_by_tree"):
             self._require_number(name, "above 0 and at most 1", lambda value: 0 < value <= 1)
         self._require_number("base_score", "a number", lambda value: True)
-        self._require_number("seed", "a whole number of 64 bits", lambda value: abs(value) < 2**63, whole=True)
+        self._require_number("seed", "a whole number", lambda value: True, whole=True)
         self._require_choice("objective", OBJECTIVES)
 
 
-@dataclass(frozen=True)
-class _BinnedFeature:
-    """Bin i of `column` holds the values up to edge i; missing values lie in a bin above all edges."""
-
-    name: str
-    column: str
-    edges: Sequence[float]
-
-
 def train_trees(
     frame: DataFrame,
     features: Sequence[str],
@@ -93,161 +102,131 @@ def train_trees(
     if model.num_trees >= params.num_boost_round:
         return model
 
-    binned, bins = _bin_rows(rows, model, label, row_key, params)
-    for trees in batched(range(model.num_trees, params.num_boost_round), TREES_PER_CHECKPOINT):
-        recent: list[Node] = []
-        with cached(binned):
-            for tree in trees:
-                chosen = _draw_features(list(bins.values()), tree, params)
-                with cached(_gradients(_advanced(binned, recent, bins), chosen, tree, params)) as gradients:
-                    nodes = _grow_tree(gradients, chosen, tree, params)
-                on_tree(nodes)
-                recent += nodes
-            model = replace(model, nodes=[*model.nodes, *recent], num_trees=trees[-1] + 1)
-            if model.num_trees < params.num_boost_round:
-                binned = checkpointed(_advanced(binned, recent, bins))
-    return model
-
-
-def _bin_rows(
+    packed, edges = _binned_blocks(rows, model, label, row_key, params)
+    if packed.select(GROUP).isEmpty():
+        raise NothingToLearn("no row has a usable label")
+
+    nodes = list(model.nodes)
+    for tree_numbers in batched(range(model.num_trees, params.num_boost_round), TREES_PER_CHECKPOINT):
+        with cached_blocks(packed) as blocks:
+            recent: list[Routes] = []
+            for tree_number in tree_numbers:
+                tree = _Tree(tree_number, features, edges, params)
+                tree.grow(blocks, recent)
+                _log.info("tree %d of %d has %d nodes", tree_number + 1, params.num_boost_round, len(tree.nodes))
+                on_tree(tree.nodes)
+                nodes += tree.nodes
+                recent.append(tree.routes())
+            if tree_numbers[-1] + 1 < params.num_boost_round:
+                packed = _with_scores_advanced(blocks, recent)
+    return replace(model, nodes=nodes, num_trees=params.num_boost_round)
+
+
+def _binned_blocks(
     rows: DataFrame, model: TreeModel, label: str, row_key: Sequence[str], params: BoostingParams
-) -> tuple[DataFrame, dict[str, _BinnedFeature]]:
-    """The checkpointed training table: one bin per feature, `label`, `score` so far and `draw`."""
-    columns = {name: f"bin{index}" for index, name in enumerate(model.features)}
-    draw = F.xxhash64(*columns_named(row_key or [*model.features, label])) if params.subsample < 1 else F.lit(0)
+) -> tuple[DataFrame, list[np.ndarray]]:
+    """The checkpointed training blocks, and each feature's edges.
+
+    Bin i holds the values up to edge i. Missing values lie in a bin of their own above all edges.
+    """
+    inputs = [f"x{index}" for index in range(len(model.features))]
     narrow = model.with_score(rows, SCORE).select(
-        *[number(name).alias(alias) for name, alias in columns.items()],
         number(label).alias("label"),
-        F.col(SCORE).alias("score"),
-        draw.alias("draw"),
+        SCORE,
+        F.xxhash64(*columns_named(row_key or [*model.features, label])).alias("draw"),
+        *[number(name).alias(alias) for name, alias in zip(model.features, inputs)],
     )
+    bin_type = np.min_scalar_type(params.max_bins)
+    label_type = np.int8 if params.objective == "logistic" else np.float64
+    is_sampled = params.subsample < 1
+
     with cached(narrow):
-        if narrow.isEmpty():
-            raise NothingToLearn("no row has a usable label")
-        points = exact_quantiles(narrow, list(columns.values()), params.max_bins)
-        bins = {
-            name: _BinnedFeature(name, alias, sorted({float(point) for point in points[alias][1:]}))
-            for name, alias in columns.items()
-        }
-        cuts = {one.column: F.expr(f"smallint({edges_below_sql(one.column, one.edges)})") for one in bins.values()}
-        return checkpointed(narrow.withColumns(cuts)), bins
-
-
-def _advanced(binned: DataFrame, nodes: Sequence[Node], bins: Mapping[str, _BinnedFeature]) -> DataFrame:
-    """Add the leaves of further trees to `score`."""
-
-    def goes_left(node: Node) -> str:
-        feature = bins[node.feature]
-        return f"{feature.column} <= {feature.edges.index(node.threshold)}S"
-
-    return binned.withColumn("score", sum_of_leaves("score", nodes, goes_left))
-
-
-def _draw_features(features: list[_BinnedFeature], tree: int, params: BoostingParams) -> list[_BinnedFeature]:
-    wanted = max(1, round(len(features) * params.colsample_by_tree))
-    drawn = random.Random(f"{params.seed}/{tree}").sample(range(len(features)), wanted)
-    return [features[index] for index in sorted(drawn)]
-
-
-def _gradients(binned: DataFrame, features: list[_BinnedFeature], tree: int, params: BoostingParams) -> DataFrame:
-    """The rows drawn for one tree, with the first and second derivative of their loss."""
-    if params.subsample < 1:
-        chance = f"shiftrightunsigned(xxhash64(draw, {literal_sql(params.seed)}, {tree}), 11)"
-        binned = binned.where(f"{chance} < {literal_sql(int(params.subsample * 2**53))}")
-    columns = [feature.column for feature in features]
-    if params.objective == "linear":
-        return binned.selectExpr(*columns, "score - label as gradient", "1D as hessian")
-    predicted = binned.selectExpr(*columns, "label", "1 / (1 + exp(-score)) as p")
-    return predicted.selectExpr(*columns, "p - label as gradient", "p * (1 - p) as hessian")
-
-
-def _grow_tree(gradients: DataFrame, features: list[_BinnedFeature], tree: int, params: BoostingParams) -> list[Node]:
-    shape = (len(features), 1 + max(len(feature.edges) for feature in features))
-    nodes_per_scan = max(1, HISTOGRAM_CELLS_PER_SCAN // (shape[0] * shape[1]))
-    rows = gradients.selectExpr(f"array({', '.join(f.column for f in features)}) as bins", "gradient", "hessian")
-    nodes: list[Node] = []
-    splits: dict[int, tuple[int, int]] = {}
-    waiting: list[tuple[int, np.ndarray]] = []
-
-    def add_leaf(place: int, sums: np.ndarray) -> None:
-        weight = sums[_HESSIAN] + params.reg_lambda
-        value = -params.learning_rate * sums[_GRADIENT] / weight if weight > 0 else 0.0
-        nodes.append(Node(tree, place, leaf_value=float(value), n_rows=int(sums[_ROWS])))
-
-    def add_node(place: int, histogram: np.ndarray) -> None:
-        sums = histogram[0].sum(axis=0)
-        split = _best_split(histogram, params.reg_lambda)
-        if split is None:
-            return add_leaf(place, sums)
-        index, cut = splits[place] = split
-        nodes.append(Node(tree, place, features[index].name, features[index].edges[cut], n_rows=int(sums[_ROWS])))
-        left, right = histogram[index, : cut + 1].sum(axis=0), histogram[index, cut + 1 :].sum(axis=0)
-        if place.bit_length() == params.max_depth:
-            add_leaf(2 * place, left)
-            add_leaf(2 * place + 1, right)
+        points = quantile_points(narrow, inputs, params.max_bins, rank_error=0.25 / params.max_bins)
+        edges = [np.unique(np.array(points[name][1:], float)) for name in inputs]
+
+        def convert(labels: np.ndarray, scores: np.ndarray, draws: np.ndarray, *columns: np.ndarray) -> tuple:
+            bins = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, columns)], bin_type)
+            return bins, labels.astype(label_type), scores, (draws if is_sampled else draws[:0]).view(np.uint64)
+
+        return pack(narrow.withColumn(GROUP, F.lit(0)), convert), edges
+
+
+def _with_scores_advanced(blocks: Blocks, trees: Sequence[Routes]) -> DataFrame:
+    return blocks.map(lambda bins, label, score, draw: (bins, label, advanced(score, trees, bins), draw))
+
+
+class _Tree:
+    """One tree while it grows."""
+
+    def __init__(self, tree_number: int, features: Sequence[str], edges: Sequence[np.ndarray], params: BoostingParams):
+        self.nodes: list[Node] = []
+        self._number, self._features, self._edges, self._params = tree_number, features, edges, params
+        self._splits: dict[int, Split] = {}
+        # The smaller children of splits that may go deeper, each with its parent's histogram.
+        self._waiting: list[tuple[int, np.ndarray]] = []
+
+        chance = random.Random(f"{params.seed}/{tree_number}")
+        drawn = chance.sample(range(len(features)), max(1, round(len(features) * params.colsample_by_tree)))
+        self._sample = Sample(sorted(drawn), params.subsample, chance.getrandbits(64) | 1)
+
+    def grow(self, blocks: Blocks, recent: Sequence[Routes]) -> None:
+        """Split for as long as that lowers the loss. `recent` trees are not yet in the blocks' scores."""
+        n_features, n_bins = len(self._sample.features), 1 + max(map(len, self._edges))
+        nodes_per_pass = max(1, HISTOGRAM_BINS_PER_PASS // (n_features * n_bins))
+        measure = partial(gradient_histograms, recent=recent, sample=self._sample, objective=self._params.objective)
+
+        def histograms(nodes: Sequence[int]) -> np.ndarray:
+            targets = routes_to({node: index for index, node in enumerate(nodes)}, self._splits, elsewhere=-1)
+            shape = (len(nodes), n_features, n_bins, 3)
+            return blocks.sum(partial(measure, targets=targets, shape=shape), shape)
+
+        self._add_node(ROOT, histograms([ROOT])[0])
+        while self._waiting:
+            # Taking the newest first bounds how many histograms wait, however deep the tree is.
+            children, parents = zip(*self._waiting[-nodes_per_pass:])
+            del self._waiting[-nodes_per_pass:]
+            for child, parent, histogram in zip(children, parents, histograms(children)):
+                self._add_node(child, histogram)
+                self._add_node(child ^ 1, parent - histogram)
+        self.nodes.sort(key=lambda node: node.node)
+
+    def routes(self) -> Routes:
+        return routes_to({node.node: node.leaf_value for node in self.nodes if node.feature is None}, self._splits)
+
+    def _add_node(self, node: int, histogram: np.ndarray) -> None:
+        sums, best = histogram[0].sum(axis=0), _best_split(histogram, self._params.reg_lambda)
+        if best is None:
+            self._add_leaf(node, sums)
+            return
+        feature = self._sample.features[best.feature]
+        threshold = float(self._edges[feature][best.cut])
+        self._splits[node] = Split(feature, best.cut)
+        self.nodes.append(Node(self._number, node, self._features[feature], threshold, n_rows=int(sums[ROWS])))
+
+        left, right = (side.sum(axis=0) for side in np.split(histogram[best.feature], [best.cut + 1]))
+        if node.bit_length() == self._params.max_depth:
+            self._add_leaf(2 * node, left)
+            self._add_leaf(2 * node + 1, right)
         else:
-            waiting.append((2 * place + int(right[_ROWS] < left[_ROWS]), histogram))
-
-    add_node(ROOT, _histograms(rows, splits, [ROOT], shape)[0])
-    while waiting:
-        # Taking the newest first bounds how many histograms wait, however deep the tree is.
-        children, parents = zip(*[waiting.pop() for _ in range(min(len(waiting), nodes_per_scan))])
-        for child, parent, histogram in zip(children, parents, _histograms(rows, splits, children, shape)):
-            add_node(child, histogram)
-            add_node(child ^ 1, parent - histogram)
-    return sorted(nodes, key=lambda node: node.node)
-
-
-def _histograms(
-    rows: DataFrame, splits: Mapping[int, tuple[int, int]], targets: Sequence[int], shape: tuple[int, int]
-) -> np.ndarray:
-    """Sums of gradient, hessian and rows, indexed by target node, feature and bin.
-
-    Rows find their node through array literals. Unlike a nested condition, these leave the
-    generated code the same from tree to tree, so it is compiled only once.
-    """
-    # The root has slot 0. Rows rest in the slot of a target, or in the last one if they reach none.
-    places = [*sorted({*splits, *targets}), 0]
-    slots = {place: slot for slot, place in enumerate(places)}
-    feature_at, cut_at = map(_array_sql, zip(*[splits.get(place, (0, 0)) for place in places]))
-    next_slot = _array_sql(
-        [slots.get(2 * place + side if place in splits else place, slots[0]) for place in places for side in (0, 1)]
-    )
-    starts = {place: index * shape[0] * shape[1] for index, place in enumerate(targets)}
-    first_cell = f"{_array_sql([starts.get(place, -1) for place in places])}[slot]"
-
-    walked = rows.selectExpr("*", "0 as slot")
-    for _ in range(max(targets).bit_length() - 1):
-        step = f"{next_slot}[2 * slot + int(bins[{feature_at}[slot]] > {cut_at}[slot])] as slot"
-        walked = walked.selectExpr("bins", "gradient", "hessian", step)
-    cells = walked.selectExpr(
-        "gradient", "hessian", "slot", f"posexplode(if({first_cell} >= 0, bins, null)) as (feature, bin)"
-    )
-    sums = cells.groupBy(F.expr(f"{first_cell} + feature * {shape[1]} + bin as cell")).agg(
-        F.expr("sum(gradient)"), F.expr("sum(hessian)"), F.expr("count(*)")
-    )
-    cell, *totals = (values.to_numpy() for values in sums.toArrow().columns)
-    histograms = np.zeros((len(targets) * shape[0] * shape[1], len(totals)))
-    histograms[cell] = np.column_stack(totals)
-    return histograms.reshape(len(targets), *shape, len(totals))
-
+            self._waiting.append((2 * node + int(right[ROWS] < left[ROWS]), histogram))
 
-def _array_sql(values: Sequence[int]) -> str:
-    return f"array({', '.join(map(str, values))})"
+    def _add_leaf(self, node: int, sums: np.ndarray) -> None:
+        weight = sums[HESSIAN] + self._params.reg_lambda
+        value = -self._params.learning_rate * sums[GRADIENT] / weight if weight > 0 else 0.0
+        self.nodes.append(Node(self._number, node, leaf_value=float(value), n_rows=int(sums[ROWS])))
 
 
-def _best_split(histogram: np.ndarray, reg_lambda: float) -> tuple[int, int] | None:
-    """The feature and last left bin that lower the loss most, the first on ties; None if none does."""
+def _best_split(histogram: np.ndarray, reg_lambda: float) -> Split | None:
+    """The line of the histogram and the cut that lower the loss most, the first on ties; None if none does."""
     left = histogram.cumsum(axis=1)
     right = left[:, -1:] - left
 
     def merit(sums: np.ndarray) -> np.ndarray:
-        weight = sums[..., _HESSIAN] + reg_lambda
-        return sums[..., _GRADIENT] ** 2 / np.where(weight > 0, weight, np.inf)
+        weight = sums[..., HESSIAN] + reg_lambda
+        return sums[..., GRADIENT] ** 2 / np.where(weight > 0, weight, np.inf)
 
-    merits = np.where((left[..., _ROWS] > 0) & (right[..., _ROWS] > 0), merit(left) + merit(right), 0.0)
+    merits = np.where((left[..., ROWS] > 0) & (right[..., ROWS] > 0), merit(left) + merit(right), 0.0)
     good_enough = merits.max() * (1 - _GAIN_NOISE)
     if good_enough <= merit(left[0, -1]):
         return None
-    feature, cut = np.argwhere(merits >= good_enough)[0]
-    return int(feature), int(cut)
+    return Split(*np.argwhere(merits >= good_enough)[0].tolist())

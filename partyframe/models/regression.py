@@ -1,45 +1,53 @@
 """Training logistic and linear regressions.
 
-Each update of the weights is one distributed aggregate, and only sums per feature leave the
-cluster. Weights start at zero, and the bias is never penalized.
+Each pass is one sum over the cluster, of which only a few numbers per feature come back. Weights
+start at zero. The bias is the last coefficient, and is never penalized.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from partyframe.functions.columns import quoted, require_columns
 from partyframe.functions.numbers import all_present
-from partyframe.functions.sigmoids import SIGMOIDS, sigmoid
-from partyframe.models.linear import DEFAULT_SIGMOID, LinearModel, weighted_sum
+from partyframe.functions.sigmoids import SIGMOIDS, sigmoid_of_array
+from partyframe.models.linear import DEFAULT_SIGMOID, LinearModel
 from partyframe.models.objectives import OBJECTIVES, NothingToLearn, TrainingParams, labelled_rows
+from partyframe.plans.blocks import GROUP, cached_blocks, pack, rows_per_block
 from partyframe.plans.moments import joint_moments
 from partyframe.plans.storage import cached
 
 PENALTIES = ("none", "l1", "l2")
 SOLVERS = ("gradient", "newton")
 
-# Every batch is a Spark job, so `batch_size` grows where it would give more batches than this.
-MAX_BATCHES_FROM_SIZE = 32
-
 # A rise of the loss below this share of it is noise from summing, not a step that went too far.
 _LOSS_NOISE = 1e-13
 _SMALLEST_STEP = 2.0**-40
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RegressionParams(TrainingParams):
-    """Training settings.
+    """Training settings. `l2_norm` is the strength of either penalty.
+
+    By default an epoch is one update over all rows. There are two ways to update more often:
 
-    An epoch is one update over all rows, unless `batches` or `batch_size` splits it. The `newton`
-    solver ignores those, `epochs` and `learning_rate`: it runs until no component of the gradient
-    exceeds `tolerance`, and needs the exact sigmoid.
+    - `batches` splits the rows into so many parts. The whole cluster works on one after the other.
+    - `batch_size` updates after so many rows, which is too few to share out. The rows are dealt
+      into shards of some thousands; all shards descend at the same time, and their weights are
+      averaged after each epoch (McDonald, Hall and Mann 2010).
+
+    The `newton` solver ignores these, `epochs` and `learning_rate`. It runs until no component of
+    the gradient exceeds `tolerance`, and needs the exact sigmoid.
     """
 
     epochs: int = 5
@@ -65,18 +73,28 @@ class RegressionParams(TrainingParams):
         self._require_choice("reg_type", OBJECTIVES)
         self._require_choice("penalty", PENALTIES)
         self._require_choice("solver", SOLVERS)
+        if self.batches and self.batch_size:
+            raise ValueError("give either batches or batch_size, not both")
         if self.solver == "newton" and (self.reg_type != "logistic" or self.sig_type != "real" or self.penalty == "l1"):
             raise ValueError("the newton solver needs reg_type 'logistic', sig_type 'real' and no l1 penalty")
 
 
 @dataclass(frozen=True)
 class TrainedRegression:
-    """A model, its training rows and batches per epoch and, from the newton solver, its mean log loss."""
+    """A model, the number of its training rows, and their mean loss without the penalty.
+
+    The loss is the squared error of a linear model, or the log loss under the exact sigmoid.
+    """
 
     model: LinearModel
     n_rows: int
-    batches: int
-    final_loss: float | None = None
+    final_loss: float
+
+
+class _Fit(NamedTuple):
+    coefficients: np.ndarray
+    n_rows: int
+    loss: float
 
 
 def train_regression(
@@ -93,118 +111,94 @@ def train_regression(
     """
     require_columns(frame, row_key)
     complete = labelled_rows(frame, features, label, params.reg_type).where(all_present(features))
-    inputs = [f"x{index}" for index in range(len(features))]
-    values = [f"double({quoted(name)}) as {alias}" for name, alias in zip([*features, label], [*inputs, "y"])]
-    draw = f"xxhash64({', '.join(map(quoted, row_key or [*features, label]))})"
-
-    batches, loss = 1, None
+    rows = complete.selectExpr(
+        f"double({quoted(label)}) as y",
+        *[f"double({quoted(name)}) as x{index}" for index, name in enumerate(features)],
+        f"xxhash64({', '.join(map(quoted, row_key or [*features, label]))}) as draw",
+    )
     if params.solver == "newton":
-        coefficients, n_rows, loss = _by_newton(complete.selectExpr(*values), inputs, params)
-    elif params.reg_type == "linear" and not (params.batches or params.batch_size):
-        coefficients, n_rows = _by_moments(complete.selectExpr(*values), params)
+        solve = _by_newton
+    elif params.batch_size:
+        solve = _by_shards
+    elif params.reg_type == "linear" and not params.batches:
+        solve = _by_moments
     else:
-        batches = params.batches or _batch_count(complete, params.batch_size)
-        rows = complete.selectExpr(*values, f"pmod({draw}, {batches}) as batch")
-        coefficients, n_rows = _by_scans(rows, inputs, batches, params)
-    *weights, bias = coefficients.tolist()
+        solve = partial(_by_batches, batches=params.batches or 1)
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        fit = solve(rows, np.zeros(len(features) + 1), params)
+    if not np.isfinite(fit.coefficients).all():
+        raise ValueError("training diverged; scale the features or lower the learning_rate")
+    _log.info("trained on %d rows to a mean loss of %g", fit.n_rows, fit.loss)
+    *weights, bias = fit.coefficients.tolist()
     model = LinearModel(list(features), weights, bias, params.reg_type, params.sig_type)
-    return TrainedRegression(model, n_rows, batches, loss)
+    return TrainedRegression(model, fit.n_rows, float(fit.loss))
 
 
-def _batch_count(rows: DataFrame, batch_size: int | None) -> int:
-    return max(1, min(math.ceil(rows.count() / batch_size), MAX_BATCHES_FROM_SIZE)) if batch_size else 1
+def _by_batches(rows: DataFrame, point: np.ndarray, params: RegressionParams, batches: int) -> _Fit:
+    """Gradient descent with one pass per update. A pass reads only the blocks of its own batch."""
+    grouped = rows.selectExpr("* except (draw)", f"pmod(draw, {batches}) as {GROUP}")
+    with cached_blocks(pack(grouped.sortWithinPartitions(GROUP) if batches > 1 else grouped, _as_matrix)) as blocks:
+        sizes = blocks.group_sizes()
+        n_rows = _checked_count(sum(sizes.values()))
+        for batch in sorted(sizes) * params.epochs:
+            gradient = blocks.sum(partial(_gradient_sum, point=point, params=params), point.shape, batch)
+            point = _updated(point, gradient / sizes[batch], params)
+        return _Fit(point, n_rows, blocks.sum(partial(_loss_sum, point=point, params=params), ()) / n_rows)
 
 
-def _penalty_gradient(coefficients: np.ndarray, params: RegressionParams) -> np.ndarray:
-    weights = coefficients[:-1]
-    pull = {"none": np.zeros_like(weights), "l1": np.sign(weights), "l2": weights}[params.penalty]
-    return np.append(params.l2_norm * pull, 0.0)
-
-
-def _descend(
-    gradient: Callable[[np.ndarray, int], np.ndarray], width: int, batches: Sequence[int], params: RegressionParams
-) -> np.ndarray:
-    """Gradient descent on `width` coefficients, of which the last is the bias."""
-    if not batches:
-        raise NothingToLearn("no row has a usable label and all features")
-    coefficients = np.zeros(width)
-    for _ in range(params.epochs):
-        for batch in batches:
-            with np.errstate(over="ignore", invalid="ignore"):
-                slope = gradient(coefficients, batch) + _penalty_gradient(coefficients, params)
-                coefficients = coefficients - params.learning_rate * slope
-            if not np.isfinite(coefficients).all():
-                raise ValueError("training diverged; scale the features or lower the learning_rate")
-    return coefficients
-
-
-def _by_scans(rows: DataFrame, inputs: list[str], batches: int, params: RegressionParams) -> tuple[np.ndarray, int]:
-    # Sorted by batch, the cache's block statistics let each update skip the other batches' rows.
-    with cached(rows.sortWithinPartitions("batch") if batches > 1 else rows) as stored:
-        sizes = dict(stored.groupBy("batch").count().collect())
-
-        def gradient(coefficients: np.ndarray, batch: int) -> np.ndarray:
-            scored = stored.where(f"batch = {batch}").withColumn(
-                "z", weighted_sum(coefficients[-1], coefficients[:-1], inputs)
-            )
-            fitted = sigmoid(F.col("z"), params.sig_type) if params.reg_type == "logistic" else F.col("z")
-            errors = scored.withColumn("error", fitted - F.col("y"))
-            sums = errors.selectExpr(*[f"sum(error * {name})" for name in inputs], "sum(error)").first()
-            return np.array(sums) / sizes[batch]
-
-        return _descend(gradient, len(inputs) + 1, sorted(sizes), params), sum(sizes.values())
-
-
-def _by_moments(rows: DataFrame, params: RegressionParams) -> tuple[np.ndarray, int]:
-    """The gradient of the squared error is linear in the weights, so one scan serves every epoch."""
-    moments = joint_moments(rows.selectExpr("* except (y)", "1D as one", "y"))
-    products, targets = moments.mean_products[:-1, :-1], moments.mean_products[:-1, -1]
-    batches = [0] if moments.count else []
-    return _descend(lambda point, _: products @ point - targets, len(targets), batches, params), moments.count
-
-
-def _by_newton(rows: DataFrame, inputs: list[str], params: RegressionParams) -> tuple[np.ndarray, int, float]:
-    """Newton's method, halving any step that raises the loss. It takes about six scans."""
-    ridge = np.diag(_penalty_gradient(np.ones(len(inputs) + 1), params))
+def _by_shards(rows: DataFrame, point: np.ndarray, params: RegressionParams) -> _Fit:
+    """Descent in small batches with one pass per epoch. Each shard is one block, in the order of its draws."""
     with cached(rows):
-        n_rows, lowest, highest = rows.selectExpr("count(*)", "min(y)", "max(y)").first()
-        if lowest == highest:
+        n_rows, shard_size = _checked_count(rows.count()), max(rows_per_block(len(rows.columns)) // 2, 1)
+        if params.batch_size > shard_size:
+            return _by_batches(rows, point, params, math.ceil(n_rows / params.batch_size))
+
+        dealt = rows.selectExpr("*", f"pmod(draw, {math.ceil(n_rows / shard_size)}) as {GROUP}").repartition(GROUP)
+        ordered = dealt.sortWithinPartitions(GROUP, "draw", *rows.columns[:-1]).drop("draw")
+        with cached_blocks(pack(ordered, _as_matrix)) as blocks:
+            for _ in range(params.epochs):
+                point = blocks.sum(partial(_shard_epoch, point=point, params=params), point.shape) / n_rows
+            return _Fit(point, n_rows, blocks.sum(partial(_loss_sum, point=point, params=params), ()) / n_rows)
+
+
+def _by_moments(rows: DataFrame, point: np.ndarray, params: RegressionParams) -> _Fit:
+    """The gradient of the squared error is linear in the weights, so one pass serves every epoch."""
+    moments = joint_moments(rows.selectExpr("* except (draw)", "1D as one"))
+    n_rows = _checked_count(moments.count)
+    for _ in range(params.epochs):
+        # A row's error is the product of its values, label first, with -1 and the coefficients.
+        point = _updated(point, moments.mean_products[1:] @ np.append(-1, point), params)
+    error = np.append(-1, point)
+    return _Fit(point, n_rows, max(error @ moments.covariance @ error, 0.0) + (error @ moments.mean) ** 2)
+
+
+def _by_newton(rows: DataFrame, point: np.ndarray, params: RegressionParams) -> _Fit:
+    """Newton's method, halving any step that raises the loss. It takes about six passes."""
+    ridge = np.diag(_penalty_gradient(np.ones_like(point), params))
+    with cached_blocks(pack(rows.selectExpr("* except (draw)", f"0 as {GROUP}"), _as_matrix)) as blocks:
+        n_rows, positives = blocks.sum(lambda _, labels: np.array([len(labels), labels.sum()]), [2])
+        if not 0 < positives < n_rows:
             raise NothingToLearn("the loss has no minimum unless both labels occur")
 
-        def measure(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-            loss, gradient, curvature = _log_loss_derivatives(rows, inputs, point)
-            return loss + point @ ridge @ point / 2, gradient + ridge @ point, curvature + ridge
+        def measure(trial: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            derivatives = partial(_log_loss_derivatives, point=trial, params=params)
+            means = blocks.sum(derivatives, [len(trial) + 1] * 2) / n_rows
+            return means[-1, -1] + trial @ ridge @ trial / 2, means[-1, :-1] + ridge @ trial, means[:-1, :-1] + ridge
 
-        point = np.zeros(len(ridge))
-        loss, gradient, curvature = measure(point)
-        length = 1.0
+        (loss, gradient, curvature), length = measure(point), 1.0
         while np.abs(gradient).max() > params.tolerance:
             if length < _SMALLEST_STEP:
                 raise ValueError("the gradient stays above the tolerance; scale the features or raise the tolerance")
             trial = point - length * _newton_step(gradient, curvature)
-            measured = measure(trial)
-            level = measured[0] <= loss * (1 + _LOSS_NOISE) and np.abs(measured[1]).max() < np.abs(gradient).max()
-            if measured[0] < loss * (1 - _LOSS_NOISE) or level:
-                point, (loss, gradient, curvature), length = trial, measured, 1.0
+            new_loss, new_gradient, new_curvature = measure(trial)
+            is_lower = new_loss < loss * (1 - _LOSS_NOISE)
+            is_flatter = new_loss <= loss * (1 + _LOSS_NOISE) and np.abs(new_gradient).max() < np.abs(gradient).max()
+            if is_lower or is_flatter:
+                point, loss, gradient, curvature, length = trial, new_loss, new_gradient, new_curvature, 1.0
             else:
                 length /= 2
-    return point, n_rows, float(loss - point @ ridge @ point / 2)
-
-
-def _log_loss_derivatives(
-    rows: DataFrame, inputs: list[str], point: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean log loss, its gradient and its second derivatives, as moments of derived columns."""
-    terms = rows.withColumn("z", weighted_sum(point[-1], point[:-1], inputs)).selectExpr(
-        *inputs,
-        "exp(-abs(z)) as odds",
-        "sqrt(odds) / (1 + odds) as root_weight",
-        "if(z >= 0, 1, odds) / (1 + odds) - y as error",
-        "log1p(odds) + (greatest(z, 0) - y * z) as loss",
-    )
-    derived = [f"{factor} * {name} as {factor}_{name}" for factor in ("root_weight", "error") for name in [*inputs, 1]]
-    moments, width = joint_moments(terms.selectExpr(*derived, "loss")), len(point)
-    return moments.mean[-1], moments.mean[width:-1], moments.mean_products[:width, :width]
+    return _Fit(point, int(n_rows), loss - point @ ridge @ point / 2)
 
 
 def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
@@ -212,3 +206,58 @@ def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     scale = np.sqrt(np.diag(curvature))
     scale = np.where(scale > 0, scale, 1.0)
     return np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, rcond=1e-14)[0] / scale
+
+
+def _checked_count(n_rows: int) -> int:
+    if not n_rows:
+        raise NothingToLearn("no row has a usable label and all features")
+    return n_rows
+
+
+def _penalty_gradient(point: np.ndarray, params: RegressionParams) -> np.ndarray:
+    weights = point[:-1]
+    pull = {"none": np.zeros_like, "l1": np.sign, "l2": np.positive}[params.penalty](weights)
+    return np.append(params.l2_norm * pull, 0.0)
+
+
+def _updated(point: np.ndarray, mean_gradient: np.ndarray, params: RegressionParams) -> np.ndarray:
+    return point - params.learning_rate * (mean_gradient + _penalty_gradient(point, params))
+
+
+def _as_matrix(labels: np.ndarray, *features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block: its `inputs`, with a line for each feature and one of ones for the bias, and its labels."""
+    return np.stack([*features, np.ones_like(labels)]), labels
+
+
+def _gradient_sum(inputs: np.ndarray, labels: np.ndarray, point: np.ndarray, params: RegressionParams) -> np.ndarray:
+    scores = point @ inputs
+    fitted = sigmoid_of_array(scores, params.sig_type) if params.reg_type == "logistic" else scores
+    return inputs @ (fitted - labels)
+
+
+def _loss_sum(inputs: np.ndarray, labels: np.ndarray, point: np.ndarray, params: RegressionParams) -> np.ndarray:
+    scores = point @ inputs
+    if params.reg_type == "linear":
+        return np.sum((scores - labels) ** 2)
+    return np.sum(np.logaddexp(0, np.where(labels == 1, -scores, scores)))
+
+
+def _shard_epoch(inputs: np.ndarray, labels: np.ndarray, point: np.ndarray, params: RegressionParams) -> np.ndarray:
+    """The coefficients after an epoch on one shard, weighted by its rows."""
+    for start in range(0, len(labels), params.batch_size):
+        batch = slice(start, start + params.batch_size)
+        # Dividing by the full size keeps a short last batch from counting for more than its rows.
+        gradient = _gradient_sum(inputs[:, batch], labels[batch], point, params) / min(params.batch_size, len(labels))
+        point = _updated(point, gradient, params)
+    return point * len(labels)
+
+
+def _log_loss_derivatives(
+    inputs: np.ndarray, labels: np.ndarray, point: np.ndarray, params: RegressionParams
+) -> np.ndarray:
+    """The summed second derivatives, above a line with the gradient and, last, the loss itself."""
+    fitted = sigmoid_of_array(point @ inputs)
+    sums = np.zeros((len(point) + 1, len(point) + 1))
+    sums[:-1, :-1] = (inputs * (fitted * (1 - fitted))) @ inputs.T
+    sums[-1] = *(inputs @ (fitted - labels)), _loss_sum(inputs, labels, point, params)
+    return sums

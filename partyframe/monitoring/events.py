@@ -43,17 +43,15 @@ def microseconds_between(start: str | Column, end: str | Column) -> Column:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add `problem` and, where that is null, the `PARSED_COLUMNS`. Works on streams too."""
-    fields = dict.fromkeys(["stage", "progress", "error_type"], "string")
-    read = with_json_object(messages, "payload", "_body", fields).withColumn(
-        "_time", F.regexp_extract("sent_at", _SENT_AT, 1).try_cast("timestamp_ntz")
-    )
-    return read.selectExpr(
+    timed = messages.withColumn("_time", F.regexp_extract("sent_at", _SENT_AT, 1).try_cast("timestamp_ntz"))
+    fields = {"stage": "string", "progress": "double", "error_type": "string"}
+    return with_json_object(timed, "payload", "_body", fields).selectExpr(
         "* except (_body, _time)",
         """case when execution_id is null then 'no_execution_id' when status is null then 'no_status'
                 when _time is null then 'bad_time' when _body is null then 'bad_payload' end as problem""",
         "if(problem is null, _time, null) as event_time",
         "if(problem is null, _body.stage, null) as stage",
-        "if(problem is null, try_cast(_body.progress as double), null) as progress",
+        "if(problem is null, _body.progress, null) as progress",
         "if(problem is null, _body.error_type, null) as error_type",
     )
 
@@ -140,9 +138,9 @@ def delivery_gaps(events: DataFrame) -> DataFrame:
 def lost_stages(events: DataFrame) -> DataFrame:
     """Each `stage`, with its `stage_no`, that a successful execution passed but that never arrived."""
     stages = F.lit(list(EXPECTED_STAGES))
+    stage_bit = F.call_function("shiftleft", F.lit(1), F.array_position(stages, F.col("stage")).cast("int"))
     seen = events.groupBy("execution_id").agg(
-        F.bool_or(F.col("status") == "SUCCESS").alias("succeeded"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1), F.array_position(stages, F.col("stage")).cast("int"))).alias("seen"),
+        F.bool_or(F.col("status") == "SUCCESS").alias("succeeded"), F.bit_or(stage_bit).alias("seen")
     )
     expected = seen.where("succeeded").select("*", F.posexplode(stages).alias("index", "stage"))
     return expected.where("getbit(coalesce(seen, 0), index + 1) = 0").selectExpr(

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from partyframe.functions.columns import quoted, require_numeric
 from partyframe.functions.numbers import all_present, edges_below_sql, stacked_numbers
 from partyframe.operators.fitted import column_figures
-from partyframe.plans.quantiles import exact_quantiles
+from partyframe.plans.quantiles import quantile_points
 from partyframe.plans.sketches import approximate_quantiles
 from partyframe.session import local_frame
 
@@ -84,7 +84,7 @@ def fit_quantile_bins(
     """
     _check_bin_count(n_bins)
     require_numeric(frame, columns)
-    points = _sketched_points(frame, columns, n_bins) if approximate else exact_quantiles(frame, columns, n_bins)
+    points = _sketched_points(frame, columns, n_bins) if approximate else quantile_points(frame, columns, n_bins)
     return Bins({name: sorted(set(points.get(name, ()))) for name in columns})
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, IntegralType, NumericType
 from partyframe.functions.columns import require_columns, require_numeric
 from partyframe.functions.numbers import number, present_value
 from partyframe.operators.fitted import ColumnRules, column_figures
-from partyframe.plans.quantiles import exact_quantiles
+from partyframe.plans.quantiles import quantile_points
 
 FILL_STRATEGIES = ("mean", "median", "mode", "constant")
 
@@ -43,7 +43,7 @@ def _means(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 def _medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     require_numeric(frame, columns)
-    return {name: float(points[1]) if points else None for name, points in exact_quantiles(frame, columns, 2).items()}
+    return {name: float(points[1]) if points else None for name, points in quantile_points(frame, columns, 2).items()}
 
 
 def _modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partyframe.functions.columns import require_columns, require_numeric
 from partyframe.functions.numbers import present_value, stacked_numbers
-from partyframe.plans.quantiles import exact_quantiles
+from partyframe.plans.quantiles import quantile_points
 from partyframe.plans.sketches import approximate_quantiles
 from partyframe.session import local_frame
 
@@ -56,7 +56,7 @@ def numeric_moments(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def numeric_statistics(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`numeric_moments` and exact quartiles. It scans several times, so cache a costly input."""
     moments = numeric_moments(frame, columns)
-    rows = [(name, *map(float, points[1:4])) for name, points in exact_quantiles(frame, columns, 4).items() if points]
+    rows = [(name, *map(float, points[1:4])) for name, points in quantile_points(frame, columns, 4).items() if points]
     quartiles = local_frame(frame.sparkSession, rows, "column_name string, q1 double, median double, q3 double")
     return moments.join(quartiles, "column_name", "left")
 

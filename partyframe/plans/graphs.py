@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from partyframe.plans.joins import dimension_join, lookup_join
+from partyframe.plans.joins import dimension_join, lookup_join, measured_size
 from partyframe.plans.storage import checkpointed
 
 # Graphs with at most this many rows and edges are solved inside a task.
@@ -53,11 +53,11 @@ def marked_ancestors(rows: DataFrame, small_size: int = SMALL_GRAPH_SIZE) -> Dat
 def _split_by_size(rows: DataFrame, small_size: int) -> tuple[DataFrame, DataFrame | None]:
     sizes = rows.groupBy("graph").agg(F.sum(F.size("needs") + 1).alias("size"))
     large = sizes.where(F.col("size") > small_size).select("graph")
-    if large.isEmpty():
+    size = measured_size(large)
+    if not size:
         return rows, None
-    large = checkpointed(large)
-    small_rows, large_rows = (dimension_join(rows, large, ["graph"], how) for how in ("left_anti", "left_semi"))
-    return small_rows, checkpointed(large_rows)
+    large_rows = checkpointed(dimension_join(rows, large, ["graph"], "left_semi", size))
+    return dimension_join(rows, large, ["graph"], "left_anti", size), large_rows
 
 
 def _for_each_graph(rows: DataFrame, solve: Callable[[list[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -130,14 +130,15 @@ def _levels_by_joins(rows: DataFrame) -> DataFrame:
         ready = checkpointed(links.groupBy(*_NODE).agg(F.count("need").alias("unmet")).where("unmet = 0").drop("unmet"))
         if ready.isEmpty():
             break
-        widths = ready.groupBy("graph").agg(F.lit(level).alias("level"), F.count("*").alias("width"))
-        levels.append(dimension_join(ready, widths, ["graph"], "inner"))
+        levels.append(ready.withColumn("level", F.lit(level)))
         met = ready.withColumnRenamed("node", "need")
         waiting = links.where("need is null").join(ready, _NODE, "left_anti")
         unmet = lookup_join(links.where("need is not null"), met, ["graph", "need"], "left_anti")
         links = checkpointed(waiting.unionByName(unmet))
-    stuck = links.select(*_NODE).distinct().selectExpr("*", "int(null) as level", "bigint(null) as width")
-    return reduce(DataFrame.unionByName, levels, stuck)
+    stuck = links.select(*_NODE).distinct().selectExpr("*", "int(null) as level")
+    nodes = reduce(DataFrame.unionByName, levels, stuck)
+    widths = checkpointed(nodes.where("level is not null").groupBy("graph", "level").agg(F.count("*").alias("width")))
+    return dimension_join(nodes, widths, ["graph", "level"], "left").select(*_NODE, "level", "width")
 
 
 def _ancestors_by_joins(rows: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ def _ancestors_by_joins(rows: DataFrame) -> DataFrame:
         return lookup_join(links, sets.selectExpr("graph", "node as need", "word", "bits"), ["graph", "need"], "inner")
 
     needed = rows.select("graph", F.explode("needs").alias("node")).distinct()
-    edges = checkpointed(lookup_join(rows, needed, _NODE, "left_semi").selectExpr(*_NODE, "explode(needs) as need").distinct())
+    inner_rows = lookup_join(rows, needed, _NODE, "left_semi")
+    edges = checkpointed(inner_rows.selectExpr(*_NODE, "explode(needs) as need").distinct())
     while not news.isEmpty():
         offers = inherited(edges, news).selectExpr(*_NODE, "word", "bits", "0L as known")
         merged = marks.selectExpr(*_NODE, "word", "bits", "bits as known").union(offers).groupBy(*_NODE, "word")

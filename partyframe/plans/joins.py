@@ -63,12 +63,15 @@ def size_in_bytes(*values: Column) -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*values))) + _ROW_OVERHEAD_BYTES), F.lit(0))
 
 
+def measured_size(frame: DataFrame) -> int:
+    """The `size_in_bytes` of a whole table; 0 if it is empty."""
+    return frame.agg(size_in_bytes(F.col("*"))).first()[0]
+
+
 def dimension_join(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, size: int | None = None
 ) -> DataFrame:
     """A `lookup_join` for a side that is usually small: it is broadcast if its measured size allows."""
-    if size is None:
-        size = dimension.agg(size_in_bytes(F.col("*"))).first()[0]
-    if size <= MAX_BROADCAST_BYTES:
+    if (measured_size(dimension) if size is None else size) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(dimension), list(keys), how)
     return lookup_join(rows, dimension, keys, how)

@@ -22,7 +22,7 @@ _ROW_BITS = 33
 
 
 def numbered(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add column `name`, which counts the rows from 0 without gaps in the given order."""
+    """Sort a table, and add column `name`, which counts its rows from 0 without gaps."""
     marked = checkpointed(frame.orderBy(*order).withColumn("_mark", F.monotonically_increasing_id()))
     block = F.shiftright("_mark", _ROW_BITS).cast("int")
     sizes = dict(marked.groupBy(block).count().collect())

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from partyframe.functions.numbers import stacked_numbers
 from partyframe.session import local_frame
 
-# 32 bands for each factor of e; the offset keeps the bands of tiny numbers away from zero's.
-_BAND = "coalesce(int(signum(value) * (floor(ln(abs(value)) * 32) + 30000)), 0) as band"
+# 128 bands for each factor of e; the offset keeps the bands of tiny numbers away from zero's.
+_BAND = "coalesce(int(signum(value) * (floor(ln(abs(value)) * 128) + 100000)), 0) as band"
 _CELL_SCHEMA = "column_no int, band int, low double, high double, first_rank long, size long, total long"
 CUTS_PER_SCAN = 1 << 16
 
@@ -47,13 +47,16 @@ class _Cell(NamedTuple):
         return next_quantile * (self.total - 1) < (self.first_rank + self.size - 1) * parts
 
 
-def exact_quantiles(
-    frame: DataFrame, columns: Sequence[str], parts: int, cuts_per_scan: int = CUTS_PER_SCAN
+def quantile_points(
+    frame: DataFrame, columns: Sequence[str], parts: int, rank_error: float = 0.0, cuts_per_scan: int = CUTS_PER_SCAN
 ) -> dict[str, list[Fraction]]:
     """The `parts + 1` points that cut each column into equal shares, minimum and maximum included.
 
     Point i lies at sorted position `i * (n - 1) / parts`, interpolated linearly in exact
     arithmetic. Missing values are ignored, and a column without values gets an empty list.
+
+    With a `rank_error`, inner points may be off by this share of the values, which saves scans.
+    Unlike those of a sketch, they still do not depend on chance or on the order of the rows.
     """
     values = stacked_numbers(frame, columns).where("value is not null").selectExpr("*", _BAND)
     settled: dict[int, list[_Cell]] = defaultdict(list)
@@ -61,7 +64,8 @@ def exact_quantiles(
     while cells:
         unsettled = []
         for cell in cells:
-            (unsettled if cell.hides_a_wanted_rank(parts) else settled[cell.column_no]).append(cell)
+            is_coarse = cell.size > rank_error * cell.total and cell.hides_a_wanted_rank(parts)
+            (unsettled if is_coarse else settled[cell.column_no]).append(cell)
         cells = _wanted_cells(_finer_cells(values, unsettled, cuts_per_scan), parts) if unsettled else []
     return {name: _interpolate(settled[index], parts) for index, name in enumerate(columns)}
 

@@ -60,9 +60,8 @@ def psi_sorted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         return numbered(intersect(parties, name), key_order(parties[name]), "place")
 
     matches = dict(zip(parties, concurrently(spark, [partial(sorted_matches, name) for name in parties])))
-    files = {name: rows.orderBy(*key_order(parties[name])).drop("place") for name, rows in matches.items()}
     with Delivery(spark) as delivery:
-        deliver_tables(delivery, files, data.outputs("common"))
+        deliver_tables(delivery, {name: rows.drop("place") for name, rows in matches.items()}, data.outputs("common"))
     return stacked(
         {
             name: rows.selectExpr(f"{ROW_NUMBERS[name]} as row_no", "uid", "place + 1 as sort_position")

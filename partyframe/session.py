@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,6 +26,18 @@ SESSION_DEFAULTS = {
 MAX_CONCURRENT_ACTIONS = 8
 
 
+@dataclass
+class _Override:
+    """A setting's value before it was overridden, and the number of blocks that still need the override."""
+
+    earlier: str | None
+    blocks: int = 0
+
+
+_overrides: WeakKeyDictionary[SparkSession, dict[str, _Override]] = WeakKeyDictionary()
+_overrides_lock = threading.Lock()
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The library also works with any session built elsewhere."""
     builder = SparkSession.builder.appName("partyframe").config(map={**SESSION_DEFAULTS, **(settings or {})})
@@ -34,21 +46,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and put the earlier ones back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a block.
+
+    Blocks in several threads may overlap. The earlier value returns when the last of them ends.
+    """
+    with _overrides_lock:
+        overrides = _overrides.setdefault(spark, {})
+        for name, value in settings.items():
+            overrides.setdefault(name, _Override(spark.conf.get(name, None))).blocks += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in settings:
+                overrides[name].blocks -= 1
+                if not overrides[name].blocks:
+                    _restore(spark, name, overrides.pop(name).earlier)
+
+
+def _restore(spark: SparkSession, name: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
 
 
-def exact_column_names(spark: SparkSession):
+def exact_column_names(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which `city_Rome` and `city_rome` are different columns."""
     return session_settings(spark, {"spark.sql.caseSensitive": "true"})
 
@@ -58,7 +82,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. A failure is raised once all have ended."""
     if len(actions) < 2:
         return [action() for action in actions]

@@ -13,16 +13,18 @@ from partyframe.monitoring import events
 from partyframe.monitoring.executions import status_changes, tracked
 from partyframe.plans.storage import cached
 from partyframe.session import concurrently
+from partyframe.streaming.copies import first_copies, without_nearby_copies
 from partyframe.streaming.runtime import StreamJob
 from partyframe.streaming.tables import AppendTable, KeyedTable
 
 
-def job_listener(messages: DataFrame, jobs: DataFrame, folder: str) -> StreamJob:
+def job_listener(messages: DataFrame, jobs: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
     """Merge events into `jobs`, append each once to `log`, and set invalid messages aside in `quarantine`."""
     parsed = events.parse_messages(messages)
     # An invalid message gets an id of its own, so it passes the removal of copies in the same stream.
     entry = F.when(F.isnull("problem"), events.log_entry_id()).otherwise(F.expr("binary(uuid())"))
-    distinct = parsed.withColumn("entry", entry).dropDuplicates(["entry"]).drop("entry")
+    thinned = without_nearby_copies(parsed.withColumn("entry", entry), ["entry"])
+    distinct = first_copies(thinned, ["entry"], "received_at", horizon).drop("entry")
 
     given = tracked(jobs).withColumn("result_at", F.lit(None).cast("timestamp_ntz"))
     table = KeyedTable(f"{folder}/jobs", given, ["execution_id"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partyframe.monitoring import events, executions
 from partyframe.plans.storage import cached
 from partyframe.session import concurrently
+from partyframe.streaming.copies import first_copies, without_nearby_copies
 from partyframe.streaming.runtime import StreamJob, read_stream
 from partyframe.streaming.tables import AppendTable, KeyedTable
 
@@ -39,23 +40,16 @@ def message_sorter(messages: DataFrame, folder: str) -> StreamJob:
 def event_deduplicator(messages: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
     """Append each event once to `events`, however many copies of it come and however late.
 
-    This remembers every event's key. A `horizon` such as "14 days" bounds that state, for a
-    transport which guarantees that all copies of an event arrive within this time of each other.
+    This remembers every event's key, unless a `horizon` says how far apart copies can be.
     """
-    valid = events.with_event_key(events.valid_events(messages))
-    if horizon:
-        timed = valid.withColumn("arrival", F.col("received_at").cast("timestamp")).withWatermark("arrival", horizon)
-        distinct = timed.select(*events.EVENT_KEY, "payload", "arrival").dropDuplicatesWithinWatermark(events.EVENT_KEY)
-    else:
-        distinct = valid.select(*events.EVENT_KEY, "payload").dropDuplicates(events.EVENT_KEY)
-    return _appending(distinct.drop("arrival"), folder, "events")
+    distinct = first_copies(events.with_event_key(_thinned_events(messages)), events.EVENT_KEY, "received_at", horizon)
+    return _appending(distinct.select(*events.EVENT_KEY, "payload"), folder, "events")
 
 
-def status_logger(messages: DataFrame, folder: str) -> StreamJob:
+def status_logger(messages: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
     """Append each distinct event once to `log`, with a readable message."""
-    valid = events.valid_events(messages).select("execution_id", "status", "event_time", "payload")
-    distinct = valid.withColumn("entry", events.log_entry_id()).dropDuplicates(["entry"])
-    return _appending(events.log_entries(distinct), folder, "log")
+    identified = _thinned_events(messages).withColumn("entry", events.log_entry_id())
+    return _appending(events.log_entries(first_copies(identified, ["entry"], "received_at", horizon)), folder, "log")
 
 
 def status_tracker(messages: DataFrame, folder: str) -> StreamJob:
@@ -73,6 +67,13 @@ def silence_monitor(messages: DataFrame, folder: str) -> StreamJob:
     return _upserting(executions.last_heard(events.parse_messages(messages)), folder, "heard", ["execution_id"])
 
 
+def _thinned_events(messages: DataFrame) -> DataFrame:
+    """The valid events. Most copies arrive side by side, and are dropped before their JSON is parsed."""
+    content = ["execution_id", "status", "sent_at", "payload"]
+    thinned = without_nearby_copies(messages.select(*content, "received_at"), content)
+    return events.valid_events(thinned).select(*events.EVENT_KEY, "payload", "received_at")
+
+
 def _appending(stream: DataFrame, folder: str, name: str) -> StreamJob:
     table = AppendTable(f"{folder}/{name}", stream)
     return StreamJob(stream, folder, table.append, {name: table})
