@@ -1,22 +1,30 @@
-"""The command line: run requests and chains, and listen to their status messages."""
+"""The command line: run requests, chains and queries, and listen to status messages."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from partyframe.jobs.catalog import JOBS
 from partyframe.jobs.chains import cancel_chain, chain_status, run_chain
 from partyframe.jobs.runner import RequestRunner
+from partyframe.queries.catalog import QUERIES
 from partyframe.session import build_session
+from partyframe.sources.delivery import Delivery
 from partyframe.sources.files import to_json
-from partyframe.sources.tables import read_table
+from partyframe.sources.tables import TABLE_FORMATS, read_table, write_table
 from partyframe.streaming import listeners, status
 
+SUCCEEDED, JOB_FAILED, REFUSED = 0, 1, 2
+
 _STREAM_JOBS = {
     "parse": status.message_sorter,
     "dedupe": status.event_deduplicator,
@@ -30,24 +38,30 @@ _STREAM_JOBS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Returns 0 on success, 1 if a job failed, and 2 if the command itself was refused."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("partyframe").setLevel(options.log_level)
     try:
-        return options.command(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (ValueError, OSError) as error:
+        return options.command(options)
+    except (ValueError, OSError, AnalysisException) as error:
         print(f"partyframe: {error}", file=sys.stderr)
-        return 2
+        return REFUSED
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="partyframe", description=__doc__)
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[..., int]) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], int], has_state: bool = True) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.add_argument("--folder", required=True, help="where results and state are kept")
         subparser.set_defaults(command=command)
+        if has_state:
+            subparser.add_argument("--folder", required=True, help="where results and state are kept")
         return subparser
 
+    add("describe", _describe, has_state=False).add_argument("name", nargs="?", help="a task_type or a query")
+
     run, chain = add("run", _run), add("chain", _chain)
     run.add_argument("requests", nargs="+", help="JSON files, or - for standard input")
     chain.add_argument("chain", help="a JSON file, or - for standard input")
@@ -56,10 +70,16 @@ def _parser() -> argparse.ArgumentParser:
     add("chain-status", _chain_status).add_argument("chain_id")
     add("chain-cancel", _chain_cancel).add_argument("chain_id")
 
+    query = add("query", _query, has_state=False)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="`describe` lists them")
+    query.add_argument("data_dir", help="the folder of Parquet tables")
+    query.add_argument("--output", help="where to write the result; without it, the first rows are shown")
+    query.add_argument("--format", default="parquet", choices=TABLE_FORMATS)
+
     listen = add("listen", _listen)
     listen.add_argument("job", choices=[*_STREAM_JOBS, "jobs", "chains"])
     listen.add_argument("messages", help="the folder in which status messages arrive")
-    listen.add_argument("--format", default="json", choices=["json", "parquet"])
+    listen.add_argument("--format", default="json", choices=status.MESSAGE_FORMATS)
     listen.add_argument("--interval", help="such as '10 seconds'; without it, stop once caught up")
     listen.add_argument("--job-table", help="needed by the jobs listener")
     listen.add_argument("--chain-table", help="needed by the chains listener")
@@ -67,37 +87,68 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+def _describe(options: argparse.Namespace) -> int:
+    """List the jobs and the ready-made queries, or explain one of them."""
+    if options.name is None:
+        for heading, members in (("Jobs, by task_type:", JOBS), ("Queries:", QUERIES)):
+            print(heading)
+            for name, member in members.items():
+                print(f"  {name:30} {inspect.getdoc(member).splitlines()[0]}")
+    elif member := (JOBS | QUERIES).get(options.name):
+        print(inspect.getdoc(member), inspect.getdoc(inspect.getmodule(member)), sep="\n\n")
+    else:
+        raise ValueError(f"there is no job or query {options.name!r}")
+    return SUCCEEDED
+
+
+def _run(options: argparse.Namespace) -> int:
     """Run JSON requests one after the other, and print each one's outcome."""
-    runner, failed = RequestRunner(spark, options.folder, options.time_limit), False
-    for request in [_read(source) for source in options.requests]:
+    requests = [_read(source) for source in options.requests]
+    runner, exit_code = RequestRunner(_session(options), options.folder, options.time_limit), SUCCEEDED
+    for request in requests:
         outcome = runner.run(request)
         print(to_json(outcome), flush=True)
-        failed |= outcome["status"] != "success"
-    return int(failed)
+        if outcome["status"] != "success":
+            exit_code = JOB_FAILED
+    return exit_code
 
 
-def _chain(spark: SparkSession, options: argparse.Namespace) -> int:
+def _chain(options: argparse.Namespace) -> int:
     """Run or resume a chain of dependent jobs, and print its state."""
-    state = run_chain(RequestRunner(spark, options.folder, options.time_limit), json.loads(_read(options.chain)))
+    chain = json.loads(_read(options.chain))
+    state = run_chain(RequestRunner(_session(options), options.folder, options.time_limit), chain)
     print(to_json(state))
-    return int(state["status"] != "SUCCESS")
+    return SUCCEEDED if state["status"] == "SUCCESS" else JOB_FAILED
 
 
-def _chain_status(spark: SparkSession, options: argparse.Namespace) -> int:
+def _chain_status(options: argparse.Namespace) -> int:
     """Print the stored state of a chain."""
-    print(to_json(chain_status(RequestRunner(spark, options.folder), options.chain_id)))
-    return 0
+    print(to_json(chain_status(RequestRunner(_session(options), options.folder), options.chain_id)))
+    return SUCCEEDED
 
 
-def _chain_cancel(spark: SparkSession, options: argparse.Namespace) -> int:
+def _chain_cancel(options: argparse.Namespace) -> int:
     """Keep a running chain from starting further tasks."""
-    cancel_chain(RequestRunner(spark, options.folder), options.chain_id)
-    return 0
+    cancel_chain(RequestRunner(_session(options), options.folder), options.chain_id)
+    return SUCCEEDED
+
+
+def _query(options: argparse.Namespace) -> int:
+    """Run a ready-made query over a folder of tables."""
+    spark = _session(options)
+    result = QUERIES[options.name](spark, options.data_dir)
+    if options.output is None:
+        result.show(truncate=40)
+        return SUCCEEDED
+    with Delivery(spark, [f"{options.data_dir}/*"]) as delivery:
+        records = write_table(result, delivery.draft(options.output), options.format)
+    print(to_json({"output_path": options.output, "records": records}))
+    return SUCCEEDED
 
 
-def _listen(spark: SparkSession, options: argparse.Namespace) -> int:
+def _listen(options: argparse.Namespace) -> int:
     """Run a stream job over status messages, and print the size of its tables when it stops."""
+    spark = _session(options)
 
     def given(option: str) -> DataFrame:
         path = getattr(options, option)
@@ -114,7 +165,11 @@ def _listen(spark: SparkSession, options: argparse.Namespace) -> int:
         job = _STREAM_JOBS[options.job](messages, options.folder)
     job.start(options.interval).awaitTermination()
     print(to_json({name: job.read(name).count() for name in job.tables}))
-    return 0
+    return SUCCEEDED
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(options.master)
 
 
 def _read(source: str) -> str:

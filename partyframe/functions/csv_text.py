@@ -11,7 +11,8 @@ MISSING_MARKS = ("", "NA", "NaN", "null")
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^",\r\n]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
@@ -24,6 +25,16 @@ def raw_fields(record: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line starts a record and ends within a quoted field."""
+    return line.rlike(rf'\A(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}\z')
+
+
+def starts_inside_quotes(line: Column) -> Column:
+    """Whether a line starts within a quoted field and ends its record."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,(?:{_FIELD}))*+\r?\z')
+
+
 def unquoted(field: Column) -> Column:
     """The text that a raw field stands for."""
     inside = F.substr(field, F.lit(2), F.length(field) - 2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from partyframe.functions.columns import column, quoted
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_text"
+# No stored text can imitate this field name.
+_END = f"end_{uuid.uuid4().hex[:12]}"
 
 
 def with_json_object(frame: DataFrame, source: str, target: str, fields: Mapping[str, str]) -> DataFrame:
@@ -27,7 +29,7 @@ def with_json_object(frame: DataFrame, source: str, target: str, fields: Mapping
     # Filters cannot pass below a generator, so each text is parsed once however often it is tested.
     pairs = frame.withColumn(target, F.explode(F.array(parsed)))
     pair = column(target)
-    return pairs.withColumn(target, F.when((F.size(pair) == 2) & F.get(pair, 1)[_END], F.get(pair, 0)))
+    return pairs.withColumn(target, F.when((F.array_size(pair) == 2) & F.get(pair, 1)[_END], F.get(pair, 0)))
 
 
 def field_as_written(text: Column, name: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -31,6 +33,8 @@ JOBS: dict[str, Callable[[SparkSession, JobConfig], dict[str, Any]]] = {
     "ss_xgb_predict": modelling.run_tree_prediction,
 }
 
+_log = logging.getLogger(__name__)
+
 
 def run_job(spark: SparkSession, task_config: Mapping[str, Any]) -> dict[str, Any]:
     """Run the job that `task_type` names and return its result. A faulty request is a ValueError."""
@@ -38,5 +42,8 @@ def run_job(spark: SparkSession, task_config: Mapping[str, Any]) -> dict[str, An
     task_type = config.text("task_type")
     if task_type not in JOBS:
         raise ValueError(f"unknown task_type {task_type!r}; the known ones are {sorted(JOBS)}")
+    started = time.monotonic()
     with exact_column_names(spark):
-        return JOBS[task_type](spark, config)
+        result = JOBS[task_type](spark, config)
+    _log.info("%s finished in %.1f seconds", task_type, time.monotonic() - started)
+    return result

@@ -1,46 +1,59 @@
 """Running dependent jobs as a chain that can be resumed.
 
 A chain has a `chain_id` and `tasks`, each with a `subtask_id`, a `task_config` and the ids it
-`depends_on`. Tasks run level by level, those of one level at the same time. A failure stops the
-chain after its level; with `"options": {"stop_on_error": false}` it stops only the tasks behind it.
-Running the chain again, from any process, skips the tasks that have succeeded.
+`depends_on`. A task may instead be named by `task_id` and hold its config inside `task_params`.
+Tasks run level by level, those of one level at the same time. Running the chain again, from any
+process, skips the tasks that have succeeded. The chain's `options` are:
+
+- `stop_on_error`: by default a failure stops the chain after its level. If false, it stops only
+  the tasks behind it.
+- `timeout`: the seconds that one attempt of the whole chain may take.
 """
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Mapping
-from functools import partial
+from dataclasses import dataclass, replace
 from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
 from partyframe.jobs.config import JobConfig
 from partyframe.jobs.runner import RequestRunner
-from partyframe.session import concurrently, exact_column_names
-from partyframe.sources.delivery import deliver_json
-from partyframe.sources.files import Files, file_name_for
+from partyframe.session import for_each
+from partyframe.sources.files import Files, as_stored, file_name_for
+
+
+@dataclass(frozen=True)
+class _Task:
+    needs: list[str]
+    config: Mapping[str, Any]
 
 
 def run_chain(runner: RequestRunner, chain: Mapping[str, Any]) -> dict[str, Any]:
     """Run or resume a chain. Returns its `status`, its `attempt` and the state of all `tasks`."""
-    config = JobConfig(chain)
+    config = JobConfig(chain, "a chain")
     chain_id, tasks = config.text("chain_id"), _tasks_by_id(config.required("tasks"))
-    levels = _levels(tasks)
-    stop_on_error = JobConfig(config.mapping("options")).flag("stop_on_error", default=True)
+    levels, options = _levels(tasks), JobConfig(config.mapping("options"))
+    stop_on_error = options.flag("stop_on_error", default=True)
+    deadline = time.monotonic() + options.positive_number("timeout", default=math.inf)
 
     record = _ChainRecord(runner, chain_id)
-    states = {name: record.task_state(name, task["task_config"]) for name, task in tasks.items()}
+    states = {name: record.task_state(name, task.config) for name, task in tasks.items()}
     attempt = 1 + (record.status() or {"attempt": 0})["attempt"]
 
-    def run_task(name: str) -> None:
+    def run_task(name: str) -> dict[str, Any]:
         ids = {"task_id": chain_id, "subtask_id": name, "execution_id": f"{chain_id}.{name}.{attempt}"}
-        outcome = runner.run({**ids, "task_config": tasks[name]["task_config"]})
+        timed = replace(runner, time_limit=min(runner.time_limit, deadline - time.monotonic()))
+        outcome = timed.run({**ids, "task_config": tasks[name].config})
         if outcome["status"] == "success":
-            record.mark_finished(name, tasks[name]["task_config"], outcome["result"])
+            record.mark_finished(name, tasks[name].config, outcome["result"])
         details = {field: outcome[field] for field in ("result", "error", "error_type") if field in outcome}
-        states[name] = {"status": outcome["status"].upper(), "executed": True, **details}
+        return {"status": outcome["status"].upper(), "executed": True, **details}
 
     def is_due(name: str) -> bool:
-        needs_met = all(states[need]["status"] == "SUCCESS" for need in tasks[name]["depends_on"])
+        needs_met = all(states[need]["status"] == "SUCCESS" for need in tasks[name].needs)
         return needs_met and states[name]["status"] == "PENDING"
 
     def has_failure() -> bool:
@@ -51,10 +64,9 @@ def run_chain(runner: RequestRunner, chain: Mapping[str, Any]) -> dict[str, Any]
             return record.store("CANCELLED", attempt, states)
         if stop_on_error and has_failure():
             break
-        record.store("RUNNING", attempt, states)
-        # Set around the threads, since one job would otherwise undo the setting while another runs.
-        with exact_column_names(runner.spark):
-            concurrently(runner.spark, [partial(run_task, name) for name in level if is_due(name)])
+        if due := list(filter(is_due, level)):
+            record.store("RUNNING", attempt, states | dict.fromkeys(due, {"status": "RUNNING", "executed": True}))
+            states |= for_each(runner.spark, due, run_task)
     return record.store("FAILURE" if has_failure() else "SUCCESS", attempt, states)
 
 
@@ -74,26 +86,27 @@ def cancel_chain(runner: RequestRunner, chain_id: str) -> None:
     _ChainRecord(runner, chain_id).cancel()
 
 
-def _tasks_by_id(tasks: object) -> dict[str, dict[str, Any]]:
+def _tasks_by_id(tasks: object) -> dict[str, _Task]:
     if not isinstance(tasks, list) or not tasks:
         raise ValueError("a chain needs a list of one or more tasks")
     found = {}
-    for task in map(JobConfig, tasks):
-        name, needs = task.text("subtask_id"), task.optional("depends_on", default=[])
+    for task in (JobConfig(fields, "each task") for fields in tasks):
+        name = task.text("task_id" if task.has("task_id") and not task.has("subtask_id") else "subtask_id")
+        needs = task.optional("depends_on", default=[])
         if name in found:
             raise ValueError(f"the subtask_id {name!r} is used twice")
         if not isinstance(needs, list) or not all(isinstance(need, str) for need in needs):
             raise ValueError(f"depends_on of {name!r} must be a list of subtask ids")
-        found[name] = {"depends_on": needs, "task_config": task.required("task_config")}
+        holder = JobConfig(task.mapping("task_params")) if task.has("task_params") else task
+        found[name] = _Task(needs, holder.required("task_config"))
     return found
 
 
-def _levels(tasks: Mapping[str, Mapping[str, Any]]) -> list[tuple[str, ...]]:
-    needs = {name: task["depends_on"] for name, task in tasks.items()}
-    unknown = sorted({need for names in needs.values() for need in names} - set(tasks))
+def _levels(tasks: Mapping[str, _Task]) -> list[tuple[str, ...]]:
+    unknown = sorted({need for task in tasks.values() for need in task.needs} - set(tasks))
     if unknown:
         raise ValueError(f"unknown dependencies: {unknown}")
-    sorter, levels = TopologicalSorter(needs), []
+    sorter, levels = TopologicalSorter({name: task.needs for name, task in tasks.items()}), []
     try:
         sorter.prepare()
     except CycleError as error:
@@ -105,14 +118,15 @@ def _levels(tasks: Mapping[str, Mapping[str, Any]]) -> list[tuple[str, ...]]:
 
 
 class _ChainRecord:
-    """The files from which a chain's state can be read by any process."""
+    """The files from which a chain's state can be read by any process. Each is written once."""
 
     def __init__(self, runner: RequestRunner, chain_id: str):
-        self._spark, self._files, self._chain_id = runner.spark, Files(runner.spark), chain_id
+        self._files, self._chain_id = Files(runner.spark), chain_id
         self._folder = f"{runner.folder}/chains/{file_name_for(chain_id)}"
 
     def status(self) -> dict[str, Any] | None:
-        return self._read("status")
+        versions = self._files.names(f"{self._folder}/status")
+        return self._files.read_json(f"{self._folder}/status/{versions[-1]}") if versions else None
 
     def store(self, status: str, attempt: int, states: Mapping[str, dict[str, Any]]) -> dict[str, Any]:
         statuses = [state["status"] for state in states.values()]
@@ -126,29 +140,27 @@ class _ChainRecord:
             "progress": 100 * statuses.count("SUCCESS") / len(states),
             "tasks": dict(states),
         }
-        self._write("status", document)
+        version = len(self._files.names(f"{self._folder}/status"))
+        self._files.write_json(f"{self._folder}/status/{version:08d}.json", document)
         return document
 
     def task_state(self, name: str, task_config: Mapping[str, Any]) -> dict[str, Any]:
-        finished = self._read(f"finished/{file_name_for(name)}")
-        if finished is None:
+        if not self._files.exists(self._finished_path(name)):
             return {"status": "PENDING", "executed": False}
-        if finished["task_config"] != task_config:
+        finished = self._files.read_json(self._finished_path(name))
+        if finished["task_config"] != as_stored(task_config):
             raise ValueError(f"task {name!r} has already succeeded with other settings; use a new chain_id")
         return {"status": "SUCCESS", "executed": False, "result": finished["result"]}
 
     def mark_finished(self, name: str, task_config: Mapping[str, Any], result: Mapping[str, Any]) -> None:
-        self._write(f"finished/{file_name_for(name)}", {"task_config": task_config, "result": result})
+        self._files.write_json(self._finished_path(name), {"task_config": task_config, "result": result})
 
     def is_cancelled(self) -> bool:
-        return self._read("cancelled") is not None
+        return self._files.exists(f"{self._folder}/cancelled")
 
     def cancel(self) -> None:
-        self._write("cancelled", {})
-
-    def _read(self, name: str) -> dict[str, Any] | None:
-        path = f"{self._folder}/{name}.json"
-        return self._files.read_json(path) if self._files.exists(path) else None
+        if not self.is_cancelled():
+            self._files.write_text(f"{self._folder}/cancelled", "")
 
-    def _write(self, name: str, document: Mapping[str, Any]) -> None:
-        deliver_json(self._spark, f"{self._folder}/{name}.json", document)
+    def _finished_path(self, name: str) -> str:
+        return f"{self._folder}/finished/{file_name_for(name)}.json"

@@ -9,9 +9,9 @@ from typing import Any
 class JobConfig:
     """The `task_config` of a request. An optional field that holds null counts as not given."""
 
-    def __init__(self, values: object):
+    def __init__(self, values: object, what: str = "task_config"):
         if not isinstance(values, Mapping):
-            raise ValueError("task_config must be an object")
+            raise ValueError(f"{what} must be an object")
         self._values = values
 
     def has(self, name: str) -> bool:
@@ -35,6 +35,12 @@ class JobConfig:
             raise ValueError(f"{name} must be true or false, not {value!r}")
         return value
 
+    def positive_number(self, name: str, default: float) -> float:
+        value = self.optional(name, default=default)
+        if isinstance(value, bool) or not isinstance(value, (int, float)) or not value > 0:
+            raise ValueError(f"{name} must be a number above 0, not {value!r}")
+        return value
+
     def mapping(self, name: str) -> Mapping[str, Any]:
         """An optional object; empty if it is not given."""
         value = self.optional(name, default={})

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from partyframe.jobs.config import JobConfig, checked_names
-from partyframe.jobs.tables import deliver_tables, output_format
+from partyframe.jobs.tables import deliver_tables, output_format, row_orders
 from partyframe.operators.intersection import intersect, key_order, precheck
 from partyframe.operators.parties import Party
-from partyframe.session import concurrently
+from partyframe.session import concurrently, for_each
+from partyframe.sources.csv_files import with_inferred_types
 from partyframe.sources.delivery import Delivery
-from partyframe.sources.tables import read_table, with_inferred_types
+from partyframe.sources.tables import read_table
 
 # Keys are compared in the clear. A requested protocol is accepted, but the result does not claim it.
 PROTOCOL = "PLAINTEXT"
@@ -27,31 +29,29 @@ def run_intersection(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """
     config.require_same_parties("keys", "input_paths", "output_paths")
     keys = {party: checked_names(f"keys of {party}", names) for party, names in config.per_party("keys").items()}
-    inputs, outputs = config.paths("input_paths"), config.paths("output_paths")
+    inputs, outputs, file_format = config.paths("input_paths"), config.paths("output_paths"), output_format(config)
     named = config.optional("receiver")
     receiver = named or next(iter(keys))
     if receiver not in list(keys):
         raise ValueError(f"receiver {receiver!r} is not one of the parties {list(keys)}")
     receivers = [receiver] if named and not config.flag("broadcast_result") else list(keys)
 
-    orders = {party: config.mapping("row_order").get(party) for party in keys}
-    parties = {
-        party: Party(with_inferred_types(read_table(spark, inputs[party]), [order]), keys[party], order)
-        for party, order in orders.items()
-    }
+    def read_party(name: str) -> Party:
+        order = row_orders(config, "keys").get(name)
+        return Party(with_inferred_types(read_table(spark, inputs[name]), [order]), keys[name], order)
+
+    parties = for_each(spark, keys, read_party)
     if config.flag("precheck_input"):
         faults = precheck(parties).where("not passed").select("party", "null_keys", "repeated_keys").collect()
         if faults:
             raise ValueError(f"the input check failed: {[fault.asDict() for fault in faults]}")
 
-    matches = {party: intersect(parties, party) for party in receivers}
+    matches = for_each(spark, receivers, partial(intersect, parties))
     if config.flag("sort"):
         matches = {party: rows.orderBy(*key_order(parties[party])) for party, rows in matches.items()}
     with Delivery(spark, inputs.values()) as delivery:
-        written, *sizes = concurrently(
-            spark,
-            [lambda: deliver_tables(delivery, matches, outputs, output_format(config)), *[one.frame.count for one in parties.values()]],
-        )
+        write = partial(deliver_tables, delivery, matches, outputs, file_format)
+        written, *sizes = concurrently(spark, [write, *[party.frame.count for party in parties.values()]])
     return {
         "intersection_count": written[receiver],
         "output_paths": {party: outputs[party] for party in receivers},

@@ -4,9 +4,11 @@ Training needs `train_data`, `features`, `label`, `label_party` and `model_outpu
 `params`. Every party in `model_output` gets a full copy of the model. With `test_data`, the new
 model also predicts, into the `prediction_output` of the `prediction_receiver`.
 
-Predicting needs `model_path`, `predict_data` and `output_path`. Only the `receiver_party` gets a
+Predicting needs a saved model, `predict_data` and `output_path`. Only the `receiver_party` gets a
 file, with the keys and any `keep_columns` of its own, and the result tells nothing about the
 predictions but their number. In both cases the receiver is by default the owner of the label.
+
+A saved model is named by `model_path`, with a path per party, or by `model_registry` and `model_id`.
 """
 
 from __future__ import annotations
@@ -23,14 +25,20 @@ from partyframe.jobs.tables import deliver_tables, identifying_columns, output_f
 from partyframe.models.boosting import BoostingParams, train_trees
 from partyframe.models.linear import LinearModel
 from partyframe.models.objectives import prediction_columns
+from partyframe.models.registry import registered_model
 from partyframe.models.regression import RegressionParams, train_regression
 from partyframe.models.store import Model, SavedModel, TreeJournal, load_model, save_model
 from partyframe.models.trees import TreeModel
 from partyframe.operators.alignment import JointTable
 from partyframe.sources.delivery import Delivery
+from partyframe.sources.tables import read_table
 
+# From the joint table, the features and the label to a model and the figures of its training.
 Trainer = Callable[[JointTable, list[str], str], tuple[Model, dict[str, Any]]]
 
+# A stopped training may only go on under a request that agrees in these fields and in its params.
+_TRAINING_ORIGIN = ("train_data", "keys", "row_order", "features", "label", "model_path", "model_registry", "model_id")
+
 
 def run_regression_training(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """Train a logistic or linear regression; `RegressionParams` lists the `params`."""
@@ -40,34 +48,32 @@ def run_regression_training(spark: SparkSession, config: JobConfig) -> dict[str,
         trained = train_regression(joint.frame, features, label, params, joint.keys)
         return trained.model, {"n_rows": trained.n_rows, "epochs": params.epochs, "final_loss": trained.final_loss}
 
-    return _run_training(spark, config, train, asdict(params)) | {
-        "model_path": config.paths("model_output"),
-        "params": asdict(params),
-    }
+    result = _run_training(spark, config, train, asdict(params))
+    return result | {"model_path": result["model_paths"], "params": asdict(params)}
 
 
 def run_tree_training(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """Train boosted trees; `BoostingParams` lists the `params`.
 
-    `base_model` names a saved model to extend. With a `progress_path`, every finished tree is
-    saved there, and running the same request again goes on after the last of them.
+    If the request names a saved model, that one is extended. With a `progress_path`, every finished
+    tree is saved there, and running the same request again goes on after the last of them.
     """
     params = BoostingParams.from_mapping(config.mapping("params"))
-    base = _load(spark, config, "base_model", TreeModel.model_type) if config.has("base_model") else None
+    base = _saved_model(spark, config, TreeModel.model_type).model if _model_sources(config) else None
 
     def train(joint: JointTable, features: list[str], label: str) -> tuple[Model, dict[str, Any]]:
-        start = base.model if base else TreeModel(features, [], 0, params.base_score, params.objective)
-        resuming = {"start": start}
+        start, on_tree = base or TreeModel(features, [], 0, params.base_score, params.objective), None
         if config.has("progress_path"):
-            origin = {name: config.optional(name) for name in ("train_data", "features", "label", "base_model")}
-            settings = asdict(params) | origin | {"num_boost_round": None}
+            origin = {name: config.optional(name) for name in _TRAINING_ORIGIN}
+            settings = origin | asdict(params) | {"num_boost_round": None}
             journal = TreeJournal(spark, config.text("progress_path"), settings)
-            resuming = {"start": journal.extend(start, params.num_boost_round), "on_tree": journal.record}
-        model = train_trees(joint.frame, features, label, params, joint.keys, **resuming)
+            start, on_tree = journal.extend(start, params.num_boost_round), journal.record
+        model = train_trees(joint.frame, features, label, params, joint.keys, start, on_tree)
         return model, {"num_trees": model.num_trees}
 
     result = _run_training(spark, config, train, asdict(params))
-    return result | result["training_metrics"] | {"model_output": result["model_paths"], "training_params": asdict(params)}
+    num_trees = result["training_metrics"]["num_trees"]
+    return result | {"model_output": result["model_paths"], "num_trees": num_trees, "training_params": asdict(params)}
 
 
 def run_regression_prediction(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
@@ -86,26 +92,27 @@ class _Predictions:
     def __init__(
         self, spark: SparkSession, config: JobConfig, data: str, output: str, receiver: str, features: list[str]
     ):
-        self._config, self._receiver, self._paths = config, receiver, config.paths(output)
+        self._receiver, self._paths, self._format = receiver, config.paths(output), output_format(config)
         if receiver not in list(self._paths):
             raise ValueError(f"{output} has no path for the receiver {receiver!r}")
-        self._joint = read_joint_table(spark, config, data, features, keep_order=True)
-        require_numeric(self._joint.frame, features)
-        self._kept = config.names("keep_columns") if config.has("keep_columns") else []
-        if foreign := [name for name in self._kept if self._joint.owners.get(name) != receiver]:
+        joint = read_joint_table(spark, config, data, features, keep_order=True)
+        require_numeric(joint.frame, features)
+
+        wanted = config.names("keep_columns") if config.has("keep_columns") else []
+        if foreign := [name for name in wanted if joint.owners.get(name) != receiver]:
             raise ValueError(f"keep_columns may only name the receiver's own columns, not {foreign}")
+        ids = joint.keys or sorted(identifying_columns(config, joint))
+        own_names = {shared: own for own, shared in joint.layouts.get(receiver, {}).items()}
+        self._rows = joint.frame
+        self._kept = [column(name).alias(own_names.get(name, name)) for name in dict.fromkeys([*ids, *wanted])]
 
     def deliver(self, model: Model, delivery: Delivery) -> dict[str, Any]:
-        joint, receiver = self._joint, self._receiver
-        own_names = {shared: own for own, shared in joint.layouts.get(receiver, {}).items()}
-        ids = joint.keys or [name for name in joint.frame.columns if name in identifying_columns(self._config, joint)]
-        kept = [column(name).alias(own_names.get(name, name)) for name in dict.fromkeys([*ids, *self._kept])]
-        rows = model.predict(joint.frame).select(*kept, *prediction_columns(model.objective))
-        written = deliver_tables(delivery, {receiver: rows}, self._paths, output_format(self._config))
+        rows = model.predict(self._rows).select(*self._kept, *prediction_columns(model.objective))
+        written = deliver_tables(delivery, {self._receiver: rows}, self._paths, self._format)
         return {
-            "output_path": {receiver: self._paths[receiver]},
-            "receiver_party": receiver,
-            "num_predictions": written[receiver],
+            "output_path": {self._receiver: self._paths[self._receiver]},
+            "receiver_party": self._receiver,
+            "num_predictions": written[self._receiver],
         }
 
 
@@ -133,16 +140,25 @@ def _run_training(spark: SparkSession, config: JobConfig, train: Trainer, params
 
 
 def _run_prediction(spark: SparkSession, config: JobConfig, model_type: str) -> dict[str, Any]:
-    sources = [*config.paths("model_path").values(), *config.paths("predict_data").values()]
-    saved = _load(spark, config, "model_path", model_type)
+    sources = [*_model_sources(config), *config.paths("predict_data").values()]
+    saved = _saved_model(spark, config, model_type)
     receiver = config.optional("receiver_party", default=saved.label_party)
     predictions = _Predictions(spark, config, "predict_data", "output_path", receiver, list(saved.model.features))
     with Delivery(spark, sources) as delivery:
         return predictions.deliver(saved.model, delivery)
 
 
-def _load(spark: SparkSession, config: JobConfig, field: str, model_type: str) -> SavedModel:
-    first, *copies = (load_model(spark, path, model_type) for path in dict.fromkeys(config.paths(field).values()))
+def _model_sources(config: JobConfig) -> list[str]:
+    """The paths from which the request reads a saved model; none if it names no model."""
+    if config.has("model_registry"):
+        return [config.text("model_registry")]
+    return list(config.paths("model_path").values()) if config.has("model_path") else []
+
+
+def _saved_model(spark: SparkSession, config: JobConfig, model_type: str) -> SavedModel:
+    if config.has("model_registry"):
+        return registered_model(read_table(spark, config.text("model_registry")), config.text("model_id"), model_type)
+    first, *copies = (load_model(spark, path, model_type) for path in config.paths("model_path").values())
     if any(copy.model != first.model for copy in copies):
-        raise ValueError(f"the parties' copies in {field} are not the same model")
+        raise ValueError("the parties' copies in model_path are not the same model")
     return first

@@ -68,7 +68,7 @@ def run_label_encoder(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
 
 def run_onehot_encoder(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """Replace `columns` by one indicator per category. `drop` may be `first` or `if_binary`."""
-    drop = config.optional("drop")
+    drop = None if config.optional("drop") == "none" else config.optional("drop")
     encoder, result = prepare(spark, config, partial(fit_onehot_encoder, drop=drop), "encoded_columns")
     return result | {"drop": drop, "new_columns": {name: encoder.indicator_names(name) for name in encoder.categories}}
 

@@ -190,6 +190,8 @@ def _as_setup_error() -> Iterator[None]:
 @contextmanager
 def _time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     """Cancel the Spark jobs of a block that runs for too long, and raise a TimeoutError."""
+    if seconds <= 0:
+        raise TimeoutError("no time was left for the job")
     context, tag, ended = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}", threading.Event()
     deadline = time.monotonic() + seconds
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from contextlib import AbstractContextManager, nullcontext
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +21,11 @@ from partyframe.jobs.config import JobConfig, checked_names
 from partyframe.operators.alignment import POSITION, JointTable, align
 from partyframe.operators.parties import Party
 from partyframe.plans.storage import cached
-from partyframe.session import concurrently
+from partyframe.session import for_each
+from partyframe.sources.csv_files import with_inferred_types
 from partyframe.sources.delivery import Delivery
-from partyframe.sources.tables import FILE_ORDER, WRITERS, read_table, with_file_order, with_inferred_types
+from partyframe.sources.file_order import FILE_ORDER
+from partyframe.sources.tables import checked_format, read_table, write_table
 
 
 def read_joint_table(
@@ -34,21 +35,29 @@ def read_joint_table(
 
     `keep_order` is for jobs that write rows: these must keep their order if nothing identifies them.
     """
-    frames = {party: read_table(spark, path) for party, path in config.paths(field).items()}
+    paths = config.paths(field)
+    needs_order = len(paths) > 1 or (keep_order and not config.has("keys"))
+    orders = dict.fromkeys(paths, FILE_ORDER if needs_order else None) | row_orders(config, field)
+    frames = for_each(spark, paths, lambda party: read_table(spark, paths[party], ordered=orders[party] == FILE_ORDER))
     keys = _keys(config, field, frames)
 
     def party_of(name: str) -> Party:
-        frame, order = frames[name], config.mapping("row_order").get(name)
-        if order is None and (len(frames) > 1 or (keep_order and not keys[name])):
-            frame, order = with_file_order(frame), FILE_ORDER
-        typed = {order, *(frame.columns if columns is None else columns)} - set(keys[name])
-        return Party(with_inferred_types(frame, typed), keys[name], order)
+        typed = {orders[name], *(frames[name].columns if columns is None else columns)} - set(keys[name])
+        return Party(with_inferred_types(frames[name], typed), keys[name], orders[name])
 
-    joint = align({name: party_of(name) for name in frames})
+    joint = align(for_each(spark, frames, party_of))
     require_columns(joint.frame, columns or ())
     return joint
 
 
+def row_orders(config: JobConfig, field: str) -> dict[str, str]:
+    """The request's `row_order`, which may only name parties of `field`."""
+    orders = config.mapping("row_order")
+    if strangers := sorted(set(orders) - set(config.per_party(field))):
+        raise ValueError(f"row_order names {strangers}, which are not parties of {field}")
+    return dict(orders)
+
+
 def identifying_columns(config: JobConfig, joint: JointTable) -> set[str]:
     """The keys and row numbers, which jobs leave out when no columns are named."""
     return {*joint.keys, *config.mapping("row_order").values()}
@@ -61,23 +70,27 @@ def reusable(joint: JointTable, frame: DataFrame) -> AbstractContextManager[Data
 
 def output_format(config: JobConfig) -> str:
     """The format in which the request wants its tables."""
-    chosen = config.optional("output_format", default="csv")
-    if chosen not in list(WRITERS):
-        raise ValueError(f"output_format must be one of {list(WRITERS)}, not {chosen!r}")
-    return chosen
+    return checked_format(config.optional("output_format", default="csv"))
 
 
 def deliver_tables(
     delivery: Delivery, tables: Mapping[str, DataFrame], paths: Mapping[str, str], file_format: str = "csv"
 ) -> dict[str, int]:
     """Write each party's table to its path, all at the same time, and count their records."""
+    drafts = {party: delivery.draft(paths[party]) for party in tables}
 
-    def write(frame: DataFrame, path: str) -> int:
+    def write(party: str) -> int:
+        frame = tables[party]
         ordered = frame.orderBy(POSITION).drop(POSITION) if POSITION in frame.columns else frame
-        return WRITERS[file_format](ordered, path)
+        return write_table(ordered, drafts[party], file_format)
+
+    return for_each(delivery.spark, tables, write)
+
 
-    writes = [partial(write, frame, delivery.draft(paths[party])) for party, frame in tables.items()]
-    return dict(zip(tables, concurrently(delivery.spark, writes)))
+def deliver_shares(joint: JointTable, paths: Mapping[str, str], file_format: str = "csv") -> dict[str, int]:
+    """Split a joint table: each party gets the keys and its own columns. Returns the records written."""
+    with reusable(joint, joint.frame), Delivery(joint.frame.sparkSession) as delivery:
+        return deliver_tables(delivery, {party: joint.part(party) for party in paths}, paths, file_format)
 
 
 def _keys(config: JobConfig, field: str, frames: Mapping[str, DataFrame]) -> dict[str, list[str]]:
@@ -87,6 +100,5 @@ def _keys(config: JobConfig, field: str, frames: Mapping[str, DataFrame]) -> dic
         return {party: checked_names(f"keys of {party}", names) for party, names in given.items()}
     if given is not None:
         return dict.fromkeys(frames, config.names("keys"))
-    first, *others = frames.values()
-    shared = [name for name in first.columns if others and all(name in other.columns for other in others)]
-    return dict.fromkeys(frames, shared)
+    first, *others = [frame.drop(FILE_ORDER).columns for frame in frames.values()]
+    return dict.fromkeys(frames, [name for name in first if others and all(name in other for other in others)])

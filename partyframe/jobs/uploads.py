@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
+from partyframe.jobs.tables import deliver_tables
 from partyframe.plans.storage import cached
-from partyframe.session import concurrently
 from partyframe.sources.delivery import Delivery
-from partyframe.sources.tables import write_parquet
 from partyframe.sources.uploads import scan_records
 
 
@@ -18,12 +16,12 @@ def ingest_uploads(
     records: DataFrame, schema: Mapping[str, str], table_path: str, quarantine_path: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deliver the typed rows, and the bad records with their text and problem. Returns both as stored."""
-    spark = records.sparkSession
+    spark, paths = records.sparkSession, {"good": table_path, "bad": quarantine_path}
     with cached(scan_records(records, schema)) as scanned, Delivery(spark) as delivery:
-        parts = [
-            (scanned.where("problem is null").drop("csv_text", "problem"), table_path),
-            (scanned.where("problem is not null").drop(*schema), quarantine_path),
-        ]
-        concurrently(spark, [partial(write_parquet, rows, delivery.draft(path)) for rows, path in parts])
-    good, bad = (spark.read.schema(rows.schema).parquet(path) for rows, path in parts)
+        parts = {
+            "good": scanned.where("problem is null").drop("csv_text", "problem"),
+            "bad": scanned.where("problem is not null").drop(*schema),
+        }
+        deliver_tables(delivery, parts, paths, "parquet")
+    good, bad = (spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in parts.items())
     return good, bad

@@ -86,7 +86,7 @@ def train_trees(
     params: BoostingParams = BoostingParams(),
     row_key: Sequence[str] = (),
     start: TreeModel | None = None,
-    on_tree: Callable[[Sequence[Node]], None] = lambda nodes: None,
+    on_tree: Callable[[Sequence[Node]], None] | None = None,
 ) -> TreeModel:
     """Boost on the rows with a usable label; features may be missing.
 
@@ -114,7 +114,8 @@ def train_trees(
                 tree = _Tree(tree_number, features, edges, params)
                 tree.grow(blocks, recent)
                 _log.info("tree %d of %d has %d nodes", tree_number + 1, params.num_boost_round, len(tree.nodes))
-                on_tree(tree.nodes)
+                if on_tree:
+                    on_tree(tree.nodes)
                 nodes += tree.nodes
                 recent.append(tree.routes())
             if tree_numbers[-1] + 1 < params.num_boost_round:

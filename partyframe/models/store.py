@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from partyframe.functions.sigmoids import SIGMOIDS
 from partyframe.models.linear import DEFAULT_SIGMOID, LinearModel
 from partyframe.models.trees import Node, TreeModel
-from partyframe.sources.files import Files
+from partyframe.sources.files import Files, as_stored
 
 Model = LinearModel | TreeModel
 
@@ -89,7 +89,7 @@ class TreeJournal:
         self._files, self._path = Files(spark), path
         if not self._files.exists(f"{path}/settings.json"):
             self._files.write_json(f"{path}/settings.json", settings)
-        elif self._files.read_json(f"{path}/settings.json") != settings:
+        elif self._files.read_json(f"{path}/settings.json") != as_stored(settings):
             raise ValueError(f"{path} holds the trees of a training with other settings")
 
     def record(self, nodes: Sequence[Node]) -> None:

@@ -57,6 +57,21 @@ def failure_reasons(tasks: DataFrame) -> DataFrame:
     return failed.groupBy(*reason).agg(F.count("*").alias("failed_tasks"), F.count_distinct("chain_id").alias("chains"))
 
 
+def dependencies(tasks: DataFrame) -> DataFrame:
+    """One row per edge: `to_task_id` waits for `from_task_id`.
+
+    `state` is `unknown` if the chain has no such task, `failed` or `met` if that has ended, else `open`.
+    """
+    edges = _graph_rows(tasks).selectExpr("chain_id", "explode(needs) as from_task_id", "subtask_id as to_task_id")
+    states = tasks.groupBy("chain_id", F.col("subtask_id").alias("from_task_id")).agg(
+        F.expr(
+            """case when bool_or(status = 'FAILURE') then 'failed'
+                    when bool_and(status = 'SUCCESS') then 'met' else 'open' end as state"""
+        )
+    )
+    return lookup_join(edges, states, ["chain_id", "from_task_id"], "left").fillna("unknown", ["state"]).distinct()
+
+
 def task_levels(tasks: DataFrame) -> DataFrame:
     """Per task: the level on which it can run beside `level_width - 1` others; null if it never can."""
     return node_levels(_graph_rows(tasks)).toDF("chain_id", "subtask_id", "task_level", "level_width")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partyframe.functions.json_text import with_json_object
 from partyframe.functions.numbers import rounded
 from partyframe.monitoring.events import microseconds_between, precedence
+from partyframe.plans.joins import measured
 
 # No execution may run for longer than this, so one that stays silent for longer has died.
 HARD_TIME_LIMIT_SECONDS = 3900
@@ -36,7 +37,8 @@ def status_changes(rows: DataFrame, events: DataFrame) -> DataFrame:
     if with_results:
         candidates["success"] = F.when(F.col("status") == "SUCCESS", F.struct("event_time", "payload"))
     news = events.withColumns(candidates).groupBy("execution_id").agg(*[F.max(name).alias(name) for name in candidates])
-    heard = rows.join(news, "execution_id")
+    # A batch usually touches few executions, and then the stored rows need no shuffle.
+    heard = rows.join(measured(news).as_join_side(), "execution_id")
 
     def applies(event: str, current: Column) -> Column:
         after_given = F.col("given_at").isNull() | (F.col(f"{event}.event_time") > F.col("given_at"))
@@ -96,11 +98,12 @@ def phase_times(jobs: DataFrame) -> DataFrame:
     total = F.col(f"metrics.{TOTAL_FIELD}")
     phases = {phase: F.coalesce(f"metrics.{field}", F.lit(0.0)) for phase, field in PHASE_FIELDS.items()}
     overhead = total - phases["cluster"] - phases["device"] - phases["algorithm"]
+    shares = {phase: F.when(total > 0, rounded(100 * time / total, 1)) for phase, time in phases.items()}
     return parsed.where(total.isNotNull()).select(
         "execution_id",
         "task_type",
         rounded(total, 2).alias("total_seconds"),
         *[F.when(time != 0, rounded(time, 2)).alias(f"{phase}_seconds") for phase, time in phases.items()],
         rounded(overhead, 2).alias("overhead_seconds"),
-        *[F.when(total > 0, rounded(100 * time / total, 1)).alias(f"{phase}_percent") for phase, time in phases.items()],
+        *[share.alias(f"{phase}_percent") for phase, share in shares.items()],
     )

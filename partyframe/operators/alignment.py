@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from partyframe.functions.columns import column, columns_named, require_columns
 from partyframe.operators.parties import Party, check_keys, key_types_differ
 from partyframe.plans.ordering import numbered
-from partyframe.sources.tables import FILE_ORDER
+from partyframe.sources.file_order import FILE_ORDER
 
 POSITION = "_position"
 

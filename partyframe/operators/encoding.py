@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from partyframe.functions.columns import columns_named, quoted, require_columns
 from partyframe.functions.numbers import name_at, present_value
-from partyframe.plans.joins import dimension_join, size_in_bytes
+from partyframe.plans.joins import Measured, dimension_join, size_in_bytes
 from partyframe.plans.ordering import numbered
 
 MISSING_CLASS = "nan"
@@ -29,7 +29,7 @@ class ClassRange(NamedTuple):
 
     first_rank: int = 0
     n_classes: int = 0
-    size_in_bytes: int = 0
+    n_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class LabelEncoder:
                     "class_value as _class", f"rank - {classes.first_rank} as _code"
                 )
                 texts = encoded.withColumn("_class", _class_text(frame, name))
-                joined = dimension_join(texts, codes, ["_class"], "left", classes.size_in_bytes)
+                joined = dimension_join(texts, Measured(codes, classes.n_classes, classes.n_bytes), ["_class"], "left")
                 encoded = joined.withColumn(name, F.col("_code")).select(*columns_named(frame.columns))
         return encoded
 
@@ -96,7 +96,7 @@ class OneHotEncoder:
 def fit_label_encoder(frame: DataFrame, columns: Sequence[str]) -> LabelEncoder:
     """Number each column's classes from 0, with one scan and one distributed sort for all columns."""
     ranked = numbered(_distinct_classes(frame, columns), [F.col("column_no"), F.col("class_value")], "rank")
-    summary = ranked.groupBy("column_no").agg(F.min("rank"), F.count("*"), size_in_bytes(F.col("class_value")))
+    summary = ranked.groupBy("column_no").agg(F.min("rank"), F.count("*"), size_in_bytes(ranked.schema))
     found = {index: ClassRange(*figures) for index, *figures in summary.collect()}
     return LabelEncoder(ranked, {name: found.get(index, ClassRange()) for index, name in enumerate(columns)})
 

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partyframe.functions.columns import columns_named, quoted, require_columns, require_numeric
-from partyframe.functions.numbers import number_sql
+from partyframe.functions.columns import column, columns_named, quoted, require_columns, require_numeric
+from partyframe.functions.numbers import all_present, number_sql
 from partyframe.functions.sigmoids import DECISION_THRESHOLD
 from partyframe.plans.ordering import with_running_sums
 from partyframe.plans.sketches import approximate_quantiles
@@ -171,9 +171,8 @@ def evaluate_regression(frame: DataFrame, label: str, prediction: str, by: Seque
 def _usable(frame: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     require_numeric(frame, [label, score])
     require_columns(frame, by)
-    labelled = frame.where(f"{quoted(label)} in (0, 1)")
-    rows = labelled.selectExpr(*map(quoted, by), f"{quoted(label)} = 1 as positive", f"{number_sql(score)} as threshold")
-    return rows.where("threshold is not null")
+    usable = frame.where(column(label).isin(0, 1) & all_present([score]))
+    return usable.selectExpr(*map(quoted, by), f"{quoted(label)} = 1 as positive", f"double({quoted(score)}) threshold")
 
 
 def _curve(frame: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:

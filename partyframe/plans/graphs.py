@@ -3,18 +3,18 @@
 The input has one row per `id`, with its `graph`, its `node` name and the names it `needs`, free of
 nulls and repeats. Rows that share a name form one node. Cycles and unknown names may occur.
 
-Most graphs are tiny but some are deep, and stepping through them by joins would cost one Spark
-job per level. So graphs of a checked size are shuffled once and solved inside tasks. Larger ones
+Most graphs are tiny but some are deep, and stepping through them by joins would cost several Spark
+jobs per level. So graphs of a checked size are shuffled once and solved inside tasks. Larger ones
 never go to a single task: they are solved by repeated joins, with the same result.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from itertools import batched, count, groupby
-from operator import itemgetter, or_
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,150 +22,118 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from partyframe.plans.joins import dimension_join, lookup_join, measured_size
+from partyframe.plans import small_graphs
+from partyframe.plans.joins import Measured, dimension_join, lookup_join, measured
 from partyframe.plans.storage import checkpointed
 
-# Graphs with at most this many rows and edges are solved inside a task.
-SMALL_GRAPH_SIZE = 20_000
+# Graphs with at most this many rows and edges are solved inside a task, in at most about 100 MB.
+SMALL_GRAPH_SIZE = 50_000
 
 _NODE = ["graph", "node"]
+_NEED = ["graph", "need"]
+_LEVELS_SCHEMA = "graph string, node string, level int, width long"
 _ROWS_PER_BATCH = 10_000
 
 
-def node_levels(rows: DataFrame, small_size: int = SMALL_GRAPH_SIZE) -> DataFrame:
+def node_levels(rows: DataFrame) -> DataFrame:
     """Per `graph` and `node`: `level`, the longest path down to a node that needs nothing.
 
     `width` counts the graph's nodes on that level. Both are null for a node that lies on or behind
     a cycle or an unknown name.
     """
-    small, large = _split_by_size(rows.select("graph", "node", "needs"), small_size)
-    levels = _for_each_graph(small, _levels_of_one_graph, "graph string, node string, level int, width long")
-    return levels.union(_levels_by_joins(large)) if large else levels
+    small, large = _split_by_size(rows.select("graph", "node", "needs"))
+    levels = _for_each_graph(small, small_graphs.levels, _LEVELS_SCHEMA)
+    return levels if large is None else levels.union(_levels_by_joins(large))
 
 
-def marked_ancestors(rows: DataFrame, small_size: int = SMALL_GRAPH_SIZE) -> DataFrame:
+def marked_ancestors(rows: DataFrame) -> DataFrame:
     """For each `asked` row that has any: its `id` and how many distinct `marked` rows are `ancestors`."""
-    small, large = _split_by_size(rows.select("graph", "node", "needs", "id", "marked", "asked"), small_size)
-    counts = _for_each_graph(small, _ancestors_in_one_graph, "id string, ancestors long")
-    return counts.union(_ancestors_by_joins(large)) if large else counts
+    small, large = _split_by_size(rows.select("graph", "node", "needs", "id", "marked", "asked"))
+    counts = _for_each_graph(small, small_graphs.ancestor_counts, "id string, ancestors long")
+    return counts if large is None else counts.union(_ancestors_by_joins(large))
 
 
-def _split_by_size(rows: DataFrame, small_size: int) -> tuple[DataFrame, DataFrame | None]:
-    sizes = rows.groupBy("graph").agg(F.sum(F.size("needs") + 1).alias("size"))
-    large = sizes.where(F.col("size") > small_size).select("graph")
-    size = measured_size(large)
-    if not size:
+def _split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the small graphs, and those of the large ones if there are any."""
+    sizes = rows.groupBy("graph").agg(F.expr("sum(size(needs) + 1) as size"))
+    large = measured(sizes.where(f"size > {SMALL_GRAPH_SIZE}").select("graph"))
+    if not large.n_rows:
         return rows, None
-    large_rows = checkpointed(dimension_join(rows, large, ["graph"], "left_semi", size))
-    return dimension_join(rows, large, ["graph"], "left_anti", size), large_rows
+    large_rows = checkpointed(dimension_join(rows, large, ["graph"], "left_semi"))
+    return dimension_join(rows, large, ["graph"], "left_anti"), large_rows
 
 
-def _for_each_graph(rows: DataFrame, solve: Callable[[list[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def _for_each_graph(rows: DataFrame, solve: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's graphs through `solve`, holding one graph in memory at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-        results = (result for _, graph in groupby(records, itemgetter(0)) for result in solve(list(graph)))
+        records = (record for batch in batches for record in batch.to_pylist())
+        results = (result for _, graph in groupby(records, itemgetter("graph")) for result in solve(list(graph)))
         for chunk in batched(results, _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), arrow_schema)
 
     return rows.repartition("graph").sortWithinPartitions("graph").mapInArrow(run, schema)
 
 
-def _dependents(rows: list[tuple]) -> dict[str, set[str]]:
-    dependents = defaultdict(set)
-    for _, node, needs, *_ in rows:
-        for need in needs:
-            dependents[need].add(node)
-    return dependents
-
-
-def _levels_of_one_graph(rows: list[tuple]) -> Iterator[tuple]:
-    graph, dependents = rows[0][0], _dependents(rows)
-    unmet = Counter(node for nodes in dependents.values() for node in nodes)
-    ready, level = {node for _, node, _ in rows if node not in unmet}, 0
-    while ready:
-        yield from ((graph, node, level, len(ready)) for node in ready)
-        reached = [dependent for node in ready for dependent in dependents[node]]
-        unmet.subtract(reached)
-        ready, level = {node for node in reached if not unmet[node]}, level + 1
-    yield from ((graph, node, None, None) for node, needs in unmet.items() if needs)
-
-
-def _ancestors_in_one_graph(rows: list[tuple]) -> Iterator[tuple]:
-    dependents, marks = _dependents(rows), defaultdict(int)
-    for bit, node in enumerate(node for _, node, _, _, marked, _ in rows if marked):
-        marks[node] |= 1 << bit
-    order, before = _upstream_first(list(marks), dependents), None
-    while marks != before:
-        before = marks.copy()
-        for node in order:
-            for dependent in dependents[node]:
-                marks[dependent] |= marks[node]
-    for _, _, needs, row_id, _, asked in rows:
-        if asked and (inherited := reduce(or_, (marks[need] for need in needs), 0)):
-            yield row_id, inherited.bit_count()
-
-
-def _upstream_first(sources: list[str], dependents: dict[str, set[str]]) -> list[str]:
-    """The nodes reachable from `sources`, each before its dependents unless they share a cycle."""
-    finished, seen, path = [], set(), [(None, iter(sources))]
-    while path:
-        following = next((node for node in path[-1][1] if node not in seen), None)
-        if following is None:
-            finished.append(path.pop()[0])
-        else:
-            seen.add(following)
-            path.append((following, iter(dependents[following])))
-    return finished[-2::-1]
-
-
 def _levels_by_joins(rows: DataFrame) -> DataFrame:
-    """Peel off the nodes without unmet needs, one level per step."""
+    """Peel off the nodes without unmet needs, one level per step, until the rest is small or stuck."""
     # Each node keeps one link with a null need, so that it is still there when its needs are met.
     links = rows.selectExpr(*_NODE, "explode(array_append(needs, null)) as need")
-    levels = []
-    for level in count():
-        ready = checkpointed(links.groupBy(*_NODE).agg(F.count("need").alias("unmet")).where("unmet = 0").drop("unmet"))
-        if ready.isEmpty():
+    peeled = []
+    while True:
+        unmet = links.groupBy(*_NODE).agg(F.count("need").alias("unmet"))
+        ready = measured(unmet.where("unmet = 0").select(*_NODE))
+        peeled.append(ready.frame.withColumn("level", F.lit(len(peeled))))
+        if not ready.n_rows:
+            rest = unmet.selectExpr(*_NODE, "int(null) as level", "bigint(null) as width")
+            break
+        # A link is done with once its need is ready or, if it has none, once its own node is.
+        awaiting = links.selectExpr("graph", "node as owner", "need", "coalesce(need, node) as node")
+        left = measured(dimension_join(awaiting, ready, _NODE, "left_anti").selectExpr("graph", "owner node", "need"))
+        links = left.frame
+        if left.n_rows <= SMALL_GRAPH_SIZE:
+            remainder = links.selectExpr(*_NODE, "array_compact(array(need)) as needs")
+            rest = _for_each_graph(remainder, partial(small_graphs.levels, first_level=len(peeled)), _LEVELS_SCHEMA)
             break
-        levels.append(ready.withColumn("level", F.lit(level)))
-        met = ready.withColumnRenamed("node", "need")
-        waiting = links.where("need is null").join(ready, _NODE, "left_anti")
-        unmet = lookup_join(links.where("need is not null"), met, ["graph", "need"], "left_anti")
-        links = checkpointed(waiting.unionByName(unmet))
-    stuck = links.select(*_NODE).distinct().selectExpr("*", "int(null) as level")
-    nodes = reduce(DataFrame.unionByName, levels, stuck)
-    widths = checkpointed(nodes.where("level is not null").groupBy("graph", "level").agg(F.count("*").alias("width")))
-    return dimension_join(nodes, widths, ["graph", "level"], "left").select(*_NODE, "level", "width")
+
+    nodes = reduce(DataFrame.union, peeled)
+    widths = measured(nodes.groupBy("graph", "level").agg(F.count("*").alias("width")))
+    return dimension_join(nodes, widths, ["graph", "level"], "inner").select(*rest.columns).union(rest)
 
 
 def _ancestors_by_joins(rows: DataFrame) -> DataFrame:
-    """Pass sets of marked rows down the edges until nothing changes.
+    """Count what each asked row inherits from its needs. Rows with the same needs share one answer."""
+    asked = rows.where("asked").selectExpr("*", "sha2(to_json(struct(graph, sort_array(needs))), 256) as question")
+    links = asked.selectExpr("question", "graph", "explode(needs) as need").distinct()
+    words = _inherited(links, _mark_sets(rows)).groupBy("question", "word").agg(F.bit_or("bits").alias("bits"))
+    answers = measured(words.groupBy("question").agg(F.sum(F.bit_count("bits")).alias("ancestors")))
+    return dimension_join(asked.select("id", "question"), answers, ["question"], "inner").select("id", "ancestors")
 
-    A set is stored as bitmap words of 64 rows each. It is only kept for nodes that something
-    needs, and rows with the same needs share one answer, so a wide fan-out stays linear.
-    """
-    ids = checkpointed(rows.where("marked").select(*_NODE, F.monotonically_increasing_id().alias("mark")))
-    marks = news = ids.groupBy(*_NODE, F.expr("mark div 64 as word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(mark % 64))) as bits")
-    )
 
-    def inherited(links: DataFrame, sets: DataFrame) -> DataFrame:
-        return lookup_join(links, sets.selectExpr("graph", "node as need", "word", "bits"), ["graph", "need"], "inner")
+def _mark_sets(rows: DataFrame) -> Measured:
+    """Per node, the marked rows among its own and its ancestors, as `bits` for each `word` of 64 rows.
+
+    New bits are passed down the edges until there are none. They only go to nodes that something
+    needs in turn, so a wide last level costs nothing.
+    """
+    marks = checkpointed(rows.where("marked").select(*_NODE, F.monotonically_increasing_id().alias("mark")))
+    words = marks.groupBy(*_NODE, F.expr("mark div 64 as word"))
+    sets = news = measured(words.agg(F.expr("bit_or(shiftleft(1L, int(mark % 64))) as bits")))
 
-    needed = rows.select("graph", F.explode("needs").alias("node")).distinct()
+    needed = rows.selectExpr("graph", "explode(needs) as node").distinct()
     inner_rows = lookup_join(rows, needed, _NODE, "left_semi")
     edges = checkpointed(inner_rows.selectExpr(*_NODE, "explode(needs) as need").distinct())
-    while not news.isEmpty():
-        offers = inherited(edges, news).selectExpr(*_NODE, "word", "bits", "0L as known")
-        merged = marks.selectExpr(*_NODE, "word", "bits", "bits as known").union(offers).groupBy(*_NODE, "word")
-        marks = checkpointed(merged.agg(F.bit_or("bits").alias("bits"), F.bit_or("known").alias("known")))
-        news = marks.where("bits != known")
-
-    asked = rows.where("asked").selectExpr("*", "sha2(to_json(struct(graph, sort_array(needs))), 256) as question")
-    links = asked.selectExpr("question", "graph", "explode(needs) as need").distinct()
-    words = inherited(links, marks).groupBy("question", "word").agg(F.bit_or("bits").alias("bits"))
-    answers = words.groupBy("question").agg(F.sum(F.bit_count("bits")).alias("ancestors"))
-    return lookup_join(asked.select("id", "question"), answers, ["question"], "inner").select("id", "ancestors")
+    while True:
+        known = sets.frame.selectExpr(*_NODE, "word", "0L as offered", "bits as known")
+        offers = _inherited(edges, news).selectExpr(*_NODE, "word", "bits as offered", "0L as known")
+        gains = known.union(offers).groupBy(*_NODE, "word").agg(F.expr("bit_or(offered) & ~bit_or(known) as bits"))
+        news = measured(gains.where("bits != 0"))
+        if not news.n_rows:
+            return sets
+        sets = measured(sets.frame.union(news.frame).groupBy(*_NODE, "word").agg(F.bit_or("bits").alias("bits")))
+
+
+def _inherited(links: DataFrame, sets: Measured) -> DataFrame:
+    """Each link with every `word` of `bits` that its `need` has."""
+    return dimension_join(links, replace(sets, frame=sets.frame.withColumnRenamed("node", "need")), _NEED, "inner")

@@ -2,76 +2,113 @@
 
 Spark's own skew handling only splits a join that reads its shuffles directly. The lookup side
 here is nearly always an aggregate, which rules that out, so hot keys are spread explicitly.
+A side is broadcast only after its size has been measured.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from partyframe.functions.columns import column, columns_named, quoted
 from partyframe.functions.numbers import literal_sql
+from partyframe.plans.storage import checkpointed_with
 from partyframe.session import shuffle_partitions
 
+# A key is hot from about this many rows. The sample that finds hot keys meets each about 100 times.
 HOT_KEY_ROWS = 100_000
 HOT_KEY_SAMPLE_HITS = 100
+
+# Only the most frequent keys are spread. Any other has less than 1/4096 of the rows, and joins as usual.
 MAX_SPREAD_KEYS = 4096
+
 MAX_BROADCAST_BYTES = 32 << 20
-_ROW_OVERHEAD_BYTES = 48
+_ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 16
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A stored table, its rows, and a generous estimate of the bytes that a hash table of it would take."""
+
+    frame: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
+    def as_join_side(self) -> DataFrame:
+        """The table with a broadcast hint if it is small, and otherwise as it is."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
+
+def measured(frame: DataFrame) -> Measured:
+    """Checkpoint a table, and take its size on the way."""
+    stored, size = checkpointed_with(frame, n_rows=F.count("*"), n_bytes=size_in_bytes(frame.schema))
+    return Measured(stored, **size)
+
+
+def size_in_bytes(schema: StructType) -> Column:
+    """The aggregate behind `Measured.n_bytes`, for a table with these columns."""
+    fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)
+    row_bytes = " + ".join([literal_sql(fixed), *filter(None, map(_variable_bytes_sql, schema))])
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
 def first_row_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep each key's first row. Spark does so in every input partition before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*columns_named(keys)).orderBy(*order))
-    return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
-
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> list[int]:
-    """Hashes of the most frequent keys with about `hot_rows` rows or more, judged from a sample."""
-    fraction = min(1.0, HOT_KEY_SAMPLE_HITS / hot_rows)
-    sample = rows.select(F.xxhash64(*columns_named(keys)).alias("hash")).sample(fraction, seed=0)
-    frequent = sample.groupBy("hash").count().where(F.col("count") >= hot_rows * fraction)
-    return [row["hash"] for row in frequent.orderBy(F.desc("count")).limit(MAX_SPREAD_KEYS).collect()]
+    return frame.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join `rows` to a `lookup` of any size that has one row per key.
 
     The rows of a hot key are spread over all shuffle partitions and its lookup row is copied to
     each. Which keys count as hot affects only the balance, never the result. `how` is `inner`,
     `left`, `left_semi` or `left_anti`.
     """
-    hot = hot_key_hashes(rows, keys, hot_rows)
+    hot = _hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     ways = shuffle_partitions(rows.sparkSession)
-    is_hot = F.expr(f"xxhash64({', '.join(map(quoted, keys))}) in ({', '.join(map(literal_sql, hot))})")
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
+    is_hot = f"{_key_hash_sql(keys)} in ({', '.join(map(literal_sql, hot))})"
+    # Unlike a random salt, the partition's number is the same when a lost task is run again.
+    spread = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {ways}, 0)"))
     # Equal keys hash alike only if their types agree.
-    copies = lookup.withColumns({key: column(key).try_cast(rows.schema[key].dataType) for key in keys}).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    )
+    retyped = lookup.withColumns({key: column(key).try_cast(rows.schema[key].dataType) for key in keys})
+    copies = retyped.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {ways - 1}, 0)))"))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def size_in_bytes(*values: Column) -> Column:
-    """An aggregate that generously estimates what a hash table of these columns would take."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*values))) + _ROW_OVERHEAD_BYTES), F.lit(0))
+def dimension_join(rows: DataFrame, dimension: Measured, keys: Sequence[str], how: str) -> DataFrame:
+    """A `lookup_join` for a side that is usually small: it is broadcast if its size allows."""
+    if dimension.fits_broadcast:
+        return rows.join(dimension.as_join_side(), list(keys), how)
+    return lookup_join(rows, dimension.frame, keys, how)
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    fraction = min(1.0, HOT_KEY_SAMPLE_HITS / HOT_KEY_ROWS)
+    sample = rows.selectExpr(f"{_key_hash_sql(keys)} as hash").sample(fraction, seed=0)
+    frequent = sample.groupBy("hash").count().where(f"count >= {HOT_KEY_ROWS * fraction}")
+    return [row["hash"] for row in frequent.orderBy(F.desc("count")).limit(MAX_SPREAD_KEYS).collect()]
 
 
-def measured_size(frame: DataFrame) -> int:
-    """The `size_in_bytes` of a whole table; 0 if it is empty."""
-    return frame.agg(size_in_bytes(F.col("*"))).first()[0]
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
-def dimension_join(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, size: int | None = None
-) -> DataFrame:
-    """A `lookup_join` for a side that is usually small: it is broadcast if its measured size allows."""
-    if (measured_size(dimension) if size is None else size) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(dimension), list(keys), how)
-    return lookup_join(rows, dimension, keys, how)
+def _variable_bytes_sql(field: StructField) -> str | None:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"coalesce(octet_length({quoted(field.name)}), 0)"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        # A short element takes about four times the bytes of its JSON text.
+        return f"coalesce(4L * octet_length(to_json({quoted(field.name)})), 0)"
+    return None

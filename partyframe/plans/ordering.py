@@ -7,16 +7,22 @@ The blocks are checkpointed because range boundaries are sampled and would diffe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from partyframe.functions.columns import columns_named
 from partyframe.functions.numbers import literal_sql
+from partyframe.plans.joins import measured
 from partyframe.plans.storage import checkpointed
 
+BLOCK = "_block"
+
 # `monotonically_increasing_id` holds the partition above this many bits of row count.
 _ROW_BITS = 33
 
@@ -31,26 +37,58 @@ def numbered(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return marked.withColumn(name, start + F.col("_mark") % (1 << _ROW_BITS)).drop("_mark")
 
 
-def with_running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Column], values: Sequence[str]) -> DataFrame:
-    """For each of `values`, add `running_<value>` (up to this row) and `total_<value>` per group.
+def with_running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Column], counts: Sequence[str]) -> DataFrame:
+    """For each of `counts`, add `running_<count>` (up to this row) and `total_<count>` per group.
+
+    The counts are whole numbers, none of them negative or null, and `order` tells the rows of a
+    group apart. The rows are shuffled once, however large a group is.
+    """
+    ordered = frame.orderBy(*columns_named(by), *order)
+    return with_running_block_sums(ordered.withColumn(BLOCK, F.spark_partition_id()), by, counts)
+
+
+def with_running_block_sums(frame: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """`with_running_sums` without any shuffle, for rows that lie in order already.
 
-    `order` must tell the rows of a group apart.
+    The `BLOCK` column orders the stretches of a group, each of which lies in one partition.
     """
-    ranged = frame.repartitionByRange(*columns_named(by), *order)
-    blocks = checkpointed(ranged.withColumn("_block", F.spark_partition_id()))
-    # A struct as the join key lets a null group value match itself.
-    cell = F.struct("_block", *columns_named(by)).alias("_cell")
-
-    group = Window.partitionBy(*columns_named(by)).orderBy("_block")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    block_sums = blocks.groupBy("_block", *columns_named(by)).agg(*[F.sum(value).alias(value) for value in values])
-    offsets = block_sums.select(
-        cell,
-        *[F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias(f"running_{value}") for value in values],
-        *[F.sum(value).over(whole).alias(f"total_{value}") for value in values],
+    groups = columns_named(by)
+    blocks = checkpointed(_with_partition_sums(frame, counts))
+
+    # A cell is the part of a group that lies in one block. As a struct, a null group matches itself.
+    cell = F.struct(BLOCK, *groups).alias("_cell")
+    cells = blocks.groupBy(BLOCK, *groups).agg(
+        *[F.expr(f"sum({count}) as inside_{count}") for count in counts],
+        *[F.expr(f"min(running_{count} - {count}) as other_groups_{count}") for count in counts],
     )
+    whole_group = Window.partitionBy(*groups)
+    up_to_here = whole_group.orderBy(BLOCK)
+    shifts = [
+        F.sum(f"inside_{count}").over(up_to_here) - F.col(f"inside_{count}") - F.col(f"other_groups_{count}")
+        for count in counts
+    ]
+    totals = [F.sum(f"inside_{count}").over(whole_group).alias(f"total_{count}") for count in counts]
+    corrections = measured(cells.select(cell, F.array(*shifts).alias("_shifts"), *totals))
+
+    # No cell is larger than a block, so this join is balanced even if it has to shuffle.
+    running = {f"running_{count}": F.expr(f"running_{count} + _shifts[{index}]") for index, count in enumerate(counts)}
+    joined = blocks.select("*", cell).join(corrections.as_join_side(), "_cell")
+    return joined.withColumns(running).drop("_cell", "_shifts", BLOCK)
+
+
+def _with_partition_sums(frame: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """For each of `counts`, add `running_<count>`: its sum from the start of the partition up to this row.
+
+    A window could do the same, but would first shuffle and sort rows that are in order already.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(counts, 0)
+        for batch in filter(len, batches):
+            for count in counts:
+                sums = carried[count] + np.cumsum(batch[count].to_numpy(), dtype=np.int64)
+                batch, carried[count] = batch.append_column(f"running_{count}", pa.array(sums)), sums[-1]
+            yield batch
 
-    inside = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{value}": F.col(f"running_{value}") + F.sum(value).over(inside) for value in values}
-    return blocks.select("*", cell).join(offsets, "_cell").withColumns(running).drop("_cell")
+    added = [StructField(f"running_{count}", LongType()) for count in counts]
+    return frame.mapInArrow(run, StructType([*frame.schema, *added]))

@@ -20,6 +20,7 @@ from partyframe.jobs.catalog import run_job
 from partyframe.operators.alignment import JointTable, align
 from partyframe.operators.parties import Party
 from partyframe.plans.storage import new_work_folder
+from partyframe.session import for_each
 from partyframe.sources.tables import read_table
 
 PARTIES = ("party_a", "party_b", "party_c")
@@ -45,8 +46,11 @@ class Dataset:
     def table(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def party(self, name: str) -> Party:
+        return Party(self.table(name), [KEYS[name]], ROW_NUMBERS[name])
+
     def parties(self, names: Sequence[str] = PARTIES) -> dict[str, Party]:
-        return {name: Party(self.table(name), [KEYS[name]], ROW_NUMBERS[name]) for name in names}
+        return for_each(self.spark, names, self.party)
 
     def joint(self) -> JointTable:
         """One row per entity that the lender and the label owner share, from each one's first row for it."""
@@ -60,14 +64,23 @@ class Dataset:
         return f"{self.work_folder}/{name}"
 
     def inputs(self, names: Sequence[str] = MODEL_PARTIES) -> dict[str, str]:
+        """Each party's table, as a job wants its inputs."""
         return {name: self.path(name) for name in names}
 
     def outputs(self, step: str, names: Sequence[str] = MODEL_PARTIES) -> dict[str, str]:
+        """A path in the work folder for what each party gets from a step."""
         return {name: self.output(f"{name}/{step}") for name in names}
 
     def matching(self, names: Sequence[str] = MODEL_PARTIES) -> dict[str, Any]:
         """The settings that tell a job how these parties' rows belong together."""
-        return {"keys": {name: [KEYS[name]] for name in names}, "row_order": {name: ROW_NUMBERS[name] for name in names}}
+        return {
+            "keys": {name: [KEYS[name]] for name in names},
+            "row_order": {name: ROW_NUMBERS[name] for name in names},
+        }
+
+    def registered(self, model_id: str) -> dict[str, str]:
+        """The settings that point a job to a model of the registry."""
+        return {"model_registry": self.path("saved_models"), "model_id": model_id}
 
     def run(self, task_type: str, parties: Sequence[str] = MODEL_PARTIES, **settings: Any) -> dict[str, Any]:
         """Run a job over the files of these parties."""
@@ -75,7 +88,8 @@ class Dataset:
 
     def delivered(self, paths: Mapping[str, str]) -> DataFrame:
         """The files that a job handed to the parties, side by side again."""
-        return reduce(lambda left, right: left.join(right, "uid"), [read_table(self.spark, path) for path in paths.values()])
+        tables = for_each(self.spark, paths.values(), lambda path: read_table(self.spark, path))
+        return reduce(lambda left, right: left.join(right, "uid"), tables.values())
 
 
 def stacked(frames: Mapping[str, DataFrame], name: str = "party") -> DataFrame:

@@ -29,7 +29,8 @@ def regression_eval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = _metrics(Dataset(spark, data_dir), "regression_eval", "value_scores", "actual_value", "predicted_value")
     sizes = ("mse", "rmse", "mae", "mape", "r2_score", "explained_variance")
     rows = [(model, found["n_rows"], *map(found.get, sizes)) for model, found in metrics.items()]
-    return local_frame(spark, rows, ", ".join(["model_name string, n_rows bigint", *(f"{name} double" for name in sizes)]))
+    columns = ["model_name string", "n_rows bigint", *(f"{name} double" for name in sizes)]
+    return local_frame(spark, rows, ", ".join(columns))
 
 
 def binary_eval_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,9 @@ def eval_across_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate scores that one party holds against the labels that another holds."""
     data = Dataset(spark, data_dir)
     scores = data.table("class_scores").select("model_name", "uid", "probability")
-    labels = data.parties([LABEL_PARTY])[LABEL_PARTY].first_rows().select("uid", "label")
-    metrics = evaluate_binary(lookup_join(scores, labels, ["uid"], "inner"), "label", "probability", _BY_MODEL).metrics()
+    labels = data.party(LABEL_PARTY).first_rows().select("uid", "label")
+    labelled = lookup_join(scores.where("uid is not null"), labels, ["uid"], "inner")
+    metrics = evaluate_binary(labelled, "label", "probability", _BY_MODEL).metrics()
     outcomes = ["tp", "fp", "tn", "fn"]
     models = scores.groupBy("model_name").agg(F.count("*").alias("scored_rows"))
     evaluated = models.join(metrics, "model_name", "left").fillna(0, outcomes)

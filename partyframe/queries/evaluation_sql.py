@@ -14,8 +14,10 @@ _CURVE = """curve as (
 # Needs a table `usable` with `model_name`, `label` and `probability`.
 OUTCOMES = """outcomes as (
     select model_name,
-        count(*) filter (label = 1 and probability >= 0.5) as tp, count(*) filter (label = 0 and probability >= 0.5) as fp,
-        count(*) filter (label = 0 and probability < 0.5) as tn, count(*) filter (label = 1 and probability < 0.5) as fn,
+        count(*) filter (label = 1 and probability >= 0.5) as tp,
+        count(*) filter (label = 0 and probability >= 0.5) as fp,
+        count(*) filter (label = 0 and probability < 0.5) as tn,
+        count(*) filter (label = 1 and probability < 0.5) as fn,
         (sum(mean_rank * label) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) as auc
     from (
         select *, rank() over (partition by model_name order by probability)

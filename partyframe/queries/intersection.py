@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from partyframe.jobs.tables import deliver_tables
 from partyframe.operators.intersection import estimate_overlaps, intersect, intersection_report, key_order, precheck
 from partyframe.plans.ordering import numbered
 from partyframe.queries.dataset import KEYS, MODEL_PARTIES, PARTIES, ROW_NUMBERS, Dataset, stacked
-from partyframe.session import concurrently
+from partyframe.session import for_each
 from partyframe.sources.delivery import Delivery
 from partyframe.sources.tables import read_table
 
@@ -59,7 +58,7 @@ def psi_sorted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     def sorted_matches(name: str) -> DataFrame:
         return numbered(intersect(parties, name), key_order(parties[name]), "place")
 
-    matches = dict(zip(parties, concurrently(spark, [partial(sorted_matches, name) for name in parties])))
+    matches = for_each(spark, parties, sorted_matches)
     with Delivery(spark) as delivery:
         deliver_tables(delivery, {name: rows.drop("place") for name, rows in matches.items()}, data.outputs("common"))
     return stacked(

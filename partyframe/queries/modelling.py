@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from partyframe.jobs.tables import deliver_tables
 from partyframe.models.linear import LinearModel
 from partyframe.models.objectives import NothingToLearn
 from partyframe.models.registry import export_models, import_models, registered_model
-from partyframe.models.store import SavedModel, load_model, save_model
+from partyframe.models.store import SavedModel, load_model
 from partyframe.models.trees import NODE_SCHEMA, TreeModel
 from partyframe.queries.dataset import LABEL_PARTY, MODEL_FEATURES, Dataset
 from partyframe.session import local_frame
@@ -43,6 +43,11 @@ def lr_train_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weights(Dataset(spark, data_dir), "label", batches=8)
 
 
+def lr_train_small_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a logistic regression with an update after every 32 rows, on many shards at the same time."""
+    return _weights(Dataset(spark, data_dir), "label", batch_size=32)
+
+
 def lr_train_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train an unpenalized logistic regression until it converges, and report its final loss."""
     params = {"solver": "newton", "sig_type": "real", "penalty": "none"}
@@ -52,7 +57,7 @@ def lr_train_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def lr_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the common entities with a saved logistic model, for the label owner's eyes only."""
     data = Dataset(spark, data_dir)
-    return predict(data, WEIGHTS, _checked_out(data, "lr_main", WEIGHTS)[1])
+    return predict(data, WEIGHTS, **data.registered("lr_main"))
 
 
 def lr_sigmoid_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +95,16 @@ def gbt_train_subsample(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a saved model by five trees, saving each as it is finished, and list the new nodes."""
     data = Dataset(spark, data_dir)
-    base, paths = _checked_out(data, "gbt_main", TREES)
-    settings = {"features": base.model.features, "base_model": paths, "progress_path": data.output("progress")}
-    extended = train(data, TREES, "label", params={"num_boost_round": base.model.num_trees + 5}, **settings)
-    return _nodes(spark, extended).where(F.col("tree") >= base.model.num_trees)
+    base = registered_model(data.table("saved_models"), "gbt_main", TREES).model
+    settings = {**data.registered("gbt_main"), "features": base.features, "progress_path": data.output("progress")}
+    extended = train(data, TREES, "label", params={"num_boost_round": base.num_trees + 5}, **settings)
+    return _nodes(spark, extended).where(F.col("tree") >= base.num_trees)
 
 
 def gbt_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the common entities with saved trees, for the label owner's eyes only."""
     data = Dataset(spark, data_dir)
-    return predict(data, TREES, _checked_out(data, "gbt_main", TREES)[1])
+    return predict(data, TREES, **data.registered("gbt_main"))
 
 
 def gbt_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,20 +136,13 @@ def train(data: Dataset, model_type: str, label: str, **settings: Any) -> SavedM
     return load_model(data.spark, result["model_paths"][LABEL_PARTY], model_type)
 
 
-def predict(data: Dataset, model_type: str, model_path: Mapping[str, str], **settings: Any) -> DataFrame:
+def predict(data: Dataset, model_type: str, **settings: Any) -> DataFrame:
     """Run a prediction job and read the receiver's file."""
     defaults = {"predict_data": data.inputs(), "output_path": data.outputs("predictions")}
-    result = data.run(f"{_TRAINING_JOBS[model_type]}_predict", model_path=model_path, **defaults | settings)
+    result = data.run(f"{_TRAINING_JOBS[model_type]}_predict", **defaults | settings)
     return data.delivered(result["output_path"])
 
 
-def _checked_out(data: Dataset, model_id: str, model_type: str) -> tuple[SavedModel, dict[str, str]]:
-    """Copy a model from the registry to a folder, where the jobs can load it."""
-    saved, paths = registered_model(data.table("saved_models"), model_id, model_type), data.outputs(model_id, [LABEL_PARTY])
-    save_model(data.spark, saved, paths[LABEL_PARTY])
-    return saved, paths
-
-
 def _weights(data: Dataset, label: str, metrics: Sequence[str] = ("n_rows",), **params: Any) -> DataFrame:
     rows = []
     if saved := train(data, WEIGHTS, label, params=params):

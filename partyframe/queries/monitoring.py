@@ -67,6 +67,11 @@ def chain_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.validate_chains(data.table("task_chains"), data.table("chain_tasks"))
 
 
+def chain_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every dependency between two tasks of a chain, and whether it is met, open, failed or unknown."""
+    return chains.dependencies(Dataset(spark, data_dir).table("chain_tasks"))
+
+
 def chain_task_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the tasks of every chain into levels that can run in parallel."""
     return chains.task_levels(Dataset(spark, data_dir).table("chain_tasks"))

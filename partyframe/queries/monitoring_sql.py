@@ -56,7 +56,8 @@ with {EVENTS}, counts as (
     from (select distinct task_id, execution_id, status, event_time, stage from events)
     group by task_id
 ), last_errors as (
-    select task_id, event_time as last_error_at, body ->> 'error' as last_error, body ->> 'error_type' as last_error_type
+    select task_id, event_time as last_error_at,
+        body ->> 'error' as last_error, body ->> 'error_type' as last_error_type
     from events
     where status in ('RETRY', 'FAILURE')
     qualify row_number() over (partition by task_id order by event_time desc, payload desc) = 1
@@ -145,7 +146,9 @@ from task_chains
 
 CHAIN_SIZES_SQL = """
 select total_tasks, count(*) as chains, count(*) / sum(count(*)) over () as chain_share
-from (select count(execution_id) as total_tasks from task_chains left join chain_tasks using (chain_id) group by chain_id)
+from (
+    select count(execution_id) as total_tasks from task_chains left join chain_tasks using (chain_id) group by chain_id
+)
 group by total_tasks
 """
 
@@ -160,7 +163,9 @@ group by 1, 2
 _GRAPH = """recursive tasks as (
     select distinct chain_id, subtask_id from chain_tasks
 ), edges as materialized (
-    select distinct * from (select chain_id, subtask_id, unnest(depends_on) as need from chain_tasks) where need is not null
+    select distinct *
+    from (select chain_id, subtask_id, unnest(depends_on) as need from chain_tasks)
+    where need is not null
 ), upstream as (
     select * from edges
     union
@@ -189,6 +194,18 @@ from task_chains left join chain_tasks using (chain_id)
 group by chain_id
 """
 
+DEPENDENCY_STATES_SQL = f"""
+with {_GRAPH}
+select edges.chain_id, need as from_task_id, edges.subtask_id as to_task_id, case
+    when count(status) = 0 then 'unknown'
+    when count(*) filter (status = 'FAILURE') > 0 then 'failed'
+    when count(*) filter (status <> 'SUCCESS') > 0 then 'open'
+    else 'met'
+end as state
+from edges left join chain_tasks on (chain_tasks.chain_id, chain_tasks.subtask_id) = (edges.chain_id, need)
+group by 1, 2, 3
+"""
+
 TASK_LEVELS_SQL = f"""
 with {_GRAPH}, stuck as (
     select chain_id, subtask_id from unknown_needs

@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from partyframe.jobs.tables import deliver_tables
+from partyframe.jobs.tables import deliver_shares
 from partyframe.jobs.uploads import ingest_uploads
-from partyframe.plans.storage import cached
 from partyframe.queries.dataset import Dataset
-from partyframe.sources.delivery import Delivery
+from partyframe.session import for_each
+from partyframe.sources.delivery import deliver_json
+from partyframe.sources.tables import count_records
 from partyframe.sources.uploads import infer_file_schemas
 
 UPLOAD_SCHEMA = {"uid": "string", "age": "double", "score": "double", "segment": "string", "note": "string"}
@@ -37,9 +38,9 @@ def party_split_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the joint table into one CSV per owner and read it back, which must lose nothing."""
     data = Dataset(spark, data_dir)
     joint, paths = data.joint(), data.outputs("share")
-    with cached(joint.frame), Delivery(spark) as delivery:
-        records = deliver_tables(delivery, {party: joint.part(party) for party in paths}, paths)
-        delivery.files.write_json(delivery.draft(data.output("report.json")), {"records": records, "owners": joint.owners})
+    written = deliver_shares(joint, paths)
+    found = for_each(spark, paths, lambda party: count_records(spark, paths[party]))
+    deliver_json(spark, data.output("report.json"), {"written": written, "records": found, "owners": joint.owners})
     return data.delivered(paths).select("uid", "income", "debt_ratio", "city", "remark", "occupation", "spend")
 
 

@@ -20,7 +20,8 @@ _RECORDS = f"""marked as (
     select file_name, fields as names from split where is_header
 ), records as (
     select record_id, file_name, names,
-        case when len(fields) = len(names) then [if(f in ('', 'NA', 'NaN', 'null'), null, f) for f in fields] end as cells
+        case when len(fields) = len(names)
+            then [if(f in ('', 'NA', 'NaN', 'null'), null, f) for f in fields] end as cells
     from split join headers using (file_name)
     where not is_header
 )"""

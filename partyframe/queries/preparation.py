@@ -64,7 +64,8 @@ def label_encoder_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_encoder_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the class-to-code maps of three columns, one of which has about as many classes as rows."""
-    return fit_label_encoder(Dataset(spark, data_dir).table("party_b"), ["employer", "occupation", "work_years"]).classes
+    table = Dataset(spark, data_dir).table("party_b")
+    return fit_label_encoder(table, ["employer", "occupation", "work_years"]).classes
 
 
 def onehot_encoder_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL for scaling, encoding, binning and filling."""
 
-from partyframe.queries.dataset import PROFILE_COLUMNS, USAGE_COLUMNS
+from partyframe.queries.dataset import MODEL_FEATURES, PROFILE_COLUMNS, USAGE_COLUMNS
 from partyframe.queries.dataset_sql import ALIGNED, each
 
 _CONSTANT = "min({x}) over () = max({x}) over ()"
@@ -9,11 +9,13 @@ RESCALED = f"if({_CONSTANT}, {{x}} * 0, ({{x}} - min({{x}}) over ()) / (max({{x}
 
 # For whole numbers: how many i from 1 to 4 have i * (max - min) < 5 * (value - min).
 WIDTH_BIN = (
-    f"(case when {{name}} is null then null when {_CONSTANT} then 2 else greatest(5 * ({{name}} - min({{name}}) over ())"
-    " - 1, 0) // (max({name}) over () - min({name}) over ()) end)::int"
+    f"(case when {{name}} is null then null when {_CONSTANT} then 2"
+    " else greatest(5 * ({name} - min({name}) over ()) - 1, 0) // (max({name}) over () - min({name}) over ()) end)::int"
 )
 
-STANDARDIZED_PROFILE_SQL = f"with {ALIGNED} select uid, {each(STANDARDIZED + ' as {name}', PROFILE_COLUMNS)} from aligned"
+STANDARDIZED_PROFILE_SQL = f"""
+with {ALIGNED} select uid, {each(STANDARDIZED + " as {name}", PROFILE_COLUMNS)} from aligned
+"""
 
 UNIT_DEVIATION_USAGE_SQL = f"""
 select c_row, {each(f"{{x}} / if({_CONSTANT}, 1, stddev_pop({{x}}) over ()) as {{name}}", USAGE_COLUMNS)} from party_c
@@ -23,7 +25,7 @@ CENTRED_COLUMNS_SQL = f"""
 select b_row, {each("{x} - avg({x}) over () as {name}", ["education_years", "work_years", "spend"])} from party_b
 """
 
-_LENDER_NUMBERS = ["age", "income", "debt_ratio", "overdue_count", "fee_rate", "old_score", *(f"f{i}" for i in range(6))]
+_LENDER_NUMBERS = ["age", "income", "debt_ratio", "overdue_count", "fee_rate", "old_score", *MODEL_FEATURES[:6]]
 
 STANDARDIZED_LENDER_SQL = f"select a_row, uid, {each(STANDARDIZED + ' as {name}', _LENDER_NUMBERS)}, city from party_a"
 

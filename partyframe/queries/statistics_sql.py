@@ -41,7 +41,8 @@ group by party, column_name
 
 MISSING_VALUES_SQL = f"""
 select party, column_name, count(*) as row_count,
-    count(*) filter (cell is null or column_type = 'DOUBLE' and not isfinite(try_cast(cell as double))) as missing_count,
+    count(*) filter (cell is null or column_type = 'DOUBLE' and not isfinite(try_cast(cell as double)))
+        as missing_count,
     missing_count / row_count as missing_share
 from ({_TEXT_CELLS})
 group by party, column_name
@@ -56,7 +57,8 @@ with {ALIGNED}, complete as (
     select * from complete unpivot (value for name in ({", ".join(_CORRELATED)}))
 )
 select x.name as column_x, y.name as column_y,
-    case when min(x.value) < max(x.value) and min(y.value) < max(y.value) then corr(x.value, y.value) end as correlation,
+    case when min(x.value) < max(x.value) and min(y.value) < max(y.value)
+        then corr(x.value, y.value) end as correlation,
     count(*) as n_rows
 from cells x join cells y using (uid)
 group by x.name, y.name

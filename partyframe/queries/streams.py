@@ -64,7 +64,8 @@ def status_listener_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def chain_listener_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the status stream up into task states, and these into the progress and status of every chain."""
     data = Dataset(spark, data_dir)
-    job = listeners.chain_listener(_messages(data), data.table("task_chains"), data.table("chain_tasks"), data.work_folder)
+    chains, tasks = data.table("task_chains"), data.table("chain_tasks")
+    job = listeners.chain_listener(_messages(data), chains, tasks, data.work_folder)
     counts = ["total_tasks", "completed_tasks", "failed_tasks"]
     return job.catch_up().read("chains").select("chain_id", "status", *counts, "progress")
 
@@ -80,7 +81,7 @@ def lr_predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the lender's rows as they arrive, completed with the label owner's stored features."""
     data = Dataset(spark, data_dir)
     saved = registered_model(data.table("saved_models"), "lr_exact", LinearModel.model_type)
-    stored, folder = data.parties([LABEL_PARTY])[LABEL_PARTY], data.output(saved.label_party)
+    stored, folder = data.party(LABEL_PARTY), data.output(saved.label_party)
     job = streaming_scorer(_arriving(data, "party_a"), stored, saved.model, ["a_row", "uid"], folder)
     return job.catch_up().read("predictions")
 

@@ -88,7 +88,8 @@ STREAMED_MATCHES_SQL = "select c_row, id, c_month, calls from party_c where id i
 STREAMED_PREDICTIONS_SQL = f"""
 with completed as (
     select *
-    from party_a join (select * from party_b qualify row_number() over (partition by uid order by b_row) = 1) using (uid)
+    from party_a
+    join (select * from party_b qualify row_number() over (partition by uid order by b_row) = 1) using (uid)
 ), cells as (
     select a_row, uid, feature, {finite("cell")} as value
     from (select a_row, uid, try_cast(columns(* exclude (a_row, uid)) as double) from completed)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,13 +42,21 @@ def workflow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     scaling = data.run(
         "standard_scaler", input_data=common, output_data=scaled, columns=PROFILE_COLUMNS, output_format="parquet"
     )
-    data.run("table_statistics", input_data=scaled, columns=PROFILE_COLUMNS, output_report=data.output("statistics.json"))
 
-    summary = (0, None, None, None)
-    params = {"epochs": 3, "learning_rate": 0.1}
-    if saved := train(data, WEIGHTS, "label", train_data=scaled, features=PROFILE_COLUMNS, params=params):
-        metrics = _predict_and_evaluate(data, WEIGHTS, scaled, "label")[1]
-        summary = (saved.training_metrics["n_rows"], saved.model.bias, metrics["auc"], metrics["accuracy"])
+    def describe() -> None:
+        report = data.output("statistics.json")
+        data.run("table_statistics", input_data=scaled, columns=PROFILE_COLUMNS, output_report=report)
+
+    def model() -> tuple[int, float | None, float | None, float | None]:
+        params = {"epochs": 3, "learning_rate": 0.1}
+        saved = train(data, WEIGHTS, "label", train_data=scaled, features=PROFILE_COLUMNS, params=params)
+        if saved is None:
+            return 0, None, None, None
+        _predict_with_saved_model(data, WEIGHTS, scaled, "label")
+        metrics = _evaluate_classes(data)
+        return saved.training_metrics["n_rows"], saved.model.bias, metrics["auc"], metrics["accuracy"]
+
+    summary, _ = concurrently(spark, [model, describe])
     schema = "aligned_rows bigint, kept_rows bigint, bias double, auc double, accuracy double"
     return local_frame(spark, [(scaling["output_rows"][LABEL_PARTY], *summary)], schema)
 
@@ -82,16 +91,17 @@ def workflow_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def workflow_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and standardize the entities with a known spend, fit a linear model to them, and evaluate it."""
     data, features = Dataset(spark, data_dir), ["age", "income", "f0", "f2", "f7"]
-    joint = _narrowed(data.joint(), [*features, "spend"], all_present(["spend"]))
+    joint, ready = _narrowed(data.joint(), [*features, "spend"], all_present(["spend"])), data.outputs("ready")
     with cached(joint.frame) as rows:
         filled = fit_filler(rows, features, "mean").transform(rows)
         scaled = fit_standard_scaler(filled, features).transform(filled).fillna(0.0, features)
-        ready = _deliver_shares(data, replace(joint, frame=scaled), "ready")
+        _deliver_rows(joint, scaled, ready)
 
     summary = (0, None, None, None)
     params = {"reg_type": "linear", "epochs": 10, "penalty": "none"}
     if train(data, WEIGHTS, "spend", train_data=ready, features=features, params=params):
-        metrics = _predict_and_evaluate(data, WEIGHTS, ready, "spend")[1]
+        _predict_with_saved_model(data, WEIGHTS, ready, "spend")
+        metrics = _evaluate(data, "regression_eval", "spend", "predicted_value")
         summary = tuple(metrics[name] for name in ("n_rows", "rmse", "mae", "r2_score"))
     return local_frame(spark, [summary], "n_rows bigint, rmse double, mae double, r2_score double")
 
@@ -99,22 +109,31 @@ def workflow_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def workflow_gbt_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost trees on the earlier months, then predict and evaluate the last quarter, which they never saw."""
     data = Dataset(spark, data_dir)
-    joint = _narrowed(data.joint(), [*MODEL_FEATURES, "label", "a_month"], F.col("label").isin(0, 1))
-    is_test = F.col("a_month").isin(*TEST_MONTHS).eqNullSafe(True)
-    with cached(joint.frame) as rows:
-        earlier = _deliver_shares(data, replace(joint, frame=rows.where(~is_test)), "train")
-        later = _deliver_shares(data, replace(joint, frame=rows.where(is_test)), "test")
+    earlier, later = _split_by_month(data)
     if not train(data, TREES, "label", train_data=earlier):
         # With no trees, the base score of 0 says that both classes are equally likely.
         return data.delivered(later).selectExpr("uid", "label", "0.5D as probability", "1 as prediction")
-    return _predict_and_evaluate(data, TREES, later, "label")[0]
+    predictions = _predict_with_saved_model(data, TREES, later, "label")
+    _evaluate_classes(data)
+    return predictions
+
+
+def workflow_lr_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a logistic regression to the earlier months and score the last quarter in the same job, then evaluate."""
+    data = Dataset(spark, data_dir)
+    (earlier, later), scored = _split_by_month(data), data.outputs("predictions", [LABEL_PARTY])
+    testing = {"test_data": later, "prediction_output": scored, "keep_columns": ["label"]}
+    if not train(data, WEIGHTS, "label", train_data=earlier, **testing):
+        return local_frame(spark, [], "uid string, label int, probability double, prediction int")
+    _evaluate_classes(data)
+    return data.delivered(scored)
 
 
 def workflow_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the same labelled entities with a saved logistic model and with saved trees, and compare them."""
     data = Dataset(spark, data_dir)
-    registry = data.table("saved_models")
-    models = {name: registered_model(registry, name, kind).model for name, kind in [("lr_exact", WEIGHTS), ("gbt_main", TREES)]}
+    registry, model_types = data.table("saved_models"), {"lr_exact": WEIGHTS, "gbt_main": TREES}
+    models = {name: registered_model(registry, name, model_type).model for name, model_type in model_types.items()}
     features = sorted({feature for model in models.values() for feature in model.features})
     rows = data.joint().frame.where(F.col("label").isin(0, 1) & all_present(features))
     for name, model in models.items():
@@ -126,7 +145,8 @@ def workflow_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in models:
         deliver_json(spark, data.output(f"{name}.json"), {part: groups.get(name) for part, groups in findings.items()})
         metrics = findings["metrics"].get(name, {})
-        summary.append((name, sum(metrics.get("confusion_matrix", {}).values()), metrics.get("auc"), metrics.get("accuracy")))
+        n_rows = sum(metrics.get("confusion_matrix", {}).values())
+        summary.append((name, n_rows, metrics.get("auc"), metrics.get("accuracy")))
     return local_frame(spark, summary, "model_id string, n_rows bigint, auc double, accuracy double")
 
 
@@ -144,25 +164,41 @@ def _narrowed(joint: JointTable, columns: Sequence[str], keep_rows: Column) -> J
     return replace(narrow, frame=narrow.frame.where(keep_rows))
 
 
-def _deliver_shares(data: Dataset, joint: JointTable, step: str) -> dict[str, str]:
-    paths = data.outputs(step)
-    with Delivery(data.spark) as delivery:
-        deliver_tables(delivery, {party: joint.part(party) for party in paths}, paths, "parquet")
-    return paths
+def _deliver_rows(joint: JointTable, rows: DataFrame, paths: Mapping[str, str]) -> None:
+    """Hand each party its share of `rows`, which have the columns of the joint table."""
+    shares = {party: replace(joint, frame=rows).part(party) for party in paths}
+    with Delivery(rows.sparkSession) as delivery:
+        deliver_tables(delivery, shares, paths, "parquet")
+
+
+def _split_by_month(data: Dataset) -> tuple[dict[str, str], dict[str, str]]:
+    """Deliver the labelled entities as each party's training and test files, and return their paths."""
+    joint = _narrowed(data.joint(), [*MODEL_FEATURES, "label", "a_month"], F.col("label").isin(0, 1))
+    is_test = F.col("a_month").isin(*TEST_MONTHS).eqNullSafe(True)
+    earlier, later = data.outputs("train"), data.outputs("test")
+    with cached(joint.frame) as rows:
+        parts = [(rows.where(~is_test), earlier), (rows.where(is_test), later)]
+        concurrently(data.spark, [partial(_deliver_rows, joint, *part) for part in parts])
+    return earlier, later
+
+
+def _predict_with_saved_model(data: Dataset, model_type: str, inputs: Mapping[str, str], label: str) -> DataFrame:
+    """Deliver the predictions of the workflow's model to the label owner, beside its labels."""
+    return predict(data, model_type, model_path=data.outputs("model"), predict_data=inputs, keep_columns=[label])
+
+
+def _evaluate_classes(data: Dataset) -> dict[str, Any]:
+    return _evaluate(data, "biclassification_eval", "label", "probability")
 
 
-def _predict_and_evaluate(
-    data: Dataset, model_type: str, inputs: Mapping[str, str], label: str
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Predict with the model just saved, for the label owner, and evaluate that file."""
-    predictions = predict(data, model_type, data.outputs("model"), predict_data=inputs, keep_columns=[label])
-    is_classifier = "probability" in predictions.columns
-    evaluation = data.run(
-        "biclassification_eval" if is_classifier else "regression_eval",
+def _evaluate(data: Dataset, task_type: str, label: str, prediction: str) -> dict[str, Any]:
+    """Write the report on the delivered predictions, and return its metrics."""
+    result = data.run(
+        task_type,
         parties=(),
         prediction_data=data.outputs("predictions", [LABEL_PARTY]),
         label_column=label,
-        prediction_column="probability" if is_classifier else "predicted_value",
+        prediction_column=prediction,
         output_report=data.output("evaluation.json"),
     )
-    return predictions, evaluation["metrics"]
+    return result["metrics"]

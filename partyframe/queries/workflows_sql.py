@@ -1,6 +1,6 @@
 """DuckDB SQL for the workflows whose result is fixed."""
 
-from partyframe.queries.dataset import PROFILE_COLUMNS
+from partyframe.queries.dataset import MODEL_FEATURES, PROFILE_COLUMNS
 from partyframe.queries.dataset_sql import ALIGNED, each, finite, union
 from partyframe.queries.evaluation_sql import OUTCOMES
 from partyframe.queries.modelling_sql import CLIPPED_LINE, SCORES, descent
@@ -38,7 +38,9 @@ _SPEND_FEATURES = ["age", "income", "f0", "f2", "f7"]
 
 REGRESSION_SUMMARY_SQL = f"""
 with {ALIGNED}, filled as (
-    select {each("coalesce({x}, avg({x}) over ()) as {name}", _SPEND_FEATURES)}, spend from aligned where isfinite(spend)
+    select {each("coalesce({x}, avg({x}) over ()) as {name}", _SPEND_FEATURES)}, spend
+    from aligned
+    where isfinite(spend)
 ), training as materialized (
     select {each(f"coalesce({STANDARDIZED}, 0) as {{name}}", _SPEND_FEATURES)}, spend as y from filled
 ), {descent(_SPEND_FEATURES, 10, 0.3, "z", "0")}
@@ -47,6 +49,19 @@ select count(*) as n_rows, sqrt(avg((z - y) ** 2)) as rmse, avg(abs(z - y)) as m
 from scored
 """
 
+LAST_QUARTER_PREDICTIONS_SQL = f"""
+with {ALIGNED}, labelled as (
+    select uid, label as y, {each("{x} as {name}", MODEL_FEATURES)},
+        coalesce(a_month in ('2025-10', '2025-11', '2025-12'), false) as is_test
+    from aligned
+    where label in (0, 1)
+), training as materialized (
+    select * from labelled where not is_test and {each("{name} is not null", MODEL_FEATURES, " and ")}
+), {descent(MODEL_FEATURES, 5, 0.3, CLIPPED_LINE, "0.1 * w_{name}")}
+select uid, y as label, if(z is null, null, {CLIPPED_LINE}) as probability, (probability >= 0.5)::int as prediction
+from (select *, bias + {each("w_{name} * {name}", MODEL_FEATURES, " + ")} as z from labelled, step5 where is_test)
+"""
+
 # Only the order of the scores matters to AUC, so a shift by 0.5 merely moves the threshold to z = 0.
 MODEL_COMPARISON_SQL = f"""
 with {SCORES}, incomplete as (

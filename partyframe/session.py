@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -91,6 +92,12 @@ def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) ->
     return [future.result() for future in futures]
 
 
+def for_each[K, T](spark: SparkSession, keys: Iterable[K], action: Callable[[K], T]) -> dict[K, T]:
+    """The result of an action for each key, such as each party, computed `concurrently`."""
+    keys = list(keys)
+    return dict(zip(keys, concurrently(spark, [partial(action, key) for key in keys])))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a DataFrame that lives in the plan itself and starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -16,6 +16,11 @@ def to_json(document: Any, indent: int | None = None) -> str:
     return json.dumps(_standard(document), ensure_ascii=False, indent=indent, default=str)
 
 
+def as_stored(document: Any) -> Any:
+    """A document as it reads back from JSON, for comparing it with one that was stored."""
+    return json.loads(to_json(document))
+
+
 def _standard(value: Any) -> Any:
     if isinstance(value, dict):
         return {key: _standard(member) for key, member in value.items()}

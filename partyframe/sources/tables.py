@@ -1,133 +1,49 @@
-"""Party tables as CSV with a header or as Parquet.
-
-A CSV from elsewhere is read as text, and only the columns that an operator computes with get a
-type. All other columns pass through exactly as written, so `007` stays `007`. A CSV written
-here has its schema beside it and reads back without any loss or inference.
-"""
+"""Party tables as CSV with a header or as Parquet. A table is one file or a folder of files."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from partyframe.functions.columns import column, quoted
-from partyframe.functions.csv_text import is_whole_number, unless_missing
 from partyframe.session import exact_column_names
+from partyframe.sources.csv_files import read_csv, write_csv
+from partyframe.sources.file_order import with_file_order
 from partyframe.sources.files import Files
 
-FILE_ORDER = "_file_order"
-SPLIT_CSV_ABOVE_BYTES = 16 << 20
+TABLE_FORMATS = ("csv", "parquet")
 
-_LAYOUT_FILE = "_layout.json"
-_UNTYPED = "untyped"
 _PARQUET_MAGIC = b"PAR1"
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Open a file or a folder of files, telling Parquet from CSV by content."""
+def read_table(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+    """Open a table, telling Parquet from CSV by content. `ordered` adds the `FILE_ORDER` column."""
     files = Files(spark)
     data_file = files.any_data_file(path)
     if data_file is None:
         raise ValueError(f"input does not exist: {path}")
-    if files.read_bytes(data_file, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
-        return spark.read.parquet(path)
-
-    # With a null mark that no field can equal, only a bare empty field is null and `""` stays text.
-    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "multiLine": not _can_split_lines(spark, files, path)}
-    if files.exists(f"{path}/{_LAYOUT_FILE}"):
-        layout = files.read_json(f"{path}/{_LAYOUT_FILE}")
-        schema = StructType.fromJson(layout["schema"])
-        options.update(layout["options"])
-    else:
-        with exact_column_names(spark):
-            names = spark.read.options(**options).csv(data_file).columns
-        schema = StructType([StructField(name, StringType(), metadata={_UNTYPED: True}) for name in names])
-        options.update(enforceSchema=False)
-
-    if len({name.lower() for name in schema.names}) == len(schema):
-        return spark.read.schema(schema).options(**options).csv(path)
-    # A scan cannot hold names that differ only in case, unless the whole session is case-sensitive.
-    fields = [StructField(f"_c{index}", field.dataType, metadata=field.metadata) for index, field in enumerate(schema)]
-    return spark.read.schema(StructType(fields)).options(**options).csv(path, enforceSchema=True).toDF(*schema.names)
-
-
-def _can_split_lines(spark: SparkSession, files: Files, path: str) -> bool:
-    """Whether a CSV is large and has no line break inside a field, so that tasks can share a file."""
-    if files.size(path) <= SPLIT_CSV_ABOVE_BYTES:
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
-def with_inferred_types(frame: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """Type those of `columns` (by default all) that were read as plain text, judging by all rows.
-
-    A column becomes bigint if all its values are whole numbers, else double if all are numbers or
-    there are none, else it stays text. The usual marks for a missing value become null.
-    """
-    names = [
-        field.name
-        for field in frame.schema
-        if field.metadata.get(_UNTYPED) and (columns is None or field.name in columns)
-    ]
-    if not names:
-        return frame
-    cells = frame.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) as (column_no, text)")
-    text = F.col("text")
-    # These type names happen to sort from the narrowest to the widest.
-    kind = F.when(is_whole_number(text), "bigint").when(text.try_cast("double").isNotNull(), "double")
-    values = cells.where(unless_missing(text).isNotNull())
-    kinds = dict(values.groupBy("column_no").agg(F.max(kind.otherwise("string"))).collect())
-
-    def typed(name: str, data_type: str) -> Column:
-        if data_type == "string":
-            return F.when(column(name) == "", "").otherwise(unless_missing(column(name)))
-        return unless_missing(column(name)).cast(data_type)
-
-    return frame.withColumns({name: typed(name, kinds.get(index, "double")) for index, name in enumerate(names)})
-
-
-def with_file_order(scan: DataFrame) -> DataFrame:
-    """Add `FILE_ORDER` to a table just read: a column that sorts its rows as they lie in the files."""
-    part_number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
-    place = F.struct(
-        part_number.alias("part"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return scan.withColumn(FILE_ORDER, place)
-
-
-def write_csv(frame: DataFrame, path: str) -> int:
-    """Write a new folder of CSV files with headers and return the number of records in it."""
-    spark = frame.sparkSession
-    options = {"lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    options["timestampNTZFormat"] = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    if len(frame.columns) == 1:
-        # A lone empty field would be a blank line, which no reader takes for a record.
-        options["nullValue"] = r"\N"
-    written = Observation()
-    with exact_column_names(spark):
-        frame.observe(written, F.count("*").alias("records")).write.options(**_DIALECT, **options).csv(path)
-    Files(spark).write_json(f"{path}/{_LAYOUT_FILE}", {"schema": frame.schema.jsonValue(), "options": options})
-    return written.get["records"]
+    if files.read_bytes(data_file, len(_PARQUET_MAGIC)) != _PARQUET_MAGIC:
+        return read_csv(spark, path, ordered)
+    scan = spark.read.parquet(path)
+    return with_file_order(scan, is_one_file=data_file == path) if ordered else scan
 
 
-def write_parquet(frame: DataFrame, path: str) -> int:
-    """Write a new folder of Parquet files and return the number of records in it."""
+def write_table(frame: DataFrame, path: str, file_format: str = "csv") -> int:
+    """Write a new folder with a file per task, and return the number of records in it."""
     written = Observation()
     with exact_column_names(frame.sparkSession):
-        frame.observe(written, F.count("*").alias("records")).write.parquet(path)
+        counted = frame.observe(written, F.count("*").alias("records"))
+        if checked_format(file_format) == "csv":
+            write_csv(counted, path)
+        else:
+            counted.write.parquet(path)
     return written.get["records"]
 
 
-WRITERS = {"csv": write_csv, "parquet": write_parquet}
+def checked_format(file_format: object) -> str:
+    """The name of a table format, or a ValueError."""
+    if file_format not in TABLE_FORMATS:
+        raise ValueError(f"output_format must be one of {TABLE_FORMATS}, not {file_format!r}")
+    return file_format
 
 
 def count_records(spark: SparkSession, path: str) -> int:

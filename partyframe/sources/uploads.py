@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.functions.columns import column
@@ -22,8 +22,7 @@ from partyframe.functions.csv_text import (
     unless_missing,
     unquoted,
 )
-from partyframe.plans.joins import dimension_join
-from partyframe.plans.storage import checkpointed
+from partyframe.plans.joins import Measured, dimension_join, measured
 
 _VALUE_TESTS = {"bigint": is_whole_number, "double": is_number}
 
@@ -31,17 +30,19 @@ _VALUE_TESTS = {"bigint": is_whole_number, "double": is_number}
 def file_headers(records: DataFrame) -> DataFrame:
     """Per `file_name`: `header_id` and the column names in `header`, null if it is unreadable."""
     first = records.groupBy("file_name").agg(F.min("record_id").alias("record_id"))
-    headers = dimension_join(records, checkpointed(first.select("record_id")), ["record_id"], "left_semi")
+    headers = records.join(measured(first.select("record_id")).as_join_side(), "record_id", "left_semi")
     names = F.transform(raw_fields(F.regexp_replace("csv_text", rf"\A{BYTE_ORDER_MARK}", "")), unquoted)
-    return checkpointed(headers.select("file_name", F.col("record_id").alias("header_id"), names.alias("header")))
+    return headers.select("file_name", F.col("record_id").alias("header_id"), names.alias("header"))
 
 
-def _split_records(records: DataFrame, headers: DataFrame, *header_facts: Column) -> DataFrame:
-    """The records below the headers with their raw `fields`, null where the shape is wrong."""
-    layouts = headers.select("file_name", "header_id", F.size("header").alias("width"), *header_facts)
+def _split_records(records: DataFrame, layouts: Measured) -> DataFrame:
+    """The records below the headers with their raw `fields`, null where the shape is wrong.
+
+    `layouts` has a row per `file_name`, with its `header_id` and its number of columns as `width`.
+    """
     body = dimension_join(records, layouts, ["file_name"], "inner").where("record_id != header_id")
     split = body.withColumn("fields", raw_fields(F.col("csv_text")))
-    return split.withColumn("fields", F.when(F.size("fields") == F.col("width"), F.col("fields")))
+    return split.withColumn("fields", F.when(F.array_size("fields") == F.col("width"), F.col("fields")))
 
 
 def scan_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
@@ -54,10 +55,12 @@ def scan_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     unknown = sorted(set(schema.values()) - {"string", *_VALUE_TESTS})
     if unknown:
         raise ValueError(f"unsupported column types: {unknown}")
-    places = F.array(*[(F.array_position("header", name) - 1).cast("int") for name in schema]).alias("places")
-    source = ["record_id", "file_name", "csv_text"]
-    texts = _split_records(records, file_headers(records), places).select(
-        *source,
+    places = F.array(*[(F.array_position("header", name) - 1).cast("int") for name in schema])
+    layouts = file_headers(records).withColumns({"width": F.array_size("header"), "places": places}).drop("header")
+    texts = _split_records(records, measured(layouts)).select(
+        "record_id",
+        "file_name",
+        "csv_text",
         F.when(F.col("fields").isNull(), "shape").alias("problem"),
         *[unquoted(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(schema)],
     )
@@ -66,12 +69,13 @@ def scan_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     judged = texts.withColumn("problem", F.coalesce("problem", F.when(reduce(or_, misfits, F.lit(False)), "number")))
     sound = F.col("problem").isNull()
     typed = [F.when(sound, values[name].try_cast(kind)).alias(name) for name, kind in schema.items()]
-    return judged.select("record_id", "file_name", *typed, F.when(~sound, F.col("csv_text")).alias("csv_text"), "problem")
+    bad_text = F.when(~sound, F.col("csv_text")).alias("csv_text")
+    return judged.select("record_id", "file_name", *typed, bad_text, "problem")
 
 
 def infer_file_schemas(records: DataFrame) -> DataFrame:
     """Per file and column: its name, the narrowest type that fits all well-shaped records, and counts."""
-    headers = file_headers(records)
+    headers = measured(file_headers(records).withColumn("width", F.array_size("header")))
     cells = _split_records(records, headers).select("file_name", F.posexplode_outer("fields").alias("place", "field"))
     value = F.col("value")
     findings = (
@@ -84,7 +88,7 @@ def infer_file_schemas(records: DataFrame) -> DataFrame:
             F.bool_and(is_number(value)).alias("all_numbers"),
         )
     )
-    named = headers.select("file_name", F.posexplode("header").alias("place", "column_name"))
+    named = headers.frame.select("file_name", F.posexplode("header").alias("place", "column_name"))
     return named.join(findings, ["file_name", "place"], "left").select(
         "file_name",
         (F.col("place") + 1).alias("column_no"),

@@ -11,8 +11,7 @@ from partyframe.functions.columns import columns_named, require_numeric
 from partyframe.models.objectives import prediction_columns
 from partyframe.models.store import Model
 from partyframe.operators.parties import Party, check_keys, key_types_differ
-from partyframe.plans.joins import lookup_join
-from partyframe.plans.storage import cached
+from partyframe.plans.joins import dimension_join, lookup_join, measured
 from partyframe.session import concurrently
 from partyframe.streaming.runtime import StreamJob
 from partyframe.streaming.tables import AppendTable, KeyedTable
@@ -24,6 +23,7 @@ def streaming_intersection(receiver: Party, other: Party, folder: str) -> Stream
     Spark's stream-to-stream join would keep every row in state for ever, and all rows of one key
     in one task. Here only the other party's distinct keys and the unmatched rows are stored. A
     waiting row is released by the batch that first brings its key, which happens exactly once.
+    While a batch's keys are few enough to broadcast, the stored tables are scanned but not shuffled.
     """
     parties = {"receiver": receiver, "other": other}
     check_keys(parties)
@@ -36,19 +36,25 @@ def streaming_intersection(receiver: Party, other: Party, folder: str) -> Stream
     seen = AppendTable(f"{folder}/keys", keys)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sent = batch.where("row is null").select(*names).distinct()
-        seen.append(sent.join(seen.read(before=batch_id), names, "left_anti"), batch_id)
-        known = seen.read(before=batch_id + 1).withColumn("known", F.lit(True))
-        with cached(lookup_join(batch.where("row is not null"), known, names, "left")) as arrived:
-            found = arrived.where("known").select("row")
-            if not waiting.is_empty(before=batch_id):
-                released = lookup_join(waiting.read(before=batch_id), seen.read_batch(batch_id), names, "left_semi")
-                found = found.union(released.select("row"))
-            writes = [
-                lambda: matched.append(found.select("row.*"), batch_id),
-                lambda: waiting.append(arrived.where("known is null"), batch_id),
-            ]
-            concurrently(batch.sparkSession, writes)
+        arrived = batch.where("row is not null")
+        known = fresh = measured(batch.where("row is null").select(*names).distinct())
+        if batch_id > 0:
+            seen_before = measured(_rows_for_keys(seen.read(before=batch_id), batch, names))
+            fresh = measured(fresh.frame.join(seen_before.as_join_side(), names, "left_anti"))
+            known = measured(fresh.frame.union(seen_before.frame))
+
+        def append_matches() -> None:
+            released = dimension_join(waiting.read(before=batch_id), fresh, names, "left_semi")
+            matched.append(dimension_join(arrived, known, names, "left_semi").union(released).select("row.*"), batch_id)
+
+        writes = [
+            append_matches,
+            lambda: waiting.append(dimension_join(arrived, known, names, "left_anti"), batch_id),
+            lambda: seen.append(fresh.frame, batch_id),
+        ]
+        concurrently(batch.sparkSession, writes)
+        seen.fold(batch_id)
+        waiting.fold(batch_id, lambda stored: lookup_join(stored, seen.read(before=batch_id + 1), names, "left_anti"))
 
     return StreamJob(rows.unionByName(keys, allowMissingColumns=True), folder, on_batch, {"matched": matched})
 
@@ -76,6 +82,13 @@ def streaming_scorer(arriving: Party, stored: Party, model: Model, keep: Sequenc
     features.start_from(complements)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        predictions.append(scored(lookup_join(batch, features.read(), names, "inner")), batch_id)
+        # The first batch takes in the backlog, which is likely to need most of the stored rows anyway.
+        needed = _rows_for_keys(features.read(), batch, names) if batch_id > 0 else features.read()
+        predictions.append(scored(lookup_join(batch, needed, names, "inner")), batch_id)
 
     return StreamJob(rows, folder, on_batch, {"predictions": predictions})
+
+
+def _rows_for_keys(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The part of a table with one row per key that a batch refers to."""
+    return stored.join(measured(batch.select(*keys).distinct()).as_join_side(), keys, "left_semi")

@@ -12,12 +12,20 @@ from partyframe.streaming.copies import first_copies, without_nearby_copies
 from partyframe.streaming.runtime import StreamJob, read_stream
 from partyframe.streaming.tables import AppendTable, KeyedTable
 
+MESSAGE_FORMATS = ("parquet", "json", "envelope")
+
 
 def read_messages(
     spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The status messages that arrive at `path`, as a stream with their declared schema."""
-    return read_stream(spark, path, events.MESSAGE_SCHEMA, file_format, files_per_batch)
+    """The status messages that arrive at `path`, as a stream with their declared schema.
+
+    `envelope` files hold one published message per line, and count as received when they were written.
+    """
+    if file_format != "envelope":
+        return read_stream(spark, path, events.MESSAGE_SCHEMA, file_format, files_per_batch)
+    lines = read_stream(spark, path, "value string", "text", files_per_batch)
+    return events.from_envelopes(lines, "value", F.lit("file"), F.col("_metadata.file_modification_time"))
 
 
 def message_sorter(messages: DataFrame, folder: str) -> StreamJob:

@@ -1,13 +1,17 @@
 """Parquet folders that `foreachBatch` can write to exactly once.
 
-Each batch lands in a subfolder named after its id, by a rename. A batch that Spark repeats after a
+Every batch lands in a subfolder named after its id, by a rename. A batch that Spark repeats after a
 crash finds its folder and is skipped, and `read(before=batch_id)` shows it the same earlier state
 as the first time, whichever of a job's tables had been written already.
+
+A table that a job reads back is folded into a snapshot now and then, so that reading it does not
+open more folders as the batches add up. Nothing is deleted here. Whatever is older than the last
+snapshot but one is never read again, and may be removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +22,37 @@ from partyframe.sources.files import Draft, Files
 
 BATCHES_PER_SNAPSHOT = 32
 
+_BATCH, _SNAPSHOT = "batch_id", "snapshot_id"
 _BEFORE_ANY_BATCH = -1
 
 
 class _BatchFolders:
+    """The batches and snapshots below `path`, which have the columns of `like`."""
+
     def __init__(self, path: str, like: DataFrame):
-        self.path, self._spark, self._schema = path, like.sparkSession, like.schema
-        self._files = Files(self._spark)
+        self._spark, self._files, self._schema = like.sparkSession, Files(like.sparkSession), like.schema.toNullable()
+        self._folders = {_BATCH: path, _SNAPSHOT: f"{path}/_snapshots"}
+
+    def _ids(self, kind: str) -> list[int]:
+        names = self._files.names(self._folders[kind])
+        return sorted(int(name.removeprefix(f"{kind}=")) for name in names if name.startswith(f"{kind}="))
 
-    def _ids(self, kind: str, before: int | None = None) -> list[int]:
-        ids = [int(name.partition("=")[2]) for name in self._files.names(self.path) if name.startswith(f"{kind}=")]
-        return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
+    def _current_ids(self, before: int | None) -> tuple[list[int], range]:
+        """The last snapshot, if there is one, and the batches after it. Batch ids have no gaps."""
+        snapshots = self._ids(_SNAPSHOT)
+        if before is None:
+            before = max([*snapshots, *self._ids(_BATCH)], default=_BEFORE_ANY_BATCH) + 1
+        last = [snapshot for snapshot in snapshots if snapshot < before][-1:]
+        return last, range(max(last, default=_BEFORE_ANY_BATCH) + 1, before)
+
+    def _snapshot_is_due(self, batch_id: int) -> bool:
+        return len(self._current_ids(batch_id + 1)[1]) >= BATCHES_PER_SNAPSHOT
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        draft = Draft(self._files, f"{self.path}/{kind}={batch_id}")
+        draft = Draft(self._files, f"{self._folders[kind]}/{kind}={batch_id}")
         if not self._files.exists(draft.destination):
             try:
-                rows.to(self._schema.toNullable()).write.parquet(draft.path)
+                rows.to(self._schema).write.parquet(draft.path)
                 draft.publish()
             finally:
                 draft.discard()
@@ -43,63 +61,58 @@ class _BatchFolders:
         """The rows of these subfolders, with their id in a column named `kind`."""
         if not ids:
             return local_frame(self._spark, [], self._schema).withColumn(kind, F.lit(None))
-        paths = [f"{self.path}/{kind}={batch_id}" for batch_id in ids]
-        return self._spark.read.schema(self._schema).option("basePath", self.path).parquet(*paths)
+        paths = [f"{self._folders[kind]}/{kind}={batch_id}" for batch_id in ids]
+        return self._spark.read.schema(self._schema).option("basePath", self._folders[kind]).parquet(*paths)
 
 
 class AppendTable(_BatchFolders):
-    """A table with the columns of `like` that only ever gains rows."""
+    """A table to which every batch adds rows."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write("batch_id", batch_id, rows)
-
-    def is_empty(self, before: int | None = None) -> bool:
-        """Whether no batch has been appended."""
-        return not self._ids("batch_id", before)
+        self._write(_BATCH, batch_id, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._read("batch_id", self._ids("batch_id", before)).drop("batch_id")
+        """All rows, or those of the batches `before` this one."""
+        snapshots, batches = self._current_ids(before)
+        rows = self._read(_BATCH, batches).drop(_BATCH)
+        return rows.union(self._read(_SNAPSHOT, snapshots).drop(_SNAPSHOT)) if snapshots else rows
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read("batch_id", [batch_id]).drop("batch_id")
+        return self._read(_BATCH, [batch_id]).drop(_BATCH)
 
+    def fold(self, batch_id: int, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Make a snapshot if one is due. `keep` may leave out rows that are no longer needed."""
+        if self._snapshot_is_due(batch_id):
+            self._write(_SNAPSHOT, batch_id, keep(self.read(before=batch_id + 1)))
 
-class KeyedTable(_BatchFolders):
-    """A table with the columns of `like` and one row per key, of which the last written counts.
 
-    A batch writes only the rows it changes. Now and then the changes are folded into a new
-    snapshot, so that neither writing nor reading costs more as the batches add up.
-    """
+class KeyedTable(_BatchFolders):
+    """A table with one row per key, of which the last written counts. A batch writes only what it changes."""
 
-    def __init__(self, path: str, like: DataFrame, keys: Sequence[str], snapshot_every: int = BATCHES_PER_SNAPSHOT):
+    def __init__(self, path: str, like: DataFrame, keys: Sequence[str]):
         super().__init__(path, like)
-        self._keys, self._snapshot_every = list(keys), snapshot_every
+        self._keys = list(keys)
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the table's first content. A table that has one keeps it."""
-        if not self._ids("snapshot_id"):
-            self._write("snapshot_id", _BEFORE_ANY_BATCH, rows)
+        if not self._ids(_SNAPSHOT):
+            self._write(_SNAPSHOT, _BEFORE_ANY_BATCH, rows)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add or replace rows, of which there may be one per key."""
-        self._write("batch_id", batch_id, rows)
-        if len(self._current_ids(batch_id + 1)[1]) >= self._snapshot_every:
-            self._write("snapshot_id", batch_id, self.read(before=batch_id + 1))
+        self._write(_BATCH, batch_id, rows)
+        if self._snapshot_is_due(batch_id):
+            self._write(_SNAPSHOT, batch_id, self.read(before=batch_id + 1))
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The present rows, or those that were present `before` this batch."""
         snapshots, batches = self._current_ids(before)
-        changes = self._read("batch_id", batches)
+        changes = self._read(_BATCH, batches)
         if len(batches) > 1:
-            changes = first_row_per_key(changes, self._keys, [F.desc("batch_id")])
-        changes = changes.drop("batch_id")
+            changes = first_row_per_key(changes, self._keys, [F.desc(_BATCH)])
+        changes = changes.drop(_BATCH)
         if not snapshots:
             return changes
-        snapshot = self._read("snapshot_id", snapshots).drop("snapshot_id")
+        snapshot = self._read(_SNAPSHOT, snapshots).drop(_SNAPSHOT)
         same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
-        return snapshot.join(changes, same_key, "left_anti").union(changes)
-
-    def _current_ids(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the batches after it."""
-        snapshots = self._ids("snapshot_id", before)[-1:]
-        folded = max(snapshots, default=_BEFORE_ANY_BATCH)
-        return snapshots, [batch_id for batch_id in self._ids("batch_id", before) if batch_id > folded]
+        return snapshot.join(changes, same_key, "left_anti").union(changes) if batches else snapshot

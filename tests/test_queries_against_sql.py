@@ -75,6 +75,7 @@ QUERIES_AND_SQL = {
     workflows.workflow_end_to_end: workflows_sql.MODELLING_SUMMARY_SQL,
     workflows.workflow_prepare_features: workflows_sql.PREPARED_FEATURES_SQL,
     workflows.workflow_regression: workflows_sql.REGRESSION_SUMMARY_SQL,
+    workflows.workflow_lr_test_data: workflows_sql.LAST_QUARTER_PREDICTIONS_SQL,
     workflows.workflow_compare_models: workflows_sql.MODEL_COMPARISON_SQL,
     workflows.workflow_intersection_profile: workflows_sql.POPULATION_PROFILES_SQL,
     monitoring.status_delivery_gaps: monitoring_sql.SINGLE_CHANNEL_EVENTS_SQL,
@@ -88,6 +89,7 @@ QUERIES_AND_SQL = {
     monitoring.chain_size_distribution: monitoring_sql.CHAIN_SIZES_SQL,
     monitoring.chain_failure_reasons: monitoring_sql.FAILURE_REASONS_SQL,
     monitoring.chain_validate: monitoring_sql.CHAIN_VERDICTS_SQL,
+    monitoring.chain_dependencies: monitoring_sql.DEPENDENCY_STATES_SQL,
     monitoring.chain_task_levels: monitoring_sql.TASK_LEVELS_SQL,
     monitoring.chain_blocked_tasks: monitoring_sql.PENDING_READINESS_SQL,
     streams.status_parse_stream: streams_sql.PARSED_MESSAGES_SQL,
