@@ -10,13 +10,16 @@ from pyspark.sql.types import NumericType
 
 
 def quoted(name: str) -> str:
-    """A column name for use in SQL text, whatever dots or backticks it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    """SQL text that refers to the column of this name, whatever characters it holds."""
+    if "${" in name:
+        # Even inside quotes, Spark would replace `${...}` by a setting or an environment variable.
+        return f"identifier(string(x'{_in_backticks(name).encode().hex()}'))"
+    return _in_backticks(name)
 
 
 def column(name: str) -> Column:
     """The column with this name. A dot is part of the name, not a path into a struct."""
-    return F.col(quoted(name))
+    return F.col(_in_backticks(name))
 
 
 def columns_named(names: Iterable[str]) -> list[Column]:
@@ -46,3 +49,7 @@ def require_numeric(frame: DataFrame, names: Collection[str]) -> None:
     others = [name for name in names if name not in numeric]
     if others:
         raise ValueError(f"columns are not numeric: {others}")
+
+
+def _in_backticks(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -84,13 +84,13 @@ class OneHotEncoder:
             F.array_position(F.lit(list(self.categories[name])).cast("array<string>"), _class_text(frame, name))
             for name in encoded
         ]
-        indicators = [
-            f"double(_place{index} = {place}) as {quoted(indicator)}"
+        indicators = {
+            indicator: f"double(_place{index} = {place})"
             for index, name in enumerate(encoded)
             for place, indicator in enumerate(self.indicator_names(name), start=1)
-        ]
+        }
         placed = frame.withColumns({f"_place{index}": place for index, place in enumerate(places)})
-        return placed.selectExpr(*map(quoted, kept), *indicators)
+        return placed.selectExpr(*map(quoted, kept), *indicators.values()).toDF(*kept, *indicators)
 
 
 def fit_label_encoder(frame: DataFrame, columns: Sequence[str]) -> LabelEncoder:

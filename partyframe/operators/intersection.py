@@ -36,7 +36,8 @@ def intersect(parties: Mapping[str, Party], receiver: str) -> DataFrame:
 
 def key_order(party: Party) -> list[Column]:
     """The order of a sorted intersection. Its last column lets a frequent key span many tasks."""
-    return [*columns_named(party.keys), column(party.order) if party.order else F.xxhash64("*")]
+    within_key = column(party.order) if party.order else F.xxhash64(*columns_named(party.frame.columns))
+    return [*columns_named(party.keys), within_key]
 
 
 def precheck(parties: Mapping[str, Party]) -> DataFrame:

@@ -68,8 +68,10 @@ def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header, and their schema beside them."""
-    # A lone empty field would be a blank line, which no reader takes for a record.
-    options = _WRITTEN_FORMATS | ({"nullValue": r"\N"} if len(frame.columns) == 1 else {})
+    options = dict(_WRITTEN_FORMATS)
+    if len(frame.columns) == 1:
+        # A lone empty field would be a blank line, which is no record. The mark must differ from every value.
+        options["nullValue"] = f"null-{uuid.uuid4().hex}" if frame.schema[0].dataType == StringType() else "NA"
     frame.write.options(header=True, **_DIALECT, **options).csv(path)
     layout = {"schema": frame.schema.jsonValue(), "options": options}
     Files(frame.sparkSession).write_json(f"{path}/{_LAYOUT_FILE}", layout)

@@ -4,16 +4,24 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
-from partyframe.session import build_session
+from partyframe.session import build_session, session_settings
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support", "tests.brute_force")
+
+# Every example costs at least one Spark job.
+settings.register_profile(
+    "spark", max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A failed task gets a second attempt, as it would on a cluster.
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
@@ -29,10 +37,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def shuffles_only(spark):
+    """Make Spark treat every table as too large to broadcast unasked, and keep all shuffle partitions."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, large):
+        yield
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    """The folder that holds the tables at each scale."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def tables(request) -> Path:
+def tables(request, data_root) -> Path:
     """A folder of tables: the usual ones, and a copy with many nulls and repeats where there is one."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    folder = data_root / request.param
     if request.param == "odd" and not folder.exists():
         pytest.skip("TEST_DATA_DIR has no odd copy of the tables")
     return folder

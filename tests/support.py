@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import cache
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partyframe.session import local_frame
 
@@ -20,7 +23,7 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence], partitions
     return local_frame(spark, rows, schema).repartition(partitions)
 
 
-def numbers(spark: SparkSession, values: Iterable, data_type: str = "double") -> DataFrame:
+def column_of(spark: SparkSession, values: Iterable, data_type: str = "double") -> DataFrame:
     """A table with the values in column `x` and their index in `id`."""
     return table(spark, f"id int, x {data_type}", enumerate(values))
 
@@ -30,6 +33,27 @@ def values_of(frame: DataFrame, column: str = "x") -> list:
     return [row[column] for row in sorted(frame.collect(), key=lambda row: row.id)]
 
 
+def write_csv_file(path: Path, header: Sequence[str], rows: Iterable[Sequence], line_end: str = "\n") -> str:
+    """Write one CSV file as another program would, and return its path."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([header, *rows])
+    return str(path)
+
+
+def read_csv_folder(path: str | Path) -> list[dict[str, str]]:
+    """The records of a delivered CSV as another program would read them, in the order of its files."""
+    records = []
+    for part in sorted(Path(path).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def visible_and_drafts(folder: Path) -> list[str]:
+    """The outputs in a folder, and any unfinished ones that were left behind."""
+    return sorted(path.name for path in [*folder.glob("[!._]*"), *folder.glob("_draft*")])
+
+
 @cache
 def database(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
@@ -58,6 +82,11 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def partition_sizes(frame: DataFrame) -> list[int]:
+    """The rows that each task of the last stage holds, for the tasks that hold any."""
+    return list(Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect()).values())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [f"{value:.6g}" if isinstance(value, float) else "" for value in row]
