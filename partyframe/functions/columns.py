@@ -1,7 +1,13 @@
-"""Addressing columns by their exact names, and checking them before any job starts."""
+"""Addressing columns by their exact names, and checking them before any job starts.
+
+Every operation on a `Column` object costs about a dozen calls into the JVM, which adds up to many
+seconds on a table with hundreds of columns. Whatever is built once per column is therefore written
+as SQL text, by the functions whose names end in `_sql`.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -11,15 +17,35 @@ from pyspark.sql.types import NumericType
 
 def quoted(name: str) -> str:
     """SQL text that refers to the column of this name, whatever characters it holds."""
-    if "${" in name:
-        # Even inside quotes, Spark would replace `${...}` by a setting or an environment variable.
-        return f"identifier(string(x'{_in_backticks(name).encode().hex()}'))"
-    return _in_backticks(name)
+    text = "`" + name.replace("`", "``") + "`"
+    # Even inside quotes, Spark would replace `${...}` by a setting or an environment variable.
+    return f"identifier({literal_sql(text)})" if "${" in name else text
+
+
+def literal_sql(value: int | float | str | None) -> str:
+    """A value as SQL text that keeps every bit of it and needs no escaping."""
+    if value is None:
+        return "null"
+    if isinstance(value, str):
+        return f"string(x'{value.encode().hex()}')"
+    if isinstance(value, int):
+        return f"{value}L"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def array_sql(values: Iterable[int | float | str], element_type: str) -> str:
+    """An array of values as SQL text."""
+    return f"array({', '.join(map(literal_sql, values))})::array<{element_type}>"
+
+
+def hash_sql(names: Iterable[str]) -> str:
+    """SQL for a 64-bit hash of these columns."""
+    return f"xxhash64({', '.join(map(quoted, names))})"
 
 
 def column(name: str) -> Column:
     """The column with this name. A dot is part of the name, not a path into a struct."""
-    return F.col(_in_backticks(name))
+    return F.expr(quoted(name))
 
 
 def columns_named(names: Iterable[str]) -> list[Column]:
@@ -27,6 +53,11 @@ def columns_named(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def selected(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The table with only these columns, in this order."""
+    return frame.selectExpr(*map(quoted, names))
+
+
 def numeric_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The names of the numeric columns, in table order."""
     return [
@@ -49,7 +80,3 @@ def require_numeric(frame: DataFrame, names: Collection[str]) -> None:
     others = [name for name in names if name not in numeric]
     if others:
         raise ValueError(f"columns are not numeric: {others}")
-
-
-def _in_backticks(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

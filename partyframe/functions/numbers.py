@@ -2,31 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from partyframe.functions.columns import column, quoted
+from partyframe.functions.columns import literal_sql, quoted
 
 
-def literal_sql(value: int | float) -> str:
-    """A number as an SQL literal that keeps every bit of it."""
-    if isinstance(value, int):
-        return f"{value}L"
-    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
-
-
-def _is_finite_sql(name: str) -> str:
+def is_finite_sql(name: str) -> str:
+    """SQL for whether a numeric column has a value."""
     # Spark sorts NaN above infinity, so one comparison rules out all three special values.
     return f"abs(double({quoted(name)})) < double('inf')"
 
 
 def number_sql(name: str) -> str:
     """SQL for a numeric column as a double, null where it is missing."""
-    return f"if({_is_finite_sql(name)}, double({quoted(name)}), null)"
+    return f"if({is_finite_sql(name)}, double({quoted(name)}), null)"
 
 
 def number(name: str) -> Column:
@@ -36,14 +29,14 @@ def number(name: str) -> Column:
 
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of these numeric columns is missing."""
-    return F.expr(" and ".join(map(_is_finite_sql, names)))
+    return F.expr(" and ".join(map(is_finite_sql, names)))
 
 
-def present_value(frame: DataFrame, name: str) -> Column:
-    """A column of any type, with its type kept and null where it is missing."""
+def present_sql(frame: DataFrame, name: str) -> str:
+    """SQL for a column of any type, with its type kept and null where it is missing."""
     if isinstance(frame.schema[name].dataType, (DoubleType, FloatType)):
-        return F.when(all_present([name]), column(name))
-    return column(name)
+        return f"if({is_finite_sql(name)}, {quoted(name)}, null)"
+    return quoted(name)
 
 
 def stacked_numbers(frame: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -55,11 +48,6 @@ def stacked_numbers(frame: DataFrame, names: Sequence[str], keep: Sequence[str]
     return frame.selectExpr(*map(quoted, keep), f"posexplode(array({cells})::array<double>) as (column_no, value)")
 
 
-def name_at(names: Sequence[str], index: str = "column_no") -> Column:
-    """Turn an index into `names` back into the name."""
-    return F.array(*map(F.lit, names)).cast("array<string>")[F.col(index)]
-
-
 def edges_below_sql(value: str, edges: Sequence[int | float]) -> str:
     """SQL for how many of the ascending `edges` lie strictly below a value, by binary search."""
 

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partyframe.functions.columns import columns_named, numeric_columns
+from partyframe.functions.columns import numeric_columns, selected
 from partyframe.functions.sigmoids import DECISION_THRESHOLD
 from partyframe.jobs.config import JobConfig
 from partyframe.jobs.tables import identifying_columns, read_joint_table, reusable
@@ -33,7 +33,7 @@ def run_table_statistics(spark: SparkSession, config: JobConfig) -> dict[str, An
         candidates = numeric_columns(joint.frame) if config.flag("numeric_only") else joint.frame.columns
         columns = [name for name in candidates if name not in identifying_columns(config, joint)]
 
-    with reusable(joint, joint.frame.select(*columns_named(columns))) as frame:
+    with reusable(joint, selected(joint.frame, columns)) as frame:
         numeric = numeric_columns(frame)
         others = [name for name in columns if name not in numeric]
         rows = numeric_statistics(frame, numeric).collect() if numeric else []

@@ -17,23 +17,13 @@ from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from partyframe.functions.columns import columns_named, require_columns
-from partyframe.functions.numbers import number
-from partyframe.models.histograms import (
-    GRADIENT,
-    HESSIAN,
-    ROWS,
-    Routes,
-    Sample,
-    Split,
-    advanced,
-    gradient_histograms,
-    routes_to,
-)
+
+from partyframe.functions.columns import hash_sql, require_columns
+from partyframe.functions.numbers import number_sql
+from partyframe.models.histograms import GRADIENT, HESSIAN, ROWS, Sample, gradient_histograms
 from partyframe.models.objectives import OBJECTIVES, SCORE, NothingToLearn, TrainingParams, labelled_rows
-from partyframe.models.trees import ROOT, Node, TreeModel
+from partyframe.models.routes import ROOT, Routes, Split, advanced, routes_to
+from partyframe.models.trees import Node, TreeModel
 from partyframe.plans.blocks import GROUP, Blocks, cached_blocks, pack
 from partyframe.plans.quantiles import quantile_points
 from partyframe.plans.storage import cached
@@ -47,6 +37,7 @@ TREES_PER_CHECKPOINT = 5
 
 # Gains that differ by less than this share are ties, so the order of summing cannot pick a split.
 _GAIN_NOISE = 1e-10
+_ABOVE_ALL_BINS = np.uint16(MAX_BINS + 1)
 
 _log = logging.getLogger(__name__)
 
@@ -131,11 +122,11 @@ def _binned_blocks(
     Bin i holds the values up to edge i. Missing values lie in a bin of their own above all edges.
     """
     inputs = [f"x{index}" for index in range(len(model.features))]
-    narrow = model.with_score(rows, SCORE).select(
-        number(label).alias("label"),
+    narrow = model.with_score(rows, SCORE).selectExpr(
+        f"{number_sql(label)} as label",
         SCORE,
-        F.xxhash64(*columns_named(row_key or [*model.features, label])).alias("draw"),
-        *[number(name).alias(alias) for name, alias in zip(model.features, inputs)],
+        f"{hash_sql(row_key or [*model.features, label])} as draw",
+        *[f"{number_sql(name)} as {alias}" for name, alias in zip(model.features, inputs)],
     )
     bin_type = np.min_scalar_type(params.max_bins)
     label_type = np.int8 if params.objective == "logistic" else np.float64
@@ -149,7 +140,7 @@ def _binned_blocks(
             bins = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, columns)], bin_type)
             return bins, labels.astype(label_type), scores, (draws if is_sampled else draws[:0]).view(np.uint64)
 
-        return pack(narrow.withColumn(GROUP, F.lit(0)), convert), edges
+        return pack(narrow.selectExpr("*", f"0 as {GROUP}"), convert), edges
 
 
 def _with_scores_advanced(blocks: Blocks, trees: Sequence[Routes]) -> DataFrame:
@@ -177,7 +168,8 @@ class _Tree:
         measure = partial(gradient_histograms, recent=recent, sample=self._sample, objective=self._params.objective)
 
         def histograms(nodes: Sequence[int]) -> np.ndarray:
-            targets = routes_to({node: index for index, node in enumerate(nodes)}, self._splits, elsewhere=-1)
+            places = {node: index for index, node in enumerate(nodes)}
+            targets = routes_to(places, self._splits, _ABOVE_ALL_BINS, elsewhere=-1)
             shape = (len(nodes), n_features, n_bins, 3)
             return blocks.sum(partial(measure, targets=targets, shape=shape), shape)
 
@@ -192,7 +184,8 @@ class _Tree:
         self.nodes.sort(key=lambda node: node.node)
 
     def routes(self) -> Routes:
-        return routes_to({node.node: node.leaf_value for node in self.nodes if node.feature is None}, self._splits)
+        leaves = {node.node: node.leaf_value for node in self.nodes if node.feature is None}
+        return routes_to(leaves, self._splits, _ABOVE_ALL_BINS)
 
     def _add_node(self, node: int, histogram: np.ndarray) -> None:
         sums, best = histogram[0].sum(axis=0), _best_split(histogram, self._params.reg_lambda)

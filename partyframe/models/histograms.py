@@ -6,36 +6,17 @@ far and `draw`, a hash that decides which samples it is in.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from partyframe.functions.sigmoids import sigmoid_of_array
-from partyframe.models.trees import ROOT
+from partyframe.models.routes import Routes, advanced, follow
 
 # The three sums that a histogram holds for each bin.
 GRADIENT, HESSIAN, ROWS = range(3)
 
-_NO_CUT = np.iinfo(np.uint16).max
-
-
-class Split(NamedTuple):
-    """Rows whose bin for this feature is above `cut` go right."""
-
-    feature: int
-    cut: int
-
-
-class Routes(NamedTuple):
-    """A tree as arrays with an entry per node. A right child follows its sibling; a leaf leads to itself."""
-
-    feature: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-    value: np.ndarray
-    depth: int
-
 
 class Sample(NamedTuple):
     """The features of one tree, and its rows: a `share` of them, picked by an odd 64-bit `multiplier`."""
@@ -45,32 +26,6 @@ class Sample(NamedTuple):
     multiplier: int
 
 
-def routes_to(values: Mapping[int, float], splits: Mapping[int, Split], elsewhere: float = 0.0) -> Routes:
-    """Routes along these `splits` to the `values` of some nodes, both given by node number."""
-    nodes = sorted({ROOT, *(2 * node + side for node in splits for side in (0, 1))})
-    entries = {node: entry for entry, node in enumerate(nodes)}
-    feature, cut = zip(*[splits.get(node, Split(0, _NO_CUT)) for node in nodes])
-    left = [entries[2 * node if node in splits else node] for node in nodes]
-    value = [values.get(node, elsewhere) for node in nodes]
-    depth = nodes[-1].bit_length() - 1
-    return Routes(np.array(feature), np.array(cut, np.uint16), np.array(left), np.array(value), depth)
-
-
-def follow(routes: Routes, bins: np.ndarray) -> np.ndarray:
-    """The value at which each row arrives."""
-    rows = np.arange(bins.shape[1])
-    line_starts, entry = routes.feature * len(rows), np.zeros_like(rows)
-    for _ in range(routes.depth):
-        goes_right = bins.take(line_starts.take(entry) + rows) > routes.cut.take(entry)
-        entry = routes.left.take(entry) + goes_right
-    return routes.value.take(entry)
-
-
-def advanced(score: np.ndarray, trees: Sequence[Routes], bins: np.ndarray) -> np.ndarray:
-    """The scores with the leaves of further trees added."""
-    return sum((follow(tree, bins) for tree in trees), score)
-
-
 def gradient_histograms(
     bins: np.ndarray,
     label: np.ndarray,

@@ -9,8 +9,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.columns import require_numeric
-from partyframe.functions.numbers import literal_sql, number_sql
+from partyframe.functions.columns import literal_sql, require_numeric
+from partyframe.functions.numbers import number_sql
 from partyframe.models.objectives import SCORE, with_predictions
 
 DEFAULT_SIGMOID = "t1"

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from partyframe.functions.columns import quoted, require_columns
+from partyframe.functions.columns import hash_sql, quoted, require_columns
 from partyframe.functions.numbers import all_present
 from partyframe.functions.sigmoids import SIGMOIDS, sigmoid_of_array
 from partyframe.models.linear import DEFAULT_SIGMOID, LinearModel
@@ -114,7 +114,7 @@ def train_regression(
     rows = complete.selectExpr(
         f"double({quoted(label)}) as y",
         *[f"double({quoted(name)}) as x{index}" for index, name in enumerate(features)],
-        f"xxhash64({', '.join(map(quoted, row_key or [*features, label]))}) as draw",
+        f"{hash_sql(row_key or [*features, label])} as draw",
     )
     if params.solver == "newton":
         solve = _by_newton

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.columns import require_numeric
-from partyframe.functions.numbers import literal_sql, number
+from partyframe.functions.columns import literal_sql, require_numeric
+from partyframe.functions.numbers import number, number_sql
 from partyframe.models.objectives import SCORE, with_predictions
+from partyframe.models.routes import ROOT, Routes, Split, advanced, routes_to
 
-ROOT = 1
+# A model up to this size is scored by an SQL expression. Beyond it, NumPy is many times faster.
+MAX_EXPRESSION_NODES = 1000
+
+NODE_SCHEMA = "tree int, node int, feature string, threshold double, leaf_value double, n_rows bigint"
 
 
 class Node(NamedTuple):
@@ -32,29 +38,8 @@ class Node(NamedTuple):
     n_rows: int | None = None
 
 
-NODE_SCHEMA = "tree int, node int, feature string, threshold double, leaf_value double, n_rows bigint"
-
-
-def by_tree(nodes: Iterable[Node]) -> dict[int, dict[int, Node]]:
-    """Nodes by the number of their tree, in ascending order, and by their own number."""
-    trees = defaultdict(dict)
-    for node in nodes:
-        trees[node.tree][node.node] = node
-    return dict(sorted(trees.items()))
-
-
-def sum_of_leaves(start: str, nodes: Iterable[Node], goes_left: Callable[[Node], str]) -> Column:
-    """`start` plus the leaf that a row reaches in each tree. `start` and `goes_left` give SQL."""
-
-    def descend(tree: Mapping[int, Node], place: int) -> str:
-        node = tree[place]
-        if node.feature is None:
-            return literal_sql(float(node.leaf_value))
-        return f"if({goes_left(node)}, {descend(tree, 2 * place)}, {descend(tree, 2 * place + 1)})"
-
-    leaves = ", ".join(descend(tree, ROOT) for tree in by_tree(nodes).values())
-    # Added with `+`, ten trees compile to a method too large for the JIT and run ten times slower.
-    return F.expr(f"aggregate(array({leaves}), {start}, (total, leaf) -> total + leaf)" if leaves else start)
+# The nodes of one tree by their number.
+Tree = Mapping[int, Node]
 
 
 @dataclass(frozen=True)
@@ -73,29 +58,65 @@ class TreeModel:
         places = {(node.tree, node.node) for node in self.nodes}
         if len(places) < len(self.nodes) or any(None in place for place in places):
             raise ValueError("the model is incomplete: a node has no number or occurs twice")
-        trees = by_tree(self.nodes)
+        trees = self._trees()
         for tree in sorted({*range(self.num_trees), *trees}):
             if not self._is_whole(trees.get(tree, {}), ROOT):
                 raise ValueError(f"the model is incomplete: tree {tree} is missing or damaged")
 
-    def _is_whole(self, tree: Mapping[int, Node], place: int) -> bool:
-        node = tree.get(place)
-        if node is None or node.feature is None:
-            return node is not None and node.leaf_value is not None
-        usable = node.feature in self.features and node.threshold is not None
-        return usable and self._is_whole(tree, 2 * place) and self._is_whole(tree, 2 * place + 1)
-
     def with_score(self, frame: DataFrame, name: str) -> DataFrame:
         """Add column `name`: the base score plus all leaves, before any sigmoid."""
         require_numeric(frame, self.features)
-        inputs = {feature: f"_input{index}" for index, feature in enumerate(self.features)}
-        score = sum_of_leaves(
-            literal_sql(float(self.base_score)),
-            self.nodes,
-            lambda node: f"{inputs[node.feature]} <= {literal_sql(float(node.threshold))}",
-        )
+        if len(self.nodes) > MAX_EXPRESSION_NODES:
+            return frame.withColumn(name, self._score_in_numpy())
+        used = {node.feature for node in self.nodes}
+        inputs = {feature: f"_input{index}" for index, feature in enumerate(self.features) if feature in used}
         prepared = frame.withColumns({alias: number(feature) for feature, alias in inputs.items()})
-        return prepared.withColumn(name, score).drop(*inputs.values())
+        return prepared.withColumn(name, self._score_in_sql(inputs)).drop(*inputs.values())
 
     def predict(self, frame: DataFrame) -> DataFrame:
+        """Add `probability` and `prediction`, or `predicted_value` under the linear objective."""
         return with_predictions(self.with_score(frame, SCORE), self.objective)
+
+    def _trees(self) -> dict[int, Tree]:
+        trees = defaultdict(dict)
+        for node in self.nodes:
+            trees[node.tree][node.node] = node
+        return dict(sorted(trees.items()))
+
+    def _is_whole(self, tree: Tree, place: int) -> bool:
+        node = tree.get(place)
+        if node is None or node.feature is None:
+            return node is not None and node.leaf_value is not None
+        usable = node.feature in self.features and node.threshold is not None
+        return usable and self._is_whole(tree, 2 * place) and self._is_whole(tree, 2 * place + 1)
+
+    def _score_in_sql(self, inputs: Mapping[str, str]) -> Column:
+        def leaf_sql(tree: Tree, place: int) -> str:
+            node = tree[place]
+            if node.feature is None:
+                return literal_sql(float(node.leaf_value))
+            goes_left = f"{inputs[node.feature]} <= {literal_sql(float(node.threshold))}"
+            return f"if({goes_left}, {leaf_sql(tree, 2 * place)}, {leaf_sql(tree, 2 * place + 1)})"
+
+        start, leaves = literal_sql(float(self.base_score)), [leaf_sql(tree, ROOT) for tree in self._trees().values()]
+        # Added with `+`, ten trees compile to a method too large for the JIT, which runs slower than this.
+        return F.expr(f"aggregate(array({', '.join(leaves)})::array<double>, {start}, (total, leaf) -> total + leaf)")
+
+    def _score_in_numpy(self) -> Column:
+        start, routes = self.base_score, list(map(self._routes, self._trees().values()))
+
+        @F.arrow_udf("double")
+        def tree_score(*columns: pa.Array) -> pa.Array:
+            return pa.array(advanced(start, routes, np.stack([values.to_numpy() for values in columns])))
+
+        return tree_score(*[F.expr(f"coalesce({number_sql(feature)}, double('inf'))") for feature in self.features])
+
+    def _routes(self, tree: Tree) -> Routes:
+        # Missing values come as infinity, so every cut has to stay below that.
+        splits = {
+            place: Split(self.features.index(node.feature), np.fmin(node.threshold, np.finfo(float).max))
+            for place, node in tree.items()
+            if node.feature is not None
+        }
+        leaves = {place: node.leaf_value for place, node in tree.items() if place not in splits}
+        return routes_to(leaves, splits, ceiling=np.float64(np.inf))

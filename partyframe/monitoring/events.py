@@ -28,8 +28,10 @@ EXPECTED_STAGES = (
     "task_execution",
 )
 
-# Copies of one event agree in these columns.
+# Copies of one event, and of one entry of the status log, agree in these columns.
 EVENT_KEY = ["execution_id", "status", "stage", "event_time"]
+LOG_ENTRY_KEY = ["execution_id", "status", "event_time", "payload"]
+
 PARSED_COLUMNS = ["event_time", "stage", "progress", "error_type"]
 SLOW_DELIVERY_SECONDS = 1
 
@@ -104,7 +106,8 @@ def latest_events(events: DataFrame) -> DataFrame:
 
 def log_entry_id() -> Column:
     """A digest that copies of one log entry share. It spares stream state the long payloads."""
-    return F.expr("unhex(sha2(to_json(array(execution_id, status, string(event_time))) || payload, 256))")
+    # With the lengths in front, no two entries have the same text.
+    return F.unhex(F.sha2(F.concat_ws(" ", F.length("execution_id"), F.length("status"), *LOG_ENTRY_KEY), 256))
 
 
 def log_entries(events: DataFrame) -> DataFrame:
@@ -119,7 +122,7 @@ def log_entries(events: DataFrame) -> DataFrame:
         .when(status == "FAILURE", F.concat(F.lit("Task failed: "), error))
         .otherwise(F.concat(F.lit("Task status changed: "), status))
     )
-    return events.select("execution_id", "status", "event_time", "payload", message.alias("message"))
+    return events.select(*LOG_ENTRY_KEY, message.alias("message"))
 
 
 def hourly_delivery(messages: DataFrame) -> DataFrame:

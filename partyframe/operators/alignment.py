@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from partyframe.functions.columns import column, columns_named, require_columns
+from partyframe.functions.columns import column, columns_named, require_columns, selected
 from partyframe.operators.parties import Party, check_keys, key_types_differ
 from partyframe.plans.ordering import numbered
 from partyframe.sources.file_order import FILE_ORDER
@@ -48,7 +48,7 @@ class JointTable:
             party: {own: joint for own, joint in layout.items() if joint in kept}
             for party, layout in self.layouts.items()
         }
-        frame = self.frame.select(*columns_named(name for name in self.frame.columns if name in kept))
+        frame = selected(self.frame, [name for name in self.frame.columns if name in kept])
         return JointTable(frame, self.keys, layouts)
 
     def part(self, party: str, change: Callable[[DataFrame], DataFrame] = lambda share: share) -> DataFrame:
@@ -57,7 +57,7 @@ class JointTable:
         `change` is applied to the share before the keys get the party's names for them back.
         """
         layout = self._layout(party)
-        share = change(self.frame.select(*columns_named(layout.values())))
+        share = change(selected(self.frame, layout.values()))
         own_names = {joint: own for own, joint in layout.items()}
         return share.toDF(*[own_names.get(name, name) for name in share.columns])
 

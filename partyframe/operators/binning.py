@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from partyframe.functions.columns import quoted, require_numeric
-from partyframe.functions.numbers import all_present, edges_below_sql, stacked_numbers
+from partyframe.functions.columns import literal_sql, quoted, require_numeric
+from partyframe.functions.numbers import edges_below_sql, is_finite_sql, stacked_numbers
 from partyframe.operators.fitted import column_figures
 from partyframe.plans.quantiles import quantile_points
 from partyframe.plans.sketches import approximate_quantiles
@@ -34,7 +34,7 @@ class Bins:
     constant_bin: int | None = None
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns({name: self._bin(frame, name) for name in self.edges if name in frame.columns})
+        return frame.withColumns({name: self._bin(frame, name) for name in frame.columns if name in self.edges})
 
     def sizes(self, binned: DataFrame) -> DataFrame:
         """For a transformed table: `column_name`, `bin`, its two edges and `n_rows`, empty bins too."""
@@ -52,19 +52,19 @@ class Bins:
     def _bin(self, frame: DataFrame, name: str) -> Column:
         edges = self.edges[name]
         if len(edges) < 2:
-            place = F.lit(self.constant_bin if edges else None)
+            place = literal_sql(self.constant_bin if edges else None)
         elif isinstance(frame.schema[name].dataType, IntegralType):
-            place = F.expr(edges_below_sql(quoted(name), [math.floor(edge) for edge in edges[1:-1]]))
+            place = edges_below_sql(quoted(name), [math.floor(edge) for edge in edges[1:-1]])
         else:
-            place = F.expr(edges_below_sql(f"double({quoted(name)})", [_double_at_most(edge) for edge in edges[1:-1]]))
-        return F.when(all_present([name]), place).cast("int")
+            place = edges_below_sql(f"double({quoted(name)})", [_double_at_most(edge) for edge in edges[1:-1]])
+        return F.expr(f"int(if({is_finite_sql(name)}, {place}, null))")
 
 
 def fit_equal_width_bins(frame: DataFrame, columns: Sequence[str], n_bins: int = DEFAULT_BINS) -> Bins:
     """Cut each column's range into `n_bins` equal intervals. A constant gets the middle bin."""
     _check_bin_count(n_bins)
     edges = {}
-    for name, figures in column_figures(frame, columns, "low", "high").items():
+    for name, figures in column_figures(frame, columns).items():
         if figures.low is None:
             edges[name] = []
             continue

@@ -9,61 +9,57 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.functions.columns import columns_named, quoted, require_columns
-from partyframe.functions.numbers import name_at, present_value
+from partyframe.functions.columns import array_sql, literal_sql, quoted, require_columns, selected
+from partyframe.functions.numbers import present_sql
 from partyframe.plans.joins import Measured, dimension_join, size_in_bytes
 from partyframe.plans.ordering import numbered
+from partyframe.plans.storage import checkpointed
+from partyframe.session import for_each, local_frame
 
 MISSING_CLASS = "nan"
 DROP_RULES = (None, "first", "if_binary")
 MAX_INDICATOR_COLUMNS = 10_000
 
+# Classes of up to this size, about a hundred short ones, are looked up in a list rather than joined.
+MAX_LISTED_BYTES = 8 << 10
 
-class ClassRange(NamedTuple):
-    """Where one column's classes lie among the numbered classes of all columns."""
-
-    first_rank: int = 0
-    n_classes: int = 0
-    n_bytes: int = 0
+_CLASSES_SCHEMA = "column_name string, class_value string, code bigint, n_classes bigint"
 
 
 @dataclass(frozen=True)
 class LabelEncoder:
     """Replaces each value by the position of its class. A class not seen when fitting gives null.
 
-    The classes stay a distributed table, so there may be as many of them as rows.
+    A column with few classes has them `listed`. Those of any other column stay a distributed table
+    of `_class` and `_code`, so there may be as many of them as rows.
     """
 
-    ranked: DataFrame
-    ranges: Mapping[str, ClassRange]
+    spark: SparkSession
+    listed: Mapping[str, Sequence[str]]
+    tables: Mapping[str, Measured]
 
     @property
     def classes(self) -> DataFrame:
         """`column_name`, `class_value`, its `code`, and the column's `n_classes`."""
-        index = F.col("column_no")
-        first_rank, n_classes, _ = (F.lit(list(values))[index].cast("long") for values in zip(*self.ranges.values()))
-        return self.ranked.select(
-            name_at(list(self.ranges)).alias("column_name"),
-            "class_value",
-            (F.col("rank") - first_rank).alias("code"),
-            n_classes.alias("n_classes"),
-        )
+        few = [(name, text, code, len(texts)) for name, texts in self.listed.items() for code, text in enumerate(texts)]
+        many = [
+            table.frame.selectExpr(literal_sql(name), "_class", "_code", literal_sql(table.n_rows))
+            for name, table in self.tables.items()
+        ]
+        return reduce(DataFrame.union, many, local_frame(self.spark, few, _CLASSES_SCHEMA))
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        encoded = frame
-        for index, (name, classes) in enumerate(self.ranges.items()):
-            if name in frame.columns:
-                codes = self.ranked.where(f"column_no = {index}").selectExpr(
-                    "class_value as _class", f"rank - {classes.first_rank} as _code"
-                )
-                texts = encoded.withColumn("_class", _class_text(frame, name))
-                joined = dimension_join(texts, Measured(codes, classes.n_classes, classes.n_bytes), ["_class"], "left")
-                encoded = joined.withColumn(name, F.col("_code")).select(*columns_named(frame.columns))
+        places = {name: _place_sql(frame, name, self.listed[name]) for name in frame.columns if name in self.listed}
+        encoded = frame.withColumns({name: F.expr(f"nullif({place}, 0) - 1") for name, place in places.items()})
+        for name in filter(self.tables.get, frame.columns):
+            texts = encoded.withColumn("_class", F.expr(_class_sql(frame, name)))
+            joined = dimension_join(texts, self.tables[name], ["_class"], "left")
+            encoded = selected(joined.withColumn(name, F.col("_code")), frame.columns)
         return encoded
 
 
@@ -79,26 +75,30 @@ class OneHotEncoder:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         encoded = [name for name in self.categories if name in frame.columns]
-        kept = [name for name in frame.columns if name not in encoded]
-        places = [
-            F.array_position(F.lit(list(self.categories[name])).cast("array<string>"), _class_text(frame, name))
-            for name in encoded
-        ]
-        indicators = {
-            indicator: f"double(_place{index} = {place})"
-            for index, name in enumerate(encoded)
-            for place, indicator in enumerate(self.indicator_names(name), start=1)
-        }
-        placed = frame.withColumns({f"_place{index}": place for index, place in enumerate(places)})
-        return placed.selectExpr(*map(quoted, kept), *indicators.values()).toDF(*kept, *indicators)
+        kept = [name for name in frame.columns if name not in self.categories]
+        places, indicators = {}, {}
+        for index, name in enumerate(encoded):
+            places[f"_place{index}"] = F.expr(_place_sql(frame, name, self.categories[name]))
+            for place, indicator in enumerate(self.indicator_names(name), start=1):
+                indicators[indicator] = f"double(_place{index} = {place})"
+        return frame.withColumns(places).selectExpr(*map(quoted, kept), *indicators.values()).toDF(*kept, *indicators)
 
 
 def fit_label_encoder(frame: DataFrame, columns: Sequence[str]) -> LabelEncoder:
-    """Number each column's classes from 0, with one scan and one distributed sort for all columns."""
-    ranked = numbered(_distinct_classes(frame, columns), [F.col("column_no"), F.col("class_value")], "rank")
-    summary = ranked.groupBy("column_no").agg(F.min("rank"), F.count("*"), size_in_bytes(ranked.schema))
-    found = {index: ClassRange(*figures) for index, *figures in summary.collect()}
-    return LabelEncoder(ranked, {name: found.get(index, ClassRange()) for index, name in enumerate(columns)})
+    """Number each column's classes from 0. The table is scanned once for all columns."""
+    spark, classes = frame.sparkSession, checkpointed(_distinct_classes(frame, columns))
+    sizes = classes.groupBy("column_no").agg(F.count("*"), size_in_bytes(classes.schema)).collect()
+    large = {index: (n_rows, n_bytes) for index, n_rows, n_bytes in sizes if n_bytes > MAX_LISTED_BYTES}
+
+    listed = {name: [] for index, name in enumerate(columns) if index not in large}
+    for index, text in sorted(classes.where(~F.col("column_no").isin(*large)).collect()):
+        listed[columns[index]].append(text)
+
+    def code_table(name: str) -> Measured:
+        own = classes.where(f"column_no = {columns.index(name)}").select("_class")
+        return Measured(numbered(own, [F.col("_class")], "_code"), *large[columns.index(name)])
+
+    return LabelEncoder(spark, listed, for_each(spark, [columns[index] for index in large], code_table))
 
 
 def fit_onehot_encoder(
@@ -116,14 +116,14 @@ def fit_onehot_encoder(
         raise ValueError(f"columns {list(columns)} have more than {max_columns} categories; use the label encoder")
 
     categories = {name: [] for name in columns}
-    for index, value in sorted(classes, key=lambda row: (row.class_value == MISSING_CLASS, row.class_value)):
-        categories[columns[index]].append(value)
-    for name, values in categories.items():
-        if drop == "first" or (drop == "if_binary" and len(values) == 2):
-            categories[name] = values[1:]
+    for index, text in sorted(classes, key=lambda row: (row["_class"] == MISSING_CLASS, row["_class"])):
+        categories[columns[index]].append(text)
+    for name, texts in categories.items():
+        if drop == "first" or (drop == "if_binary" and len(texts) == 2):
+            categories[name] = texts[1:]
 
     encoder = OneHotEncoder(categories)
-    names = Counter(name for name in frame.columns if name not in columns)
+    names = Counter(name for name in frame.columns if name not in categories)
     names.update(indicator for name in columns for indicator in encoder.indicator_names(name))
     clashes = [name for name, times in names.items() if times > 1]
     if clashes:
@@ -131,13 +131,18 @@ def fit_onehot_encoder(
     return encoder
 
 
-def _class_text(frame: DataFrame, name: str) -> Column:
-    return F.coalesce(present_value(frame, name).cast("string"), F.lit(MISSING_CLASS))
+def _class_sql(frame: DataFrame, name: str) -> str:
+    return f"coalesce(string({present_sql(frame, name)}), '{MISSING_CLASS}')"
+
+
+def _place_sql(frame: DataFrame, name: str, classes: Sequence[str]) -> str:
+    """SQL for the place of a column's value among `classes`, from 1; 0 if it is none of them."""
+    return f"array_position({array_sql(classes, 'string')}, {_class_sql(frame, name)})"
 
 
 def _distinct_classes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns or len(set(columns)) < len(columns):
         raise ValueError(f"encoding needs one or more different columns, not {list(columns)}")
     require_columns(frame, columns)
-    cells = F.array(*[_class_text(frame, name) for name in columns])
-    return frame.select(F.posexplode(cells).alias("column_no", "class_value")).distinct()
+    cells = ", ".join(_class_sql(frame, name) for name in columns)
+    return frame.selectExpr(f"posexplode(array({cells})) as (column_no, _class)").distinct()

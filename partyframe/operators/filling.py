@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
-from partyframe.functions.columns import require_columns, require_numeric
-from partyframe.functions.numbers import number, present_value
+from partyframe.functions.columns import literal_sql, require_columns, require_numeric
+from partyframe.functions.numbers import number_sql, present_sql
 from partyframe.operators.fitted import ColumnRules, column_figures
 from partyframe.plans.quantiles import quantile_points
 
@@ -27,18 +27,16 @@ def fit_filler(frame: DataFrame, columns: Sequence[str], strategy: str = "mean",
         raise ValueError(f"strategy must be one of {FILL_STRATEGIES}, not {strategy!r}")
     require_columns(frame, columns)
     if strategy in ("mean", "median"):
-        fills = _means(frame, columns) if strategy == "mean" else _medians(frame, columns)
-        return ColumnRules({name: F.coalesce(number(name), F.lit(fills[name])) for name in columns})
-    literals = _modes(frame, columns) if strategy == "mode" else _constants(frame, columns, fill_value)
-    return ColumnRules({name: F.coalesce(present_value(frame, name), literals[name]) for name in columns})
+        centres = _means(frame, columns) if strategy == "mean" else _medians(frame, columns)
+        rules = {name: F.expr(f"coalesce({number_sql(name)}, {literal_sql(centres[name])})") for name in columns}
+    else:
+        fills = _modes(frame, columns) if strategy == "mode" else _constants(frame, columns, fill_value)
+        rules = {name: F.coalesce(F.expr(present_sql(frame, name)), fills[name]) for name in columns}
+    return ColumnRules(rules)
 
 
 def _means(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    # A constant column must stay constant, which its summed mean would not ensure.
-    return {
-        name: float(figures.low) if figures.low is not None and figures.low == figures.high else figures.mean
-        for name, figures in column_figures(frame, columns, "low", "high", "mean").items()
-    }
+    return {name: figures.mean for name, figures in column_figures(frame, columns).items()}
 
 
 def _medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -54,19 +52,16 @@ def _modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     # Cells of different types are stacked into one table that has a slot for each type.
     slots = {data_type: f"slot{index}" for index, data_type in enumerate(dict.fromkeys(types.values()))}
 
-    def cell(index: int, name: str) -> Column:
-        values = [
-            (present_value(frame, name) if data_type == types[name] else F.lit(None).cast(data_type)).alias(slot)
-            for data_type, slot in slots.items()
-        ]
-        return F.struct(F.lit(index).alias("column_no"), *values)
+    def cell_sql(index: int, name: str) -> str:
+        values = dict.fromkeys(slots.values(), "null") | {slots[types[name]]: present_sql(frame, name)}
+        return f"({index} as column_no, {', '.join(f'{value} as {slot}' for slot, value in values.items())})"
 
-    cells = frame.select(F.inline(F.array(*[cell(index, name) for index, name in enumerate(columns)])))
+    cells = frame.selectExpr(f"inline(array({', '.join(cell_sql(*entry) for entry in enumerate(columns))}))")
     present = cells.where(" or ".join(f"{slot} is not null" for slot in slots.values()))
     counts = present.groupBy("column_no", *slots.values()).count()
     best = dict(counts.groupBy("column_no").agg(F.min(F.struct(-F.col("count"), *slots.values()))).collect())
     return {
-        name: F.lit(best[index][slots[types[name]]] if index in best else None).cast(types[name])
+        name: F.lit(best[index][slots[types[name]]] if index in best else None).cast(types[name].simpleString())
         for index, name in enumerate(columns)
     }
 
@@ -84,4 +79,4 @@ def _constant(name: str, data_type: DataType, value: Any) -> Column:
     if isinstance(data_type, IntegralType) and value % 1:
         # The column widens to double rather than lose the fraction.
         return F.lit(value)
-    return F.lit(value).cast(data_type)
+    return F.lit(value).cast(data_type.simpleString())

@@ -9,15 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from partyframe.functions.columns import require_numeric
-from partyframe.functions.numbers import present_value
-
-_STATISTICS = {"low": F.min, "high": F.max, "mean": F.avg, "deviation": F.stddev_pop}
+from partyframe.functions.columns import quoted, require_numeric
+from partyframe.functions.numbers import number_sql
 
 
 class Transformer(Protocol):
@@ -33,7 +32,7 @@ class ColumnRules:
     rules: Mapping[str, Column]
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns({name: rule for name, rule in self.rules.items() if name in frame.columns})
+        return frame.withColumns({name: self.rules[name] for name in frame.columns if name in self.rules})
 
 
 @dataclass(frozen=True)
@@ -46,18 +45,33 @@ class Steps:
         return reduce(lambda table, step: step.transform(table), self.steps, frame)
 
 
-def column_figures(frame: DataFrame, columns: Sequence[str], *statistics: str) -> dict[str, Row]:
-    """Some of `low`, `high`, `mean` and `deviation` for all the numeric columns, in one scan.
+class Figures(NamedTuple):
+    """A column's range, mean and population deviation. All are None if it has no values.
 
-    `low` and `high` keep the column's type. Everything is None for a column without values.
+    The range of a column of whole numbers is given in whole numbers, and so is exact.
     """
+
+    low: int | float | None = None
+    high: int | float | None = None
+    mean: float | None = None
+    deviation: float | None = None
+
+
+def column_figures(frame: DataFrame, columns: Sequence[str]) -> dict[str, Figures]:
+    """The `Figures` of all these numeric columns, from one scan."""
     require_numeric(frame, columns)
     if not columns:
         return {}
-
-    def figure(name: str, statistic: str) -> Column:
-        value = present_value(frame, name)
-        return _STATISTICS[statistic](value if statistic in ("low", "high") else value.cast("double")).alias(statistic)
-
-    figures = frame.agg(*[F.struct(*[figure(name, statistic) for statistic in statistics]) for name in columns])
-    return dict(zip(columns, figures.first()))
+    wholes = {field.name: quoted(field.name) for field in frame.schema if isinstance(field.dataType, IntegralType)}
+    cells = ", ".join(f"({number_sql(name)} as x, bigint({wholes.get(name, 'null')}) as whole)" for name in columns)
+    stacked = frame.selectExpr(f"posexplode(array({cells})) as (column_no, cell)")
+    summary = "struct(min(cell.x), max(cell.x), avg(cell.x), stddev_pop(cell.x), min(cell.whole), max(cell.whole))"
+    summaries = stacked.groupBy("column_no").agg(F.expr(summary)).collect()
+
+    found = dict.fromkeys(columns, Figures())
+    for index, (low, high, mean, deviation, *whole_range) in summaries:
+        if low == high:
+            # Summing leaves a constant column with a slightly wrong mean and a deviation above zero.
+            mean, deviation = low, None if low is None else 0.0
+        found[columns[index]] = Figures(*(whole_range if columns[index] in wholes else (low, high)), mean, deviation)
+    return found

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.columns import column, columns_named
+from partyframe.functions.columns import column, columns_named, hash_sql, selected
 from partyframe.operators.parties import Party, check_keys, is_complete_sql, key_types_differ
 from partyframe.plans.joins import lookup_join
 from partyframe.plans.sketches import merge_shard
@@ -31,12 +31,12 @@ def intersect(parties: Mapping[str, Party], receiver: str) -> DataFrame:
     rows = own.frame.select("*", *own.key_values(names, as_text)) if as_text else own.frame
     common = _common_keys((party for name, party in parties.items() if name != receiver), names, as_text)
     matched = lookup_join(rows.where(is_complete_sql(names)), common, names, "left_semi")
-    return matched.select(*columns_named(own.frame.columns))
+    return selected(matched, own.frame.columns)
 
 
 def key_order(party: Party) -> list[Column]:
     """The order of a sorted intersection. Its last column lets a frequent key span many tasks."""
-    within_key = column(party.order) if party.order else F.xxhash64(*columns_named(party.frame.columns))
+    within_key = column(party.order) if party.order else F.expr(hash_sql(party.frame.columns))
     return [*columns_named(party.keys), within_key]
 
 

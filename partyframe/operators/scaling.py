@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.numbers import number
+from partyframe.functions.columns import literal_sql
+from partyframe.functions.numbers import number_sql
 from partyframe.operators.fitted import ColumnRules, column_figures
 
 
@@ -17,29 +18,26 @@ def fit_standard_scaler(
 ) -> ColumnRules:
     """Subtract each column's mean and divide by its population deviation, or by 1 if it is constant."""
     rules = {}
-    for name, figures in column_figures(frame, columns, "low", "high", "mean", "deviation").items():
-        # Summing leaves a constant column with a slightly wrong mean and a deviation above zero.
-        constant = figures.low == figures.high
-        centre = float(figures.low or 0) if constant else figures.mean
-        spread = 1.0 if constant else figures.deviation or 1.0
-        rules[name] = (number(name) - (centre if with_mean else 0.0)) / (spread if with_std else 1.0)
+    for name, figures in column_figures(frame, columns).items():
+        centre = figures.mean if with_mean and figures.mean else 0.0
+        spread = figures.deviation if with_std and figures.deviation else 1.0
+        rules[name] = F.expr(f"({number_sql(name)} - {literal_sql(centre)}) / {literal_sql(spread)}")
     return ColumnRules(rules)
 
 
 def fit_minmax_scaler(frame: DataFrame, columns: Sequence[str], feature_range: Sequence[float] = (0, 1)) -> ColumnRules:
     """Map each column's least and greatest value to the ends of the range, a constant to its start."""
-    start, end = checked_range(feature_range)
+    start, end = map(literal_sql, _checked_range(feature_range))
     rules = {}
-    for name, figures in column_figures(frame, columns, "low", "high").items():
-        low, high = float(figures.low or 0), float(figures.high or 0)
+    for name, figures in column_figures(frame, columns).items():
         # Halving first keeps the differences finite for values near the largest double.
-        share = (number(name) / 2 - low / 2) / (high / 2 - low / 2 or 0.5)
-        rules[name] = F.when(share == 1, end).otherwise(start + share * (end - start))
+        half_low, half_high = (figures.low or 0) / 2, (figures.high or 0) / 2
+        share = f"({number_sql(name)} / 2 - {literal_sql(half_low)}) / {literal_sql(half_high - half_low or 0.5)}"
+        rules[name] = F.expr(f"if({share} = 1, {end}, {start} + {share} * ({end} - {start}))")
     return ColumnRules(rules)
 
 
-def checked_range(feature_range: object) -> tuple[float, float]:
-    """A range as two floats, or a ValueError."""
+def _checked_range(feature_range: object) -> tuple[float, float]:
     ends = feature_range if isinstance(feature_range, (list, tuple)) else ()
     numbers = all(isinstance(end, (int, float)) and not isinstance(end, bool) and math.isfinite(end) for end in ends)
     if len(ends) != 2 or not numbers or ends[0] >= ends[1]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.columns import require_columns, require_numeric
-from partyframe.functions.numbers import present_value, stacked_numbers
+from partyframe.functions.columns import literal_sql, require_columns, require_numeric
+from partyframe.functions.numbers import present_sql, stacked_numbers
 from partyframe.plans.quantiles import quantile_points
 from partyframe.plans.sketches import approximate_quantiles
 from partyframe.session import local_frame
@@ -76,33 +76,22 @@ def approximate_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame
 
 def text_statistics(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts and the first and last value, as text, of columns that hold no numbers."""
-    return _per_column(
-        frame,
-        columns,
-        lambda value: [
-            F.count(value).alias("value_count"),
-            F.count_if(value.isNull()).alias("missing_count"),
-            F.min(value).cast("string").alias("min_value"),
-            F.max(value).cast("string").alias("max_value"),
-        ],
-    )
+    counts = "count({x}) as value_count, count(*) - count({x}) as missing_count"
+    return _per_column(frame, columns, counts + ", string(min({x})) as min_value, string(max({x})) as max_value")
 
 
 def missing_values(frame: DataFrame) -> DataFrame:
     """How many of each column's values are missing. Empty text is a value."""
-    counts = _per_column(
-        frame,
-        frame.columns,
-        lambda value: [F.count("*").alias("row_count"), F.count_if(value.isNull()).alias("missing_count")],
-    )
+    counts = _per_column(frame, frame.columns, "count(*) as row_count, count(*) - count({x}) as missing_count")
     return counts.withColumn("missing_share", F.try_divide("missing_count", "row_count"))
 
 
-def _per_column(frame: DataFrame, columns: Sequence[str], figures: Callable[[Column], list[Column]]) -> DataFrame:
-    """Aggregate columns of mixed types side by side, then turn the one wide row into many."""
+def _per_column(frame: DataFrame, columns: Sequence[str], figures_sql: str) -> DataFrame:
+    """Aggregate columns of mixed types side by side, each as `{x}`, then turn the one wide row into many."""
     require_columns(frame, columns)
-    rows = [F.struct(F.lit(name).alias("column_name"), *figures(present_value(frame, name))) for name in columns]
-    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    figures = {name: figures_sql.format(x=present_sql(frame, name)) for name in columns}
+    rows = ", ".join(f"struct({literal_sql(name)} as column_name, {sql})" for name, sql in figures.items())
+    return frame.selectExpr(f"array({rows}) as rows").selectExpr("inline(rows)")
 
 
 def _for_every_column(frame: DataFrame, columns: Sequence[str], figures: DataFrame) -> DataFrame:

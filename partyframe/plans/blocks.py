@@ -9,7 +9,6 @@ computes on its own blocks, and only sums of a fixed size leave the cluster.
 from __future__ import annotations
 
 import io
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,17 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from partyframe.plans.reduction import reduce_to_array
 from partyframe.plans.storage import cached, checkpointed
 from partyframe.session import session_settings
 
 GROUP = "_group"
 VALUES_PER_BLOCK = 1 << 19
 
-# While the tasks' sums hold at most this many numbers in all, they are merged without a shuffle.
-MAX_COLLECTED_SUMS = 1 << 22
-
 _BLOCK = pa.schema([(GROUP, pa.int64()), ("n_rows", pa.int64()), ("arrays", pa.list_(pa.binary()))])
-_SUMS = pa.schema([("cell", pa.int64()), ("total", pa.float64())])
 
 
 def rows_per_block(width: int) -> int:
@@ -76,19 +72,12 @@ class Blocks:
 
     def sum(self, measure: Callable[..., np.ndarray], shape: Sequence[int], group: int | None = None) -> np.ndarray:
         """The sum of `measure`, an array of this `shape`, over all blocks or over those of one group."""
-        size = math.prod(shape)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = sum((measure(*arrays).ravel() for _, _, arrays in _decoded(batches)), np.zeros(size))
-            cells = np.flatnonzero(totals)
-            yield pa.record_batch([cells, totals[cells]], _SUMS)
+        def measures(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (measure(*arrays) for _, _, arrays in _decoded(batches))
 
         blocks = self.frame if group is None else self.frame.where(f"{GROUP} = {group}")
-        sums = blocks.mapInArrow(run, from_arrow_schema(_SUMS))
-        if self.partitions * size > MAX_COLLECTED_SUMS:
-            sums = sums.groupBy("cell").agg(F.sum("total"))
-        cells, totals = (values.to_numpy() for values in sums.toArrow().columns)
-        return np.bincount(cells, totals, size).astype(float).reshape(shape)
+        return reduce_to_array(blocks, measures, shape, partitions=self.partitions)
 
 
 @contextmanager

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from partyframe.functions.columns import column, columns_named, quoted
-from partyframe.functions.numbers import literal_sql
+from partyframe.functions.columns import column, columns_named, hash_sql, literal_sql, quoted
 from partyframe.plans.storage import checkpointed_with
 from partyframe.session import shuffle_partitions
 
@@ -78,7 +77,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if not hot:
         return rows.join(lookup, list(keys), how)
     ways = shuffle_partitions(rows.sparkSession)
-    is_hot = f"{_key_hash_sql(keys)} in ({', '.join(map(literal_sql, hot))})"
+    is_hot = f"{hash_sql(keys)} in ({', '.join(map(literal_sql, hot))})"
     # Unlike a random salt, the partition's number is the same when a lost task is run again.
     spread = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {ways}, 0)"))
     # Equal keys hash alike only if their types agree.
@@ -96,15 +95,11 @@ def dimension_join(rows: DataFrame, dimension: Measured, keys: Sequence[str], ho
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     fraction = min(1.0, HOT_KEY_SAMPLE_HITS / HOT_KEY_ROWS)
-    sample = rows.selectExpr(f"{_key_hash_sql(keys)} as hash").sample(fraction, seed=0)
+    sample = rows.selectExpr(f"{hash_sql(keys)} as hash").sample(fraction, seed=0)
     frequent = sample.groupBy("hash").count().where(f"count >= {HOT_KEY_ROWS * fraction}")
     return [row["hash"] for row in frequent.orderBy(F.desc("count")).limit(MAX_SPREAD_KEYS).collect()]
 
 
-def _key_hash_sql(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})"
-
-
 def _variable_bytes_sql(field: StructField) -> str | None:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"coalesce(octet_length({quoted(field.name)}), 0)"

@@ -1,16 +1,24 @@
-"""Means and the covariance matrix of many columns in a single scan."""
+"""Means and the covariance matrix of many columns in a single scan.
+
+As SQL aggregates, k columns would need k² expressions. Each task multiplies matrices instead, and
+the results are merged pair by pair (Chan, Golub and LeVeque 1979). Products are taken around local
+means, so large offsets cost no precision.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from partyframe.plans.reduction import reduce_to_array
 
-_PARTIAL_SCHEMA = "x int, y int, size long, mean_x double, mean_y double, comoment double, low double, high double"
+# The lines of a summary: four figures for each column, then the summed products of the deviations.
+_COUNT, _MEAN, _LOW, _HIGH = range(4)
+_PRODUCTS = slice(4, None)
 
 
 @dataclass(frozen=True)
@@ -29,43 +37,33 @@ class Moments:
 
 
 def joint_moments(frame: DataFrame) -> Moments:
-    """The population moments of a table of doubles without nulls; all zero if it has no rows.
-
-    As SQL aggregates, k columns would need k² expressions. Each task multiplies matrices instead,
-    and Spark merges the tasks' results pair by pair (Chan, Golub and LeVeque 1979). Products are
-    taken around local means, so large offsets cost no precision.
-    """
-    pair = Window.partitionBy("x", "y")
-    size = F.col("size")
-    partials = frame.mapInArrow(_partition_moments, _PARTIAL_SCHEMA).withColumns(
-        {f"centre_{axis}": F.sum(size * F.col(f"mean_{axis}")).over(pair) / F.sum(size).over(pair) for axis in "xy"}
-    )
-    merged = partials.groupBy("x", "y").agg(
-        F.expr("sum(size) as count"),
-        F.expr("first(centre_x) as mean"),
-        F.expr("sum(comoment + size * (mean_x - centre_x) * (mean_y - centre_y)) / sum(size) as covariance"),
-        F.expr("min(low) = max(high) as is_constant"),
-    )
-    x, y, counts, means, covariances, constants = (values.to_numpy() for values in merged.toArrow().columns)
+    """The population moments of a table of doubles without nulls; all zero if it has no rows."""
     width = len(frame.columns)
-    moments = Moments(int(counts.max(initial=0)), np.zeros(width), np.zeros((width, width)), np.ones(width, bool))
-    moments.mean[x] = means
-    moments.is_constant[x] = constants
-    moments.covariance[x, y] = moments.covariance[y, x] = covariances
-    return moments
+    summary = reduce_to_array(frame, _summaries, (_PRODUCTS.start + width, width), _merged)
+    count = int(summary[_COUNT, 0])
+    return Moments(count, summary[_MEAN], summary[_PRODUCTS] / max(count, 1), summary[_LOW] == summary[_HIGH])
 
 
-def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size, mean, comoment, low, high = 0, 0.0, 0.0, np.inf, -np.inf
+def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in filter(len, batches):
-        block = np.stack([values.to_numpy() for values in batch.columns])
-        block_mean = block.mean(axis=1)
-        centred, shift = block - block_mean[:, None], block_mean - mean
-        share = len(batch) / (size + len(batch))
-        comoment = comoment + centred @ centred.T + np.outer(shift, shift) * size * share
-        size, mean = size + len(batch), mean + shift * share
-        low, high = np.minimum(low, block.min(axis=1)), np.maximum(high, block.max(axis=1))
-    if size:
-        x, y = (index.astype(np.int32) for index in np.triu_indices(len(mean)))
-        columns = {"x": x, "y": y, "size": np.full(len(x), size), "mean_x": mean[x], "mean_y": mean[y]}
-        yield pa.RecordBatch.from_pydict({**columns, "comoment": comoment[x, y], "low": low[x], "high": high[x]})
+        columns = np.stack([values.to_numpy() for values in batch.columns])
+        means = columns.mean(axis=1)
+        deviations = columns - means[:, None]
+        counts = np.full(len(columns), len(batch))
+        yield np.vstack([counts, means, columns.min(axis=1), columns.max(axis=1), deviations @ deviations.T])
+
+
+def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    n_left, n_right = left[_COUNT, 0], right[_COUNT, 0]
+    if not n_left or not n_right:
+        return left + right
+    shift, share = right[_MEAN] - left[_MEAN], n_right / (n_left + n_right)
+    return np.vstack(
+        [
+            left[_COUNT] + right[_COUNT],
+            left[_MEAN] + shift * share,
+            np.minimum(left[_LOW], right[_LOW]),
+            np.maximum(left[_HIGH], right[_HIGH]),
+            left[_PRODUCTS] + right[_PRODUCTS] + np.outer(shift, shift) * n_left * share,
+        ]
+    )

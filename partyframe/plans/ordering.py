@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from partyframe.functions.columns import columns_named
-from partyframe.functions.numbers import literal_sql
+from partyframe.functions.columns import array_sql, columns_named
 from partyframe.plans.joins import measured
 from partyframe.plans.storage import checkpointed
 
@@ -33,7 +32,7 @@ def numbered(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     block = F.shiftright("_mark", _ROW_BITS).cast("int")
     sizes = dict(marked.groupBy(block).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(map(literal_sql, starts))})")[block]
+    start = F.expr(array_sql(starts, "bigint"))[block]
     return marked.withColumn(name, start + F.col("_mark") % (1 << _ROW_BITS)).drop("_mark")
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.columns import columns_named, quoted
-from partyframe.functions.numbers import literal_sql, number_sql
+from partyframe.functions.columns import columns_named, literal_sql, quoted, selected
+from partyframe.functions.numbers import number_sql
 
 # At this size 99 in 100 answers are within 0.0002 of the wanted rank, a fifth of the promised 0.001.
 SKETCH_SIZE = 16384
@@ -33,7 +33,8 @@ def approximate_quantiles(
         for index, value in enumerate(map(number_sql, columns))
     )
     shards = (
-        frame.select(*columns_named([*by, *columns]), merge_shard())
+        selected(frame, [*by, *columns])
+        .select("*", merge_shard())
         .groupBy(*columns_named(by), "_shard")
         .agg(F.expr(f"array({summaries}) as _summaries"))
         .selectExpr(*map(quoted, by), "inline(_summaries)")

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from partyframe.functions.columns import numeric_columns, quoted
+from partyframe.functions.columns import array_sql, numeric_columns, quoted
 from partyframe.jobs.tables import deliver_tables
 from partyframe.operators.binning import fit_quantile_bins
 from partyframe.operators.encoding import fit_label_encoder
@@ -17,7 +16,6 @@ from partyframe.operators.scaling import fit_minmax_scaler, fit_standard_scaler
 from partyframe.queries.dataset import MODEL_PARTIES, PROFILE_COLUMNS, USAGE_COLUMNS, Dataset
 from partyframe.session import exact_column_names
 from partyframe.sources.delivery import Delivery
-from partyframe.sources.tables import read_table
 
 
 def standard_scaler_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +140,14 @@ def _transformed(data: Dataset, task_type: str, columns: list[str]) -> DataFrame
 def _indicators(data: Dataset, parties: Sequence[str], key: str, columns: list[str], **settings: Any) -> DataFrame:
     """Run one-hot encoding and fold the delivered columns, which depend on the data, into two arrays."""
     result = _run(data, "onehot_encoder", parties, columns=columns, **settings)
-    names = [name for column in columns for name in result["new_columns"][column]]
+    groups = [result["new_columns"][column] for column in columns]
+    values = [f"array({', '.join(map(quoted, names))})::array<double>" for names in groups]
     with exact_column_names(data.spark):
-        wide = data.delivered(result["output_paths"])
-        folded = wide.selectExpr(key, f"array({', '.join(map(quoted, names))})::array<double> as indicators")
-    hot = F.filter(F.lit(names).cast("array<string>"), lambda _, index: F.col("indicators")[index] == 1)
-    return folded.withColumn("hot_columns", hot)
+        folded = data.delivered(result["output_paths"]).selectExpr(key, *values).toDF(key, *columns)
+    hot = [
+        f"get({array_sql(names, 'string')}, int(array_position({column}, 1D)) - 1)"
+        for column, names in zip(columns, groups)
+    ]
+    return folded.selectExpr(
+        key, f"concat({', '.join(columns)}) as indicators", f"array_compact(array({', '.join(hot)})) as hot_columns"
+    )

@@ -22,9 +22,10 @@ def job_listener(messages: DataFrame, jobs: DataFrame, folder: str, horizon: str
     """Merge events into `jobs`, append each once to `log`, and set invalid messages aside in `quarantine`."""
     parsed = events.parse_messages(messages)
     # An invalid message gets an id of its own, so it passes the removal of copies in the same stream.
-    entry = F.when(F.isnull("problem"), events.log_entry_id()).otherwise(F.expr("binary(uuid())"))
-    thinned = without_nearby_copies(parsed.withColumn("entry", entry), ["entry"])
-    distinct = first_copies(thinned, ["entry"], "received_at", horizon).drop("entry")
+    marked = parsed.withColumn("entry", F.expr("if(problem is null, null, binary(uuid()))"))
+    thinned = without_nearby_copies(marked, [*events.LOG_ENTRY_KEY, "entry"])
+    identified = thinned.withColumn("entry", F.coalesce("entry", events.log_entry_id()))
+    distinct = first_copies(identified, ["entry"], "received_at", horizon).drop("entry")
 
     given = tracked(jobs).withColumn("result_at", F.lit(None).cast("timestamp_ntz"))
     table = KeyedTable(f"{folder}/jobs", given, ["execution_id"])

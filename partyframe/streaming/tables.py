@@ -77,9 +77,6 @@ class AppendTable(_BatchFolders):
         rows = self._read(_BATCH, batches).drop(_BATCH)
         return rows.union(self._read(_SNAPSHOT, snapshots).drop(_SNAPSHOT)) if snapshots else rows
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read(_BATCH, [batch_id]).drop(_BATCH)
-
     def fold(self, batch_id: int, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Make a snapshot if one is due. `keep` may leave out rows that are no longer needed."""
         if self._snapshot_is_due(batch_id):

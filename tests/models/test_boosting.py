@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from partyframe.models import boosting
+from partyframe.models import boosting, trees
 from partyframe.models.boosting import BoostingParams, train_trees
 from partyframe.models.objectives import NothingToLearn
 from partyframe.models.trees import Node, TreeModel
@@ -23,6 +23,11 @@ def model(sample):
     return train(sample.frame)
 
 
+@pytest.fixture(params=[trees.MAX_EXPRESSION_NODES, 0], ids=["small model", "large model"])
+def either_way_of_scoring(request, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_EXPRESSION_NODES", request.param)
+
+
 def test_classification_trees_fit_their_rows_as_well_as_greedy_boosting(sample, model):
     scores = assert_leaves_fit(model.nodes, sample.columns, sample.labels)
     greedy = tree_scores(boost_greedily(sample.columns, sample.labels, trees=6, depth=3), sample.columns)
@@ -36,12 +41,12 @@ def test_regression_trees_fit_their_rows_from_the_base_score(sample):
     assert np.mean((fitted - sample.amounts) ** 2) < 0.35 * sample.amounts.var()
 
 
-def test_spark_scores_like_a_walk_through_the_trees(sample, model):
+def test_spark_scores_like_a_walk_through_the_trees(sample, model, either_way_of_scoring):
     scored = model.with_score(sample.frame.where("id >= 0"), "z")
     assert values_of(scored, "z") == pytest.approx(tree_scores(model.nodes, sample.columns))
 
 
-def test_the_threshold_goes_left_and_missing_values_go_right(spark):
+def test_the_threshold_goes_left_and_missing_values_go_right(spark, either_way_of_scoring):
     scored = TreeModel(["x"], STUMP, 1, base_score=1.0).with_score(column_of(spark, [2.0, 2.1, None, NAN, -INF]), "z")
     assert values_of(scored, "z") == [-9, 11, 11, 11, 11]
 

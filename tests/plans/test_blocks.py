@@ -1,7 +1,6 @@
 import numpy as np
 import pytest
 
-from partyframe.plans import blocks
 from partyframe.plans.blocks import GROUP, cached_blocks, pack
 
 
@@ -11,10 +10,7 @@ def packed(spark):
     return pack(rows.sortWithinPartitions(GROUP), lambda x: [x])
 
 
-@pytest.mark.parametrize("collected_sums", [0, blocks.MAX_COLLECTED_SUMS], ids=["shuffled", "collected"])
-def test_sums_cover_all_blocks_or_one_group(packed, monkeypatch, collected_sums):
-    monkeypatch.setattr(blocks, "MAX_COLLECTED_SUMS", collected_sums)
-
+def test_sums_cover_all_blocks_or_one_group(packed):
     def measure(x):
         return np.array([[np.nansum(x), 0], [np.isnan(x).sum(), len(x)]])
 
