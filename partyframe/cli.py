@@ -50,6 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="partyframe", description=__doc__)
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -169,7 +170,10 @@ def _listen(options: argparse.Namespace) -> int:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(options.master)
+    if unfit := [setting for setting in options.conf if "=" not in setting]:
+        raise ValueError(f"--conf takes NAME=VALUE, not {unfit}")
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    return SparkSession.getActiveSession() or build_session(options.master, settings)
 
 
 def _read(source: str) -> str:

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from partyframe.jobs import intersection, modelling, preparation, reports
+from partyframe.jobs import evaluation, intersection, modelling, preparation, reports
 from partyframe.jobs.config import JobConfig
 from partyframe.session import exact_column_names
 
@@ -25,8 +25,8 @@ JOBS: dict[str, Callable[[SparkSession, JobConfig], dict[str, Any]]] = {
     "table_statistics": reports.run_table_statistics,
     "pearson_correlation": reports.run_pearson_correlation,
     "vif": reports.run_vif,
-    "biclassification_eval": reports.run_binary_evaluation,
-    "regression_eval": reports.run_regression_evaluation,
+    "biclassification_eval": evaluation.run_binary_evaluation,
+    "regression_eval": evaluation.run_regression_evaluation,
     "ss_lr": modelling.run_regression_training,
     "ss_lr_predict": modelling.run_regression_prediction,
     "ss_xgb": modelling.run_tree_training,

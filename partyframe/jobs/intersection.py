@@ -48,7 +48,7 @@ def run_intersection(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
 
     matches = for_each(spark, receivers, partial(intersect, parties))
     if config.flag("sort"):
-        matches = {party: rows.orderBy(*key_order(parties[party])) for party, rows in matches.items()}
+        matches = {party: rows.orderBy(*key_order(parties, party)) for party, rows in matches.items()}
     with Delivery(spark, inputs.values()) as delivery:
         write = partial(deliver_tables, delivery, matches, outputs, file_format)
         written, *sizes = concurrently(spark, [write, *[party.frame.count for party in parties.values()]])

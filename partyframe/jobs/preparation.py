@@ -12,7 +12,7 @@ from partyframe.functions.columns import numeric_columns
 from partyframe.jobs.config import JobConfig
 from partyframe.jobs.tables import deliver_tables, identifying_columns, output_format, read_joint_table, reusable
 from partyframe.operators.binning import DEFAULT_BINS, Bins, fit_equal_width_bins, fit_quantile_bins
-from partyframe.operators.encoding import fit_label_encoder, fit_onehot_encoder
+from partyframe.operators.encoding import MAX_INDICATOR_COLUMNS, fit_label_encoder, fit_onehot_encoder
 from partyframe.operators.filling import fit_filler
 from partyframe.operators.fitted import Transformer
 from partyframe.operators.scaling import fit_minmax_scaler, fit_standard_scaler
@@ -67,9 +67,14 @@ def run_label_encoder(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
 
 
 def run_onehot_encoder(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
-    """Replace `columns` by one indicator per category. `drop` may be `first` or `if_binary`."""
+    """Replace `columns` by one indicator per category. `drop` may be `first` or `if_binary`.
+
+    Categories become columns, so `max_columns` guards against encoding something like an id.
+    """
     drop = None if config.optional("drop") == "none" else config.optional("drop")
-    encoder, result = prepare(spark, config, partial(fit_onehot_encoder, drop=drop), "encoded_columns")
+    max_columns = int(config.positive_number("max_columns", default=MAX_INDICATOR_COLUMNS))
+    fit = partial(fit_onehot_encoder, drop=drop, max_columns=max_columns)
+    encoder, result = prepare(spark, config, fit, "encoded_columns")
     return result | {"drop": drop, "new_columns": {name: encoder.indicator_names(name) for name in encoder.categories}}
 
 

@@ -1,32 +1,23 @@
-"""Jobs that describe or evaluate a table and write a JSON document to `output_report`."""
+"""Jobs that describe the joint table of `input_data` and write a JSON document to `output_report`."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from partyframe.functions.columns import numeric_columns, selected
-from partyframe.functions.sigmoids import DECISION_THRESHOLD
 from partyframe.jobs.config import JobConfig
 from partyframe.jobs.tables import identifying_columns, read_joint_table, reusable
 from partyframe.operators.correlation import Correlations, collinearity_verdict, correlate
-from partyframe.operators.evaluation import DEFAULT_BUCKETS, BinaryEvaluation, evaluate_binary, evaluate_regression
 from partyframe.operators.statistics import numeric_statistics, text_statistics
-from partyframe.session import concurrently
+from partyframe.session import for_each
 from partyframe.sources.delivery import deliver_json
 
-# A report is one document. For more groups than this, the evaluation operators return tables.
-MAX_REPORT_ENTRIES = 1_000_000
-
-_CONFUSION_NAMES = {"tp": "true_positive", "fp": "false_positive", "tn": "true_negative", "fn": "false_negative"}
-
 
 def run_table_statistics(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """Describe `columns` of `input_data`, by default all but the keys, from column to statistic to value."""
-    report = _Report(spark, config, "input_data")
+    report = _Report(spark, config)
     columns = config.names("columns") if config.has("columns") else None
     joint = read_joint_table(spark, config, "input_data", columns)
     if columns is None:
@@ -35,18 +26,17 @@ def run_table_statistics(spark: SparkSession, config: JobConfig) -> dict[str, An
 
     with reusable(joint, selected(joint.frame, columns)) as frame:
         numeric = numeric_columns(frame)
-        others = [name for name in columns if name not in numeric]
-        rows = numeric_statistics(frame, numeric).collect() if numeric else []
-        rows += text_statistics(frame, others).collect() if others else []
+        kinds = {numeric_statistics: numeric, text_statistics: [name for name in columns if name not in numeric]}
+        found = for_each(spark, filter(kinds.get, kinds), lambda describe: describe(frame, kinds[describe]).collect())
     statistics = {name: {"data_type": data_type} for name, data_type in frame.dtypes}
-    for figures in (row.asDict() for row in rows):
+    for figures in (row.asDict() for rows in found.values() for row in rows):
         statistics[figures.pop("column_name")] |= figures
     return report.deliver(statistics) | {"num_columns": len(columns), "columns": columns, "statistics": statistics}
 
 
 def run_pearson_correlation(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """Correlate `columns` of `input_data`, by default all numeric ones, from column to column to value."""
-    report = _Report(spark, config, "input_data")
+    report = _Report(spark, config)
     found = _correlations(spark, config, config.names("columns") if config.has("columns") else None)
     matrix = found.by_name()
     return report.deliver(matrix) | _about(found) | {"correlation_matrix": matrix}
@@ -54,54 +44,18 @@ def run_pearson_correlation(spark: SparkSession, config: JobConfig) -> dict[str,
 
 def run_vif(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """Give each of `columns` of `input_data` its variance inflation factor and a verdict."""
-    report = _Report(spark, config, "input_data")
+    report = _Report(spark, config)
     found = _correlations(spark, config, config.names("columns"))
     factors = found.inflation_factors()
     findings = {"vif_values": factors, "diagnosis": {name: collinearity_verdict(vif) for name, vif in factors.items()}}
     return report.deliver(findings | {"columns": found.columns, "parties": report.parties}) | _about(found) | findings
 
 
-def run_binary_evaluation(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
-    """Evaluate `prediction_column` against `label_column` of `prediction_data`, in `bucket_size` buckets.
-
-    With a `group_column`, such as the model's name, the findings are given for each of its values.
-    """
-    buckets = config.optional("bucket_size", default=DEFAULT_BUCKETS)
-
-    def findings(frame: DataFrame, label: str, score: str, by: list[str]) -> dict[str, Any]:
-        return binary_findings(evaluate_binary(frame, label, score, by, buckets=buckets))
-
-    return _run_evaluation(spark, config, findings, {"bucket_size": buckets, "threshold": DECISION_THRESHOLD})
-
-
-def run_regression_evaluation(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
-    """Measure the errors of `prediction_column` against `label_column`, per `group_column` if given."""
-
-    def findings(frame: DataFrame, label: str, prediction: str, by: list[str]) -> dict[str, Any]:
-        groups = _entries(evaluate_regression(frame, label, prediction, by), by)
-        return {"metrics": {group: metrics for group, (metrics,) in groups.items()}}
-
-    return _run_evaluation(spark, config, findings, {})
-
-
-def binary_findings(evaluation: BinaryEvaluation) -> dict[str, dict[Any, Any]]:
-    """`metrics` and `buckets` of a report, each by group. Without groups, the one group is None."""
-    tables = [evaluation.metrics(), evaluation.buckets()]
-    reads = [lambda table=table: _entries(table, evaluation.by) for table in tables]
-    metrics, buckets = concurrently(evaluation.stretches.sparkSession, reads)
-    for (entry,) in metrics.values():
-        entry["confusion_matrix"] = {name: entry.pop(short) for short, name in _CONFUSION_NAMES.items()}
-    return {
-        "metrics": {group: entry for group, (entry,) in metrics.items()},
-        "buckets": {group: sorted(buckets[group], key=lambda entry: entry["bucket"]) for group in metrics},
-    }
-
-
 class _Report:
     """A job's `output_report`, checked before any work is done."""
 
-    def __init__(self, spark: SparkSession, config: JobConfig, input_field: str):
-        self._spark, self._inputs, self._path = spark, config.paths(input_field), config.text("output_report")
+    def __init__(self, spark: SparkSession, config: JobConfig):
+        self._spark, self._inputs, self._path = spark, config.paths("input_data"), config.text("output_report")
         self.parties = list(self._inputs)
 
     def deliver(self, document: dict[str, Any]) -> dict[str, Any]:
@@ -116,29 +70,3 @@ def _correlations(spark: SparkSession, config: JobConfig, columns: list[str] | N
 
 def _about(found: Correlations) -> dict[str, Any]:
     return {"num_columns": len(found.columns), "columns": found.columns, "n_rows": found.n_rows}
-
-
-def _run_evaluation(
-    spark: SparkSession, config: JobConfig, evaluate: Callable[..., dict[str, Any]], settings: dict[str, Any]
-) -> dict[str, Any]:
-    report = _Report(spark, config, "prediction_data")
-    columns = {name: config.text(name) for name in ("label_column", "prediction_column")}
-    by = {"group_column": config.text("group_column")} if config.has("group_column") else {}
-    joint = read_joint_table(spark, config, "prediction_data", columns.values())
-    findings = evaluate(joint.frame, *columns.values(), list(by.values()))
-    if not by:
-        findings = {part: groups[None] for part, groups in findings.items()}
-    document = findings | {"config": columns | by | settings, "parties": report.parties}
-    return report.deliver(document) | {"metrics": findings["metrics"]}
-
-
-def _entries(table: DataFrame, by: list[str]) -> dict[str | None, list[dict[str, Any]]]:
-    """The rows of a result table under the text of their group, of which there is at most one column."""
-    rows = table.limit(MAX_REPORT_ENTRIES + 1).collect()
-    if len(rows) > MAX_REPORT_ENTRIES:
-        raise ValueError(f"{by} has too many values for a report; use the evaluation operators instead")
-    groups = defaultdict(list)
-    for entry in (row.asDict() for row in rows):
-        group = entry.pop(by[0]) if by else None
-        groups[None if group is None else str(group)].append(entry)
-    return groups

@@ -11,6 +11,7 @@ Every job that takes several parties understands these optional settings:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from contextlib import AbstractContextManager, nullcontext
 
@@ -27,6 +28,8 @@ from partyframe.sources.delivery import Delivery
 from partyframe.sources.file_order import FILE_ORDER
 from partyframe.sources.tables import checked_format, read_table, write_table
 
+_log = logging.getLogger(__name__)
+
 
 def read_joint_table(
     spark: SparkSession, config: JobConfig, field: str, columns: Collection[str] | None, keep_order: bool = False
@@ -101,4 +104,7 @@ def _keys(config: JobConfig, field: str, frames: Mapping[str, DataFrame]) -> dic
     if given is not None:
         return dict.fromkeys(frames, config.names("keys"))
     first, *others = [frame.drop(FILE_ORDER).columns for frame in frames.values()]
-    return dict.fromkeys(frames, [name for name in first if others and all(name in other for other in others)])
+    shared = [name for name in first if others and all(name in other for other in others)]
+    if others:
+        _log.info("no keys are given, so the rows of %s are matched by %s", field, shared or "position")
+    return dict.fromkeys(frames, shared)

@@ -34,10 +34,16 @@ def intersect(parties: Mapping[str, Party], receiver: str) -> DataFrame:
     return selected(matched, own.frame.columns)
 
 
-def key_order(party: Party) -> list[Column]:
-    """The order of a sorted intersection. Its last column lets a frequent key span many tasks."""
+def key_order(parties: Mapping[str, Party], receiver: str) -> list[Column]:
+    """The order of a sorted intersection, in which all receivers have their keys alike.
+
+    Its last column lets a frequent key span many tasks.
+    """
+    party, keys = parties[receiver], columns_named(parties[receiver].keys)
+    if key_types_differ(parties):
+        keys = [key.cast("string") for key in keys]
     within_key = column(party.order) if party.order else F.expr(hash_sql(party.frame.columns))
-    return [*columns_named(party.keys), within_key]
+    return [*keys, within_key]
 
 
 def precheck(parties: Mapping[str, Party]) -> DataFrame:

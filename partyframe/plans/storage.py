@@ -7,11 +7,13 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import normpath
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from partyframe.session import session_settings
+from partyframe.session import is_single_machine, session_settings
 
 _folder_lock = threading.Lock()
 
@@ -24,10 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if configured and (current is None or normpath(urlparse(configured).path) not in current):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not is_single_machine(spark):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="partyframe-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="partyframe-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

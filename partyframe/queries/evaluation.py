@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partyframe.jobs.evaluation import BINARY_RATES, CONFUSION_NAMES
 from partyframe.operators.evaluation import estimate_auc_and_ks, evaluate_binary, roc_points
 from partyframe.plans.joins import lookup_join
 from partyframe.queries.dataset import LABEL_PARTY, Dataset
-from partyframe.session import local_frame
 
 _BY_MODEL = ["model_name"]
 
 
 def binary_eval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every classifier by AUC, KS, threshold metrics and confusion matrix, and write the report."""
-    metrics = _metrics(Dataset(spark, data_dir), "biclassification_eval", "class_scores", "label", "probability")
-    rates = ("auc", "ks", "precision", "recall", "f1_score", "accuracy")
-    rows = [(model, *map(found.get, rates), *found["confusion_matrix"].values()) for model, found in metrics.items()]
-    columns = [*(f"{name} double" for name in rates), *(f"{name} bigint" for name in ("tp", "fp", "tn", "fn"))]
-    return local_frame(spark, rows, ", ".join(["model_name string", *columns]))
+    data, rates = Dataset(spark, data_dir), ", ".join(f"{name} double" for name in BINARY_RATES)
+    schema = f"{rates}, confusion_matrix map<string, bigint>"
+    columns = {"label_column": "label", "prediction_column": "probability"}
+    metrics = _reported_metrics(data, "biclassification_eval", "class_scores", schema, **columns)
+    outcomes = [f"confusion_matrix.{name} as {short}" for short, name in CONFUSION_NAMES.items()]
+    return metrics.selectExpr("model_name", *BINARY_RATES, *outcomes)
 
 
 def regression_eval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every regression model by its error sizes, R² and explained variance, and write the report."""
-    metrics = _metrics(Dataset(spark, data_dir), "regression_eval", "value_scores", "actual_value", "predicted_value")
-    sizes = ("mse", "rmse", "mae", "mape", "r2_score", "explained_variance")
-    rows = [(model, found["n_rows"], *map(found.get, sizes)) for model, found in metrics.items()]
-    columns = ["model_name string", "n_rows bigint", *(f"{name} double" for name in sizes)]
-    return local_frame(spark, rows, ", ".join(columns))
+    schema = "n_rows long, mse double, rmse double, mae double, mape double, r2_score double, explained_variance double"
+    columns = {"label_column": "actual_value", "prediction_column": "predicted_value"}
+    return _reported_metrics(Dataset(spark, data_dir), "regression_eval", "value_scores", schema, **columns)
 
 
 def binary_eval_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +58,9 @@ def eval_across_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluated.selectExpr("model_name", "scored_rows", "tp + fp + tn + fn as usable_rows", *outcomes, "auc")
 
 
-def _metrics(data: Dataset, task_type: str, table: str, label: str, prediction: str) -> dict[str, dict[str, Any]]:
-    columns = {"label_column": label, "prediction_column": prediction, "group_column": "model_name"}
-    paths = {"prediction_data": data.inputs([table]), "output_report": data.output("evaluation.json")}
-    return data.run(task_type, parties=(), **paths, **columns)["metrics"]
+def _reported_metrics(data: Dataset, task_type: str, table: str, metrics_schema: str, **columns: str) -> DataFrame:
+    """Run an evaluation per model, and read the metrics back from its report."""
+    paths = {"prediction_data": data.inputs([table]), "output_report": data.output("evaluation")}
+    result = data.run(task_type, parties=(), group_column="model_name", **paths, **columns)
+    report = data.spark.read.json(result["output_report"], f"group string, metrics struct<{metrics_schema}>")
+    return report.selectExpr("group as model_name", "metrics.*")

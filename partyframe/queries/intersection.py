@@ -56,7 +56,7 @@ def psi_sorted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     parties = data.parties(MODEL_PARTIES)
 
     def sorted_matches(name: str) -> DataFrame:
-        return numbered(intersect(parties, name), key_order(parties[name]), "place")
+        return numbered(intersect(parties, name), key_order(parties, name), "place")
 
     matches = for_each(spark, parties, sorted_matches)
     with Delivery(spark) as delivery:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from partyframe.functions.numbers import all_present
 from partyframe.jobs.config import JobConfig
+from partyframe.jobs.evaluation import binary_findings
 from partyframe.jobs.preparation import prepare
-from partyframe.jobs.reports import binary_findings
 from partyframe.jobs.tables import deliver_tables
 from partyframe.models.registry import registered_model
 from partyframe.operators.alignment import JointTable
@@ -141,10 +141,12 @@ def workflow_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scores = rows.unpivot("label", list(models), "model_id", "score")
     findings = binary_findings(evaluate_binary(scores, "label", "score", ["model_id"], threshold=0.0))
+    reports = {name: {"model_id": name, "metrics": {}, "buckets": []} for name in models}
+    reports |= {row.model_id: row.asDict(recursive=True) for row in findings.collect()}
     summary = []
-    for name in models:
-        deliver_json(spark, data.output(f"{name}.json"), {part: groups.get(name) for part, groups in findings.items()})
-        metrics = findings["metrics"].get(name, {})
+    for name, report in reports.items():
+        deliver_json(spark, data.output(f"{name}.json"), report)
+        metrics = report["metrics"]
         n_rows = sum(metrics.get("confusion_matrix", {}).values())
         summary.append((name, n_rows, metrics.get("auc"), metrics.get("accuracy")))
     return local_frame(spark, summary, "model_id string, n_rows bigint, auc double, accuracy double")

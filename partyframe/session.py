@@ -42,7 +42,15 @@ _overrides_lock = threading.Lock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The library also works with any session built elsewhere."""
     builder = SparkSession.builder.appName("partyframe").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from partyframe.functions.columns import column, quoted
-from partyframe.functions.csv_text import is_whole_number, unless_missing
+from partyframe.functions.columns import literal_sql, quoted
+from partyframe.functions.csv_text import MISSING_MARKS, is_whole_number
 from partyframe.session import exact_column_names
 from partyframe.sources import csv_lines
 from partyframe.sources.file_order import FILE_ORDER, with_file_order
@@ -26,6 +26,9 @@ from partyframe.sources.files import Files
 # A file up to this size may be read by one task.
 SPLIT_CSV_ABOVE_BYTES = 16 << 20
 
+# What spreadsheets, databases and data frames write for a missing number, beyond the usual marks.
+_MISSING_NUMBER_MARKS = (*MISSING_MARKS, "#N/A", "<NA>", "N/A", "NULL", "None", "n/a", "nan")
+
 _LAYOUT_FILE = "_layout.json"
 _UNTYPED = "untyped"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -94,13 +97,14 @@ def with_inferred_types(frame: DataFrame, columns: Collection[str] | None = None
     text = F.col("text")
     # These type names happen to sort from the narrowest to the widest.
     kind = F.when(is_whole_number(text), "bigint").when(text.try_cast("double").isNotNull(), "double")
-    values = cells.where(unless_missing(text).isNotNull())
+    values = cells.where(~text.isin(*_MISSING_NUMBER_MARKS))
     kinds = dict(values.groupBy("column_no").agg(F.max(kind.otherwise("string"))).collect())
 
     def typed(name: str, data_type: str) -> Column:
-        if data_type == "string":
-            return F.when(column(name) == "", "").otherwise(unless_missing(column(name)))
-        return unless_missing(column(name)).cast(data_type)
+        # Among texts, the empty one is a value.
+        marks = filter(None, MISSING_MARKS) if data_type == "string" else _MISSING_NUMBER_MARKS
+        is_missing = f"{quoted(name)} in ({', '.join(map(literal_sql, marks))})"
+        return F.expr(f"if({is_missing}, null, cast({quoted(name)} as {data_type}))")
 
     return frame.withColumns({name: typed(name, kinds.get(index, "double")) for index, name in enumerate(names)})
 

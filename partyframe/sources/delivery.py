@@ -29,8 +29,8 @@ class Delivery:
         """The path to write to for an output that is to end up at `destination`."""
         draft = Draft(self.files, destination)
         folder = f"{draft.destination}/"
-        if any(path.startswith(folder) for path in self._inputs):
-            raise ValueError(f"output {destination} is a folder that holds an input")
+        if any(path.startswith(folder) or draft.destination.startswith(f"{path}/") for path in self._inputs):
+            raise ValueError(f"output {destination} holds an input or lies inside one")
         others = [f"{other.destination}/" for other in self._drafts]
         if any(folder.startswith(other) or other.startswith(folder) for other in others):
             raise ValueError(f"output {destination} overlaps with another output")

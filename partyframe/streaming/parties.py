@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from partyframe.models.objectives import prediction_columns
 from partyframe.models.store import Model
 from partyframe.operators.parties import Party, check_keys, key_types_differ
 from partyframe.plans.joins import dimension_join, lookup_join, measured
+from partyframe.plans.storage import cached
 from partyframe.session import concurrently
 from partyframe.streaming.runtime import StreamJob
 from partyframe.streaming.tables import AppendTable, KeyedTable
@@ -36,23 +39,24 @@ def streaming_intersection(receiver: Party, other: Party, folder: str) -> Stream
     seen = AppendTable(f"{folder}/keys", keys)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("row is not null")
         known = fresh = measured(batch.where("row is null").select(*names).distinct())
         if batch_id > 0:
             seen_before = measured(_rows_for_keys(seen.read(before=batch_id), batch, names))
             fresh = measured(fresh.frame.join(seen_before.as_join_side(), names, "left_anti"))
             known = measured(fresh.frame.union(seen_before.frame))
 
-        def append_matches() -> None:
-            released = dimension_join(waiting.read(before=batch_id), fresh, names, "left_semi")
-            matched.append(dimension_join(arrived, known, names, "left_semi").union(released).select("row.*"), batch_id)
-
-        writes = [
-            append_matches,
-            lambda: waiting.append(dimension_join(arrived, known, names, "left_anti"), batch_id),
-            lambda: seen.append(fresh.frame, batch_id),
-        ]
-        concurrently(batch.sparkSession, writes)
+        released = dimension_join(waiting.read(before=batch_id), fresh, names, "left_semi").select("row")
+        flags = replace(known, frame=known.frame.withColumn("is_known", F.lit(True)))
+        arrived = dimension_join(batch.where("row is not null"), flags, names, "left")
+        # Repeating a broadcast join costs less than caching its result.
+        with nullcontext() if known.fits_broadcast else cached(arrived):
+            found = arrived.where("is_known").select("row").union(released)
+            writes = [
+                lambda: matched.append(found.select("row.*"), batch_id),
+                lambda: waiting.append(arrived.where("is_known is null"), batch_id),
+                lambda: seen.append(fresh.frame, batch_id),
+            ]
+            concurrently(batch.sparkSession, writes)
         seen.fold(batch_id)
         waiting.fold(batch_id, lambda stored: lookup_join(stored, seen.read(before=batch_id + 1), names, "left_anti"))
 

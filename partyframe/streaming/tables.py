@@ -1,7 +1,7 @@
 """Parquet folders that `foreachBatch` can write to exactly once.
 
 Every batch lands in a subfolder named after its id, by a rename. A batch that Spark repeats after a
-crash finds its folder and is skipped, and `read(before=batch_id)` shows it the same earlier state
+crash finds its folder and adds nothing, and `read(before=batch_id)` shows it the same earlier state
 as the first time, whichever of a job's tables had been written already.
 
 A table that a job reads back is folded into a snapshot now and then, so that reading it does not
@@ -50,12 +50,15 @@ class _BatchFolders:
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
         draft = Draft(self._files, f"{self._folders[kind]}/{kind}={batch_id}")
-        if not self._files.exists(draft.destination):
-            try:
-                rows.to(self._schema).write.parquet(draft.path)
-                draft.publish()
-            finally:
-                draft.discard()
+        if self._files.exists(draft.destination):
+            # The rows must still be computed, or a stateful stream would not commit its state.
+            rows.write.format("noop").mode("append").save()
+            return
+        try:
+            rows.to(self._schema).write.parquet(draft.path)
+            draft.publish()
+        finally:
+            draft.discard()
 
     def _read(self, kind: str, ids: Sequence[int]) -> DataFrame:
         """The rows of these subfolders, with their id in a column named `kind`."""

@@ -2,7 +2,6 @@ import json
 
 import pytest
 
-from partyframe.jobs import reports
 from partyframe.jobs.catalog import run_job
 
 SCORED = {"label_column": "label", "prediction_column": "risk"}
@@ -14,6 +13,8 @@ def run(spark, party_files, tmp_path):
         report = tmp_path / "reports" / "report.json"
         paths = {"input_data": party_files, "prediction_data": party_files, "output_report": str(report)}
         result = run_job(spark, {"task_type": task_type, **paths, **settings})
+        if report.is_dir():
+            return result, [json.loads(line) for part in report.glob("part*") for line in part.read_text().splitlines()]
         return result, json.loads(report.read_text(encoding="utf-8"), parse_constant=pytest.fail)
 
     return run_and_read
@@ -46,15 +47,15 @@ def test_one_partys_scores_are_evaluated_against_anothers_labels(run):
     assert report["config"] == SCORED | {"bucket_size": 4, "threshold": 0.5}
 
 
-def test_findings_can_be_given_per_group(run):
-    result, _ = run("regression_eval", **SCORED, group_column="city")
-    assert {city: found["n_rows"] for city, found in result["metrics"].items()} == {"Rome": 20, "rome": 20, None: 20}
+def test_each_group_gets_a_document_of_its_own(run):
+    _, lines = run("regression_eval", **SCORED, group_column="city")
+    assert {line["group"]: line["metrics"]["n_rows"] for line in lines} == {"Rome": 20, "rome": 20, None: 20}
+    assert lines[0]["config"] == SCORED | {"group_column": "city"} and lines[0]["parties"] == ["bank", "shop"]
 
 
-def test_too_many_groups_are_refused_rather_than_cut_off(run, monkeypatch):
-    monkeypatch.setattr(reports, "MAX_REPORT_ENTRIES", 10)
-    with pytest.raises(ValueError, match="too many values"):
-        run("regression_eval", **SCORED, group_column="note")
+def test_there_may_be_as_many_groups_as_rows(run):
+    _, lines = run("biclassification_eval", **SCORED, group_column="note")
+    assert [(line["metrics"]["auc"], len(line["buckets"])) for line in lines] == [(None, 1)] * 60
 
 
 @pytest.mark.parametrize(

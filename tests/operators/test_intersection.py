@@ -42,9 +42,16 @@ def test_keys_of_different_types_compare_as_text(spark):
     assert values_of(intersect(parties, "numbers")) == [7]
 
 
+def test_keys_of_different_types_are_sorted_alike(spark):
+    parties = {"text": party(spark, ["9", "10"]), "numbers": party(spark, [9, 10], "int")}
+    for name in parties:
+        rows = intersect(parties, name).orderBy(*key_order(parties, name)).collect()
+        assert [str(row.x) for row in rows] == ["10", "9"]
+
+
 def test_a_sorted_dominant_key_spans_several_tasks(spark, shuffles_only):
     dominated = Party(spark.range(8000).selectExpr("'house' as key", "id"), ["key"])
-    assert max(partition_sizes(dominated.frame.orderBy(*key_order(dominated)))) < 2000
+    assert max(partition_sizes(dominated.frame.orderBy(*key_order({"only": dominated}, "only")))) < 2000
 
 
 def test_the_precheck_counts_nulls_and_repeats(spark):

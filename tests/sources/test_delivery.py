@@ -47,9 +47,9 @@ def test_a_rerun_replaces_the_output_and_keeps_the_earlier_one_aside(spark, tmp_
     assert [json.loads(path.read_text()) for path in (tmp_path / REPLACED_FOLDER).glob("*.json")] == [{"run": 1}]
 
 
-@pytest.mark.parametrize("outputs", [["data"], ["out", "out"], ["out", "out/inner"], ["out/inner", "x/../out"]])
+@pytest.mark.parametrize("outputs", [["data"], ["data/party/x"], ["a", "a"], ["a", "a/b"], ["a/b", "x/../a"]])
 def test_outputs_may_not_cover_an_input_or_each_other(spark, tmp_path, outputs):
-    with pytest.raises(ValueError, match="output"), Delivery(spark, [f"{tmp_path}/data/party.csv"]) as delivery:
+    with pytest.raises(ValueError, match="output"), Delivery(spark, [f"{tmp_path}/data/party"]) as delivery:
         for output in outputs:
             delivery.draft(f"{tmp_path}/{output}")
 

@@ -101,11 +101,11 @@ def test_records_are_counted_rather_than_lines(spark, tmp_path, content, records
 
 def test_only_the_columns_asked_for_get_a_type(spark, tmp_path):
     header = ["\N{BYTE ORDER MARK}code", "whole", "mixed", "words", "blank"]
-    rows = [("007", "1", "1", "1", ""), ("008", "NA", "2.5e1", "two", "null")]
+    rows = [("007", "1", "1", "one", ""), ("008", "N/A", "2.5e1", "N/A", "null")]
     frame = read_table(spark, write_csv_file(tmp_path / "t.csv", header, rows))
     typed = with_inferred_types(frame, header[1:])
     assert typed.schema.simpleString() == "struct<code:string,whole:bigint,mixed:double,words:string,blank:double>"
-    assert_rows(typed, [("007", 1, 1.0, "1", None), ("008", None, 25.0, "two", None)])
+    assert_rows(typed, [("007", 1, 1.0, "one", None), ("008", None, 25.0, "N/A", None)])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,25 +9,37 @@ from partyframe.streaming import tables
 
 @pytest.fixture
 def run_in_steps(monkeypatch):
-    """Runs a stream job anew after each arrival, with snapshots every two batches and one crash.
+    """Runs a stream job anew after each arrival, with snapshots every two batches and two crashes.
 
-    The crash strikes the second run just before it would publish to the table `crash_at`, so that
-    the job's other tables are ahead of it when the batch is repeated.
+    The first run crashes when its batch is written but not yet committed. The second crashes just
+    before it would publish to the table `crash_at`, so that the job's other tables are ahead of that one.
     """
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
     publish = Draft.publish
 
-    def run(arrivals, new_job, crash_at):
+    def crash_before_commit(job):
+        def write_and_crash(batch, batch_id):
+            job.on_batch(batch, batch_id)
+            raise OSError("the machine is gone")
+
+        replace(job, on_batch=write_and_crash).catch_up()
+
+    def crash_before_publishing(job, table):
         def publish_or_crash(draft):
-            if f"/{crash_at}/batch_id=" in draft.destination:
+            if f"/{table}/batch_id=" in draft.destination:
                 raise OSError("the machine is gone")
             publish(draft)
 
+        with monkeypatch.context() as patch:
+            patch.setattr(Draft, "publish", publish_or_crash)
+            job.catch_up()
+
+    def run(arrivals, new_job, crash_at):
+        crashes = {0: crash_before_commit, 1: lambda job: crash_before_publishing(job, crash_at)}
         for step, _ in enumerate(arrivals):
-            if step == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine is gone"):
-                    patch.setattr(Draft, "publish", publish_or_crash)
-                    new_job().catch_up()
+            if step in crashes:
+                with pytest.raises(StreamingQueryException, match="machine is gone"):
+                    crashes[step](new_job())
             new_job().catch_up()
         return new_job().catch_up()
 

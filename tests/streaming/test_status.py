@@ -1,4 +1,4 @@
-"""Each job sees the same messages in three runs and survives a crash, yet must end as if it had seen them at once."""
+"""Each job sees the messages in three runs and survives two crashes, yet must end as if it had seen them at once."""
 
 import json
 
