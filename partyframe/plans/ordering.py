@@ -20,8 +20,6 @@ from partyframe.functions.columns import array_sql, columns_named
 from partyframe.plans.joins import measured
 from partyframe.plans.storage import checkpointed
 
-BLOCK = "_block"
-
 # `monotonically_increasing_id` holds the partition above this many bits of row count.
 _ROW_BITS = 33
 
@@ -42,26 +40,18 @@ def with_running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Colum
     The counts are whole numbers, none of them negative or null, and `order` tells the rows of a
     group apart. The rows are shuffled once, however large a group is.
     """
-    ordered = frame.orderBy(*columns_named(by), *order)
-    return with_running_block_sums(ordered.withColumn(BLOCK, F.spark_partition_id()), by, counts)
-
-
-def with_running_block_sums(frame: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """`with_running_sums` without any shuffle, for rows that lie in order already.
-
-    The `BLOCK` column orders the stretches of a group, each of which lies in one partition.
-    """
     groups = columns_named(by)
-    blocks = checkpointed(_with_partition_sums(frame, counts))
+    ordered = frame.orderBy(*groups, *order).withColumn("_block", F.spark_partition_id())
+    blocks = checkpointed(_with_partition_sums(ordered, counts))
 
     # A cell is the part of a group that lies in one block. As a struct, a null group matches itself.
-    cell = F.struct(BLOCK, *groups).alias("_cell")
-    cells = blocks.groupBy(BLOCK, *groups).agg(
+    cell = F.struct("_block", *groups).alias("_cell")
+    cells = blocks.groupBy("_block", *groups).agg(
         *[F.expr(f"sum({count}) as inside_{count}") for count in counts],
         *[F.expr(f"min(running_{count} - {count}) as other_groups_{count}") for count in counts],
     )
     whole_group = Window.partitionBy(*groups)
-    up_to_here = whole_group.orderBy(BLOCK)
+    up_to_here = whole_group.orderBy("_block")
     shifts = [
         F.sum(f"inside_{count}").over(up_to_here) - F.col(f"inside_{count}") - F.col(f"other_groups_{count}")
         for count in counts
@@ -72,7 +62,7 @@ def with_running_block_sums(frame: DataFrame, by: Sequence[str], counts: Sequenc
     # No cell is larger than a block, so this join is balanced even if it has to shuffle.
     running = {f"running_{count}": F.expr(f"running_{count} + _shifts[{index}]") for index, count in enumerate(counts)}
     joined = blocks.select("*", cell).join(corrections.as_join_side(), "_cell")
-    return joined.withColumns(running).drop("_cell", "_shifts", BLOCK)
+    return joined.withColumns(running).drop("_cell", "_shifts", "_block")
 
 
 def _with_partition_sums(frame: DataFrame, counts: Sequence[str]) -> DataFrame:

@@ -44,7 +44,7 @@ class Dataset:
         return f"{self._data_dir}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return read_table(self.spark, self.path(table))
 
     def party(self, name: str) -> Party:
         return Party(self.table(name), [KEYS[name]], ROW_NUMBERS[name])

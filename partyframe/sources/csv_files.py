@@ -23,8 +23,8 @@ from partyframe.sources import csv_lines
 from partyframe.sources.file_order import FILE_ORDER, with_file_order
 from partyframe.sources.files import Files
 
-# A file up to this size may be read by one task.
-SPLIT_CSV_ABOVE_BYTES = 16 << 20
+# Up to this size, reading a file in one task is faster than finding out how to share it.
+SPLIT_CSV_ABOVE_BYTES = 128 << 20
 
 # What spreadsheets, databases and data frames write for a missing number, beyond the usual marks.
 _MISSING_NUMBER_MARKS = (*MISSING_MARKS, "#N/A", "<NA>", "N/A", "NULL", "None", "n/a", "nan")

@@ -2,25 +2,45 @@
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know
 whether it is inside a quoted field. Counting tells: a record of several lines has an odd number of
-quotes in its first and in its last line, and an even number in those between. A running count of
-these odd lines therefore numbers the records, and only their lines are shuffled to be joined again.
+quotes in its first and in its last line, and an even number in those between. One scan counts
+these odd lines in each split of the file. Every task can then join its own lines into records, and
+only the pieces of records that cross the border between two splits are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.functions.csv_text import ends_inside_quotes, starts_inside_quotes
-from partyframe.plans.ordering import BLOCK, with_running_block_sums
-from partyframe.sources.file_order import FILE_ORDER, with_file_order
+from partyframe.plans.storage import checkpointed_with
+from partyframe.session import session_settings, shuffle_partitions
+from partyframe.sources.file_order import FILE_ORDER, part_number_sql
+
+_IS_ODD = """contains(value, '"') and (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+_SPLIT_ID = "xxhash64(_metadata.file_path, _metadata.file_block_start) as split_id"
+_WITHOUT_RETURN = r"trim(trailing '\r' from value)"
+_PIECE_SCHEMA = "file long, start long, place long, value string, is_continued boolean, is_unfinished boolean"
+
 
-_IS_ODD = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+class _Split(NamedTuple):
+    """The part of a file that one task reads: the file's number, the first byte, and the state there."""
+
+    file: int
+    start: int
+    starts_inside: bool
 
 
 def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
     """Whether any line leaves a quote open."""
-    return not spark.read.text(path).where(f"{_IS_ODD} = 1").isEmpty()
+    return not spark.read.text(path).where(_IS_ODD).isEmpty()
 
 
 def has_file_above(spark: SparkSession, path: str, n_bytes: int) -> bool:
@@ -33,31 +53,97 @@ def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
 
     None if the files' headers differ or their quotes do not pair up, so that counting would mislead.
     """
-    lines = with_file_order(spark.read.text(path, lineSep="\n")).selectExpr(
-        FILE_ORDER,
-        "value",
-        f"{FILE_ORDER}.file_path",
-        f"{FILE_ORDER}.start as {BLOCK}",
-        f"{_IS_ODD} as odd",
-        r"int(value not in ('', '\r')) as filled",
-    )
-    counted = with_running_block_sums(lines, ["file_path"], ["odd", "filled"])
-    if not _can_be_counted(counted):
+    lines = spark.read.text(path, lineSep="\n")
+    is_header, is_cut = "start = 0 and place = 0", "is_continued or is_unfinished"
+    header = F.expr(f"case when {is_header} then if(is_unfinished, '', {_WITHOUT_RETURN}) end")
+    # Both scans must see the same splits, whose size would otherwise follow the number of executors.
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": str(shuffle_partitions(spark))}):
+        splits = _counted_splits(lines)
+        if splits is None:
+            return None
+        pieces, headers = checkpointed_with(_pieces(lines, splits), least=F.min(header), greatest=F.max(header))
+    if not headers["least"] or headers["least"] != headers["greatest"]:
         return None
 
-    body, is_piece = counted.where("running_filled > 1"), F.expr("odd = 1 or running_odd % 2 = 1")
-    records = body.where(is_piece).groupBy("file_path", F.expr("(running_odd - odd) div 2"))
-    joined = records.agg(
-        F.min(FILE_ORDER).alias(FILE_ORDER),
-        F.expr(rf"array_join(sort_array(collect_list(struct({FILE_ORDER}, value))).value, '\n') as value"),
+    body = pieces.where(f"not ({is_header})").selectExpr("*", f"struct(file, start, place) as {FILE_ORDER}")
+    records = body.where(f"not ({is_cut})").select(FILE_ORDER, "value").union(_mended(body.where(is_cut)))
+    return records.selectExpr(FILE_ORDER, f"{_WITHOUT_RETURN} as value").where("value != ''")
+
+
+def _counted_splits(lines: DataFrame) -> dict[int, _Split] | None:
+    """All splits by their id; None unless each file's odd lines open and close a quoted field in turn."""
+    text, split = F.col("value"), ["file_path", "start", "split_id"]
+    facts = [ends_inside_quotes(text).alias("opens"), starts_inside_quotes(text).alias("closes")]
+    odd = F.when(F.expr(_IS_ODD), F.struct(F.monotonically_increasing_id(), *facts)).alias("odd")
+    marks = lines.select("_metadata.file_path", "_metadata.file_block_start", F.expr(_SPLIT_ID), odd).distinct()
+    turn = "count(odd) over (partition by split_id order by odd) % 2 as turn"
+    turns = marks.toDF(*split, "odd").selectExpr("*", turn)
+    counts = turns.groupBy(*split).agg(
+        F.expr("count(odd) as odd_lines"),
+        F.expr("bool_and(if(turn = 1, odd.opens, odd.closes)) is not false as fits_outside"),
+        F.expr("bool_and(if(turn = 1, odd.closes, odd.opens)) is not false as fits_inside"),
     )
-    texts = body.where(~is_piece & (F.col("filled") == 1)).unionByName(joined, allowMissingColumns=True)
-    return texts.selectExpr(FILE_ORDER, r"trim(trailing '\r' from value) as value")
+    in_order = counts.orderBy(F.expr(part_number_sql("substring_index(file_path, '/', -1)")), *split).collect()
+
+    splits = {}
+    for file, (_, rows) in enumerate(groupby(in_order, lambda row: row.file_path)):
+        is_inside = False
+        for row in rows:
+            if not (row.fits_inside if is_inside else row.fits_outside):
+                return None
+            splits[row.split_id] = _Split(file, row.start, is_inside)
+            is_inside ^= row.odd_lines % 2 == 1
+        if is_inside:
+            return None
+    return splits
+
+
+def _pieces(lines: DataFrame, splits: Mapping[int, _Split]) -> DataFrame:
+    """The lines joined into records, or into pieces of records where a split begins or ends."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split_id, parts in groupby(_cut_between_splits(batches), lambda part: part["split_id"][0].as_py()):
+            yield from _pieces_of_split(parts, splits[split_id])
 
-def _can_be_counted(lines: DataFrame) -> bool:
-    text, opens = F.col("value"), F.expr("running_odd % 2 = 1")
-    fits = F.when(opens, ends_inside_quotes(text)).otherwise(starts_inside_quotes(text))
-    is_sound = F.expr("odd = 0") | (F.expr("total_odd % 2 = 0 and running_filled > 1") & fits)
-    header = "if(filled = 1 and running_filled = 1, xxhash64(value), null)"
-    return bool(lines.agg(F.bool_and(is_sound) & F.expr(f"min({header}) = max({header})")).first()[0])
+    return lines.selectExpr(_SPLIT_ID, f"int({_IS_ODD}) as odd", "value").mapInArrow(run, _PIECE_SCHEMA)
+
+
+def _mended(cut_pieces: DataFrame) -> DataFrame:
+    """The records that cross a border. A split has at most two pieces of such records."""
+    record = "count_if(not is_continued) over (partition by file order by start, place) as record"
+    text = rf"array_join(sort_array(collect_list(struct(start, value))).value, '\n') as value"
+    records = cut_pieces.selectExpr("*", record).groupBy("file", "record")
+    return records.agg(F.min(FILE_ORDER).alias(FILE_ORDER), F.expr(text)).select(FILE_ORDER, "value")
+
+
+def _cut_between_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        borders = np.flatnonzero(np.diff(batch["split_id"].to_numpy())) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *borders, len(batch)]))
+
+
+def _pieces_of_split(parts: Iterable[pa.RecordBatch], split: _Split) -> Iterator[pa.RecordBatch]:
+    pending, n_done = None, 0
+    for part in parts:
+        pending = part if pending is None else pa.concat_batches([pending, part])
+        odd_so_far = np.cumsum(pending["odd"].to_numpy()) + (split.starts_inside and not n_done)
+        record_ends = np.flatnonzero(odd_so_far % 2 == 0) + 1
+        if len(record_ends):
+            yield _joined(pending["value"], record_ends, split, n_done, is_unfinished=False)
+            pending, n_done = pending[record_ends[-1] :], n_done + len(record_ends)
+    if len(pending):
+        yield _joined(pending["value"], [len(pending)], split, n_done, is_unfinished=True)
+
+
+def _joined(lines: pa.Array, ends: Sequence[int], split: _Split, n_done: int, is_unfinished: bool) -> pa.RecordBatch:
+    places = n_done + np.arange(len(ends))
+    return pa.record_batch(
+        {
+            "file": np.full(len(ends), split.file),
+            "start": np.full(len(ends), split.start),
+            "place": places,
+            "value": pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), lines), "\n"),
+            "is_continued": (places == 0) & split.starts_inside,
+            "is_unfinished": np.full(len(ends), is_unfinished),
+        }
+    )

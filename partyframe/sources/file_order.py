@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 FILE_ORDER = "_file_order"
 
-_PLACE_IN_FILE = "_metadata.file_block_start as start, monotonically_increasing_id() as row"
-# As text, `part-100000` would sort before `part-99999`.
-_PLACE_OF_FILE = r"try_cast(regexp_extract(_metadata.file_name, r'^part-(\d+)') as bigint) as part, _metadata.file_path"
+
+def part_number_sql(file_name: str) -> str:
+    """SQL for the number of a file that Spark wrote. As text, `part-100000` would sort before `part-99999`."""
+    return f"if(startswith({file_name}, 'part-'), try_cast(split_part({file_name}, '-', 2) as bigint), null)"
 
 
 def with_file_order(scan: DataFrame, is_one_file: bool = False) -> DataFrame:
     """Add `FILE_ORDER` to a table just read: a column that sorts its rows by file, and then as they lie there."""
-    place = _PLACE_IN_FILE if is_one_file else f"{_PLACE_OF_FILE}, {_PLACE_IN_FILE}"
+    place = "_metadata.file_block_start as start, monotonically_increasing_id() as row"
+    if not is_one_file:
+        place = f"{part_number_sql('_metadata.file_name')} as part, _metadata.file_path, {place}"
     return scan.withColumn(FILE_ORDER, F.expr(f"struct({place})"))

@@ -31,7 +31,12 @@ AWKWARD_TEXTS += ["null", "NaN", r"\N", "#note", "\N{BYTE ORDER MARK}x", "a\0b",
 def small_splits(spark, monkeypatch):
     """Treat files of a few kilobytes as large ones, which many tasks should share."""
     monkeypatch.setattr(csv_files, "SPLIT_CSV_ABOVE_BYTES", 1000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
+    small = {
+        "spark.sql.files.maxPartitionBytes": "1500",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, small):
         yield
 
 
