@@ -36,6 +36,9 @@ from partyframe.sources.tables import read_table
 # From the joint table, the features and the label to a model and the figures of its training.
 Trainer = Callable[[JointTable, list[str], str], tuple[Model, dict[str, Any]]]
 
+# Results say plainly that nothing was encrypted, for callers that must not assume otherwise.
+_IN_THE_CLEAR = {"secure_mode": False, "weights_encrypted": False}
+
 # A stopped training may only go on under a request that agrees in these fields and in its params.
 _TRAINING_ORIGIN = ("train_data", "keys", "row_order", "features", "label", "model_path", "model_registry", "model_id")
 
@@ -136,7 +139,7 @@ def _run_training(spark: SparkSession, config: JobConfig, train: Trainer, params
             save_model(spark, saved, draft)
         predicted = tests.deliver(model, delivery) if tests else {}
     result = {"model_paths": outputs, "parties": list(inputs), "features": features, "label": label}
-    return result | {"training_metrics": metrics} | predicted
+    return result | {"training_metrics": metrics} | predicted | _IN_THE_CLEAR
 
 
 def _run_prediction(spark: SparkSession, config: JobConfig, model_type: str) -> dict[str, Any]:
@@ -145,7 +148,7 @@ def _run_prediction(spark: SparkSession, config: JobConfig, model_type: str) ->
     receiver = config.optional("receiver_party", default=saved.label_party)
     predictions = _Predictions(spark, config, "predict_data", "output_path", receiver, list(saved.model.features))
     with Delivery(spark, sources) as delivery:
-        return predictions.deliver(saved.model, delivery)
+        return predictions.deliver(saved.model, delivery) | _IN_THE_CLEAR
 
 
 def _model_sources(config: JobConfig) -> list[str]:

@@ -197,7 +197,7 @@ def _time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
 
     def watch() -> None:
         # The block may be between two jobs at the deadline, so cancelling once is not enough.
-        while not ended.wait(max(deadline - time.monotonic(), 0.02)):
+        while not ended.wait(min(max(deadline - time.monotonic(), 0.02), threading.TIMEOUT_MAX)):
             context.cancelJobsWithTag(tag)
 
     context.addJobTag(tag)

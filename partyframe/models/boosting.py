@@ -18,10 +18,10 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import DataFrame
 
-from partyframe.functions.columns import hash_sql, require_columns
+from partyframe.functions.columns import require_columns
 from partyframe.functions.numbers import number_sql
 from partyframe.models.histograms import GRADIENT, HESSIAN, ROWS, Sample, gradient_histograms
-from partyframe.models.objectives import OBJECTIVES, SCORE, NothingToLearn, TrainingParams, labelled_rows
+from partyframe.models.objectives import OBJECTIVES, SCORE, NothingToLearn, TrainingParams, draw_sql, labelled_rows
 from partyframe.models.routes import ROOT, Routes, Split, advanced, routes_to
 from partyframe.models.trees import Node, TreeModel
 from partyframe.plans.blocks import GROUP, Blocks, cached_blocks, pack
@@ -82,7 +82,7 @@ def train_trees(
     """Boost on the rows with a usable label; features may be missing.
 
     Training goes on from the model `start`, if given, and hands each finished tree to `on_tree`.
-    Row samples follow from a hash of `row_key`, or else of the row's values, so that reruns and
+    Row samples follow from a hash of each row's `row_key` and values, so that reruns and
     resumed runs agree whatever the order and partitioning of the table.
     """
     require_columns(frame, row_key)
@@ -125,7 +125,7 @@ def _binned_blocks(
     narrow = model.with_score(rows, SCORE).selectExpr(
         f"{number_sql(label)} as label",
         SCORE,
-        f"{hash_sql(row_key or [*model.features, label])} as draw",
+        f"{draw_sql(row_key, model.features, label)} as draw",
         *[f"{number_sql(name)} as {alias}" for name, alias in zip(model.features, inputs)],
     )
     bin_type = np.min_scalar_type(params.max_bins)

@@ -9,12 +9,12 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
-from partyframe.functions.columns import column, require_numeric
+from partyframe.functions.columns import column, hash_sql, require_numeric
 from partyframe.functions.numbers import all_present
 from partyframe.functions.sigmoids import predicted_class, sigmoid
 
 OBJECTIVES = ("logistic", "linear")
-SCORE = "_score"
+SCORE = "_raw_score"
 
 
 class NothingToLearn(ValueError):
@@ -53,6 +53,15 @@ def labelled_rows(frame: DataFrame, features: Sequence[str], label: str, objecti
     return frame.where(column(label).isin(0, 1) if objective == "logistic" else all_present([label]))
 
 
+def draw_sql(row_key: Sequence[str], features: Sequence[str], label: str) -> str:
+    """SQL for the hash that puts a row into its samples and batches.
+
+    It does not depend on the order or partitioning of the table, so reruns agree. The row's values
+    are part of it, so that the rows of a frequent key are not all drawn together.
+    """
+    return hash_sql([*row_key, *features, label])
+
+
 def with_predictions(scored: DataFrame, objective: str, sig_type: str = "real") -> DataFrame:
     """Turn the `SCORE` column into `probability` and `prediction`, or into `predicted_value`."""
     if objective == "linear":

@@ -16,11 +16,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from partyframe.functions.columns import hash_sql, quoted, require_columns
+from partyframe.functions.columns import quoted, require_columns
 from partyframe.functions.numbers import all_present
 from partyframe.functions.sigmoids import SIGMOIDS, sigmoid_of_array
 from partyframe.models.linear import DEFAULT_SIGMOID, LinearModel
-from partyframe.models.objectives import OBJECTIVES, NothingToLearn, TrainingParams, labelled_rows
+from partyframe.models.objectives import OBJECTIVES, NothingToLearn, TrainingParams, draw_sql, labelled_rows
 from partyframe.plans.blocks import GROUP, cached_blocks, pack, rows_per_block
 from partyframe.plans.moments import joint_moments
 from partyframe.plans.storage import cached
@@ -106,7 +106,7 @@ def train_regression(
 ) -> TrainedRegression:
     """Train on the rows that have a usable label and all features, which should be scaled alike.
 
-    A row's batch follows from a hash of `row_key`, or else of its values, so that reruns agree
+    A row's batch follows from a hash of its `row_key` and its values, so that reruns agree
     whatever the order and partitioning of the table.
     """
     require_columns(frame, row_key)
@@ -114,7 +114,7 @@ def train_regression(
     rows = complete.selectExpr(
         f"double({quoted(label)}) as y",
         *[f"double({quoted(name)}) as x{index}" for index, name in enumerate(features)],
-        f"{hash_sql(row_key or [*features, label])} as draw",
+        f"{draw_sql(row_key, features, label)} as draw",
     )
     if params.solver == "newton":
         solve = _by_newton

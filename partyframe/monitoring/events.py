@@ -32,6 +32,7 @@ EXPECTED_STAGES = (
 EVENT_KEY = ["execution_id", "status", "stage", "event_time"]
 LOG_ENTRY_KEY = ["execution_id", "status", "event_time", "payload"]
 
+LOG_CONTEXT = ["task_id", "subtask_id", "worker_container", "task_name"]
 PARSED_COLUMNS = ["event_time", "stage", "progress", "error_type"]
 SLOW_DELIVERY_SECONDS = 1
 
@@ -111,7 +112,7 @@ def log_entry_id() -> Column:
 
 
 def log_entries(events: DataFrame) -> DataFrame:
-    """Events as entries of the status log, each with a readable `message`."""
+    """Events as entries of the status log, each with a readable `message` and where it came from."""
     status, payload = F.col("status"), F.col("payload")
     run_time = F.coalesce(field_as_written(payload, "execution_time"), F.lit("N/A"))
     error = F.coalesce(field_as_written(payload, "error"), F.lit("Unknown error"))
@@ -122,7 +123,7 @@ def log_entries(events: DataFrame) -> DataFrame:
         .when(status == "FAILURE", F.concat(F.lit("Task failed: "), error))
         .otherwise(F.concat(F.lit("Task status changed: "), status))
     )
-    return events.select(*LOG_ENTRY_KEY, message.alias("message"))
+    return events.select(*LOG_ENTRY_KEY, message.alias("message"), *LOG_CONTEXT)
 
 
 def hourly_delivery(messages: DataFrame) -> DataFrame:

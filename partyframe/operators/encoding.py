@@ -36,7 +36,7 @@ class LabelEncoder:
     """Replaces each value by the position of its class. A class not seen when fitting gives null.
 
     A column with few classes has them `listed`. Those of any other column stay a distributed table
-    of `_class` and `_code`, so there may be as many of them as rows.
+    of `_class_text` and `_class_code`, so there may be as many of them as rows.
     """
 
     spark: SparkSession
@@ -48,7 +48,7 @@ class LabelEncoder:
         """`column_name`, `class_value`, its `code`, and the column's `n_classes`."""
         few = [(name, text, code, len(texts)) for name, texts in self.listed.items() for code, text in enumerate(texts)]
         many = [
-            table.frame.selectExpr(literal_sql(name), "_class", "_code", literal_sql(table.n_rows))
+            table.frame.selectExpr(literal_sql(name), "_class_text", "_class_code", literal_sql(table.n_rows))
             for name, table in self.tables.items()
         ]
         return reduce(DataFrame.union, many, local_frame(self.spark, few, _CLASSES_SCHEMA))
@@ -57,9 +57,9 @@ class LabelEncoder:
         places = {name: _place_sql(frame, name, self.listed[name]) for name in frame.columns if name in self.listed}
         encoded = frame.withColumns({name: F.expr(f"nullif({place}, 0) - 1") for name, place in places.items()})
         for name in filter(self.tables.get, frame.columns):
-            texts = encoded.withColumn("_class", F.expr(_class_sql(frame, name)))
-            joined = dimension_join(texts, self.tables[name], ["_class"], "left")
-            encoded = selected(joined.withColumn(name, F.col("_code")), frame.columns)
+            texts = encoded.withColumn("_class_text", F.expr(_class_sql(frame, name)))
+            joined = dimension_join(texts, self.tables[name], ["_class_text"], "left")
+            encoded = selected(joined.withColumn(name, F.col("_class_code")), frame.columns)
         return encoded
 
 
@@ -95,8 +95,8 @@ def fit_label_encoder(frame: DataFrame, columns: Sequence[str]) -> LabelEncoder:
         listed[columns[index]].append(text)
 
     def code_table(name: str) -> Measured:
-        own = classes.where(f"column_no = {columns.index(name)}").select("_class")
-        return Measured(numbered(own, [F.col("_class")], "_code"), *large[columns.index(name)])
+        own = classes.where(f"column_no = {columns.index(name)}").select("_class_text")
+        return Measured(numbered(own, [F.col("_class_text")], "_class_code"), *large[columns.index(name)])
 
     return LabelEncoder(spark, listed, for_each(spark, [columns[index] for index in large], code_table))
 
@@ -116,7 +116,7 @@ def fit_onehot_encoder(
         raise ValueError(f"columns {list(columns)} have more than {max_columns} categories; use the label encoder")
 
     categories = {name: [] for name in columns}
-    for index, text in sorted(classes, key=lambda row: (row["_class"] == MISSING_CLASS, row["_class"])):
+    for index, text in sorted(classes, key=lambda row: (row["_class_text"] == MISSING_CLASS, row["_class_text"])):
         categories[columns[index]].append(text)
     for name, texts in categories.items():
         if drop == "first" or (drop == "if_binary" and len(texts) == 2):
@@ -145,4 +145,4 @@ def _distinct_classes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         raise ValueError(f"encoding needs one or more different columns, not {list(columns)}")
     require_columns(frame, columns)
     cells = ", ".join(_class_sql(frame, name) for name in columns)
-    return frame.selectExpr(f"posexplode(array({cells})) as (column_no, _class)").distinct()
+    return frame.selectExpr(f"posexplode(array({cells})) as (column_no, _class_text)").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partyframe.models.linear import LinearModel
 from partyframe.models.registry import registered_model
-from partyframe.monitoring.events import PARSED_COLUMNS
+from partyframe.monitoring.events import LOG_ENTRY_KEY, PARSED_COLUMNS
 from partyframe.monitoring.executions import overdue_executions
 from partyframe.operators.parties import Party
 from partyframe.queries.dataset import KEYS, LABEL_PARTY, Dataset
@@ -38,7 +38,8 @@ def status_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every status event once to a log, with a readable message."""
     data = Dataset(spark, data_dir)
-    return status.status_logger(_messages(data), data.work_folder).catch_up().read("log")
+    log = status.status_logger(_messages(data), data.work_folder).catch_up().read("log")
+    return log.select(*LOG_ENTRY_KEY, "message")
 
 
 def listener_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:

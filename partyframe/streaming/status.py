@@ -56,7 +56,7 @@ def event_deduplicator(messages: DataFrame, folder: str, horizon: str | None = N
 
 def status_logger(messages: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
     """Append each distinct event once to `log`, with a readable message."""
-    identified = _thinned_events(messages).withColumn("entry", events.log_entry_id())
+    identified = _thinned_events(messages, *events.LOG_CONTEXT).withColumn("entry", events.log_entry_id())
     return _appending(events.log_entries(first_copies(identified, ["entry"], "received_at", horizon)), folder, "log")
 
 
@@ -75,11 +75,11 @@ def silence_monitor(messages: DataFrame, folder: str) -> StreamJob:
     return _upserting(executions.last_heard(events.parse_messages(messages)), folder, "heard", ["execution_id"])
 
 
-def _thinned_events(messages: DataFrame) -> DataFrame:
+def _thinned_events(messages: DataFrame, *keep: str) -> DataFrame:
     """The valid events. Most copies arrive side by side, and are dropped before their JSON is parsed."""
     content = ["execution_id", "status", "sent_at", "payload"]
-    thinned = without_nearby_copies(messages.select(*content, "received_at"), content)
-    return events.valid_events(thinned).select(*events.EVENT_KEY, "payload", "received_at")
+    thinned = without_nearby_copies(messages.select(*content, "received_at", *keep), content)
+    return events.valid_events(thinned).select(*events.EVENT_KEY, "payload", "received_at", *keep)
 
 
 def _appending(stream: DataFrame, folder: str, name: str) -> StreamJob:

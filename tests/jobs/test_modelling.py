@@ -31,6 +31,7 @@ def test_a_trained_model_predicts_for_the_label_party_only(spark, training, pred
 
     result = run_job(spark, prediction(task_type) | {"keep_columns": ["label"]})
     path = outputs("scored")["shop"]
+    assert not result.pop("secure_mode") and not result.pop("weights_encrypted")
     assert result == {"output_path": {"shop": path}, "receiver_party": "shop", "num_predictions": 60}
     assert list(read_csv_folder(path)[0]) == ["id", "label", "probability", "prediction"]
     assert sum(row["label"] == row["prediction"] for row in read_csv_folder(path)) >= 54
