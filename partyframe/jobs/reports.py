@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from partyframe.functions.columns import numeric_columns, selected
 from partyframe.jobs.config import JobConfig
 from partyframe.jobs.tables import identifying_columns, read_joint_table, reusable
 from partyframe.operators.correlation import Correlations, collinearity_verdict, correlate
 from partyframe.operators.statistics import numeric_statistics, text_statistics
-from partyframe.session import for_each
 from partyframe.sources.delivery import deliver_json
 
 
@@ -25,12 +24,7 @@ def run_table_statistics(spark: SparkSession, config: JobConfig) -> dict[str, An
         columns = [name for name in candidates if name not in identifying_columns(config, joint)]
 
     with reusable(joint, selected(joint.frame, columns)) as frame:
-        numeric = numeric_columns(frame)
-        kinds = {numeric_statistics: numeric, text_statistics: [name for name in columns if name not in numeric]}
-        found = for_each(spark, filter(kinds.get, kinds), lambda describe: describe(frame, kinds[describe]).collect())
-    statistics = {name: {"data_type": data_type} for name, data_type in frame.dtypes}
-    for figures in (row.asDict() for rows in found.values() for row in rows):
-        statistics[figures.pop("column_name")] |= figures
+        statistics = _statistics_by_column(frame)
     return report.deliver(statistics) | {"num_columns": len(columns), "columns": columns, "statistics": statistics}
 
 
@@ -63,6 +57,18 @@ class _Report:
         return {"output_report": self._path, "parties": self.parties}
 
 
+def _statistics_by_column(frame: DataFrame) -> dict[str, dict[str, Any]]:
+    numeric = numeric_columns(frame)
+    others = [name for name in frame.columns if name not in numeric]
+    rows = numeric_statistics(frame, numeric).collect() if numeric else []
+    rows += text_statistics(frame, others).collect() if others else []
+    statistics = {name: {"data_type": data_type} for name, data_type in frame.dtypes}
+    for row in rows:
+        figures = row.asDict()
+        statistics[figures.pop("column_name")] |= figures
+    return statistics
+
+
 def _correlations(spark: SparkSession, config: JobConfig, columns: list[str] | None) -> Correlations:
     joint = read_joint_table(spark, config, "input_data", columns)
     return correlate(joint.frame, columns or numeric_columns(joint.frame, identifying_columns(config, joint)))

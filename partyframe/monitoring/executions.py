@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from partyframe.functions.json_text import with_json_object
 from partyframe.functions.numbers import rounded
 from partyframe.monitoring.events import microseconds_between, precedence
-from partyframe.plans.joins import measured
 
 # No execution may run for longer than this, so one that stays silent for longer has died.
 HARD_TIME_LIMIT_SECONDS = 3900
@@ -26,32 +25,35 @@ def tracked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("given_at", F.col("updated_at"))
 
 
-def status_changes(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """The `tracked` rows that these events move on, with their new state and `previous_status`.
+def status_news(events: DataFrame, with_results: bool = False) -> DataFrame:
+    """Per execution: the `latest` of these events and, if wanted, the last-sent `success` with its payload."""
+    news = [F.max(precedence()).alias("latest")]
+    if with_results:
+        news.append(F.expr("max(if(status = 'SUCCESS', struct(event_time, payload), null)) as success"))
+    return events.groupBy("execution_id").agg(*news)
+
+
+def status_changes(heard: DataFrame) -> DataFrame:
+    """Of `tracked` rows joined to their `status_news`, those that change, with their `previous_status`.
 
-    If the rows have a `result_at`, their `result_json` follows the last-sent SUCCESS payload.
+    With results, `result_json` follows the last-sent success, whose time the rows keep in `result_at`.
     Applying events in any order, or more than once, ends in the same rows.
     """
-    with_results = "result_at" in rows.columns
-    candidates = {"latest": precedence()}
-    if with_results:
-        candidates["success"] = F.when(F.col("status") == "SUCCESS", F.struct("event_time", "payload"))
-    news = events.withColumns(candidates).groupBy("execution_id").agg(*[F.max(name).alias(name) for name in candidates])
-    # A batch usually touches few executions, and then the stored rows need no shuffle.
-    heard = rows.join(measured(news).as_join_side(), "execution_id")
 
-    def applies(event: str, current: Column) -> Column:
-        after_given = F.col("given_at").isNull() | (F.col(f"{event}.event_time") > F.col("given_at"))
-        return F.coalesce(after_given & (F.col(event) > current), F.lit(False))
+    def applies(event: str, stored: Column) -> Column:
+        is_unheard = F.col("given_at").isNull() | (F.col(f"{event}.event_time") > F.col("given_at"))
+        return is_unheard & (F.col(event) > stored)
 
-    moved = applies("latest", precedence("updated_at"))
-    changes = {"status": (moved, "latest.status"), "updated_at": (moved, "latest.event_time")}
-    if with_results:
-        newer = applies("success", F.expr("struct(result_at as event_time, result_json as payload)"))
-        changes |= {"result_json": (newer, "success.payload"), "result_at": (newer, "success.event_time")}
-        moved |= newer
-    values = {name: F.when(test, F.col(source)).otherwise(F.col(name)) for name, (test, source) in changes.items()}
-    return heard.where(moved).withColumns({**values, "previous_status": F.col("status")}).drop(*candidates)
+    def taken_if(test: Column, **sources: str) -> dict[str, Column]:
+        return {name: F.when(test, F.col(source)).otherwise(F.col(name)) for name, source in sources.items()}
+
+    changes = applies("latest", precedence("updated_at"))
+    values = taken_if(changes, status="latest.status", updated_at="latest.event_time")
+    if "success" in heard.columns:
+        has_new_result = applies("success", F.expr("struct(result_at as event_time, result_json as payload)"))
+        values |= taken_if(has_new_result, result_json="success.payload", result_at="success.event_time")
+        changes |= has_new_result
+    return heard.where(changes).withColumns({**values, "previous_status": F.col("status")}).drop("latest", "success")
 
 
 def disagreements(jobs: DataFrame, events: DataFrame) -> DataFrame:

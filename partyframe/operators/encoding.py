@@ -56,7 +56,7 @@ class LabelEncoder:
     def transform(self, frame: DataFrame) -> DataFrame:
         places = {name: _place_sql(frame, name, self.listed[name]) for name in frame.columns if name in self.listed}
         encoded = frame.withColumns({name: F.expr(f"nullif({place}, 0) - 1") for name, place in places.items()})
-        for name in filter(self.tables.get, frame.columns):
+        for name in [name for name in frame.columns if name in self.tables]:
             texts = encoded.withColumn("_class_text", F.expr(_class_sql(frame, name)))
             joined = dimension_join(texts, self.tables[name], ["_class_text"], "left")
             encoded = selected(joined.withColumn(name, F.col("_class_code")), frame.columns)

@@ -27,7 +27,7 @@ _SUMMARY_POINTS = 2000
 
 @dataclass(frozen=True)
 class BinaryEvaluation:
-    """A classifier's results, summed over the stretches between score quantiles."""
+    """A classifier's results, summed over the stretches between score quantiles: a few rows per group."""
 
     stretches: DataFrame
     by: Sequence[str]
@@ -88,26 +88,16 @@ def evaluate_binary(
     """Evaluate a classifier exactly. A row is predicted positive from `threshold` upwards."""
     if isinstance(buckets, bool) or not isinstance(buckets, int) or buckets < 1:
         raise ValueError(f"the number of buckets must be a positive whole number, not {buckets!r}")
-    # A score's rows take the ascending positions `first` to `last`, and edge i lies at position
-    # i * (n - 1) / buckets. Positions are multiplied by `buckets` to stay whole numbers.
-    placed = _curve(frame, label, score, by).selectExpr(
-        "*",
-        "greatest(total_positives + total_negatives - 1, 1) as spacing",
-        f"(total_positives + total_negatives - tp - fp) * {buckets} as first",
-        f"first + (positives + negatives - 1) * {buckets} as last",
-    )
-    # Edges on a score merge into one, or into the lowest edge. Those in the gap above it all differ.
-    on_score = "int(first > 0 and last div spacing > (first - 1) div spacing)"
-    in_gap = f"(last + {buckets} - 1) div spacing - last div spacing"
-    predicted = F.col("threshold") >= threshold
-    stretches = placed.groupBy(*columns_named(by), F.expr("greatest(first - 1, 0) div spacing as stretch")).agg(
-        F.expr(f"sum({on_score} + {in_gap}) as new_edges"),
+    scores, predicted = _with_stretches(_curve(frame, label, score, by), buckets), F.col("threshold") >= threshold
+    stretches = scores.groupBy(*columns_named(by), "stretch").agg(
+        F.expr("sum(new_edges) as new_edges"),
         F.expr("min(threshold) as min_score"),
         F.expr("max(threshold) as max_score"),
         F.expr("sum(positives) as positives"),
         F.expr("sum(negatives) as negatives"),
         F.sum(F.when(predicted, F.col("positives")).otherwise(0)).alias("true_positives"),
         F.sum(F.when(predicted, F.col("negatives")).otherwise(0)).alias("false_positives"),
+        # Each negative pairs up rightly with the positives above its score, and with half of those on it.
         F.expr("sum(negatives * (tp - positives / 2)) as ordered_pairs"),
         F.expr("max(abs(tpr - fpr)) as ks"),
     )
@@ -186,3 +176,25 @@ def _curve(frame: DataFrame, label: str, score: str, by: Sequence[str]) -> DataF
     return running.withColumnsRenamed({"running_positives": "tp", "running_negatives": "fp"}).selectExpr(
         "*", "try_divide(tp, total_positives) as tpr", "try_divide(fp, total_negatives) as fpr"
     )
+
+
+def _with_stretches(curve: DataFrame, buckets: int) -> DataFrame:
+    """Place each score among the bucket edges, by its rank alone.
+
+    Edge i lies at sorted position i * (n - 1) / buckets. A score's `stretch` counts the edges, other
+    than the lowest, that come before its first row. With ties, several edges have the same value and
+    merge. `new_edges` counts the distinct ones on a score or between it and the next, so a stretch's
+    bucket is the sum of `new_edges` over the stretches below it.
+    """
+    # A score's rows take the positions `first` to `last`. All are multiplied by `buckets` to stay whole.
+    placed = curve.selectExpr(
+        "*",
+        "greatest(total_positives + total_negatives - 1, 1) as spacing",
+        f"(total_positives + total_negatives - tp - fp) * {buckets} as first",
+        f"first + (positives + negatives - 1) * {buckets} as last",
+    )
+    # Edges on a score merge into one, or into the lowest edge. Those in the gap above it all differ.
+    on_score = "int(first > 0 and last div spacing > (first - 1) div spacing)"
+    in_gap = f"(last + {buckets} - 1) div spacing - last div spacing"
+    stretch = "greatest(first - 1, 0) div spacing"
+    return placed.selectExpr("*", f"{stretch} as stretch", f"{on_score} + {in_gap} as new_edges")

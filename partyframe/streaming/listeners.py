@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from partyframe.monitoring import chains as chain_tables
 from partyframe.monitoring import events
-from partyframe.monitoring.executions import status_changes, tracked
+from partyframe.monitoring.executions import status_changes, status_news, tracked
 from partyframe.plans.storage import cached
 from partyframe.session import concurrently
 from partyframe.streaming.copies import first_copies, without_nearby_copies
 from partyframe.streaming.runtime import StreamJob
 from partyframe.streaming.tables import AppendTable, KeyedTable
 
+_COUNTED_STATUS = {"completed_tasks": "SUCCESS", "failed_tasks": "FAILURE"}
+
 
 def job_listener(messages: DataFrame, jobs: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
     """Merge events into `jobs`, append each once to `log`, and set invalid messages aside in `quarantine`."""
@@ -36,8 +38,9 @@ def job_listener(messages: DataFrame, jobs: DataFrame, folder: str, horizon: str
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             valid = batch.where("problem is null")
+            news = status_news(valid, with_results=True)
             writes = [
-                lambda: table.upsert(status_changes(table.read(before=batch_id), valid), batch_id),
+                lambda: table.upsert(status_changes(table.joined_with(news, before=batch_id)), batch_id),
                 lambda: log.append(events.log_entries(valid), batch_id),
                 lambda: quarantine.append(batch.where("problem is not null"), batch_id),
             ]
@@ -60,10 +63,11 @@ def chain_listener(messages: DataFrame, chains: DataFrame, tasks: DataFrame, fol
     concurrently(messages.sparkSession, copies)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(status_changes(task_table.read(before=batch_id), batch)) as moved:
+        with cached(status_changes(task_table.joined_with(status_news(batch), before=batch_id))) as moved:
+            differences = _count_differences(moved)
             writes = [
                 lambda: task_table.upsert(moved, batch_id),
-                lambda: chain_table.upsert(_recounted(chain_table.read(before=batch_id), moved), batch_id),
+                lambda: chain_table.upsert(_recounted(chain_table.joined_with(differences, batch_id)), batch_id),
             ]
             concurrently(batch.sparkSession, writes)
 
@@ -71,13 +75,14 @@ def chain_listener(messages: DataFrame, chains: DataFrame, tasks: DataFrame, fol
     return StreamJob(stream, folder, on_batch, {"chains": chain_table, "tasks": task_table})
 
 
-def _recounted(chains: DataFrame, moved_tasks: DataFrame) -> DataFrame:
-    counted_status = {"completed_tasks": "SUCCESS", "failed_tasks": "FAILURE"}
-    differences = moved_tasks.groupBy("chain_id").agg(
-        *[
-            F.expr(f"count_if(status = '{status}') - count_if(previous_status = '{status}') as more_{name}")
-            for name, status in counted_status.items()
-        ]
-    )
-    sums = {name: F.col(name) + F.col(f"more_{name}") for name in counted_status}
-    return chain_tables.with_progress(chains.join(differences, "chain_id").withColumns(sums), "given_status")
+def _count_differences(moved_tasks: DataFrame) -> DataFrame:
+    differences = [
+        F.expr(f"count_if(status = '{status}') - count_if(previous_status = '{status}') as more_{name}")
+        for name, status in _COUNTED_STATUS.items()
+    ]
+    return moved_tasks.groupBy("chain_id").agg(*differences)
+
+
+def _recounted(chains_with_differences: DataFrame) -> DataFrame:
+    sums = {name: F.col(name) + F.col(f"more_{name}") for name in _COUNTED_STATUS}
+    return chain_tables.with_progress(chains_with_differences.withColumns(sums), "given_status")

@@ -41,7 +41,8 @@ def streaming_intersection(receiver: Party, other: Party, folder: str) -> Stream
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         known = fresh = measured(batch.where("row is null").select(*names).distinct())
         if batch_id > 0:
-            seen_before = measured(_rows_for_keys(seen.read(before=batch_id), batch, names))
+            mentioned = measured(batch.select(*names).distinct()).as_join_side()
+            seen_before = measured(seen.read(before=batch_id).join(mentioned, names, "left_semi"))
             fresh = measured(fresh.frame.join(seen_before.as_join_side(), names, "left_anti"))
             known = measured(fresh.frame.union(seen_before.frame))
 
@@ -87,12 +88,7 @@ def streaming_scorer(arriving: Party, stored: Party, model: Model, keep: Sequenc
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The first batch takes in the backlog, which is likely to need most of the stored rows anyway.
-        needed = _rows_for_keys(features.read(), batch, names) if batch_id > 0 else features.read()
+        needed = features.joined_with(batch.select(*names).distinct()) if batch_id > 0 else features.read()
         predictions.append(scored(lookup_join(batch, needed, names, "inner")), batch_id)
 
     return StreamJob(rows, folder, on_batch, {"predictions": predictions})
-
-
-def _rows_for_keys(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The part of a table with one row per key that a batch refers to."""
-    return stored.join(measured(batch.select(*keys).distinct()).as_join_side(), keys, "left_semi")
