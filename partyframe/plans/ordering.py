@@ -50,6 +50,7 @@ def with_running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Colum
         *[F.expr(f"sum({count}) as inside_{count}") for count in counts],
         *[F.expr(f"min(running_{count} - {count}) as other_groups_{count}") for count in counts],
     )
+    # These windows hold one row for each block of a group, however many rows the group has.
     whole_group = Window.partitionBy(*groups)
     up_to_here = whole_group.orderBy("_block")
     shifts = [

@@ -106,24 +106,25 @@ class KeyedTable(_BatchFolders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The present rows, or those that were present `before` this batch."""
-        return self._merged(before, lambda part: part)
+        snapshots, batches = self._current_ids(before)
+        changes = self._last_written(self._read(_BATCH, batches), len(batches))
+        if not snapshots:
+            return changes
+        snapshot = self._read(_SNAPSHOT, snapshots).drop(_SNAPSHOT)
+        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
+        return snapshot.join(changes, same_key, "left_anti").union(changes) if batches else snapshot
 
     def joined_with(self, news: DataFrame, before: int | None = None) -> DataFrame:
         """`read(before)` joined to a table with one row per key, such as the news of one batch.
 
         If that is small enough to broadcast, the stored rows for all other keys are never shuffled.
         """
-        side = measured(news).as_join_side()
-        return self._merged(before, lambda part: part.join(side, self._keys))
-
-    def _merged(self, before: int | None, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
         snapshots, batches = self._current_ids(before)
-        changes = prepare(self._read(_BATCH, batches))
-        if len(batches) > 1:
-            changes = first_row_per_key(changes, self._keys, [F.desc(_BATCH)])
-        changes = changes.drop(_BATCH)
-        if not snapshots:
-            return changes
-        snapshot = prepare(self._read(_SNAPSHOT, snapshots).drop(_SNAPSHOT))
-        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
-        return snapshot.join(changes, same_key, "left_anti").union(changes) if batches else snapshot
+        versions = self._read(_BATCH, batches).union(self._read(_SNAPSHOT, snapshots))
+        joined = versions.join(measured(news).as_join_side(), self._keys)
+        return self._last_written(joined, len(batches) + len(snapshots))
+
+    def _last_written(self, versions: DataFrame, n_folders: int) -> DataFrame:
+        if n_folders > 1:
+            versions = first_row_per_key(versions, self._keys, [F.desc(_BATCH)])
+        return versions.drop(_BATCH)
