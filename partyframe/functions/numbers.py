@@ -29,7 +29,9 @@ def number(name: str) -> Column:
 
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of these numeric columns is missing."""
-    return F.expr(" and ".join(map(is_finite_sql, names)))
+    # A chain of `and` would be as deep as the table is wide, and overflow the JVM's stack.
+    sizes = ", ".join(f"coalesce(abs(double({quoted(name)})), double('inf'))" for name in names)
+    return F.expr(f"greatest(0D, {sizes}) < double('inf')")
 
 
 def present_sql(frame: DataFrame, name: str) -> str:
