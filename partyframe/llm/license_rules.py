@@ -49,8 +49,8 @@ _CLAUSES = {
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
-    "bsd_advertising": "all advertising materials mentioning features or use of this software must display the following"
-    " acknowledge?ment",
+    "bsd_advertising": "all advertising materials mentioning features or use of this software must display"
+    " the following acknowledge?ment",
     "bsd_endorsement": "to endorse or promote products derived from this software without specific prior written"
     " permission",
     "zlib_grant": "permission is granted to anyone to use this software for any purpose"

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partyframe.llm.corpus import WORD_PATTERN, packed, text_or_empty, tie_breakers, unpacked
+from partyframe.llm.corpus import packed, tie_breakers, unpacked, word_count
 from partyframe.plans.storage import checkpointed, checkpointed_with
 
 # Each Spark job tests all midpoints that this many steps of the bisection could ask for.
@@ -68,7 +68,7 @@ def mix_sources(
     out. An empty table gives an empty mixture.
     """
     n_blocks = min(max(docs.count() // _ROWS_PER_BLOCK, _MIN_BLOCKS), _MAX_BLOCKS)
-    counted = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)) if tokens is None else tokens
+    counted = word_count() if tokens is None else tokens
     rows = packed(
         docs,
         # As a struct, a null source matches itself.

@@ -7,16 +7,29 @@ put them in a new folder below `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.llm.corpus import text_or_empty
+from partyframe.llm.corpus import stored, text_or_empty
+from partyframe.llm.crf import ChainModel
 from partyframe.llm.exact_dedup import exact_duplicates
+from partyframe.llm.jaccard import similarity_components
 from partyframe.llm.licenses import scan_licenses
 from partyframe.llm.line_dedup import remove_repeated_chunks
 from partyframe.llm.mixing import mix_sources
+from partyframe.llm.pieces import encode_pieces
+from partyframe.llm.quality import fit_line_model, judge_quality
+from partyframe.llm.segments import tokenizer_file
 from partyframe.llm.sharding import shuffle_into_shards
-
+from partyframe.llm.shingles import Similarity
+from partyframe.llm.token_store import write_token_store
+from partyframe.llm.warc import assemble_captures, read_records, with_originals
+from partyframe.llm.warc_writer import write_archives
+from partyframe.plans.storage import new_work_folder
+
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_ID = 2
 N_SHARDS = 40
 
 # What a stored row takes beside its text.
@@ -27,6 +40,18 @@ def table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFr
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def line_model(spark: SparkSession, data_dir: str) -> ChainModel:
+    """The model of content and boilerplate lines, trained on the folder's labelled documents."""
+    return fit_line_model(table(spark, data_dir), table(spark, data_dir, "labels"))
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, and give each one's place and checksum as read back from it."""
+    path, tokenizer = new_work_folder(spark, "tokens"), tokenizer_file(BYTE_LEVEL_TOKENIZER)
+    documents = write_token_store(table(spark, data_dir), path, tokenizer, END_ID).read(as_bytes=True)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def texts_without_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occur earlier, and which lines went."""
     cleaned = remove_repeated_chunks(table(spark, data_dir).select("doc_id", "text"))
@@ -57,6 +82,52 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(table(spark, data_dir))
 
 
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, and describe each one's capture as assembled from them."""
+    path = new_work_folder(spark, "archives")
+    write_archives(table(spark, data_dir, "pages"), path)
+    # Pages are measured as they are read, so that the assembly need not move them.
+    records = read_records(spark, path).select(
+        "record_id",
+        F.expr("if(problem is null, record_type, raise_error(problem)) as record_type"),
+        "concurrent_to",
+        "refers_to",
+        F.length("payload").cast("long").alias("n_bytes"),
+        F.when(F.col("record_type") == "response", F.sha1("payload")).alias("sha1"),
+        F.expr("if(record_type = 'metadata', bigint(get_json_object(string(payload), '$.page_id')), null) as page_id"),
+    )
+    captures = with_originals(stored(assemble_captures(stored(records))))
+    return captures.select(
+        F.expr("metadata[0].page_id as page_id"),
+        F.coalesce("original.response.n_bytes", "response.n_bytes").alias("payload_bytes"),
+        _base32(F.coalesce("original.response.sha1", "response.sha1")).alias("payload_digest"),
+        "response.record_type",
+        F.expr("original.metadata[0].page_id as refers_to"),
+        F.size("requests").alias("n_requests"),
+    )
+
+
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A corpus of the same size in which the sources weigh nearly the same."""
     return mix_sources(table(spark, data_dir)).documents
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts for the quality rules, the labels of its lines, and whether it is kept."""
+    return judge_quality(table(spark, data_dir), line_model(spark, data_dir))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_pieces(table(spark, data_dir), tokenizer_file(PIECE_MODEL))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing nine tenths of their three-word shingles."""
+    return similarity_components(table(spark, data_dir), Similarity(n_words=3, threshold=0.9))
+
+
+def _base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 in the base 32 of RFC 4648. Each ten digits become eight."""
+    groups = [F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10)]
+    return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
