@@ -12,27 +12,33 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'"{_QUOTED_TEXT}"|[^",\r\n]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_STRICT_FIELD = rf'"{_QUOTED_TEXT}"|[^",\r\n]*+'
+_BARE_FIELD = r'(?!")[^,]*+'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_LOOSE_NUMBER = r"(?i)\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?) *+\z"
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a record with their quotes still on, or null if its quoting is broken."""
+def raw_fields(record: Column, bare_quotes: bool = False) -> Column:
+    """The fields of a record with their quotes still on, or null if its quoting is broken.
+
+    With `bare_quotes`, a field that does not start with a quote may hold quotes and carriage returns.
+    """
+    field = f'"{_QUOTED_TEXT}"|{_BARE_FIELD}' if bare_quotes else _STRICT_FIELD
     return F.when(~record.rlike(r'["\r\n]'), F.split(record, ",")).when(
-        record.rlike(_RECORD), F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+        record.rlike(rf"\A(?:{field})(?:,(?:{field}))*+\z"),
+        F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({field}),"), 1),
     )
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line starts a record and ends within a quoted field."""
-    return line.rlike(rf'\A(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}\z')
-
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a line ends within a quoted field, given whether it starts in one.
 
-def starts_inside_quotes(line: Column) -> Column:
-    """Whether a line starts within a quoted field and ends its record."""
-    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,(?:{_FIELD}))*+\r?\z')
+    Quotes open only at the start of a field. Text after a closing quote runs on to the next comma.
+    """
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    is_left_open = text.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"[^,]*+|{_BARE_FIELD}),)*+"{_QUOTED_TEXT}\z')
+    return F.when(line.contains('"'), is_left_open).otherwise(starts_inside)
 
 
 def unquoted(field: Column) -> Column:
@@ -54,3 +60,8 @@ def is_whole_number(text: Column) -> Column:
 def is_number(text: Column) -> Column:
     """Whether a text is ASCII digits with an optional sign, fraction and exponent."""
     return text.rlike(_NUMBER)
+
+
+def is_loose_number(text: Column) -> Column:
+    """Like `is_number`, but also with spaces around it, as `.5` or `5.`, or as an infinity. `1D` is none."""
+    return text.rlike(_LOOSE_NUMBER)

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 from partyframe.jobs import evaluation, intersection, modelling, preparation, reports
 from partyframe.jobs.config import JobConfig
-from partyframe.session import exact_column_names
+from partyframe.operators.alignment import JointTable
+from partyframe.session import EXACT_NAMES, child_session
 
 JOBS: dict[str, Callable[[SparkSession, JobConfig], dict[str, Any]]] = {
     "psi": intersection.run_intersection,
@@ -36,14 +37,21 @@ JOBS: dict[str, Callable[[SparkSession, JobConfig], dict[str, Any]]] = {
 _log = logging.getLogger(__name__)
 
 
-def run_job(spark: SparkSession, task_config: Mapping[str, Any]) -> dict[str, Any]:
-    """Run the job that `task_type` names and return its result. A faulty request is a ValueError."""
-    config = JobConfig(task_config)
+def run_job(
+    spark: SparkSession, task_config: Mapping[str, Any], aligned: Mapping[str, JointTable] | None = None
+) -> dict[str, Any]:
+    """Run the job that `task_type` names and return its result. A faulty request is a ValueError.
+
+    The job has a session of its own, so its settings never reach the caller's. A workflow that has
+    the joint table of an input field at hand can pass it in `aligned`, to spare reading and joining.
+    """
+    config = JobConfig(task_config, aligned=aligned)
     task_type = config.text("task_type")
     if task_type not in JOBS:
         raise ValueError(f"unknown task_type {task_type!r}; the known ones are {sorted(JOBS)}")
     started = time.monotonic()
-    with exact_column_names(spark):
-        result = JOBS[task_type](spark, config)
+    result = JOBS[task_type](child_session(spark, EXACT_NAMES), config)
     _log.info("%s finished in %.1f seconds", task_type, time.monotonic() - started)
+    if config.has("quarantine"):
+        result["quarantined_records"] = {party: config.quarantined[party] for party in config.paths("quarantine")}
     return result

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from typing import Any
 
+from partyframe.operators.alignment import JointTable
+
 
 class JobConfig:
-    """The `task_config` of a request. An optional field that holds null counts as not given."""
+    """The `task_config` of a request. An optional field that holds null counts as not given.
+
+    `aligned` holds the joint table of any input field that the caller has at hand already, and
+    `quarantined` counts the records of each party that reading the inputs has set aside.
+    """
 
-    def __init__(self, values: object, what: str = "task_config"):
+    def __init__(self, values: object, what: str = "task_config", aligned: Mapping[str, JointTable] | None = None):
         if not isinstance(values, Mapping):
             raise ValueError(f"{what} must be an object")
-        self._values = values
+        self._values, self.aligned = values, aligned or {}
+        self.quarantined: Counter[str] = Counter()
 
     def has(self, name: str) -> bool:
         return self._values.get(name) is not None

@@ -8,13 +8,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from partyframe.jobs.config import JobConfig, checked_names
-from partyframe.jobs.tables import deliver_tables, output_format, row_orders
+from partyframe.jobs.tables import deliver_tables, open_input, output_format, row_orders
 from partyframe.operators.intersection import intersect, key_order, precheck
 from partyframe.operators.parties import Party
 from partyframe.session import concurrently, for_each
 from partyframe.sources.csv_files import with_inferred_types
 from partyframe.sources.delivery import Delivery
-from partyframe.sources.tables import read_table
 
 # Keys are compared in the clear. A requested protocol is accepted, but the result does not claim it.
 PROTOCOL = "PLAINTEXT"
@@ -36,9 +35,11 @@ def run_intersection(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
         raise ValueError(f"receiver {receiver!r} is not one of the parties {list(keys)}")
     receivers = [receiver] if named and not config.flag("broadcast_result") else list(keys)
 
+    tables = for_each(spark, keys, partial(open_input, spark, config, "input_paths"))
+
     def read_party(name: str) -> Party:
         order = row_orders(config, "keys").get(name)
-        return Party(with_inferred_types(read_table(spark, inputs[name]), [order]), keys[name], order)
+        return Party(with_inferred_types(tables[name].frame, [order]), keys[name], order)
 
     parties = for_each(spark, keys, read_party)
     if config.flag("precheck_input"):
@@ -51,7 +52,7 @@ def run_intersection(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
         matches = {party: rows.orderBy(*key_order(parties, party)) for party, rows in matches.items()}
     with Delivery(spark, inputs.values()) as delivery:
         write = partial(deliver_tables, delivery, matches, outputs, file_format)
-        written, *sizes = concurrently(spark, [write, *[party.frame.count for party in parties.values()]])
+        written, *sizes = concurrently(spark, [write, *[table.count for table in tables.values()]])
     return {
         "intersection_count": written[receiver],
         "output_paths": {party: outputs[party] for party in receivers},

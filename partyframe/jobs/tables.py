@@ -7,6 +7,8 @@ Every job that takes several parties understands these optional settings:
 - `row_order`: for some or all parties, the column that orders their rows. It decides which of a
   key's rows is the first. By default that is the order in the files.
 - `output_format`: `csv` (the default) or `parquet`.
+- `quarantine`: for some or all parties, a folder for their malformed CSV records. The job then goes
+  on without these and reports their number. A party without one has such an input refused.
 """
 
 from __future__ import annotations
@@ -23,30 +25,55 @@ from partyframe.operators.alignment import POSITION, JointTable, align
 from partyframe.operators.parties import Party
 from partyframe.plans.storage import cached
 from partyframe.session import for_each
-from partyframe.sources.csv_files import with_inferred_types
+from partyframe.sources.csv_files import with_categories, with_inferred_types
 from partyframe.sources.delivery import Delivery
 from partyframe.sources.file_order import FILE_ORDER
-from partyframe.sources.tables import checked_format, read_table, write_table
+from partyframe.sources.tables import OpenTable, checked_format, open_table, write_table
 
 _log = logging.getLogger(__name__)
 
 
+def open_input(spark: SparkSession, config: JobConfig, field: str, party: str, ordered: bool = False) -> OpenTable:
+    """One party's table of `field`. Its malformed records go to the subfolder `field` of its quarantine."""
+    path, folders = config.paths(field)[party], config.paths("quarantine") if config.has("quarantine") else {}
+
+    def set_aside(bad: DataFrame) -> int:
+        with Delivery(spark, [path]) as delivery:
+            n_bad = write_table(bad, delivery.draft(f"{folders[party]}/{field}"), "parquet")
+        config.quarantined[party] += n_bad
+        return n_bad
+
+    return open_table(spark, path, ordered, set_aside if party in folders else None)
+
+
 def read_joint_table(
-    spark: SparkSession, config: JobConfig, field: str, columns: Collection[str] | None, keep_order: bool = False
+    spark: SparkSession,
+    config: JobConfig,
+    field: str,
+    columns: Collection[str] | None,
+    keep_order: bool = False,
+    as_categories: bool = False,
 ) -> JointTable:
     """Read and align the tables named in `field`, giving types to `columns` (None means all).
 
     `keep_order` is for jobs that write rows: these must keep their order if nothing identifies them.
+    With `as_categories`, those of `columns` that come from CSV stay exact text.
     """
+    if field in config.aligned:
+        require_columns(config.aligned[field].frame, columns or ())
+        return config.aligned[field]
     paths = config.paths(field)
     needs_order = len(paths) > 1 or (keep_order and not config.has("keys"))
     orders = dict.fromkeys(paths, FILE_ORDER if needs_order else None) | row_orders(config, field)
-    frames = for_each(spark, paths, lambda party: read_table(spark, paths[party], ordered=orders[party] == FILE_ORDER))
+    tables = for_each(spark, paths, lambda party: open_input(spark, config, field, party, orders[party] == FILE_ORDER))
+    frames = {party: table.frame for party, table in tables.items()}
     keys = _keys(config, field, frames)
 
     def party_of(name: str) -> Party:
-        typed = {orders[name], *(frames[name].columns if columns is None else columns)} - set(keys[name])
-        return Party(with_inferred_types(frames[name], typed), keys[name], orders[name])
+        used = set(frames[name].columns if columns is None else columns) - set(keys[name])
+        categories = used - {orders[name]} if as_categories else set()
+        typed = with_inferred_types(frames[name], {*used, orders[name]} - {*keys[name], *categories})
+        return Party(with_categories(typed, categories), keys[name], orders[name])
 
     joint = align(for_each(spark, frames, party_of))
     require_columns(joint.frame, columns or ())

@@ -1,14 +1,23 @@
-"""Turning uploaded CSV records into a typed table and a quarantine."""
+"""Turning uploaded CSV records into typed tables and a quarantine."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from partyframe.functions.columns import columns_named, selected
 from partyframe.jobs.tables import deliver_tables
+from partyframe.operators.alignment import POSITION, require_disjoint
+from partyframe.plans.ordering import numbered
 from partyframe.plans.storage import cached
+from partyframe.session import for_each
+from partyframe.sources.csv_records import PROBLEM, RECORD_TEXT, bad_records
 from partyframe.sources.delivery import Delivery
+from partyframe.sources.file_order import FILE_ORDER
 from partyframe.sources.uploads import scan_records
 
 
@@ -25,3 +34,43 @@ def ingest_uploads(
         deliver_tables(delivery, parts, paths, "parquet")
     good, bad = (spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in parts.items())
     return good, bad
+
+
+def quarantine_records(
+    spark: SparkSession, records: Mapping[str, DataFrame], paths: Mapping[str, str], *keep: Column
+) -> dict[str, int]:
+    """Hand each party the bad ones among its CSV records, with file, text and problem, and count them."""
+    with Delivery(spark) as delivery:
+        bad = {party: bad_records(records[party], *keep) for party in paths}
+        return deliver_tables(delivery, bad, paths, "parquet")
+
+
+def assemble_by_position(
+    spark: SparkSession, records: Mapping[str, DataFrame], outputs: Mapping[str, str], quarantine: Mapping[str, str]
+) -> tuple[DataFrame | None, dict[str, Any]]:
+    """Pair the n-th CSV records of parties that share no key, and hand each party its file in that order.
+
+    A bad record keeps its place, with null fields, and is also quarantined. Returns the joint rows,
+    with `row_no` from 1 and each party's `<party>_problem`, and a report. If the parties have
+    different numbers of records, the report says so, and there are neither rows nor party files.
+    """
+    fields = {party: frame.drop(FILE_ORDER, PROBLEM, RECORD_TEXT).columns for party, frame in records.items()}
+    require_disjoint(name for names in fields.values() for name in names)
+    placed = for_each(spark, records, lambda party: numbered(records[party], [F.col(FILE_ORDER)], POSITION))
+    row_no = (F.col(POSITION) + 1).alias("row_no")
+    report = {
+        "records": for_each(spark, placed, lambda party: placed[party].count()),
+        "quarantined": quarantine_records(spark, placed, quarantine, row_no),
+        "owners": {name: party for party, names in fields.items() for name in names},
+    }
+    if len(set(report["records"].values())) > 1:
+        return None, report | {"error": "parties without keys must have equally many records"}
+
+    sides = [
+        frame.select(POSITION, *columns_named(fields[party]), F.col(PROBLEM).alias(f"{party}_problem"))
+        for party, frame in placed.items()
+    ]
+    with Delivery(spark) as delivery:
+        shares = {party: selected(frame, [POSITION, *fields[party]]) for party, frame in placed.items()}
+        report["written"] = deliver_tables(delivery, shares, outputs)
+    return reduce(lambda left, right: left.join(right, POSITION), sides).select(row_no, "*").drop(POSITION), report

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -110,11 +110,7 @@ def align(parties: Mapping[str, Party]) -> JointTable:
     if len(parties) > 1 and not by_position:
         check_keys(parties)
     keys = [POSITION] if by_position else list(first.keys)
-
-    names = Counter([*keys, *(name for party in parties.values() for name in _own_columns(party))])
-    shared = [name for name, times in names.items() if times > 1]
-    if shared:
-        raise ValueError(f"parties may share no column but the key, yet they share {shared}")
+    require_disjoint([*keys, *(name for party in parties.values() for name in _own_columns(party))])
 
     if by_position:
         sides = _numbered_sides(parties)
@@ -126,6 +122,12 @@ def align(parties: Mapping[str, Party]) -> JointTable:
     return JointTable(frame, keys, {name: _layout(party, keys) for name, party in parties.items()})
 
 
+def require_disjoint(names: Iterable[str]) -> None:
+    """Raise a ValueError if the columns of a joint table hold a name twice."""
+    if shared := [name for name, times in Counter(names).items() if times > 1]:
+        raise ValueError(f"parties may share no column but the key, yet they share {shared}")
+
+
 def _own_columns(party: Party) -> list[str]:
     return [name for name in party.frame.columns if name not in party.keys and name != FILE_ORDER]
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from weakref import WeakKeyDictionary
@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -81,9 +83,22 @@ def _restore(spark: SparkSession, name: str, value: str | None) -> None:
         spark.conf.set(name, value)
 
 
-def exact_column_names(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which `city_Rome` and `city_rome` are different columns."""
-    return session_settings(spark, {"spark.sql.caseSensitive": "true"})
+def exact_column_names(spark: SparkSession, names: Collection[str] | None = None) -> AbstractContextManager[None]:
+    """A block in which `city_Rome` and `city_rome` are different columns.
+
+    If `names` are given and hold no such twins, the session is left alone.
+    """
+    if names is not None and len({name.lower() for name in names}) == len(names):
+        return nullcontext()
+    return session_settings(spark, EXACT_NAMES)
+
+
+def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the settings of `spark` and these. Nothing set in it reaches `spark`."""
+    child = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - child.conf.getAll.items():
+        child.conf.set(name, value)
+    return child
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,15 +1,14 @@
-"""CSV files with a header, by RFC 4180.
+"""Writing CSV files with a header, reading them back, and giving types to those of other programs.
 
-A CSV from elsewhere is read as text, and only the columns that an operator computes with get a
-type. All other columns pass through exactly as written, so `007` stays `007`. A CSV written
-here has its schema beside it and reads back without any loss or inference.
+A CSV written here has its schema beside it and reads back without any loss or inference. One from
+elsewhere is read as text by `csv_records`, and only the columns that an operator computes with get
+a type. All other columns pass through exactly as written, so `007` stays `007`.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from partyframe.functions.columns import literal_sql, quoted
-from partyframe.functions.csv_text import MISSING_MARKS, is_whole_number
+from partyframe.functions.csv_text import MISSING_MARKS, is_loose_number, is_whole_number
 from partyframe.session import exact_column_names
-from partyframe.sources import csv_lines
-from partyframe.sources.file_order import FILE_ORDER, with_file_order
+from partyframe.sources.file_order import with_file_order
 from partyframe.sources.files import Files
 
-# Up to this size, reading a file in one task is faster than finding out how to share it.
-SPLIT_CSV_ABOVE_BYTES = 128 << 20
-
 # What spreadsheets, databases and data frames write for a missing number, beyond the usual marks.
 _MISSING_NUMBER_MARKS = (*MISSING_MARKS, "#N/A", "<NA>", "N/A", "NULL", "None", "n/a", "nan")
 
@@ -38,75 +33,73 @@ _WRITTEN_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_log = logging.getLogger(__name__)
+
+def stored_layout(files: Files, path: str) -> dict[str, Any] | None:
+    """What `write_csv` noted beside its files; None for a CSV from elsewhere."""
+    return files.read_json(f"{path}/{_LAYOUT_FILE}") if files.exists(f"{path}/{_LAYOUT_FILE}") else None
 
 
-def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
-    """Open a CSV file or a folder of them. `ordered` adds the `FILE_ORDER` column."""
-    files = Files(spark)
+def read_csv(spark: SparkSession, path: str, layout: Mapping[str, Any], ordered: bool = False) -> DataFrame:
+    """Open a folder that `write_csv` made. Each of its files was written by one task, so one task can read it."""
     # With a null mark that no field can equal, only a bare empty field is null and `""` stays text.
-    options = {**_DIALECT, "nullValue": uuid.uuid4().hex}
-    if files.exists(f"{path}/{_LAYOUT_FILE}"):
-        # Each of these files was written by one task, so one task can read it.
-        layout = files.read_json(f"{path}/{_LAYOUT_FILE}")
-        return _scan(spark, path, StructType.fromJson(layout["schema"]), options | layout["options"], ordered)
-
-    with exact_column_names(spark):
-        names = spark.read.options(**options).csv(files.any_data_file(path), header=True, multiLine=True).columns
-    schema = StructType([StructField(name, StringType(), metadata={_UNTYPED: True}) for name in names])
-    checked = options | {"enforceSchema": False}
-    if files.size(path) <= SPLIT_CSV_ABOVE_BYTES or not csv_lines.has_file_above(spark, path, SPLIT_CSV_ABOVE_BYTES):
-        return _scan(spark, path, schema, checked, ordered)
-    if not csv_lines.has_line_breaks_in_fields(spark, path):
-        return _scan(spark, path, schema, checked | {"multiLine": False}, ordered)
-
-    records = csv_lines.whole_records(spark, path)
-    if records is None:
-        _log.warning("%s has unpaired quotes or differing headers, so each file is read by a single task", path)
-        return _scan(spark, path, schema, checked, ordered)
-    parsed = records.withColumn("fields", F.from_csv("value", _numbered_fields(schema).simpleString(), options))
-    fields = [F.col(f"fields._c{index}").alias(name, metadata={_UNTYPED: True}) for index, name in enumerate(names)]
-    return parsed.select(*fields, FILE_ORDER) if ordered else parsed.select(*fields)
-
-
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header, and their schema beside them."""
+    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, **layout["options"]}
+    return _scan(spark, path, StructType.fromJson(layout["schema"]), options, ordered)
+
+
+def write_csv(frame: DataFrame, path: str, count_written: Callable[[], int]) -> None:
+    """Write a new folder of CSV files, each with a header, and their schema and size beside them."""
     options = dict(_WRITTEN_FORMATS)
     if len(frame.columns) == 1:
         # A lone empty field would be a blank line, which is no record. The mark must differ from every value.
         options["nullValue"] = f"null-{uuid.uuid4().hex}" if frame.schema[0].dataType == StringType() else "NA"
     frame.write.options(header=True, **_DIALECT, **options).csv(path)
-    layout = {"schema": frame.schema.jsonValue(), "options": options}
+    layout = {"schema": frame.schema.jsonValue(), "options": options, "n_records": count_written()}
     Files(frame.sparkSession).write_json(f"{path}/{_LAYOUT_FILE}", layout)
 
 
+def marked_as_untyped(frame: DataFrame, names: Collection[str]) -> DataFrame:
+    """The table with these text columns marked, so that `with_inferred_types` may give them a type."""
+    fields = [
+        StructField(field.name, field.dataType, metadata={_UNTYPED: True}) if field.name in names else field
+        for field in frame.schema
+    ]
+    with exact_column_names(frame.sparkSession, frame.columns):
+        return frame.to(StructType(fields))
+
+
+def with_categories(frame: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Turn the marks for a missing value into null in these untyped columns. `01` and `1` stay apart."""
+    return frame.withColumns({name: _typed(name, "string") for name in _untyped(frame, columns)})
+
+
 def with_inferred_types(frame: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Type those of `columns` (by default all) that were read as plain text, judging by all rows.
 
     A column becomes bigint if all its values are whole numbers, else double if all are numbers or
     there are none, else it stays text. The usual marks for a missing value become null.
     """
-    names = [
-        field.name
-        for field in frame.schema
-        if field.metadata.get(_UNTYPED) and (columns is None or field.name in columns)
-    ]
+    names = _untyped(frame, columns)
     if not names:
         return frame
     cells = frame.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) as (column_no, text)")
     text = F.col("text")
     # These type names happen to sort from the narrowest to the widest.
-    kind = F.when(is_whole_number(text), "bigint").when(text.try_cast("double").isNotNull(), "double")
+    kind = F.when(is_whole_number(text), "bigint").when(is_loose_number(text), "double")
     values = cells.where(~text.isin(*_MISSING_NUMBER_MARKS))
     kinds = dict(values.groupBy("column_no").agg(F.max(kind.otherwise("string"))).collect())
+    return frame.withColumns({name: _typed(name, kinds.get(index, "double")) for index, name in enumerate(names)})
+
+
+def _untyped(frame: DataFrame, columns: Collection[str] | None) -> list[str]:
+    untyped = [field.name for field in frame.schema if field.metadata.get(_UNTYPED)]
+    return untyped if columns is None else [name for name in untyped if name in columns]
 
-    def typed(name: str, data_type: str) -> Column:
-        # Among texts, the empty one is a value.
-        marks = filter(None, MISSING_MARKS) if data_type == "string" else _MISSING_NUMBER_MARKS
-        is_missing = f"{quoted(name)} in ({', '.join(map(literal_sql, marks))})"
-        return F.expr(f"if({is_missing}, null, cast({quoted(name)} as {data_type}))")
 
-    return frame.withColumns({name: typed(name, kinds.get(index, "double")) for index, name in enumerate(names)})
+def _typed(name: str, data_type: str) -> Column:
+    # Among texts, the empty one is a value.
+    marks = filter(None, MISSING_MARKS) if data_type == "string" else _MISSING_NUMBER_MARKS
+    is_missing = f"{quoted(name)} in ({', '.join(map(literal_sql, marks))})"
+    return F.expr(f"if({is_missing}, null, cast({quoted(name)} as {data_type}))")
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, Any], ordered: bool) -> DataFrame:

@@ -1,149 +1,123 @@
-"""Reading large CSV files in parallel although their fields hold line breaks.
+"""Joining the lines of CSV files into records in parallel, although fields hold line breaks.
 
-Spark gives such a file to a single task, because a task that starts in the middle cannot know
-whether it is inside a quoted field. Counting tells: a record of several lines has an odd number of
-quotes in its first and in its last line, and an even number in those between. One scan counts
-these odd lines in each split of the file. Every task can then join its own lines into records, and
-only the pieces of records that cross the border between two splits are shuffled.
+A task that starts in the middle of a file cannot know whether it is inside a quoted field. But for
+each line one can tell where it ends up from either state, and so for a whole block of lines. One
+scan sums up the blocks, a window over these summaries gives the state at the start of each, and a
+second scan joins the lines. Only the pieces of records that cross between blocks are shuffled.
+
+Lines come as `file`, `block` and `value`. Each block lies in one partition with its lines in order,
+and a file's first block is 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.csv_text import ends_inside_quotes, starts_inside_quotes
-from partyframe.plans.storage import checkpointed_with
-from partyframe.session import session_settings, shuffle_partitions
-from partyframe.sources.file_order import FILE_ORDER, part_number_sql
-
-_IS_ODD = """contains(value, '"') and (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-_SPLIT_ID = "xxhash64(_metadata.file_path, _metadata.file_block_start) as split_id"
-_WITHOUT_RETURN = r"trim(trailing '\r' from value)"
-_PIECE_SCHEMA = "file long, start long, place long, value string, is_continued boolean, is_unfinished boolean"
-
-
-class _Split(NamedTuple):
-    """The part of a file that one task reads: the file's number, the first byte, and the state there."""
-
-    file: int
-    start: int
-    starts_inside: bool
+from partyframe.functions.csv_text import ends_inside_quotes
 
+# A quote left open can run on to the end of its file. A record beyond this size counts as broken.
+MAX_RECORD_BYTES = 64 << 20
 
-def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open."""
-    return not spark.read.text(path).where(_IS_ODD).isEmpty()
+# The columns that tell whether a line or block ends inside quotes, and the state they assume before it.
+_STARTS = {"from_outside": False, "from_inside": True}
+_PIECE_SCHEMA = "file string, block long, place long, value string, is_continued boolean, is_unfinished boolean"
 
 
-def has_file_above(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    """Whether any of the files is larger than this. Smaller ones are not opened."""
-    return not spark.read.text(path).where(f"_metadata.file_size > {n_bytes}").isEmpty()
+def record_pieces(lines: DataFrame, is_split: bool) -> DataFrame:
+    """The lines of each block joined into records, numbered by `place`.
 
-
-def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The `FILE_ORDER` and text (`value`) of every record below the headers.
-
-    None if the files' headers differ or their quotes do not pair up, so that counting would mislead.
+    A block's first record `is_continued` if it began in an earlier block, and its last
+    `is_unfinished` if it ends inside quotes. Unless files `is_split` into blocks, one scan is enough.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    is_header, is_cut = "start = 0 and place = 0", "is_continued or is_unfinished"
-    header = F.expr(f"case when {is_header} then if(is_unfinished, '', {_WITHOUT_RETURN}) end")
-    # Both scans must see the same splits, whose size would otherwise follow the number of executors.
-    with session_settings(spark, {"spark.sql.files.minPartitionNum": str(shuffle_partitions(spark))}):
-        splits = _counted_splits(lines)
-        if splits is None:
-            return None
-        pieces, headers = checkpointed_with(_pieces(lines, splits), least=F.min(header), greatest=F.max(header))
-    if not headers["least"] or headers["least"] != headers["greatest"]:
-        return None
-
-    body = pieces.where(f"not ({is_header})").selectExpr("*", f"struct(file, start, place) as {FILE_ORDER}")
-    records = body.where(f"not ({is_cut})").select(FILE_ORDER, "value").union(_mended(body.where(is_cut)))
-    return records.selectExpr(FILE_ORDER, f"{_WITHOUT_RETURN} as value").where("value != ''")
-
-
-def _counted_splits(lines: DataFrame) -> dict[int, _Split] | None:
-    """All splits by their id; None unless each file's odd lines open and close a quoted field in turn."""
-    text, split = F.col("value"), ["file_path", "start", "split_id"]
-    facts = [ends_inside_quotes(text).alias("opens"), starts_inside_quotes(text).alias("closes")]
-    odd = F.when(F.expr(_IS_ODD), F.struct(F.monotonically_increasing_id(), *facts)).alias("odd")
-    marks = lines.select("_metadata.file_path", "_metadata.file_block_start", F.expr(_SPLIT_ID), odd).distinct()
-    turn = "count(odd) over (partition by split_id order by odd) % 2 as turn"
-    turns = marks.toDF(*split, "odd").selectExpr("*", turn)
-    counts = turns.groupBy(*split).agg(
-        F.expr("count(odd) as odd_lines"),
-        F.expr("bool_and(if(turn = 1, odd.opens, odd.closes)) is not false as fits_outside"),
-        F.expr("bool_and(if(turn = 1, odd.closes, odd.opens)) is not false as fits_inside"),
+    marked = lines.withColumns({name: ends_inside_quotes(F.col("value"), start) for name, start in _STARTS.items()})
+    if is_split:
+        # There is at most a row per block, which is less than Spark itself keeps about the scan.
+        marked = marked.join(F.broadcast(_blocks_starting_inside(marked)), ["file", "block"], "left")
+    starts_inside = F.col("starts_inside").isNotNull() if is_split else F.lit(False)
+    return marked.withColumn("starts_inside", starts_inside).mapInArrow(_pieces, _PIECE_SCHEMA)
+
+
+def mended(cut_pieces: DataFrame) -> DataFrame:
+    """The records made of pieces that are continued or unfinished. A block has at most two such pieces."""
+    in_order = "over (partition by file order by block, place)"
+    numbered = cut_pieces.selectExpr("*", f"count_if(not is_continued) {in_order} as record")
+    earlier = "over (partition by file, record order by block rows between unbounded preceding and 1 preceding)"
+    bounded = numbered.selectExpr("*", f"coalesce(sum(octet_length(value)) {earlier}, 0) as earlier_bytes")
+    records = bounded.where(f"earlier_bytes <= {MAX_RECORD_BYTES}").groupBy("file", "record")
+    pieces = records.agg(F.expr("sort_array(collect_list(struct(block, place, value))) as pieces"))
+    return pieces.selectExpr(
+        "file", "pieces[0].block as block", "pieces[0].place as place", r"array_join(pieces.value, '\n') as value"
     )
-    in_order = counts.orderBy(F.expr(part_number_sql("substring_index(file_path, '/', -1)")), *split).collect()
-
-    splits = {}
-    for file, (_, rows) in enumerate(groupby(in_order, lambda row: row.file_path)):
-        is_inside = False
-        for row in rows:
-            if not (row.fits_inside if is_inside else row.fits_outside):
-                return None
-            splits[row.split_id] = _Split(file, row.start, is_inside)
-            is_inside ^= row.odd_lines % 2 == 1
-        if is_inside:
-            return None
-    return splits
-
 
-def _pieces(lines: DataFrame, splits: Mapping[int, _Split]) -> DataFrame:
-    """The lines joined into records, or into pieces of records where a split begins or ends."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split_id, parts in groupby(_cut_between_splits(batches), lambda part: part["split_id"][0].as_py()):
-            yield from _pieces_of_split(parts, splits[split_id])
-
-    return lines.selectExpr(_SPLIT_ID, f"int({_IS_ODD}) as odd", "value").mapInArrow(run, _PIECE_SCHEMA)
-
-
-def _mended(cut_pieces: DataFrame) -> DataFrame:
-    """The records that cross a border. A split has at most two pieces of such records."""
-    record = "count_if(not is_continued) over (partition by file order by start, place) as record"
-    text = rf"array_join(sort_array(collect_list(struct(start, value))).value, '\n') as value"
-    records = cut_pieces.selectExpr("*", record).groupBy("file", "record")
-    return records.agg(F.min(FILE_ORDER).alias(FILE_ORDER), F.expr(text)).select(FILE_ORDER, "value")
-
-
-def _cut_between_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        borders = np.flatnonzero(np.diff(batch["split_id"].to_numpy())) + 1
-        yield from (batch[start:end] for start, end in pairwise([0, *borders, len(batch)]))
-
-
-def _pieces_of_split(parts: Iterable[pa.RecordBatch], split: _Split) -> Iterator[pa.RecordBatch]:
-    pending, n_done = None, 0
-    for part in parts:
-        pending = part if pending is None else pa.concat_batches([pending, part])
-        odd_so_far = np.cumsum(pending["odd"].to_numpy()) + (split.starts_inside and not n_done)
-        record_ends = np.flatnonzero(odd_so_far % 2 == 0) + 1
-        if len(record_ends):
-            yield _joined(pending["value"], record_ends, split, n_done, is_unfinished=False)
-            pending, n_done = pending[record_ends[-1] :], n_done + len(record_ends)
-    if len(pending):
-        yield _joined(pending["value"], [len(pending)], split, n_done, is_unfinished=True)
+def _blocks_starting_inside(marked: DataFrame) -> DataFrame:
+    """The `file` and `block` of each such block. This is `_states_after` with blocks in place of lines."""
+    flags = marked.drop("value")
+    blocks = flags.mapInArrow(_summaries, flags.schema).selectExpr(
+        "*", "count_if(from_outside and not from_inside) over (partition by file order by block) % 2 = 1 as is_flipped"
+    )
+    earlier = "over (partition by file order by block rows between unbounded preceding and 1 preceding)"
+    settled = f"last(if(from_outside = from_inside, from_outside != is_flipped, null), true) {earlier} is true"
+    starts = blocks.selectExpr("file", "block", f"({settled}) != (last(is_flipped) {earlier} is true) as starts_inside")
+    return starts.where("starts_inside")
+
+
+def _states_after(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    """Whether each line ends inside quotes. A line keeps the state, flips it, or settles it whatever it was."""
+    from_outside, from_inside = (lines[name].to_numpy(zero_copy_only=False) for name in _STARTS)
+    is_flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+    settler = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+    return np.where(settler < 0, starts_inside, (from_outside ^ is_flipped)[settler]) ^ is_flipped
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.RecordBatch]]]:
+    def cut(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        changes = pc.or_(*[pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "block")])
+        borders = np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1
+        return [batch[start:end] for start, end in pairwise([0, *borders, len(batch)])]
+
+    parts = (part for batch in filter(len, batches) for part in cut(batch))
+    return groupby(parts, lambda part: (part["file"][0].as_py(), part["block"][0].as_py()))
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (file, block), parts in _by_block(batches):
+        ends = _STARTS
+        for part in parts:
+            ends = {name: bool(_states_after(part, state)[-1]) for name, state in ends.items()}
+        yield pa.RecordBatch.from_pylist([{"file": file, "block": block, **ends}])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parts in _by_block(batches):
+        pending, n_done, is_inside = [], 0, None
+        for part in parts:
+            states = _states_after(part, part["starts_inside"][0].as_py() if is_inside is None else is_inside)
+            ends, is_inside = np.flatnonzero(~states) + 1, states[-1]
+            if len(ends):
+                yield _joined([*pending, part], sum(map(len, pending)) + ends, n_done, is_unfinished=False)
+                pending, part, n_done = [], part[ends[-1] :], n_done + len(ends)
+            pending.append(part)
+        if is_inside:
+            yield _joined(pending, [sum(map(len, pending))], n_done, is_unfinished=True)
 
 
-def _joined(lines: pa.Array, ends: Sequence[int], split: _Split, n_done: int, is_unfinished: bool) -> pa.RecordBatch:
-    places = n_done + np.arange(len(ends))
+def _joined(parts: list[pa.RecordBatch], ends: Sequence[int], n_done: int, is_unfinished: bool) -> pa.RecordBatch:
+    lines, places = pa.concat_batches(parts), n_done + np.arange(len(ends))
     return pa.record_batch(
         {
-            "file": np.full(len(ends), split.file),
-            "start": np.full(len(ends), split.start),
+            "file": lines["file"][: len(ends)],
+            "block": lines["block"][: len(ends)],
             "place": places,
-            "value": pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), lines), "\n"),
-            "is_continued": (places == 0) & split.starts_inside,
+            "value": pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), lines["value"]), "\n"),
+            "is_continued": (places == 0) & lines["starts_inside"][0].as_py(),
             "is_unfinished": np.full(len(ends), is_unfinished),
         }
     )

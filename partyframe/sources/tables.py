@@ -2,38 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.session import exact_column_names
-from partyframe.sources.csv_files import read_csv, write_csv
-from partyframe.sources.file_order import with_file_order
+from partyframe.sources import csv_files
+from partyframe.sources.csv_records import bad_records, records_of_files, sound_rows
+from partyframe.sources.file_order import FILE_ORDER, with_file_order
 from partyframe.sources.files import Files
 
 TABLE_FORMATS = ("csv", "parquet")
 
 _PARQUET_MAGIC = b"PAR1"
 
+# Takes the `bad_records` of a CSV, and returns their number.
+Quarantine = Callable[[DataFrame], int]
 
-def read_table(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
-    """Open a table, telling Parquet from CSV by content. `ordered` adds the `FILE_ORDER` column."""
+
+@dataclass(frozen=True)
+class OpenTable:
+    """A table's rows, and their number where it is known already."""
+
+    frame: DataFrame
+    n_rows: int | None = None
+
+    def count(self) -> int:
+        """The number of rows. It costs no scan: a CSV's is known, and Parquet files state theirs."""
+        return self.frame.count() if self.n_rows is None else self.n_rows
+
+
+def open_table(spark: SparkSession, path: str, ordered: bool = False, set_aside: Quarantine | None = None) -> OpenTable:
+    """Open a table, telling Parquet from CSV by content. `ordered` adds the `FILE_ORDER` column.
+
+    A CSV with malformed records is refused, unless they can be `set_aside`.
+    """
     files = Files(spark)
     data_file = files.any_data_file(path)
     if data_file is None:
         raise ValueError(f"input does not exist: {path}")
-    if files.read_bytes(data_file, len(_PARQUET_MAGIC)) != _PARQUET_MAGIC:
-        return read_csv(spark, path, ordered)
-    scan = spark.read.parquet(path)
-    return with_file_order(scan, is_one_file=data_file == path) if ordered else scan
+    if files.read_bytes(data_file, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
+        scan = spark.read.parquet(path)
+        return OpenTable(with_file_order(scan, is_one_file=data_file == path) if ordered else scan)
+    if layout := csv_files.stored_layout(files, path):
+        return OpenTable(csv_files.read_csv(spark, path, layout, ordered), layout.get("n_records"))
+
+    csv, n_bad = records_of_files(spark, path), 0
+    if csv.has_bad_shapes:
+        n_bad = (set_aside or _refuse)(bad_records(csv.as_text()))
+    rows = csv_files.marked_as_untyped(sound_rows(csv.as_text()), csv.names)
+    return OpenTable(rows if ordered else rows.drop(FILE_ORDER), csv.n_records - n_bad)
+
+
+def read_table(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+    """The rows of `open_table`."""
+    return open_table(spark, path, ordered).frame
 
 
 def write_table(frame: DataFrame, path: str, file_format: str = "csv") -> int:
     """Write a new folder with a file per task, and return the number of records in it."""
     written = Observation()
-    with exact_column_names(frame.sparkSession):
+    with exact_column_names(frame.sparkSession, frame.columns):
         counted = frame.observe(written, F.count("*").alias("records"))
         if checked_format(file_format) == "csv":
-            write_csv(counted, path)
+            csv_files.write_csv(counted, path, lambda: written.get["records"])
         else:
             counted.write.parquet(path)
     return written.get["records"]
@@ -47,5 +81,13 @@ def checked_format(file_format: object) -> str:
 
 
 def count_records(spark: SparkSession, path: str) -> int:
-    """The records of a stored table, not its lines and without headers; 0 if it is missing."""
+    """The records of a stored table as read anew, not its lines and without headers; 0 if it is missing."""
     return read_table(spark, path).count() if Files(spark).any_data_file(path) else 0
+
+
+def _refuse(bad: DataFrame) -> int:
+    n_bad, (file, text) = bad.selectExpr("count(*)", "min(struct(file, left(csv_text, 200)))").first()
+    raise ValueError(
+        f"{n_bad} records have broken quoting or a wrong number of fields, such as {text!r} in {file};"
+        " mend them, or name a quarantine for them"
+    )

@@ -23,6 +23,14 @@ def as_csv(record):
     return text.getvalue().removesuffix("\r\n")
 
 
+def opens_a_field(line):
+    return csv_text.ends_inside_quotes(line, starts_inside=False)
+
+
+def stays_in_a_field(line):
+    return csv_text.ends_inside_quotes(line, starts_inside=True)
+
+
 @given(st.lists(RECORDS, min_size=20, max_size=40))
 def test_fields_are_those_that_a_csv_writer_was_given(spark, records):
     assert fields_of(spark, map(as_csv, records)) == records
@@ -43,8 +51,8 @@ def test_a_very_long_field_is_read_whole(spark):
     [
         (csv_text.is_whole_number, ["0", "-7", "+007", "9" * 18], ["9" * 19, "1.0", "1\n", " 1", "١"]),
         (csv_text.is_number, ["1", "-1.50", "2E-3", "9" * 30], ["1.", "1e", "1d", "0x1", "Infinity", "1 "]),
-        (csv_text.ends_inside_quotes, ['"', 'a,"b', '"a","b""c,'], ["a,b", '"a"', '5" disk', 'a,"b"c"']),
-        (csv_text.starts_inside_quotes, ['"', 'a,b",c', 'a""b","c"\r'], ["a,b", '5" disk', 'a","b']),
+        (opens_a_field, ['"', 'a,"b', '"a","b""c,'], ["a,b", '"a"', '5" disk', 'a,"b"c"']),
+        (stays_in_a_field, ["", "a,b", 'a""b', 'a","b', 'a"b,"c'], ['"', 'a,b",c', 'a""b","c"\r', '5" disk', 'a"b"']),
     ],
 )
 def test_kinds_of_text(spark, test, accepted, refused):

@@ -7,7 +7,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from partyframe.session import exact_column_names, session_settings
-from partyframe.sources import csv_files
 from partyframe.sources.csv_files import with_inferred_types
 from partyframe.sources.file_order import FILE_ORDER
 from partyframe.sources.tables import TABLE_FORMATS, count_records, read_table, write_table
@@ -28,9 +27,8 @@ AWKWARD_TEXTS += ["null", "NaN", r"\N", "#note", "\N{BYTE ORDER MARK}x", "a\0b",
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
+def small_splits(spark):
     """Treat files of a few kilobytes as large ones, which many tasks should share."""
-    monkeypatch.setattr(csv_files, "SPLIT_CSV_ABOVE_BYTES", 1000)
     small = {
         "spark.sql.files.maxPartitionBytes": "1500",
         "spark.sql.files.openCostInBytes": "1",
@@ -140,5 +138,11 @@ def test_stray_quotes_in_a_large_csv_swallow_no_records(spark, tmp_path, small_s
 def test_files_with_different_headers_are_not_mixed(spark, tmp_path, small_splits):
     write_csv_file(tmp_path / "first.csv", ["a", "b"], [("1", "x\ny")] * 300)
     write_csv_file(tmp_path / "second.csv", ["b", "a"], [("x\ny", "1")] * 300)
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(ValueError, match="different headers"):
         read_table(spark, str(tmp_path)).collect()
+
+
+def test_only_real_numbers_make_a_column_numeric(spark, tmp_path):
+    rows = [("1D", " .5"), ("2F", "-Infinity")]
+    typed = with_inferred_types(read_table(spark, write_csv_file(tmp_path / "t.csv", ["seat", "x"], rows)))
+    assert_rows(typed, [("1D", 0.5), ("2F", -INF)])
