@@ -7,12 +7,20 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partyframe.functions.columns import numeric_columns
 from partyframe.jobs.config import JobConfig
 from partyframe.jobs.tables import deliver_tables, identifying_columns, output_format, read_joint_table, reusable
+from partyframe.operators.alignment import JointTable
 from partyframe.operators.binning import DEFAULT_BINS, Bins, fit_equal_width_bins, fit_quantile_bins
-from partyframe.operators.encoding import MAX_INDICATOR_COLUMNS, fit_label_encoder, fit_onehot_encoder
+from partyframe.operators.encoding import (
+    MAX_INDICATOR_COLUMNS,
+    SparseOneHotEncoder,
+    fit_label_encoder,
+    fit_onehot_encoder,
+    fit_sparse_onehot_encoder,
+)
 from partyframe.operators.filling import fit_filler
 from partyframe.operators.fitted import Transformer
 from partyframe.operators.scaling import fit_minmax_scaler, fit_standard_scaler
@@ -25,16 +33,19 @@ def prepare[T: Transformer](
     fit: Callable[[DataFrame, list[str]], T],
     columns_field: str,
     default_columns: Callable[[DataFrame], list[str]] | None = None,
+    as_categories: bool = False,
+    also_deliver: Callable[[T, JointTable, Delivery], dict[str, Any]] = lambda *_: {},
 ) -> tuple[T, dict[str, Any]]:
     """Fit a transformer on the joint table, deliver every party's transformed share, and report.
 
     The report lists the transformed columns under `columns_field`. A request must name them in
-    `columns` unless `default_columns` can choose them.
+    `columns` unless `default_columns` can choose them. `as_categories` keeps their text exact.
+    `also_deliver` may add outputs, and fields to the report.
     """
     config.require_same_parties("input_data", "output_data")
     inputs, outputs, file_format = config.paths("input_data"), config.paths("output_data"), output_format(config)
     columns = None if default_columns and not config.has("columns") else config.names("columns")
-    joint = read_joint_table(spark, config, "input_data", columns, keep_order=True)
+    joint = read_joint_table(spark, config, "input_data", columns, keep_order=True, as_categories=as_categories)
     if columns is None:
         columns = [name for name in default_columns(joint.frame) if name not in identifying_columns(config, joint)]
     if keys := [name for name in columns if name in joint.keys]:
@@ -44,7 +55,9 @@ def prepare[T: Transformer](
         fitted = fit(joint.frame, columns)
         shares = {party: joint.part(party, fitted.transform) for party in inputs}
         written = deliver_tables(delivery, shares, outputs, file_format)
-    return fitted, {"output_paths": outputs, columns_field: columns, "output_rows": written, "parties": list(inputs)}
+        further = also_deliver(fitted, joint, delivery)
+    report = {"output_paths": outputs, columns_field: columns, "output_rows": written, "parties": list(inputs)}
+    return fitted, report | further
 
 
 def run_standard_scaler(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
@@ -63,18 +76,22 @@ def run_minmax_scaler(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
 
 def run_label_encoder(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """Replace the values of `columns` by integer codes."""
-    return prepare(spark, config, fit_label_encoder, "encoded_columns")[1]
+    return prepare(spark, config, fit_label_encoder, "encoded_columns", as_categories=True)[1]
 
 
 def run_onehot_encoder(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """Replace `columns` by one indicator per category. `drop` may be `first` or `if_binary`.
 
-    Categories become columns, so `max_columns` guards against encoding something like an id.
+    Categories become columns, so `max_columns` guards against encoding something like an id. With
+    `sparse` there is no limit: a column becomes the number of the indicator that is set, and each
+    party gets the list of its own indicators in `indicator_output`.
     """
     drop = None if config.optional("drop") == "none" else config.optional("drop")
+    if config.flag("sparse"):
+        return _run_sparse_onehot_encoder(spark, config, drop) | {"drop": drop}
     max_columns = int(config.positive_number("max_columns", default=MAX_INDICATOR_COLUMNS))
     fit = partial(fit_onehot_encoder, drop=drop, max_columns=max_columns)
-    encoder, result = prepare(spark, config, fit, "encoded_columns")
+    encoder, result = prepare(spark, config, fit, "encoded_columns", as_categories=True)
     return result | {"drop": drop, "new_columns": {name: encoder.indicator_names(name) for name in encoder.categories}}
 
 
@@ -107,6 +124,19 @@ def run_fillna(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     return prepare(spark, config, fit, "filled_columns", fillable)[1] | {"strategy": strategy}
 
 
+def _run_sparse_onehot_encoder(spark: SparkSession, config: JobConfig, drop: str | None) -> dict[str, Any]:
+    config.require_same_parties("input_data", "indicator_output")
+    paths = config.paths("indicator_output")
+
+    def deliver_indicators(encoder: SparseOneHotEncoder, joint: JointTable, delivery: Delivery) -> dict[str, Any]:
+        lists = {party: encoder.indicators.where(F.col("column_name").isin(*joint.layouts[party])) for party in paths}
+        written = deliver_tables(delivery, lists, paths, output_format(config))
+        return {"indicator_output": paths, "n_indicators": sum(written.values())}
+
+    fit = partial(fit_sparse_onehot_encoder, drop=drop)
+    return prepare(spark, config, fit, "encoded_columns", as_categories=True, also_deliver=deliver_indicators)[1]
+
+
 def _run_binning(spark: SparkSession, config: JobConfig, fit: Callable[..., Bins], kind: str) -> dict[str, Any]:
     n_bins = config.optional("n_bins", "bin_num", default=DEFAULT_BINS)
     bins, result = prepare(spark, config, partial(fit, n_bins=n_bins), "binned_columns")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from partyframe.functions.columns import array_sql, literal_sql, quoted, require_columns, selected
 from partyframe.functions.numbers import present_sql
-from partyframe.plans.joins import Measured, dimension_join, size_in_bytes
+from partyframe.plans.joins import Measured, dimension_join, measured, size_in_bytes
 from partyframe.plans.ordering import numbered
 from partyframe.plans.storage import checkpointed
 from partyframe.session import for_each, local_frame
@@ -24,6 +24,7 @@ from partyframe.session import for_each, local_frame
 MISSING_CLASS = "nan"
 DROP_RULES = (None, "first", "if_binary")
 MAX_INDICATOR_COLUMNS = 10_000
+HOT_SUFFIX = "_hot"
 
 # Classes of up to this size, about a hundred short ones, are looked up in a list rather than joined.
 MAX_LISTED_BYTES = 8 << 10
@@ -84,6 +85,32 @@ class OneHotEncoder:
         return frame.withColumns(places).selectExpr(*map(quoted, kept), *indicators.values()).toDF(*kept, *indicators)
 
 
+@dataclass(frozen=True)
+class SparseOneHotEncoder:
+    """Replaces each encoded column by `<column>_hot`, the number of its one indicator that holds 1.
+
+    That is null for a dropped or unseen category. `indicators` is a distributed table with each
+    one's `number`, `name`, source `column_name` and `category`, so there may be any number of them.
+    """
+
+    indicators: DataFrame
+    _numbers: LabelEncoder
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        names = [f"{name}{HOT_SUFFIX}" if name in self._numbers.tables else name for name in frame.columns]
+        return self._numbers.transform(frame).toDF(*names)
+
+
+def label_encoder_of(classes: DataFrame, columns: Sequence[str]) -> LabelEncoder:
+    """The encoder of these columns whose `classes` are given as `column_name`, `class_value` and `code`."""
+
+    def code_table(name: str) -> Measured:
+        own = classes.where(F.col("column_name") == name)
+        return measured(own.selectExpr("class_value as _class_text", "code as _class_code"))
+
+    return LabelEncoder(classes.sparkSession, {}, for_each(classes.sparkSession, columns, code_table))
+
+
 def fit_label_encoder(frame: DataFrame, columns: Sequence[str]) -> LabelEncoder:
     """Number each column's classes from 0. The table is scanned once for all columns."""
     spark, classes = frame.sparkSession, checkpointed(_distinct_classes(frame, columns))
@@ -108,18 +135,18 @@ def fit_onehot_encoder(
 
     `drop` leaves out the first category of every column (`first`) or of those with exactly two
     (`if_binary`). Categories become part of the schema, so more than `max_columns` are refused.
+    `fit_sparse_onehot_encoder` has no such limit.
     """
-    if drop not in DROP_RULES:
-        raise ValueError(f"drop must be one of {DROP_RULES}, not {drop!r}")
+    _check_drop_rule(drop)
     classes = _distinct_classes(frame, columns).limit(max_columns + 1).collect()
     if len(classes) > max_columns:
-        raise ValueError(f"columns {list(columns)} have more than {max_columns} categories; use the label encoder")
+        raise ValueError(f"columns {list(columns)} have more than {max_columns} categories; encode them as sparse")
 
     categories = {name: [] for name in columns}
     for index, text in sorted(classes, key=lambda row: (row["_class_text"] == MISSING_CLASS, row["_class_text"])):
         categories[columns[index]].append(text)
     for name, texts in categories.items():
-        if drop == "first" or (drop == "if_binary" and len(texts) == 2):
+        if _drops_first(drop, len(texts)):
             categories[name] = texts[1:]
 
     encoder = OneHotEncoder(categories)
@@ -131,6 +158,38 @@ def fit_onehot_encoder(
     return encoder
 
 
+def fit_sparse_onehot_encoder(frame: DataFrame, columns: Sequence[str], drop: str | None = None) -> SparseOneHotEncoder:
+    """Number the indicators of `fit_onehot_encoder` from 0, in its order, without gathering them anywhere."""
+    _check_drop_rule(drop)
+    if clashes := [f"{name}{HOT_SUFFIX}" for name in columns if f"{name}{HOT_SUFFIX}" in frame.columns]:
+        raise ValueError(f"one-hot encoding would give several columns the names {clashes}")
+    classes = checkpointed(_distinct_classes(frame, columns))
+    order = [F.col("column_no"), F.col("_class_text") == MISSING_CLASS, F.col("_class_text")]
+    if drop:
+        firsts = classes.groupBy("column_no").agg(F.count("*"), F.min(F.struct(*order))).collect()
+        for index, n_classes, first in firsts:
+            if _drops_first(drop, n_classes):
+                classes = classes.where(f"column_no != {index} or _class_text != {literal_sql(first['_class_text'])}")
+    indicators = numbered(classes, order, "number").selectExpr(
+        "number",
+        f"{array_sql(columns, 'string')}[column_no] as column_name",
+        "_class_text as category",
+        "concat(column_name, '_', category) as name",
+    )
+    numbers = indicators.selectExpr("column_name", "category as class_value", "number as code")
+    listed = indicators.select("number", "name", "column_name", "category")
+    return SparseOneHotEncoder(listed, label_encoder_of(numbers, columns))
+
+
+def _check_drop_rule(drop: object) -> None:
+    if drop not in DROP_RULES:
+        raise ValueError(f"drop must be one of {DROP_RULES}, not {drop!r}")
+
+
+def _drops_first(drop: str | None, n_categories: int) -> bool:
+    return drop == "first" or (drop == "if_binary" and n_categories == 2)
+
+
 def _class_sql(frame: DataFrame, name: str) -> str:
     return f"coalesce(string({present_sql(frame, name)}), '{MISSING_CLASS}')"
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from partyframe.functions.columns import literal_sql, require_columns, require_numeric
 from partyframe.functions.numbers import number_sql, present_sql
-from partyframe.operators.fitted import ColumnRules, column_figures
+from partyframe.operators.fitted import ColumnRules, Figures, column_figures
 from partyframe.plans.quantiles import quantile_points
 
 FILL_STRATEGIES = ("mean", "median", "mode", "constant")
@@ -26,17 +26,21 @@ def fit_filler(frame: DataFrame, columns: Sequence[str], strategy: str = "mean",
     if strategy not in FILL_STRATEGIES:
         raise ValueError(f"strategy must be one of {FILL_STRATEGIES}, not {strategy!r}")
     require_columns(frame, columns)
-    if strategy in ("mean", "median"):
-        centres = _means(frame, columns) if strategy == "mean" else _medians(frame, columns)
-        rules = {name: F.expr(f"coalesce({number_sql(name)}, {literal_sql(centres[name])})") for name in columns}
-    else:
-        fills = _modes(frame, columns) if strategy == "mode" else _constants(frame, columns, fill_value)
-        rules = {name: F.coalesce(F.expr(present_sql(frame, name)), fills[name]) for name in columns}
-    return ColumnRules(rules)
+    if strategy == "mean":
+        return mean_filler_of(column_figures(frame, columns))
+    if strategy == "median":
+        return _number_filler(_medians(frame, columns))
+    fills = _modes(frame, columns) if strategy == "mode" else _constants(frame, columns, fill_value)
+    return ColumnRules({name: F.coalesce(F.expr(present_sql(frame, name)), fills[name]) for name in columns})
 
 
-def _means(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    return {name: figures.mean for name, figures in column_figures(frame, columns).items()}
+def mean_filler_of(fitted: Mapping[str, Figures]) -> ColumnRules:
+    """The filler by the mean for columns with these figures."""
+    return _number_filler({name: figures.mean for name, figures in fitted.items()})
+
+
+def _number_filler(fills: Mapping[str, float | None]) -> ColumnRules:
+    return ColumnRules({name: F.expr(f"coalesce({number_sql(name)}, {literal_sql(fills[name])})") for name in fills})
 
 
 def _medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.functions.columns import literal_sql
 from partyframe.functions.numbers import number_sql
-from partyframe.operators.fitted import ColumnRules, column_figures
+from partyframe.operators.fitted import ColumnRules, Figures, column_figures
 
 
 def fit_standard_scaler(
     frame: DataFrame, columns: Sequence[str], with_mean: bool = True, with_std: bool = True
 ) -> ColumnRules:
     """Subtract each column's mean and divide by its population deviation, or by 1 if it is constant."""
+    return standard_scaler_of(column_figures(frame, columns), with_mean, with_std)
+
+
+def standard_scaler_of(fitted: Mapping[str, Figures], with_mean: bool = True, with_std: bool = True) -> ColumnRules:
+    """The standard scaler for columns with these figures. One that had no values becomes null."""
     rules = {}
-    for name, figures in column_figures(frame, columns).items():
-        centre = figures.mean if with_mean and figures.mean else 0.0
+    for name, figures in fitted.items():
+        centre = figures.mean if with_mean or figures.mean is None else 0.0
         spread = figures.deviation if with_std and figures.deviation else 1.0
         rules[name] = F.expr(f"({number_sql(name)} - {literal_sql(centre)}) / {literal_sql(spread)}")
     return ColumnRules(rules)
@@ -27,12 +32,18 @@ def fit_standard_scaler(
 
 def fit_minmax_scaler(frame: DataFrame, columns: Sequence[str], feature_range: Sequence[float] = (0, 1)) -> ColumnRules:
     """Map each column's least and greatest value to the ends of the range, a constant to its start."""
+    ends = _checked_range(feature_range)
+    return minmax_scaler_of(column_figures(frame, columns), ends)
+
+
+def minmax_scaler_of(fitted: Mapping[str, Figures], feature_range: Sequence[float] = (0, 1)) -> ColumnRules:
+    """The min-max scaler for columns with these figures. It does not clip. One that had no values becomes null."""
     start, end = map(literal_sql, _checked_range(feature_range))
     rules = {}
-    for name, figures in column_figures(frame, columns).items():
+    for name, figures in fitted.items():
         # Halving first keeps the differences finite for values near the largest double.
-        half_low, half_high = (figures.low or 0) / 2, (figures.high or 0) / 2
-        share = f"({number_sql(name)} / 2 - {literal_sql(half_low)}) / {literal_sql(half_high - half_low or 0.5)}"
+        half_span = (figures.high or 0) / 2 - (figures.low or 0) / 2
+        share = f"({number_sql(name)} / 2 - double({literal_sql(figures.low)}) / 2) / {literal_sql(half_span or 0.5)}"
         rules[name] = F.expr(f"if({share} = 1, {end}, {start} + {share} * ({end} - {start}))")
     return ColumnRules(rules)
 

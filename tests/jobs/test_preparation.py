@@ -1,5 +1,6 @@
 import pytest
 
+from partyframe.jobs import catalog
 from partyframe.jobs.catalog import run_job
 from tests.support import read_csv_folder, write_csv_file
 
@@ -81,3 +82,30 @@ def test_indicators_that_differ_in_case_can_feed_the_next_job(run, outputs):
     run("minmax_scaler", input_data=outputs("encoded"), columns=["city_rome"], feature_range=[5, 7])
     pairs = {(row["city_Rome"], row["city_rome"]) for row in read_csv_folder(outputs("out")["bank"])}
     assert pairs == {("1.0", "5.0"), ("0.0", "7.0"), ("0.0", "5.0")}
+
+
+def test_categories_that_look_like_numbers_stay_apart(run, outputs, tmp_path):
+    seats = ["001", "01", "1", "1.0", "10000000000000000001", "10000000000000000002", "1D", "1F"]
+    bank = {"bank": write_csv_file(tmp_path / "seats.csv", ["seat", "digits"], zip(seats, [*seats[:6], "NA", ""]))}
+    files = {"input_data": bank, "output_data": {"bank": outputs("out")["bank"]}, "columns": ["seat", "digits"]}
+    run("label_encoder", **files)
+    assert [row["seat"] + row["digits"] for row in read_csv_folder(outputs("out")["bank"])][-3:] == ["55", "66", "76"]
+    assert run("onehot_encoder", **files)["new_columns"]["digits"] == [f"digits_{text}" for text in [*seats[:6], "nan"]]
+
+
+def test_sparse_indicators_have_no_limit_and_each_party_learns_only_its_own(run, outputs):
+    sparse = {"sparse": True, "indicator_output": outputs("names"), "max_columns": 2, "drop": "first"}
+    assert run("onehot_encoder", columns=["city", "note"], **sparse)["n_indicators"] == 2 + 59
+    names = {(row["number"], row["name"]) for row in read_csv_folder(outputs("names")["bank"])}
+    assert names == {("0", "city_rome"), ("1", "city_nan")}
+    hot = {row["id"]: row["city_hot"] for row in read_csv_folder(outputs("out")["bank"])}
+    assert [hot[key] for key in ("021", "022", "023")] == ["", "0", "1"]
+
+
+def test_a_job_leaves_the_callers_session_alone(spark, monkeypatch):
+    def probe(session, _):
+        names = ("spark.sql.caseSensitive", "spark.sql.session.timeZone")
+        return [own.conf.get(name) for own in (session, spark) for name in names]
+
+    monkeypatch.setitem(catalog.JOBS, "probe", probe)
+    assert run_job(spark, {"task_type": "probe"}) == ["true", "America/St_Johns", "false", "America/St_Johns"]
