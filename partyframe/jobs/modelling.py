@@ -1,8 +1,9 @@
 """Jobs that train models and predict with them.
 
 Training needs `train_data`, `features`, `label`, `label_party` and `model_output`, and takes
-`params`. Every party in `model_output` gets a full copy of the model. With `test_data`, the new
-model also predicts, into the `prediction_output` of the `prediction_receiver`.
+`params`, whose entries may also stand beside it. Every party in `model_output` gets a full copy of
+the model. With `test_data`, the new model also predicts, into the `prediction_output` of the
+`prediction_receiver`.
 
 Predicting needs a saved model, `predict_data` and `output_path`. Only the `receiver_party` gets a
 file, with the keys and any `keep_columns` of its own, and the result tells nothing about the
@@ -14,7 +15,7 @@ A saved model is named by `model_path`, with a path per party, or by `model_regi
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,7 +25,7 @@ from partyframe.jobs.config import JobConfig
 from partyframe.jobs.tables import deliver_tables, identifying_columns, output_format, read_joint_table
 from partyframe.models.boosting import BoostingParams, train_trees
 from partyframe.models.linear import LinearModel
-from partyframe.models.objectives import prediction_columns
+from partyframe.models.objectives import TrainingParams, prediction_columns
 from partyframe.models.registry import registered_model
 from partyframe.models.regression import RegressionParams, train_regression
 from partyframe.models.store import Model, SavedModel, TreeJournal, load_model, save_model
@@ -45,7 +46,7 @@ _TRAINING_ORIGIN = ("train_data", "keys", "row_order", "features", "label", "mod
 
 def run_regression_training(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     """Train a logistic or linear regression; `RegressionParams` lists the `params`."""
-    params = RegressionParams.from_mapping(config.mapping("params"))
+    params = _training_params(config, RegressionParams)
 
     def train(joint: JointTable, features: list[str], label: str) -> tuple[Model, dict[str, Any]]:
         trained = train_regression(joint.frame, features, label, params, joint.keys)
@@ -61,7 +62,7 @@ def run_tree_training(spark: SparkSession, config: JobConfig) -> dict[str, Any]:
     If the request names a saved model, that one is extended. With a `progress_path`, every finished
     tree is saved there, and running the same request again goes on after the last of them.
     """
-    params = BoostingParams.from_mapping(config.mapping("params"))
+    params = _training_params(config, BoostingParams)
     base = _saved_model(spark, config, TreeModel.model_type).model if _model_sources(config) else None
 
     def train(joint: JointTable, features: list[str], label: str) -> tuple[Model, dict[str, Any]]:
@@ -119,6 +120,14 @@ class _Predictions:
         }
 
 
+def _training_params[T: TrainingParams](config: JobConfig, kind: type[T]) -> T:
+    nested = config.mapping("params")
+    beside = {field.name: config.required(field.name) for field in fields(kind) if config.has(field.name)}
+    if conflicts := [name for name, value in beside.items() if nested.get(name, value) != value]:
+        raise ValueError(f"{conflicts} have one value in params and another beside it")
+    return kind.from_mapping({**beside, **nested})
+
+
 def _run_training(spark: SparkSession, config: JobConfig, train: Trainer, params: dict[str, Any]) -> dict[str, Any]:
     inputs, features, label = config.paths("train_data"), config.names("features"), config.text("label")
     label_party, outputs = config.text("label_party"), config.paths("model_output")
@@ -139,7 +148,9 @@ def _run_training(spark: SparkSession, config: JobConfig, train: Trainer, params
             save_model(spark, saved, draft)
         predicted = tests.deliver(model, delivery) if tests else {}
     result = {"model_paths": outputs, "parties": list(inputs), "features": features, "label": label}
-    return result | {"training_metrics": metrics} | predicted | _IN_THE_CLEAR
+    scored = predicted["output_path"][predicted["receiver_party"]] if predicted else None
+    outcome = {"model_saved": True, "training_metrics": metrics, "prediction_output": scored}
+    return result | outcome | predicted | _IN_THE_CLEAR
 
 
 def _run_prediction(spark: SparkSession, config: JobConfig, model_type: str) -> dict[str, Any]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import socket
 import threading
 import time
@@ -49,11 +50,14 @@ def check_storage(spark: SparkSession) -> None:
 
 @dataclass(frozen=True)
 class RequestRunner:
-    """Runs requests on one session. `publish` can send status messages elsewhere than to `events`."""
+    """Runs requests on one session. `publish` can send status messages elsewhere than to `events`.
+
+    A job may take any time, unless a `time_limit` in seconds is given.
+    """
 
     spark: SparkSession
     folder: str
-    time_limit: float = 3600
+    time_limit: float = math.inf
     retry_delay: float = 60
     publish: Callable[[dict[str, Any]], None] | None = None
     cluster_check: Callable[[SparkSession], None] = check_cluster

@@ -42,9 +42,10 @@ class RegressionParams(TrainingParams):
     By default an epoch is one update over all rows. There are two ways to update more often:
 
     - `batches` splits the rows into so many parts. The whole cluster works on one after the other.
-    - `batch_size` updates after so many rows, which is too few to share out. The rows are dealt
-      into shards of some thousands; all shards descend at the same time, and their weights are
-      averaged after each epoch (McDonald, Hall and Mann 2010).
+    - `batch_size` updates after so many rows of a shard, whatever that number is. The rows are dealt
+      into shards of about `shard_rows`, by default 2 MB of values. All shards descend at the same
+      time, and their weights are averaged after each epoch (McDonald, Hall and Mann 2010). An epoch
+      is always one pass. A batch ends with its shard, so raise `shard_rows` for very large batches.
 
     The `newton` solver ignores these, `epochs` and `learning_rate`. It runs until no component of
     the gradient exceeds `tolerance`, and needs the exact sigmoid.
@@ -53,6 +54,7 @@ class RegressionParams(TrainingParams):
     epochs: int = 5
     learning_rate: float = 0.3
     batch_size: int | None = None
+    shard_rows: int | None = None
     batches: int | None = None
     sig_type: str = DEFAULT_SIGMOID
     reg_type: str = "logistic"
@@ -63,7 +65,7 @@ class RegressionParams(TrainingParams):
 
     def __post_init__(self) -> None:
         self._require_count("epochs")
-        for name in ("batch_size", "batches"):
+        for name in ("batch_size", "shard_rows", "batches"):
             if getattr(self, name) is not None:
                 self._require_count(name)
         self._require_number("learning_rate", "above 0", lambda value: value > 0)
@@ -150,13 +152,11 @@ def _by_batches(rows: DataFrame, point: np.ndarray, params: RegressionParams, ba
 def _by_shards(rows: DataFrame, point: np.ndarray, params: RegressionParams) -> _Fit:
     """Descent in small batches with one pass per epoch. Each shard is one block, in the order of its draws."""
     with cached(rows):
-        n_rows, shard_size = _checked_count(rows.count()), max(rows_per_block(len(rows.columns)) // 2, 1)
-        if params.batch_size > shard_size:
-            return _by_batches(rows, point, params, math.ceil(n_rows / params.batch_size))
-
+        n_rows = _checked_count(rows.count())
+        shard_size = params.shard_rows or max(rows_per_block(len(rows.columns)) // 2, 1)
         dealt = rows.selectExpr("*", f"pmod(draw, {math.ceil(n_rows / shard_size)}) as {GROUP}").repartition(GROUP)
         ordered = dealt.sortWithinPartitions(GROUP, "draw", *rows.columns[:-1]).drop("draw")
-        with cached_blocks(pack(ordered, _as_matrix)) as blocks:
+        with cached_blocks(pack(ordered, _as_matrix, whole_groups=True)) as blocks:
             for _ in range(params.epochs):
                 point = blocks.sum(partial(_shard_epoch, point=point, params=params), point.shape) / n_rows
             return _Fit(point, n_rows, blocks.sum(partial(_loss_sum, point=point, params=params), ()) / n_rows)

@@ -35,15 +35,16 @@ def rows_per_block(width: int) -> int:
     return max(VALUES_PER_BLOCK // width, 1)
 
 
-def pack(frame: DataFrame, convert: Callable[..., Sequence[np.ndarray]]) -> DataFrame:
+def pack(frame: DataFrame, convert: Callable[..., Sequence[np.ndarray]], whole_groups: bool = False) -> DataFrame:
     """Checkpoint a table as blocks, each holding the arrays that `convert` makes of its columns.
 
     The last column is `GROUP`, a whole number of which a block holds only one value. The rows of
     each partition should be sorted by it. `convert` gets the other columns, with NaN for null.
+    With `whole_groups`, each group is one block, so the caller must bound their size.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _filled_blocks(batches):
+        for rows in _filled_blocks(batches, whole_groups):
             *columns, groups = (values.to_numpy() for values in rows.columns)
             yield _encoded(groups[0], len(rows), convert(*columns))
 
@@ -88,13 +89,13 @@ def cached_blocks(packed: DataFrame) -> Iterator[Blocks]:
         yield Blocks(packed, packed.rdd.getNumPartitions())
 
 
-def _filled_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _filled_blocks(batches: Iterable[pa.RecordBatch], whole_groups: bool) -> Iterator[pa.Table]:
     """Gather rows until their group changes or a block is full."""
     pieces, room = [], 0
     for batch in filter(len, batches):
         changes = np.flatnonzero(np.diff(batch[GROUP].to_numpy())) + 1
         for start, end in pairwise([0, *changes, len(batch)]):
-            if pieces and (room <= 0 or pieces[0][GROUP][0] != batch[GROUP][start]):
+            if pieces and ((room <= 0 and not whole_groups) or pieces[0][GROUP][0] != batch[GROUP][start]):
                 yield pa.Table.from_batches(pieces)
                 pieces = []
             room = (room if pieces else rows_per_block(batch.num_columns)) - (end - start)

@@ -106,3 +106,11 @@ def test_a_faulty_prediction_request_is_refused(spark, training, prediction, out
     for message, fault in faults.items():
         with pytest.raises(ValueError, match=message):
             run_job(spark, prediction("ss_lr") | fault)
+
+
+def test_training_settings_beside_params_are_honoured_unless_they_conflict(spark, training):
+    result = run_job(spark, training("ss_lr") | {"learning_rate": 0.1, "epochs": 8})
+    assert result["params"].items() >= {"learning_rate": 0.1, "epochs": 8}.items()
+    assert result["model_saved"] is True and result["prediction_output"] is None
+    with pytest.raises(ValueError, match="max_depth"):
+        run_job(spark, training("ss_xgb") | {"max_depth": 4})

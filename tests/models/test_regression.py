@@ -1,8 +1,12 @@
+import math
+
 import numpy as np
 import pytest
 
+from partyframe.functions.columns import quoted
+from partyframe.functions.numbers import all_present
 from partyframe.models.linear import LinearModel
-from partyframe.models.objectives import NothingToLearn
+from partyframe.models.objectives import NothingToLearn, draw_sql
 from partyframe.models.regression import RegressionParams, train_regression
 from partyframe.plans import blocks
 from tests.brute_force import clipped_line, descend, log_loss, logistic
@@ -49,9 +53,11 @@ def test_linear_descent_equals_numpy(sample, complete, batches):
     assert trained.final_loss == pytest.approx(np.mean((inputs @ weights + bias - amounts) ** 2))
 
 
-@pytest.mark.parametrize("params", [{"batches": 8}, {"batch_size": 32}, {"batch_size": 130}], ids=str)
+@pytest.mark.parametrize(
+    "params", [{"batches": 8}, {"batch_size": 32}, {"batch_size": 130, "shard_rows": 1000}], ids=str
+)
 def test_batches_come_near_the_optimum_whatever_the_partitioning(sample, complete, monkeypatch, params):
-    # Shards now hold about 125 rows, so batches of 130 are shared out and batches of 32 are not.
+    # Unless told otherwise, shards now hold about 125 rows.
     monkeypatch.setattr(blocks, "VALUES_PER_BLOCK", 1250)
     optimum = descend(*complete[:2], epochs=500)
     found, again = (coefficients(sample.frame.repartition(partitions), **params) for partitions in (1, 5))
@@ -59,6 +65,28 @@ def test_batches_come_near_the_optimum_whatever_the_partitioning(sample, complet
     assert abs(found - optimum).max() < 0.2 < abs(descend(*complete[:2]) - optimum).max()
 
 
+@pytest.mark.parametrize("batch_size", [16, 125, 126, 400])
+def test_batch_size_means_the_same_below_and_above_the_size_of_a_shard(sample, monkeypatch, batch_size):
+    monkeypatch.setattr(blocks, "VALUES_PER_BLOCK", 1250)
+    draw = draw_sql(["id"], FEATURES, "label")
+    usable = sample.frame.where(all_present(FEATURES)).where("label in (0, 1)")
+    rows = sorted(usable.selectExpr(draw, *map(quoted, FEATURES), "label").collect())
+    n_shards = math.ceil(len(rows) / 125)
+    shards = [np.array([row[1:] for row in rows if row[0] % n_shards == shard]) for shard in range(n_shards)]
+
+    def after_shard(point, shard):
+        for batch in np.split(shard, range(batch_size, len(shard), batch_size)):
+            inputs = np.column_stack([batch[:, :-1], np.ones(len(batch))])
+            gradient = (clipped_line(inputs @ point) - batch[:, -1]) @ inputs / min(batch_size, len(shard))
+            point = point - 0.3 * (gradient + np.append(PULLS["l2"](point[:-1]), 0))
+        return point
+
+    expected = np.zeros(4)
+    for _ in range(2):
+        expected = sum(len(shard) * after_shard(expected, shard) for shard in shards) / len(rows)
+    assert n_shards > 3 and coefficients(sample.frame, batch_size=batch_size, epochs=2) == pytest.approx(expected)
+
+
 def test_a_batch_larger_than_the_table_is_the_whole_table(sample, complete):
     assert coefficients(sample.frame, batch_size=5000) == pytest.approx(descend(*complete[:2]))
 
