@@ -5,34 +5,34 @@ nulls and repeats. Rows that share a name form one node. Cycles and unknown name
 
 Most graphs are tiny but some are deep, and stepping through them by joins would cost several Spark
 jobs per level. So graphs of a checked size are shuffled once and solved inside tasks. Larger ones
-never go to a single task: they are solved by repeated joins, with the same result.
+never go to a single task: they are solved by joins, with the same result. There, runs of nodes with
+a single need are first contracted by pointer doubling, in a logarithmic number of steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
-from functools import partial, reduce
-from itertools import batched, groupby
-from operator import itemgetter
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from partyframe.plans import small_graphs
 from partyframe.plans.joins import Measured, dimension_join, lookup_join, measured
 from partyframe.plans.storage import checkpointed
 
 # Graphs with at most this many rows and edges are solved inside a task, in at most about 100 MB.
-SMALL_GRAPH_SIZE = 50_000
+# Levels take some bytes per edge, but ancestors a bit for each pair of nodes.
+MAX_LEVELLED_IN_TASK = 1_000_000
+MAX_TRACED_IN_TASK = 50_000
 
 _NODE = ["graph", "node"]
 _NEED = ["graph", "need"]
 _LEVELS_SCHEMA = "graph string, node string, level int, width long"
-_ROWS_PER_BATCH = 10_000
+_MAX_UNION_BRANCHES = 16
+_WORDS_PER_PAGE = 64
 
 
 def node_levels(rows: DataFrame) -> DataFrame:
@@ -41,99 +41,148 @@ def node_levels(rows: DataFrame) -> DataFrame:
     `width` counts the graph's nodes on that level. Both are null for a node that lies on or behind
     a cycle or an unknown name.
     """
-    small, large = _split_by_size(rows.select("graph", "node", "needs"))
-    levels = _for_each_graph(small, small_graphs.levels, _LEVELS_SCHEMA)
+    small, large = _split_by_size(rows.select("graph", "node", "needs"), MAX_LEVELLED_IN_TASK)
+    levels = _in_tasks(_links(small), small_graphs.levels, _LEVELS_SCHEMA)
     return levels if large is None else levels.union(_levels_by_joins(large))
 
 
 def marked_ancestors(rows: DataFrame) -> DataFrame:
     """For each `asked` row that has any: its `id` and how many distinct `marked` rows are `ancestors`."""
-    small, large = _split_by_size(rows.select("graph", "node", "needs", "id", "marked", "asked"))
-    counts = _for_each_graph(small, small_graphs.ancestor_counts, "id string, ancestors long")
+    small, large = _split_by_size(rows.select("graph", "node", "needs", "id", "marked", "asked"), MAX_TRACED_IN_TASK)
+    counts = _in_tasks(small, small_graphs.ancestor_counts, "id string, ancestors long")
     return counts if large is None else counts.union(_ancestors_by_joins(large))
 
 
-def _split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _split_by_size(rows: DataFrame, max_size: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the small graphs, and those of the large ones if there are any."""
     sizes = rows.groupBy("graph").agg(F.expr("sum(size(needs) + 1) as size"))
-    large = measured(sizes.where(f"size > {SMALL_GRAPH_SIZE}").select("graph"))
+    large = measured(sizes.where(f"size > {max_size}").select("graph"))
     if not large.n_rows:
         return rows, None
     large_rows = checkpointed(dimension_join(rows, large, ["graph"], "left_semi"))
     return dimension_join(rows, large, ["graph"], "left_anti"), large_rows
 
 
-def _for_each_graph(rows: DataFrame, solve: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition's graphs through `solve`, holding one graph in memory at a time."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def _in_tasks(rows: DataFrame, solve: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Stream each partition through `solve`, in batches of whole graphs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        results = (result for _, graph in groupby(records, itemgetter("graph")) for result in solve(list(graph)))
-        for chunk in batched(results, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), arrow_schema)
+        pending = []
+        for batch in filter(len, batches):
+            if last_start := batch["graph"].dictionary_encode("encode").indices.to_numpy().argmax():
+                yield solve(pa.concat_batches([*pending, batch[:last_start]]))
+                pending = []
+            pending.append(batch[last_start:])
+        if pending:
+            yield solve(pa.concat_batches(pending))
 
     return rows.repartition("graph").sortWithinPartitions("graph").mapInArrow(run, schema)
 
 
+def _links(rows: DataFrame) -> DataFrame:
+    """A `node` lies at least `steps` above each `need`, or above 0 where that is null."""
+    return rows.selectExpr(*_NODE, "explode_outer(needs) as need").selectExpr("*", "int(need is not null) as steps")
+
+
+def _as_needs(table: Measured, *names: str) -> Measured:
+    """A table that has a row per node, with new `names` for its other columns, to be joined to needs."""
+    return replace(table, frame=table.frame.toDF(*_NEED, *names))
+
+
+def _shortcut(links: DataFrame, runs: Measured) -> DataFrame:
+    """The links, with each need that has a link in `runs` replaced by the need of that."""
+    joined = dimension_join(links, _as_needs(runs, "further", "more"), _NEED, "left")
+    return joined.selectExpr(*_NODE, "coalesce(further, need) as need", "steps + coalesce(more, 0) as steps")
+
+
+def _contracted(single_links: DataFrame) -> Measured:
+    """Given the only link of some nodes, a link from each to the first node behind it that has none.
+
+    The reach of the links doubles in each step. A link that ends in a cycle of them stays inside it.
+    """
+    runs, reach = measured(single_links), 1
+    while reach < runs.n_rows and not runs.frame.where(f"steps = {reach}").isEmpty():
+        runs, reach = measured(_shortcut(runs.frame, runs)), 2 * reach
+    return runs
+
+
 def _levels_by_joins(rows: DataFrame) -> DataFrame:
-    """Peel off the nodes without unmet needs, one level per step, until the rest is small or stuck."""
-    # Each node keeps one link with a null need, so that it is still there when its needs are met.
-    links = rows.selectExpr(*_NODE, "explode(array_append(needs, null)) as need")
-    peeled = []
-    while True:
-        unmet = links.groupBy(*_NODE).agg(F.count("need").alias("unmet"))
-        ready = measured(unmet.where("unmet = 0").select(*_NODE))
-        peeled.append(ready.frame.withColumn("level", F.lit(len(peeled))))
-        if not ready.n_rows:
-            rest = unmet.selectExpr(*_NODE, "int(null) as level", "bigint(null) as width")
-            break
-        # A link is done with once its need is ready or, if it has none, once its own node is.
-        awaiting = links.selectExpr("graph", "node as owner", "need", "coalesce(need, node) as node")
-        left = measured(dimension_join(awaiting, ready, _NODE, "left_anti").selectExpr("graph", "owner node", "need"))
-        links = left.frame
-        if left.n_rows <= SMALL_GRAPH_SIZE:
-            remainder = links.selectExpr(*_NODE, "array_compact(array(need)) as needs")
-            rest = _for_each_graph(remainder, partial(small_graphs.levels, first_level=len(peeled)), _LEVELS_SCHEMA)
-            break
-
-    nodes = reduce(DataFrame.union, peeled)
+    needs = _links(rows).groupBy(*_NODE).agg(F.min("need").alias("need"), F.max("need").alias("last_need"))
+    runs = _contracted(needs.where("need = last_need").selectExpr(*_NODE, "need", "1 as steps"))
+    junctions = measured(_peeled(_shortcut(dimension_join(_links(rows), runs, _NODE, "left_anti"), runs)))
+    on_runs = dimension_join(runs.frame, _as_needs(junctions, "level"), _NEED, "left")
+    nodes = junctions.frame.union(on_runs.selectExpr(*_NODE, "level + steps"))
     widths = measured(nodes.groupBy("graph", "level").agg(F.count("*").alias("width")))
-    return dimension_join(nodes, widths, ["graph", "level"], "inner").select(*rest.columns).union(rest)
+    return dimension_join(nodes, widths, ["graph", "level"], "left").select(*_NODE, "level", "width")
 
 
-def _ancestors_by_joins(rows: DataFrame) -> DataFrame:
-    """Count what each asked row inherits from its needs. Rows with the same needs share one answer."""
-    asked = rows.where("asked").selectExpr("*", "sha2(to_json(struct(graph, sort_array(needs))), 256) as question")
-    links = asked.selectExpr("question", "graph", "explode(needs) as need").distinct()
-    words = _inherited(links, _mark_sets(rows)).groupBy("question", "word").agg(F.bit_or("bits").alias("bits"))
-    answers = measured(words.groupBy("question").agg(F.sum(F.bit_count("bits")).alias("ancestors")))
-    return dimension_join(asked.select("id", "question"), answers, ["question"], "inner").select("id", "ancestors")
+def _peeled(all_links: DataFrame) -> DataFrame:
+    """Each node's `level`. Nodes without unmet needs are peeled off until the rest is small or stuck."""
+    links, peeled = measured(all_links), []
+    while links.n_rows > MAX_LEVELLED_IN_TASK:
+        nodes = links.frame.groupBy(*_NODE).agg(F.expr("if(count(need) = 0, max(steps), null) as level"))
+        ready = measured(nodes.where("level is not null"))
+        if not ready.n_rows:
+            return reduce(DataFrame.union, peeled, nodes)
+        peeled.append(ready.frame)
+        if len(peeled) > _MAX_UNION_BRANCHES:
+            peeled = [checkpointed(reduce(DataFrame.union, peeled).hint("rebalance"))]
+        waiting = dimension_join(links.frame, ready, _NODE, "left_anti")
+        met = dimension_join(waiting, _as_needs(ready, "level"), _NEED, "left")
+        links = measured(met.selectExpr(*_NODE, "if(level is null, need, null) need", "steps + nvl(level, 0) steps"))
+    return reduce(DataFrame.union, peeled, _in_tasks(links.frame, small_graphs.levels, _LEVELS_SCHEMA).drop("width"))
 
 
-def _mark_sets(rows: DataFrame) -> Measured:
+def _ancestors_by_joins(rows: DataFrame) -> DataFrame:
+    """Count what each asked row inherits from its needs.
+
+    Rows with the same needs get one common node for them. A node without a mark and with a single
+    need has the ancestors of that and is bypassed, so equal sets of ancestors are stored once.
+    """
+    named = rows.selectExpr(
+        "* except (node, needs)",
+        "concat('task ', node) as node",
+        "transform(needs, name -> concat('task ', name)) as needs",
+        "if(size(needs) = 0, null, sha2(to_json(sort_array(needs)), 256)) as common",
+    )
+    to_common = named.where("common is not null").selectExpr(*_NODE, "common as need")
+    links = checkpointed(to_common.union(named.selectExpr("graph", "common", "explode(needs)")).distinct())
+    marks = checkpointed(named.where("marked").select(*_NODE, F.monotonically_increasing_id().alias("mark")))
+    single = links.groupBy(*_NODE).agg(F.min("need").alias("need"), F.expr("int(count(*)) as steps")).where("steps = 1")
+    runs = _contracted(single.join(marks.select(*_NODE).distinct(), _NODE, "left_anti"))
+    edges = _shortcut(dimension_join(links, runs, _NODE, "left_anti").withColumn("steps", F.lit(1)), runs)
+
+    sets = _mark_sets(checkpointed(edges.drop("steps").distinct()), marks)
+    sizes = measured(sets.groupBy(*_NODE).agg(F.sum(F.bit_count("bits")).alias("ancestors")))
+    asked = _shortcut(named.where("asked").selectExpr("graph", "id as node", "common as need", "0 as steps"), runs)
+    return dimension_join(asked, _as_needs(sizes, "ancestors"), _NEED, "inner").selectExpr("node as id", "ancestors")
+
+
+def _mark_sets(edges: DataFrame, marks: DataFrame) -> DataFrame:
     """Per node, the marked rows among its own and its ancestors, as `bits` for each `word` of 64 rows.
 
-    New bits are passed down the edges until there are none. They only go to nodes that something
-    needs in turn, so a wide last level costs nothing.
+    New bits are passed down the edges until there are none.
     """
-    marks = checkpointed(rows.where("marked").select(*_NODE, F.monotonically_increasing_id().alias("mark")))
     words = marks.groupBy(*_NODE, F.expr("mark div 64 as word"))
     sets = news = measured(words.agg(F.expr("bit_or(shiftleft(1L, int(mark % 64))) as bits")))
-
-    needed = rows.selectExpr("graph", "explode(needs) as node").distinct()
-    inner_rows = lookup_join(rows, needed, _NODE, "left_semi")
-    edges = checkpointed(inner_rows.selectExpr(*_NODE, "explode(needs) as need").distinct())
     while True:
         known = sets.frame.selectExpr(*_NODE, "word", "0L as offered", "bits as known")
         offers = _inherited(edges, news).selectExpr(*_NODE, "word", "bits as offered", "0L as known")
         gains = known.union(offers).groupBy(*_NODE, "word").agg(F.expr("bit_or(offered) & ~bit_or(known) as bits"))
         news = measured(gains.where("bits != 0"))
         if not news.n_rows:
-            return sets
+            return sets.frame
         sets = measured(sets.frame.union(news.frame).groupBy(*_NODE, "word").agg(F.bit_or("bits").alias("bits")))
 
 
-def _inherited(links: DataFrame, sets: Measured) -> DataFrame:
-    """Each link with every `word` of `bits` that its `need` has."""
-    return dimension_join(links, replace(sets, frame=sets.frame.withColumnRenamed("node", "need")), _NEED, "inner")
+def _inherited(edges: DataFrame, sets: Measured) -> DataFrame:
+    """Each edge with every `word` of `bits` that its `need` has."""
+    words = _as_needs(sets, "word", "bits")
+    if words.fits_broadcast:
+        return edges.join(words.as_join_side(), _NEED)
+    # A large set is handed on in pages, so that no task joins all its words to all its dependents.
+    page = F.expr(f"word div {_WORDS_PER_PAGE} as page")
+    pages = words.frame.groupBy(*_NEED, page).agg(F.expr("collect_list(struct(word, bits)) as words"))
+    contents = pages.groupBy(*_NEED).agg(F.collect_list("page").alias("pages"))
+    wanted = lookup_join(edges, contents, _NEED, "inner").selectExpr(*_NEED, "node", "explode(pages) as page")
+    return lookup_join(wanted, pages, [*_NEED, "page"], "inner").selectExpr(*_NODE, "inline(words)")

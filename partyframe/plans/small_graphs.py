@@ -1,61 +1,88 @@
-"""What a task does with a dependency graph that has been checked to be small. See `graphs`."""
+"""What a task does with a batch of whole dependency graphs of a checked size. See `graphs`.
+
+Names become integers first, and all graphs of the batch are then solved together as one.
+"""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from typing import Any
-
-# The rows of one graph, each from column name to value.
-GraphRows = Sequence[Mapping[str, Any]]
-
-
-def levels(rows: GraphRows, first_level: int = 0) -> Iterator[tuple[str, str, int | None, int | None]]:
-    """The graph, name, level and level width of every node (Kahn 1962)."""
-    graph, dependents = rows[0]["graph"], _dependents(rows)
-    unmet_needs = Counter(node for nodes in dependents.values() for node in nodes)
-    ready, level = {row["node"] for row in rows} - set(unmet_needs), first_level
-    while ready:
-        yield from ((graph, node, level, len(ready)) for node in ready)
-        reached = [dependent for node in ready for dependent in dependents[node]]
-        unmet_needs.subtract(reached)
-        ready, level = {node for node in reached if not unmet_needs[node]}, level + 1
-    yield from ((graph, node, None, None) for node, unmet in unmet_needs.items() if unmet)
-
-
-def ancestor_counts(rows: GraphRows) -> Iterator[tuple[str, int]]:
-    """The id of every asked row that has marked ancestors, and their number."""
-    # Each marked row is one bit. A node's bits are those of its own rows and of all its ancestors.
-    dependents, bits = _dependents(rows), defaultdict(int)
-    for place, row in enumerate(row for row in rows if row["marked"]):
-        bits[row["node"]] |= 1 << place
-
-    # In this order one sweep is enough, unless there are cycles.
-    order, before_sweep = _upstream_first(list(bits), dependents), None
-    while bits != before_sweep:
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def levels(links: pa.RecordBatch) -> pa.RecordBatch:
+    """The `graph`, `node`, `level` and level `width` of every node (Kahn 1962).
+
+    A link says that `node` lies at least `steps` above its `need`, or above 0 if that is null.
+    """
+    steps, has_need = links["steps"].to_numpy(), links["need"].is_valid().to_numpy(zero_copy_only=False)
+    graphs, nodes, needs, n_nodes = _numbered(links, links["need"].drop_null(), np.flatnonzero(has_need))
+    level, unmet = np.zeros(n_nodes, np.int32), np.bincount(nodes[has_need], minlength=n_nodes)
+    np.maximum.at(level, nodes[~has_need], steps[~has_need])
+    order, starts = _grouped(needs, n_nodes)
+    needs, dependents, steps = needs[order], nodes[has_need][order], steps[has_need][order]
+
+    known, rows = np.unique(nodes, return_index=True)
+    ready = known[unmet[known] == 0]
+    while len(ready):
+        counts = starts[ready + 1] - starts[ready]
+        edges = np.repeat(starts[ready + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        reached = dependents[edges]
+        np.maximum.at(level, reached, level[needs[edges]] + steps[edges])
+        np.subtract.at(unmet, reached, 1)
+        ready = np.unique(reached[unmet[reached] == 0])
+
+    is_stuck = unmet[known] > 0
+    tiers = np.unique(graphs[rows] << 32 | np.where(is_stuck, 0, level[known] + 1), return_inverse=True)[1]
+    found = links.select(["graph", "node"]).take(rows).append_column("level", pa.array(level[known], mask=is_stuck))
+    return found.append_column("width", pa.array(np.bincount(tiers)[tiers], mask=is_stuck))
+
+
+def ancestor_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The `id` of every asked row that has marked `ancestors`, and their number."""
+    marked, asked = (rows[name].fill_null(False).to_numpy(zero_copy_only=False) for name in ("marked", "asked"))
+    owners = pc.list_parent_indices(rows["needs"]).to_numpy()
+    graphs, nodes, needs, n_nodes = _numbered(rows, rows["needs"].flatten(), owners)
+
+    # Each marked row is one bit in its graph. A node's bits are those of its own rows and all its ancestors.
+    bits, places = np.zeros(n_nodes, object), np.arange(marked.sum()) - np.searchsorted(graphs[marked], graphs[marked])
+    np.bitwise_or.at(bits, nodes[marked], 1 << places.astype(object))
+
+    # Only edges below a mark are visited. In this order one sweep is enough, unless there are cycles.
+    order, starts = _grouped(needs, n_nodes)
+    edges = order[_edges_upstream_first(nodes[marked].tolist(), nodes[owners][order], starts)]
+    before_sweep = None
+    while np.any(bits != before_sweep):
         before_sweep = bits.copy()
-        for node in order:
-            for dependent in dependents[node]:
-                bits[dependent] |= bits[node]
+        for need, dependent in zip(needs[edges].tolist(), nodes[owners[edges]].tolist()):
+            bits[dependent] |= bits[need]
+
+    inherited, questions = np.zeros(len(rows), object), edges[asked[owners[edges]]]
+    np.bitwise_or.at(inherited, owners[questions], bits[needs[questions]])
+    heirs = np.flatnonzero(inherited)
+    counts = np.fromiter(map(int.bit_count, inherited[heirs]), np.int64)
+    return pa.record_batch({"id": rows["id"].take(heirs), "ancestors": counts})
+
 
-    for row in rows:
-        inherited = 0
-        for need in row["needs"] if row["asked"] else ():
-            inherited |= bits[need]
-        if inherited:
-            yield row["id"], inherited.bit_count()
+def _numbered(
+    rows: pa.RecordBatch, needs: pa.Array, owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Numbers for each row's graph and node and for the `needs` of the rows `owners`, and how many nodes there are."""
+    graphs = rows["graph"].dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+    names = pa.concat_arrays([rows["node"], needs]).dictionary_encode("encode").indices.to_numpy()
+    distinct, numbers = np.unique(np.append(graphs, graphs[owners]) << 32 | names, return_inverse=True)
+    return graphs, numbers[: len(rows)], numbers[len(rows) :], len(distinct)
 
 
-def _dependents(rows: GraphRows) -> dict[str, set[str]]:
-    dependents = defaultdict(set)
-    for row in rows:
-        for need in row["needs"]:
-            dependents[need].add(row["node"])
-    return dependents
+def _grouped(needs: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The edges in the order of their needs, and where those of each node start there."""
+    return np.argsort(needs), np.append(0, np.cumsum(np.bincount(needs, minlength=n_nodes)))
 
 
-def _upstream_first(sources: Sequence[str], dependents: Mapping[str, set[str]]) -> list[str]:
-    """The nodes reachable from `sources`, each before its dependents unless they share a cycle.
+def _edges_upstream_first(sources: Sequence[int], dependents: np.ndarray, starts: np.ndarray) -> list[int]:
+    """The edges reachable from `sources`, those into a node before those out of it unless they share a cycle.
 
     This is the reversed finishing order of a depth-first search, with a stack in place of recursion.
     """
@@ -68,5 +95,5 @@ def _upstream_first(sources: Sequence[str], dependents: Mapping[str, set[str]])
             finished.append(node)
         else:
             seen.add(following)
-            path.append((following, iter(dependents[following])))
-    return [node for node in reversed(finished) if node is not None]
+            path.append((following, iter(dependents[starts[following] : starts[following + 1]].tolist())))
+    return [edge for node in reversed(finished[:-1]) for edge in range(starts[node], starts[node + 1])]

@@ -68,7 +68,8 @@ def brute_force_ancestors(rows):
 
 @pytest.fixture(params=[(1000, 1 << 20), (30, 1 << 20), (0, 0)], ids=["in tasks", "mixed", "by shuffled joins"])
 def strategy(request, monkeypatch):
-    monkeypatch.setattr(graphs, "SMALL_GRAPH_SIZE", request.param[0])
+    monkeypatch.setattr(graphs, "MAX_LEVELLED_IN_TASK", request.param[0])
+    monkeypatch.setattr(graphs, "MAX_TRACED_IN_TASK", request.param[0])
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", request.param[1])
 
 
@@ -86,3 +87,34 @@ def test_a_graph_may_be_deeper_than_the_call_stack(spark):
     rows = [Row(str(n), "deep", str(n), [str(n - 1)] if n else [], True, n == 4999) for n in range(5000)]
     assert_rows(graphs.node_levels(table(spark, SCHEMA, rows)), [("deep", str(n), n, 1) for n in range(5000)])
     assert_rows(graphs.marked_ancestors(table(spark, SCHEMA, rows)), [("4999", 4999)])
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The rows of each table that solving by joins stores and measures."""
+    sizes = []
+
+    def measured(frame):
+        sizes.append((stored := joins.measured(frame)).n_rows)
+        return stored
+
+    monkeypatch.setattr(graphs, "measured", measured)
+    monkeypatch.setattr(graphs, "MAX_LEVELLED_IN_TASK", 100)
+    monkeypatch.setattr(graphs, "MAX_TRACED_IN_TASK", 100)
+    return sizes
+
+
+def test_a_long_path_takes_a_logarithmic_number_of_steps(spark, stored_sizes):
+    rows = [Row(str(n), "path", str(n), [str(n - 1)] if n else [], n in (0, 9), n > 59_997) for n in range(60_000)]
+    assert_rows(graphs.node_levels(table(spark, SCHEMA, rows)), [("path", str(n), n, 1) for n in range(60_000)])
+    assert_rows(graphs.marked_ancestors(table(spark, SCHEMA, rows)), [("59998", 2), ("59999", 2)])
+    assert len(stored_sizes) < 50
+
+
+def test_tasks_with_equal_ancestors_share_one_set(spark, stored_sizes):
+    width = range(6400)
+    shape = [*((f"s{n}", []) for n in width), ("hub", [f"s{n}" for n in width]), ("other", [])]
+    shape += [*((f"m{n}", ["hub", "other"]) for n in width), *((f"t{n}", [f"m{n}"]) for n in width)]
+    rows = [Row(node, "wide", node, needs, node[0] == "s", node[0] == "t") for node, needs in shape]
+    assert_rows(graphs.marked_ancestors(table(spark, SCHEMA, rows)), [(f"t{n}", len(width)) for n in width])
+    assert max(stored_sizes) <= 2 * len(rows)
