@@ -1,4 +1,10 @@
-"""Strict reading of JSON that is stored in text columns."""
+"""Strict reading of JSON that is stored in text columns.
+
+Where a value's JSON type matters, it is held as a tagged text: strings, member names among them,
+get a mark after their opening quote before they are parsed. A tagged value thus starts with the
+mark if it was a string, and is JSON otherwise. Unlike Spark's variants, this tolerates objects
+that repeat a name.
+"""
 
 from __future__ import annotations
 
@@ -12,24 +18,43 @@ from pyspark.sql import functions as F
 from partyframe.functions.columns import column, quoted
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# No stored text can imitate this field name.
+# No stored text can imitate these names.
 _END = f"end_{uuid.uuid4().hex[:12]}"
+_HIDDEN_NAN = f'["nan_{uuid.uuid4().hex[:12]}"]'
+_TAG = "'"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+
+
+def once(value: Column) -> Column:
+    """`value` as a generator. Filters cannot pass below one, so it is computed once however often it is tested."""
+    return F.explode(F.array(value))
 
 
 def with_json_object(frame: DataFrame, source: str, target: str, fields: Mapping[str, str]) -> DataFrame:
     """Add `target`: a struct of the top-level `fields` (name to SQL type) of the JSON in `source`.
 
-    The struct is null unless the text is exactly one complete JSON object. A `variant` field is
-    SQL null only where the object lacks it, which tells an absent field from one holding null.
+    The struct is null unless the text is exactly one complete JSON object.
     """
-    # Spark ignores whatever follows the first JSON value. Parsing `[text, end mark]` exposes it.
-    wrapped = F.concat(F.lit("["), column(source), F.lit(f',{{"{_END}":true}}]'))
-    members = ", ".join(f"{quoted(name)}: {kind}" for name, kind in {**fields, _END: "boolean"}.items())
-    parsed = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT)
-    # Filters cannot pass below a generator, so each text is parsed once however often it is tested.
-    pairs = frame.withColumn(target, F.explode(F.array(parsed)))
-    pair = column(target)
-    return pairs.withColumn(target, F.when((F.array_size(pair) == 2) & F.get(pair, 1)[_END], F.get(pair, 0)))
+    members = ", ".join(f"{quoted(name)}: {kind}" for name, kind in {**fields, _END: "string"}.items())
+    return _with_whole_value(frame, column(source), target, f"struct<{members}>")
+
+
+def with_json_members(frame: DataFrame, source: str, target: str) -> DataFrame:
+    """Add `target`: a map from name to tagged value, or null unless `source` is exactly one JSON object."""
+    tagged = F.regexp_replace(column(source), f'"({_STRING_REST})', f'"{_TAG}$1')
+    parsed = _with_whole_value(frame, tagged, target, "map<string, string>")
+    return parsed.withColumn(target, once(_last_by_name(column(target))))
+
+
+def with_nan_hidden(text: Column) -> Column:
+    """JSON text in which each bare `NaN`, as Python writes it, is replaced by an array that is standard JSON."""
+    hidden = F.regexp_replace(text, rf'\G((?:[^"N]++|"{_STRING_REST})*+)NaN', f"$1{_HIDDEN_NAN}")
+    return F.when(text.contains("NaN"), hidden).otherwise(text)
+
+
+def with_nan_as(text: Column, spelling: str) -> Column:
+    """Compact JSON text in which each hidden `NaN` is spelled out."""
+    return F.replace(text, F.lit(_HIDDEN_NAN), F.lit(spelling))
 
 
 def field_as_written(text: Column, name: str) -> Column:
@@ -39,15 +64,37 @@ def field_as_written(text: Column, name: str) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """The content of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The content of a tagged value that is a JSON string, else null."""
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
 
 
 def as_members(value: Column) -> Column:
-    """The name-to-variant map of a variant that is a JSON object, else null."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+    """The map from name to tagged value of a tagged value that is a JSON object, else null."""
+    return F.when(value.startswith("{"), _last_by_name(F.from_json(value, "map<string, string>")))
 
 
 def as_elements(value: Column) -> Column:
-    """The elements of a variant that is a JSON array, else null."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    """The elements of a tagged value that is a JSON array, else null."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
+
+
+def _with_whole_value(frame: DataFrame, text: Column, target: str, object_type: str) -> DataFrame:
+    # Spark ignores whatever follows the first JSON value. Parsing `[text, end mark]` exposes it.
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+    pairs, pair = frame.withColumn(target, once(F.from_json(wrapped, f"array<{object_type}>", _STRICT))), column(target)
+    is_whole = (F.array_size(pair) == 2) & F.get(pair, 1)[_END].isNotNull()
+    return pairs.withColumn(target, F.when(is_whole, F.get(pair, 0)))
+
+
+def _last_by_name(members: Column) -> Column:
+    """A parsed object with its names untagged. Of members that share a name, the last stays."""
+
+    def distinct(entries: Column) -> Column:
+        names, values = entries["key"], entries["value"]
+        return F.transform(
+            F.array_distinct(names),
+            lambda name: F.struct(as_text(name), F.get(values, F.array_position(names, name).cast("int") - 1)),
+        )
+
+    # As the element of an array, the object is parsed once and not for each use in the lambda.
+    return F.map_from_entries(F.transform(F.array(F.reverse(F.map_entries(members))), distinct)[0])

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.columns import column
 from partyframe.functions.json_text import field_as_written, with_json_object
 
 MESSAGE_SCHEMA = (
@@ -36,7 +35,6 @@ LOG_CONTEXT = ["task_id", "subtask_id", "worker_container", "task_name"]
 PARSED_COLUMNS = ["event_time", "stage", "progress", "error_type"]
 SLOW_DELIVERY_SECONDS = 1
 
-_ENVELOPE_FIELDS = "execution_id task_id subtask_id status timestamp data worker_container task_name".split()
 _SENT_AT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?Z?\z"
 
 
@@ -46,30 +44,14 @@ def microseconds_between(start: str | Column, end: str | Column) -> Column:
     return ((end - start).cast("interval second").cast("decimal(18, 6)") * 1_000_000).cast("long")
 
 
-def from_envelopes(frame: DataFrame, text: str, channel: Column, received_at: Column) -> DataFrame:
-    """Messages in `MESSAGE_SCHEMA` from the JSON objects that workers publish, such as Kafka values.
-
-    An envelope holds its time of sending in `timestamp` and its payload in `data`. A text that is no
-    envelope becomes the payload of a message without ids, so that it reaches the quarantine whole.
-    `received_at` is a timestamp with a zone.
-    """
-    plain = frame.select(column(text).cast("string").alias("text"), channel.alias("channel"), received_at.alias("time"))
-    opened = with_json_object(plain, "text", "envelope", dict.fromkeys(_ENVELOPE_FIELDS, "string"))
-    return opened.selectExpr(
-        *[f"envelope.{name}" for name in ("execution_id", "task_id", "subtask_id", "status")],
-        "envelope.timestamp as sent_at",
-        "if(envelope is null, text, envelope.data) as payload",
-        "envelope.worker_container",
-        "envelope.task_name",
-        "channel",
-        "timestampadd(microsecond, unix_micros(time), timestamp_ntz'1970-01-01') as received_at",
-    )
+def time_of_sending(text: Column) -> Column:
+    """The time in a text like `2025-03-09T02:30:00`, with an optional six-digit fraction and `Z`; else null."""
+    return F.when(text.rlike(_SENT_AT), F.substring_index(text, "Z", 1)).try_cast("timestamp_ntz")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add `problem` and, where that is null, the `PARSED_COLUMNS`. Works on streams too."""
-    sent_at = F.when(F.col("sent_at").rlike(_SENT_AT), F.substring_index("sent_at", "Z", 1))
-    timed = messages.withColumn("_time", sent_at.try_cast("timestamp_ntz"))
+    timed = messages.withColumn("_time", time_of_sending(F.col("sent_at")))
     fields = {"stage": "string", "progress": "double", "error_type": "string"}
     return with_json_object(timed, "payload", "_body", fields).selectExpr(
         "* except (_body, _time)",

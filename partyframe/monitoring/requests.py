@@ -1,4 +1,4 @@
-"""Auditing the JSON requests that the job table keeps in `params`."""
+"""Auditing the JSON requests that the job table keeps in `params`. Of a repeated member, the last counts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.json_text import as_elements, as_members, as_text, with_json_object
+from partyframe.functions.json_text import as_elements, as_members, as_text, once, with_json_members
 
 # The fields of a stored request, in the order in which their absence is reported.
 STORED_REQUEST_FIELDS = ("task_id", "subtask_id", "execution_id", "init_config", "device_config", "task_config")
@@ -19,9 +19,8 @@ _PER_PARTY_FIELDS = ("keys", "input_paths", "output_paths")
 
 def audit_requests(jobs: DataFrame, task_types: Collection[str]) -> DataFrame:
     """Per execution: the first rule its request breaks as `verdict`, and any `missing_field`."""
-    requests = with_json_object(jobs, "params", "request", dict.fromkeys(STORED_REQUEST_FIELDS, "variant"))
-    request, task_type = F.col("request"), _setting("task_type")
-    absent = F.coalesce(*[F.when(request[name].isNull(), name) for name in STORED_REQUEST_FIELDS])
+    request, task_type = F.col("request"), F.col("settings.task_type")
+    absent = F.coalesce(*[F.when(~F.map_contains_key(request, name), name) for name in STORED_REQUEST_FIELDS])
     verdict = (
         F.when(request.isNull(), "unreadable")
         .when(absent.isNotNull(), "missing_field")
@@ -29,18 +28,17 @@ def audit_requests(jobs: DataFrame, task_types: Collection[str]) -> DataFrame:
         .when(as_text(task_type).isin(*task_types), "ok")
         .otherwise("unknown_task_type")
     )
-    missing_field = F.when(request.isNotNull(), absent)
-    return requests.select("execution_id", verdict.alias("verdict"), missing_field.alias("missing_field"))
+    return _opened(jobs).select("execution_id", verdict.alias("verdict"), absent.alias("missing_field"))
 
 
 def audit_intersection_requests(jobs: DataFrame) -> DataFrame:
     """Per intersection request: the first rule it breaks as `verdict`, or else its `party_count`."""
-    requests = with_json_object(jobs, "params", "request", {"task_config": "variant"})
-    settings = requests.where(as_text(_setting("task_type")) == "psi").select(
+    settings = F.col("settings")
+    fields = _opened(jobs).where(as_text(settings["task_type"]) == "psi").select(
         "execution_id",
-        reduce(or_, [_setting(name).isNull() for name in _PER_PARTY_FIELDS]).alias("lacks_field"),
-        _setting("receiver").alias("receiver"),
-        *[as_members(_setting(name)).alias(name) for name in _PER_PARTY_FIELDS],
+        reduce(or_, [~F.map_contains_key(settings, name) for name in _PER_PARTY_FIELDS]).alias("lacks_field"),
+        settings["receiver"].alias("receiver"),
+        *[as_members(settings[name]).alias(name) for name in _PER_PARTY_FIELDS],
     )
     parties = F.array(*[F.sort_array(F.map_keys(name)) for name in _PER_PARTY_FIELDS])
     receiver = F.col("receiver")
@@ -59,14 +57,16 @@ def audit_intersection_requests(jobs: DataFrame) -> DataFrame:
         .when(any_entry_is_empty("input_paths", lambda entry: F.length(as_text(entry))), "bad_path")
         .otherwise("ok")
     )
-    judged = settings.select("execution_id", verdict.alias("verdict"), "keys")
+    judged = fields.select("execution_id", verdict.alias("verdict"), "keys")
     return judged.selectExpr("execution_id", "verdict", "if(verdict = 'ok', size(keys), null) as party_count")
 
 
-def _setting(name: str) -> Column:
-    return F.try_variant_get("request.task_config", f"$.{name}", "variant")
+def _opened(jobs: DataFrame) -> DataFrame:
+    """Each job with the members of its `request` and those of its task_config, the `settings`."""
+    requests = with_json_members(jobs.select("execution_id", "params"), "params", "request")
+    return requests.withColumn("settings", once(as_members(F.col("request.task_config"))))
 
 
 def _is_blank(value: Column) -> Column:
-    """Whether a variant is absent, null or the empty text."""
-    return F.coalesce(value.try_cast("string"), F.lit("")) == ""
+    """Whether a member is absent, null or the empty text."""
+    return value.isNull() | as_text(value).eqNullSafe("")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.monitoring import events, executions
+from partyframe.monitoring import envelopes, events, executions
 from partyframe.plans.storage import cached
 from partyframe.session import concurrently
 from partyframe.streaming.copies import first_copies, without_nearby_copies
@@ -25,24 +25,20 @@ def read_messages(
     if file_format != "envelope":
         return read_stream(spark, path, events.MESSAGE_SCHEMA, file_format, files_per_batch)
     lines = read_stream(spark, path, "value string", "text", files_per_batch)
-    return events.from_envelopes(lines, "value", F.lit("file"), F.col("_metadata.file_modification_time"))
+    return envelopes.as_messages(lines, "value", F.lit("file"), F.col("_metadata.file_modification_time"))
 
 
 def message_sorter(messages: DataFrame, folder: str) -> StreamJob:
     """Append valid messages to the typed table `events`, and the others unchanged to `quarantine`."""
-    parsed = events.parse_messages(messages)
-    typed = AppendTable(f"{folder}/events", parsed.drop("problem"))
-    quarantine = AppendTable(f"{folder}/quarantine", parsed.drop(*events.PARSED_COLUMNS))
+    return _sorting(events.parse_messages(messages), events.PARSED_COLUMNS, [], folder)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            writes = [
-                lambda: typed.append(batch.where("problem is null"), batch_id),
-                lambda: quarantine.append(batch.where("problem is not null"), batch_id),
-            ]
-            concurrently(batch.sparkSession, writes)
 
-    return StreamJob(parsed, folder, on_batch, {"events": typed, "quarantine": quarantine})
+def envelope_sorter(published: DataFrame, folder: str) -> StreamJob:
+    """Append the envelopes in `message` decoded to `events`, and unreadable ones unchanged to `quarantine`.
+
+    All other columns, such as the channel and the time of arrival, go to both.
+    """
+    return _sorting(envelopes.decode_envelopes(published), envelopes.DECODED_COLUMNS, ["message"], folder)
 
 
 def event_deduplicator(messages: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
@@ -75,6 +71,21 @@ def silence_monitor(messages: DataFrame, folder: str) -> StreamJob:
     return _upserting(executions.last_heard(events.parse_messages(messages)), folder, "heard", ["execution_id"])
 
 
+def _sorting(parsed: DataFrame, only_typed: list[str], only_raw: list[str], folder: str) -> StreamJob:
+    typed = AppendTable(f"{folder}/events", parsed.drop("problem", *only_raw))
+    quarantine = AppendTable(f"{folder}/quarantine", parsed.drop(*only_typed))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            writes = [
+                lambda: typed.append(batch.where("problem is null"), batch_id),
+                lambda: quarantine.append(batch.where("problem is not null"), batch_id),
+            ]
+            concurrently(batch.sparkSession, writes)
+
+    return StreamJob(parsed, folder, on_batch, {"events": typed, "quarantine": quarantine})
+
+
 def _thinned_events(messages: DataFrame, *keep: str) -> DataFrame:
     """The valid events. Most copies arrive side by side, and are dropped before their JSON is parsed."""
     content = ["execution_id", "status", "sent_at", "payload"]

@@ -3,9 +3,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from partyframe.monitoring import events, executions
+from partyframe.monitoring import envelopes, events, executions
 from tests.messages import JOB_SCHEMA, at, copy_of, message
-from tests.support import assert_rows, column_of, table
+from tests.support import assert_rows, column_of, table, values_of
 
 
 @pytest.fixture
@@ -38,7 +38,26 @@ def test_published_envelopes_become_messages(spark):
     envelope = json.dumps(sent._asdict() | {"timestamp": sent.sent_at, "data": {"stage": "a"}}, default=str)
     texts, arrival = column_of(spark, [envelope.encode(), b"{cut"], "binary"), F.expr(f"timestamp'{at(20)}Z'")
     unreadable = (None, None, None, None, None, "{cut", None, None, "queue", at(20))
-    assert_rows(events.from_envelopes(texts, "x", F.lit("queue"), arrival), [sent, unreadable])
+    assert_rows(envelopes.as_messages(texts, "x", F.lit("queue"), arrival), [sent, unreadable])
+
+
+def test_envelope_members_must_have_their_type(spark):
+    # These odd and damaged envelopes are made up for the test.
+    start = '{"execution_id": "e", "status": "NaN", "timestamp": "2025-03-09T02:30:00"'
+    cases = {
+        start + ', "task_id": 7, "data": {"progress": "1", "x": NaN, "stage": "a", "stage": "b"}}': None,
+        start + ', "data": {"x": Infinity}}': "bad_json",
+        start + ', "data": {}} and more': "bad_json",
+        start + ', "data": {}, "execution_id": NaN}': "no_execution_id",
+        start + ', "data": {}, "status": 200, "Status": "OK"}': "no_status",
+        start + ', "data": {}, "timestamp": "2025-02-30T00:00:00"}': "bad_time",
+        start + ', "data": "{}"}': "bad_payload",
+    }
+    decoded = envelopes.decode_envelopes(column_of(spark, cases, "string"), "x")
+    assert values_of(decoded, "problem") == list(cases.values())
+    sound = decoded.where("id = 0").first()
+    assert (sound.status, sound.task_id, sound.progress, sound.stage) == ("NaN", None, None, "b")
+    assert '"x":NaN' in sound.payload.replace(" ", "")
 
 
 def test_log_entries_tell_what_happened(valid):

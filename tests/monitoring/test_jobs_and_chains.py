@@ -74,6 +74,15 @@ def test_an_intersection_request_gets_the_first_verdict_that_holds(spark):
     assert_rows(requests.audit_intersection_requests(jobs_with(spark, "params", documents)), expected)
 
 
+def test_of_a_repeated_member_the_last_counts(spark):
+    config = '{"task_type": "vif", "sort": true, "sort": false, "keys": {"a": [], "a": ["id"]}, '
+    config += '"input_paths": {"a": "/a"}, "output_paths": {"a": "/b"}, "task_type": "psi"}'
+    others = "".join(f'"{name}": {{"a": 1, "a": 2}}, ' for name in requests.STORED_REQUEST_FIELDS)
+    jobs = jobs_with(spark, "params", [f'{{{others}"task_config": {config}}}'])
+    assert_rows(requests.audit_requests(jobs, ["psi"]), [(0, "ok", None)])
+    assert_rows(requests.audit_intersection_requests(jobs), [(0, "ok", 1)])
+
+
 def test_phase_times_are_rounded_last(spark):
     metrics = [
         {"total_execution_time": 2, "cluster_init_time": 0.125, "device_init_time": 0.004, "algorithm_exec_time": 3},
