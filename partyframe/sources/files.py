@@ -125,14 +125,25 @@ class Draft:
     """A hidden path of its own beside `destination`, for output that is not finished yet."""
 
     def __init__(self, files: Files, destination: str):
-        self._files = files
+        self._files, self._is_published = files, False
         self.destination = files.absolute(destination)
         self.path = f"{self.destination.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
 
     def publish(self) -> None:
         self._files.move(self.path, self.destination)
+        self._is_published = True
 
     def discard(self) -> None:
-        """Delete what was written to the draft. This is the only deletion in the library."""
-        system, location = self._files._locate(self.path)
+        """Delete what was written to the draft."""
+        self._delete(self.path)
+
+    def retract(self, subfolder: str = "") -> None:
+        """Delete what this very draft has published, or one subfolder of it."""
+        if not self._is_published:
+            raise ValueError(f"{self.destination} was not published by this draft")
+        self._delete(f"{self.destination}/{subfolder}")
+
+    def _delete(self, path: str) -> None:
+        """This is the only deletion in the library."""
+        system, location = self._files._locate(path)
         system.delete(location, True)

@@ -23,11 +23,11 @@ _COUNTED_STATUS = {"completed_tasks": "SUCCESS", "failed_tasks": "FAILURE"}
 def job_listener(messages: DataFrame, jobs: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
     """Merge events into `jobs`, append each once to `log`, and set invalid messages aside in `quarantine`."""
     parsed = events.parse_messages(messages)
-    # An invalid message gets an id of its own, so it passes the removal of copies in the same stream.
-    marked = parsed.withColumn("entry", F.expr("if(problem is null, null, binary(uuid()))"))
-    thinned = without_nearby_copies(marked, [*events.LOG_ENTRY_KEY, "entry"])
-    identified = thinned.withColumn("entry", F.coalesce("entry", events.log_entry_id()))
+    thinned = without_nearby_copies(messages, ["execution_id", "status", "sent_at", "payload"])
+    identified = events.valid_events(thinned).withColumn("entry", events.log_entry_id())
     distinct = first_copies(identified, ["entry"], "received_at", horizon).drop("entry")
+    # Invalid messages bypass the removal of copies, so they leave nothing in its state.
+    stream = parsed.where("problem is not null").unionByName(distinct, allowMissingColumns=True)
 
     given = tracked(jobs).withColumn("result_at", F.lit(None).cast("timestamp_ntz"))
     table = KeyedTable(f"{folder}/jobs", given, ["execution_id"])
@@ -46,7 +46,7 @@ def job_listener(messages: DataFrame, jobs: DataFrame, folder: str, horizon: str
             ]
             concurrently(batch.sparkSession, writes)
 
-    return StreamJob(distinct, folder, on_batch, {"jobs": table, "log": log, "quarantine": quarantine})
+    return StreamJob(stream, folder, on_batch, {"jobs": table, "log": log, "quarantine": quarantine})
 
 
 def chain_listener(messages: DataFrame, chains: DataFrame, tasks: DataFrame, folder: str) -> StreamJob:

@@ -26,7 +26,7 @@ def streaming_intersection(receiver: Party, other: Party, folder: str) -> Stream
     Spark's stream-to-stream join would keep every row in state for ever, and all rows of one key
     in one task. Here only the other party's distinct keys and the unmatched rows are stored. A
     waiting row is released by the batch that first brings its key, which happens exactly once.
-    While a batch's keys are few enough to broadcast, the stored tables are scanned but not shuffled.
+    A batch reads only the stored buckets of its own keys, and while those are few, shuffles none.
     """
     parties = {"receiver": receiver, "other": other}
     check_keys(parties)
@@ -35,18 +35,19 @@ def streaming_intersection(receiver: Party, other: Party, folder: str) -> Stream
     keys = other.keyed().select(*other.key_values(names, as_text))
 
     matched = AppendTable(f"{folder}/matched", receiver.frame)
-    waiting = AppendTable(f"{folder}/waiting", rows)
-    seen = AppendTable(f"{folder}/keys", keys)
+    waiting = AppendTable(f"{folder}/waiting", rows, names)
+    seen = AppendTable(f"{folder}/keys", keys, names)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         known = fresh = measured(batch.where("row is null").select(*names).distinct())
         if batch_id > 0:
-            mentioned = measured(batch.select(*names).distinct()).as_join_side()
-            seen_before = measured(seen.read(before=batch_id).join(mentioned, names, "left_semi"))
+            mentioned = measured(batch.select(*names).distinct())
+            nearby = seen.read(before=batch_id, near=mentioned.frame)
+            seen_before = measured(nearby.join(mentioned.as_join_side(), names, "left_semi"))
             fresh = measured(fresh.frame.join(seen_before.as_join_side(), names, "left_anti"))
             known = measured(fresh.frame.union(seen_before.frame))
 
-        released = dimension_join(waiting.read(before=batch_id), fresh, names, "left_semi").select("row")
+        released = dimension_join(waiting.read(batch_id, near=fresh.frame), fresh, names, "left_semi").select("row")
         flags = replace(known, frame=known.frame.withColumn("is_known", F.lit(True)))
         arrived = dimension_join(batch.where("row is not null"), flags, names, "left")
         # Repeating a broadcast join costs less than caching its result.

@@ -17,6 +17,7 @@ from partyframe.streaming.tables import AppendTable, KeyedTable
 
 MAX_BYTES_PER_BATCH = 64 << 30
 
+_ANY_AGE = f"{1000 * 365}d"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -32,7 +33,10 @@ def read_stream(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that arrive in a folder, or a single file, as a stream. A backlog is read in portions."""
+    """The files that arrive in a folder, or a single file, as a stream. A backlog is read in portions.
+
+    Every new file is read, however old its date. A backfill that is moved in keeps its dates.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
     files = Files(spark)
     if not files.exists(path):
@@ -40,7 +44,7 @@ def read_stream(
     if not files.is_folder(path):
         # The file source takes folders and patterns only; this pattern matches just the one file.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spark.readStream.format(file_format).schema(schema).options(**limit).load(path)
+    return spark.readStream.format(file_format).schema(schema).options(maxFileAge=_ANY_AGE, **limit).load(path)
 
 
 @dataclass(frozen=True)

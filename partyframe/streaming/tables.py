@@ -4,127 +4,214 @@ Every batch lands in a subfolder named after its id, by a rename. A batch that S
 crash finds its folder and adds nothing, and `read(before=batch_id)` shows it the same earlier state
 as the first time, whichever of a job's tables had been written already.
 
-A table that a job reads back is folded into a snapshot now and then, so that reading it does not
-open more folders as the batches add up. Nothing is deleted here. Whatever is older than the last
-snapshot but one is never read again, and may be removed.
+A table that a job reads back is folded into a snapshot now and then. Snapshots are partitioned
+into buckets by the hash of the key. A batch reads only the buckets of its own keys, and a snapshot
+rewrites only those that changed and refers to earlier snapshots for the rest.
+
+What the last two snapshots do not need is never read again. A running job deletes as much of that
+as it wrote itself. What earlier runs left is not touched, and may be removed by hand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partyframe.functions.columns import columns_named
 from partyframe.plans.joins import first_row_per_key, measured
 from partyframe.session import local_frame
 from partyframe.sources.files import Draft, Files
 
 BATCHES_PER_SNAPSHOT = 32
+ROWS_PER_BUCKET = 250_000
 
-_BATCH, _SNAPSHOT = "batch_id", "snapshot_id"
+_BATCH, _SNAPSHOT, _BUCKET = "batch_id", "snapshot_id", "key_bucket"
 _BEFORE_ANY_BATCH = -1
+_LAYOUT_FILE = "_layout.json"
+
+
+class _Layout(NamedTuple):
+    """For each bucket, the snapshot that holds its rows, or None if it has none; and a bound on all rows."""
+
+    holders: list[int | None]
+    n_rows: int
+
+    def parts(self, buckets: Collection[int] | None = None) -> set[tuple[int, int]]:
+        """The snapshot and number of all buckets that have rows, or of those among `buckets`."""
+        wanted = range(len(self.holders)) if buckets is None else buckets
+        return {(self.holders[bucket], bucket) for bucket in wanted if self.holders[bucket] is not None}
 
 
 class _BatchFolders:
     """The batches and snapshots below `path`, which have the columns of `like`."""
 
-    def __init__(self, path: str, like: DataFrame):
+    def __init__(self, path: str, like: DataFrame, keys: Sequence[str] = ()):
         self._spark, self._files, self._schema = like.sparkSession, Files(like.sparkSession), like.schema.toNullable()
-        self._folders = {_BATCH: path, _SNAPSHOT: f"{path}/_snapshots"}
+        self._folders, self._keys = {_BATCH: path, _SNAPSHOT: f"{path}/_snapshots"}, list(keys)
+        self._own: dict[str, dict[int, Draft]] = {_BATCH: {}, _SNAPSHOT: {}}
 
-    def _ids(self, kind: str) -> list[int]:
-        names = self._files.names(self._folders[kind])
+    def _path(self, kind: str, batch_id: int) -> str:
+        return f"{self._folders[kind]}/{kind}={batch_id}"
+
+    def _numbers(self, folder: str, kind: str) -> list[int]:
+        names = self._files.names(folder)
         return sorted(int(name.removeprefix(f"{kind}=")) for name in names if name.startswith(f"{kind}="))
 
-    def _current_ids(self, before: int | None) -> tuple[list[int], range]:
-        """The last snapshot, if there is one, and the batches after it. Batch ids have no gaps."""
-        snapshots = self._ids(_SNAPSHOT)
+    def _state(self, before: int | None) -> tuple[_Layout, range]:
+        """The layout of the last snapshot, and the batches after it. Batch ids have no gaps."""
+        snapshots = self._numbers(self._folders[_SNAPSHOT], _SNAPSHOT)
         if before is None:
-            before = max([*snapshots, *self._ids(_BATCH)], default=_BEFORE_ANY_BATCH) + 1
-        last = [snapshot for snapshot in snapshots if snapshot < before][-1:]
-        return last, range(max(last, default=_BEFORE_ANY_BATCH) + 1, before)
-
-    def _snapshot_is_due(self, batch_id: int) -> bool:
-        return len(self._current_ids(batch_id + 1)[1]) >= BATCHES_PER_SNAPSHOT
-
-    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        draft = Draft(self._files, f"{self._folders[kind]}/{kind}={batch_id}")
-        if self._files.exists(draft.destination):
+            before = max([*snapshots, *self._numbers(self._folders[_BATCH], _BATCH)], default=_BEFORE_ANY_BATCH) + 1
+        last = max((snapshot for snapshot in snapshots if snapshot < before), default=None)
+        if last is None:
+            return _Layout([], 0), range(before)
+        layout = self._files.read_json(f"{self._path(_SNAPSHOT, last)}/{_LAYOUT_FILE}")
+        return _Layout(**layout), range(last + 1, before)
+
+    def _scan(self, kind: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of these subfolders, with the id of their batch or snapshot as `batch_id`."""
+        if not paths:
+            return local_frame(self._spark, [], self._schema).withColumn(_BATCH, F.lit(None))
+        rows = self._spark.read.schema(self._schema).option("basePath", self._folders[kind]).parquet(*paths)
+        return rows.drop(_BUCKET).withColumnRenamed(kind, _BATCH)
+
+    def _recent(self, batches: range) -> DataFrame:
+        return self._scan(_BATCH, [self._path(_BATCH, batch_id) for batch_id in batches])
+
+    def _folded(self, layout: _Layout, buckets: Collection[int] | None = None) -> DataFrame:
+        paths = [f"{self._path(_SNAPSHOT, holder)}/{_BUCKET}={bucket}" for holder, bucket in layout.parts(buckets)]
+        return self._scan(_SNAPSHOT, sorted(paths))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        # Equal keys hash alike only if their types agree.
+        keys = [key.try_cast(self._schema[name].dataType) for name, key in zip(self._keys, columns_named(self._keys))]
+        return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(n_buckets))
+
+    def _buckets_of(self, keyed: DataFrame, layout: _Layout) -> Collection[int]:
+        if len(layout.holders) < 2:
+            return range(len(layout.holders))
+        return {bucket for (bucket,) in keyed.select(self._bucket(len(layout.holders))).distinct().collect()}
+
+    def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if self._files.exists(self._path(_BATCH, batch_id)):
             # The rows must still be computed, or a stateful stream would not commit its state.
             rows.write.format("noop").mode("append").save()
-            return
+        else:
+            self._publish(_BATCH, batch_id, rows.to(self._schema).write.parquet)
+
+    def _write_snapshot(self, rows: DataFrame, batch_id: int, others: _Layout) -> None:
+        """Store the rows of some buckets. `others` says where the remaining buckets are."""
+        bucketed = rows.to(self._schema).withColumn(_BUCKET, self._bucket(len(others.holders)))
+
+        def write(path: str) -> None:
+            gathered = bucketed.hint("rebalance", _BUCKET) if len(others.holders) > 1 else bucketed
+            gathered.write.partitionBy(_BUCKET).parquet(path)
+            written = set(self._numbers(path, _BUCKET))
+            holders = [batch_id if bucket in written else holder for bucket, holder in enumerate(others.holders)]
+            self._files.write_json(f"{path}/{_LAYOUT_FILE}", others._replace(holders=holders)._asdict())
+
+        self._publish(_SNAPSHOT, batch_id, write)
+
+    def _write_all_buckets(self, rows: DataFrame, batch_id: int) -> None:
+        n_rows = rows.count()
+        self._write_snapshot(rows, batch_id, _Layout([None] * max(1, math.ceil(n_rows / ROWS_PER_BUCKET)), n_rows))
+
+    def _publish(self, kind: str, batch_id: int, write: Callable[[str], None]) -> None:
+        draft = Draft(self._files, self._path(kind, batch_id))
         try:
-            rows.to(self._schema).write.parquet(draft.path)
+            write(draft.path)
             draft.publish()
+            self._own[kind][batch_id] = draft
         finally:
             draft.discard()
 
-    def _read(self, kind: str, ids: Sequence[int]) -> DataFrame:
-        """The rows of these subfolders, with their id in a column named `kind`."""
-        if not ids:
-            return local_frame(self._spark, [], self._schema).withColumn(kind, F.lit(None))
-        paths = [f"{self._folders[kind]}/{kind}={batch_id}" for batch_id in ids]
-        return self._spark.read.schema(self._schema).option("basePath", self._folders[kind]).parquet(*paths)
+    def _fold(self, batch_id: int, reduce_versions: Callable[[DataFrame], DataFrame]) -> None:
+        """Make a snapshot if one is due."""
+        layout, batches = self._state(batch_id + 1)
+        if len(batches) < BATCHES_PER_SNAPSHOT:
+            return
+        recent = self._recent(batches)
+        n_rows = layout.n_rows + recent.count()
+        if n_rows >= 2 * ROWS_PER_BUCKET * len(layout.holders):
+            # As many rows have been written as the buckets were made for, which pays for dealing them anew.
+            self._write_all_buckets(reduce_versions(recent.union(self._folded(layout))), batch_id)
+        else:
+            changed = self._buckets_of(recent, layout)
+            others = [None if bucket in changed else holder for bucket, holder in enumerate(layout.holders)]
+            versions = recent.union(self._folded(layout, changed))
+            self._write_snapshot(reduce_versions(versions), batch_id, _Layout(others, n_rows))
+        self._expire(batches.start, layout.parts() | self._state(batch_id + 1)[0].parts())
+
+    def _expire(self, first_batch: int, parts: set[tuple[int, int]]) -> None:
+        """Delete what this object wrote before `first_batch`, but for the snapshot just before and these `parts`."""
+        batches, snapshots = self._own[_BATCH], self._own[_SNAPSHOT]
+        for batch_id in [batch_id for batch_id in batches if batch_id < first_batch]:
+            batches.pop(batch_id).retract()
+        for snapshot in [snapshot for snapshot in snapshots if snapshot < first_batch - 1]:
+            buckets = self._numbers(self._path(_SNAPSHOT, snapshot), _BUCKET)
+            superseded = [bucket for bucket in buckets if (snapshot, bucket) not in parts]
+            if superseded == buckets:
+                snapshots.pop(snapshot).retract()
+            else:
+                for bucket in superseded:
+                    snapshots[snapshot].retract(f"{_BUCKET}={bucket}")
 
 
 class AppendTable(_BatchFolders):
-    """A table to which every batch adds rows."""
+    """A table to which every batch adds rows. It needs `keys` only if it is folded."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(_BATCH, batch_id, rows)
+        self._write_batch(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches `before` this one."""
-        snapshots, batches = self._current_ids(before)
-        rows = self._read(_BATCH, batches).drop(_BATCH)
-        return rows.union(self._read(_SNAPSHOT, snapshots).drop(_SNAPSHOT)) if snapshots else rows
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the batches `before` this one. Buckets without any key of `near` are left out."""
+        layout, batches = self._state(before)
+        buckets = None if near is None else self._buckets_of(near, layout)
+        recent = self._recent(batches)
+        return (recent.union(self._folded(layout, buckets)) if layout.parts(buckets) else recent).drop(_BATCH)
 
     def fold(self, batch_id: int, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Make a snapshot if one is due. `keep` may leave out rows that are no longer needed."""
-        if self._snapshot_is_due(batch_id):
-            self._write(_SNAPSHOT, batch_id, keep(self.read(before=batch_id + 1)))
+        self._fold(batch_id, lambda versions: keep(versions.drop(_BATCH)))
 
 
 class KeyedTable(_BatchFolders):
     """A table with one row per key, of which the last written counts. A batch writes only what it changes."""
 
-    def __init__(self, path: str, like: DataFrame, keys: Sequence[str]):
-        super().__init__(path, like)
-        self._keys = list(keys)
-
     def start_from(self, rows: DataFrame) -> None:
         """Store the table's first content. A table that has one keeps it."""
-        if not self._ids(_SNAPSHOT):
-            self._write(_SNAPSHOT, _BEFORE_ANY_BATCH, rows)
+        if not self._numbers(self._folders[_SNAPSHOT], _SNAPSHOT):
+            self._write_all_buckets(rows, _BEFORE_ANY_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add or replace rows, of which there may be one per key."""
-        self._write(_BATCH, batch_id, rows)
-        if self._snapshot_is_due(batch_id):
-            self._write(_SNAPSHOT, batch_id, self.read(before=batch_id + 1))
+        self._write_batch(rows, batch_id)
+        self._fold(batch_id, self._last_written)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The present rows, or those that were present `before` this batch."""
-        snapshots, batches = self._current_ids(before)
-        changes = self._last_written(self._read(_BATCH, batches), len(batches))
-        if not snapshots:
+        layout, batches = self._state(before)
+        changes = self._last_written(self._recent(batches), len(batches))
+        if not layout.parts():
             return changes
-        snapshot = self._read(_SNAPSHOT, snapshots).drop(_SNAPSHOT)
+        snapshot = self._folded(layout).drop(_BATCH)
         same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
         return snapshot.join(changes, same_key, "left_anti").union(changes) if batches else snapshot
 
     def joined_with(self, news: DataFrame, before: int | None = None) -> DataFrame:
         """`read(before)` joined to a table with one row per key, such as the news of one batch.
 
-        If that is small enough to broadcast, the stored rows for all other keys are never shuffled.
+        Only the buckets of its keys are read. If it is small enough to broadcast, they are not shuffled.
         """
-        snapshots, batches = self._current_ids(before)
-        versions = self._read(_BATCH, batches).union(self._read(_SNAPSHOT, snapshots))
-        joined = versions.join(measured(news).as_join_side(), self._keys)
-        return self._last_written(joined, len(batches) + len(snapshots))
+        (layout, batches), stored = self._state(before), measured(news)
+        versions = self._recent(batches).union(self._folded(layout, self._buckets_of(stored.frame, layout)))
+        return self._last_written(versions.join(stored.as_join_side(), self._keys), len(batches) + bool(layout.parts()))
 
-    def _last_written(self, versions: DataFrame, n_folders: int) -> DataFrame:
-        if n_folders > 1:
+    def _last_written(self, versions: DataFrame, n_versions: int = 2) -> DataFrame:
+        if n_versions > 1:
             versions = first_row_per_key(versions, self._keys, [F.desc(_BATCH)])
         return versions.drop(_BATCH)

@@ -5,7 +5,7 @@ from partyframe.operators.parties import Party
 from partyframe.plans import joins
 from partyframe.streaming.parties import streaming_intersection, streaming_scorer
 from partyframe.streaming.runtime import read_stream
-from tests.support import NAN, assert_rows, table
+from tests.support import NAN, arrive, assert_rows, table
 
 SCHEMA = "key string, x double"
 
@@ -28,7 +28,7 @@ def test_each_row_is_matched_once_whichever_side_comes_first(
     def arrivals():
         for step, sides in enumerate(steps):
             for side, keys in sides.items():
-                table(spark, SCHEMA, [(key, step) for key in keys]).write.parquet(str(tmp_path / side), "append")
+                arrive(table(spark, SCHEMA, [(key, step) for key in keys]), str(tmp_path / side))
             yield
 
     def new_job():

@@ -1,4 +1,7 @@
-"""Each job sees the messages in three runs and survives two crashes, yet must end as if it had seen them at once."""
+"""Each job sees the messages in three runs and survives two crashes, yet must end as if it had seen them at once.
+
+The files of the later runs are dated a year before those of the first.
+"""
 
 import json
 
@@ -8,7 +11,7 @@ from partyframe.monitoring import events, executions
 from partyframe.streaming import listeners, status
 from partyframe.streaming.copies import without_nearby_copies
 from tests.messages import JOB_SCHEMA, at, copy_of, message
-from tests.support import assert_rows, table
+from tests.support import arrive, assert_rows, table
 
 WEEK = 7 * 24 * 3600
 STARTED = message("e1", "RUNNING", 1, stage="task_started", progress=0)
@@ -28,7 +31,7 @@ DISTINCT_EVENTS = 8
 def listen(spark, tmp_path, run_in_steps):
     def run(job, crash_at, *arguments, **options):
         source, folder = str(tmp_path / "messages"), str(tmp_path / "job")
-        arrivals = (table(spark, events.MESSAGE_SCHEMA, some).write.parquet(source, "append") for some in ARRIVALS)
+        arrivals = (arrive(table(spark, events.MESSAGE_SCHEMA, some), source) for some in ARRIVALS)
         return run_in_steps(
             arrivals, lambda: job(status.read_messages(spark, source), *arguments, folder, **options), crash_at
         )
@@ -111,3 +114,11 @@ def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     flood = spark.range(60_000, numPartitions=3).selectExpr("if(id % 1000 = 0, string(id), null) as key", "id")
     thinned = without_nearby_copies(flood, ["key"])
     assert thinned.where("key is not null").count() == 60 and 1 <= thinned.where("key is null").count() <= 6
+
+
+def test_invalid_messages_leave_no_state_behind(spark, tmp_path):
+    arrive(table(spark, events.MESSAGE_SCHEMA, ARRIVALS[0]), str(tmp_path / "messages"))
+    messages = status.read_messages(spark, str(tmp_path / "messages"))
+    query = listeners.job_listener(messages, table(spark, JOB_SCHEMA, []), str(tmp_path / "job")).start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 2

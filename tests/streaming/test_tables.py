@@ -33,3 +33,33 @@ def test_small_news_narrow_the_table_before_anything_is_shuffled(spark, stored,
     joined = stored.joined_with(table(spark, "key string, note string", [("b", "x"), ("c", "y"), ("new", "z")]))
     assert "Exchange hashpartitioning" not in plan_of(joined).split("BroadcastHashJoin")[1]
     assert_rows(joined, [("b", 0, "x"), ("c", 5, "y")])
+
+
+def test_a_small_batch_touches_only_its_own_bucket_and_old_versions_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 25)
+    first = table(spark, SCHEMA, [(str(key), 0) for key in range(200)])
+    KeyedTable(str(tmp_path), first, ["key"]).start_from(first)
+
+    restarted = KeyedTable(str(tmp_path), first, ["key"])
+    for batch_id in range(4):
+        restarted.upsert(table(spark, SCHEMA, [("7", batch_id)]), batch_id)
+    snapshots = {folder.name: len(list(folder.glob("key_bucket=*"))) for folder in tmp_path.glob("_snapshots/s*")}
+    assert snapshots == {"snapshot_id=-1": 8, "snapshot_id=2": 1, "snapshot_id=3": 1}
+    assert [folder.name for folder in tmp_path.glob("batch_id=*")] == ["batch_id=3"]
+
+    joined = restarted.joined_with(table(spark, "key string", [("7",)]), before=3)
+    assert len({file.rpartition("/")[0] for file in joined.inputFiles()}) == 1
+    assert_rows(joined, [("7", 2)])
+    assert_rows(restarted.read(), [(str(key), 3 * (key == 7)) for key in range(200)])
+
+
+def test_a_growing_table_gets_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 10)
+    rows = [(str(key), 1) for key in range(50)]
+    keyed = KeyedTable(str(tmp_path), table(spark, SCHEMA, []), ["key"])
+    for batch_id, some in enumerate([rows[:5], rows[3:]]):
+        keyed.upsert(table(spark, SCHEMA, some), batch_id)
+    assert len(list(tmp_path.glob("_snapshots/snapshot_id=1/key_bucket=*"))) == 5
+    assert_rows(keyed.read(), rows)

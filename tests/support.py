@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import math
+import os
+import time
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import cache
@@ -40,6 +42,14 @@ def write_csv_file(path: Path, header: Sequence[str], rows: Iterable[Sequence],
     return str(path)
 
 
+def arrive(rows: DataFrame, folder: str) -> None:
+    """Add Parquet files to a stream's folder. After the first arrival, they are dated a year back, like a backfill."""
+    earlier = set(Path(folder).glob("*.parquet"))
+    rows.write.parquet(folder, "append")
+    for file in set(Path(folder).glob("*.parquet")) - earlier if earlier else ():
+        os.utime(file, (time.time() - 365 * 24 * 3600,) * 2)
+
+
 def read_csv_folder(path: str | Path) -> list[dict[str, str]]:
     """The records of a delivered CSV as another program would read them, in the order of its files."""
     records = []
