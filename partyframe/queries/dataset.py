@@ -2,9 +2,11 @@
 
 - `party_a` (a lender), `party_b` (the owner of the labels) and `party_c` (a carrier, with many
   rows per entity) hold different columns about overlapping entities.
-- `csv_records` holds uploaded CSV files, and `class_scores` and `value_scores` scored files.
+- `csv_records` holds uploaded CSV files record by record, and `party_lines` others line by line.
+- `class_scores` and `value_scores` hold scored files.
 - `saved_models` is a model registry.
 - `status_events`, `job_runs`, `task_chains` and `chain_tasks` are the job service's own records.
+  `status_messages` holds status events as workers publish them, one JSON text each.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from partyframe.operators.alignment import JointTable, align
 from partyframe.operators.parties import Party
 from partyframe.plans.storage import new_work_folder
 from partyframe.session import for_each
+from partyframe.sources.csv_records import records_of_lines
 from partyframe.sources.tables import read_table
 
 PARTIES = ("party_a", "party_b", "party_c")
@@ -82,9 +85,26 @@ class Dataset:
         """The settings that point a job to a model of the registry."""
         return {"model_registry": self.path("saved_models"), "model_id": model_id}
 
-    def run(self, task_type: str, parties: Sequence[str] = MODEL_PARTIES, **settings: Any) -> dict[str, Any]:
-        """Run a job over the files of these parties."""
-        return run_job(self.spark, {"task_type": task_type, **(self.matching(parties) if parties else {}), **settings})
+    def run(
+        self,
+        task_type: str,
+        parties: Sequence[str] = MODEL_PARTIES,
+        aligned: Mapping[str, JointTable] | None = None,
+        **settings: Any,
+    ) -> dict[str, Any]:
+        """Run a job over the files of these parties, or over their joint tables where these are `aligned`."""
+        matching = self.matching(parties) if parties else {}
+        return run_job(self.spark, {"task_type": task_type, **matching, **settings}, aligned)
+
+    def csv_files(self, files: Mapping[str, tuple[str, Mapping[str, str]]]) -> dict[str, DataFrame]:
+        """The typed records of each party's file in `party_lines`, given its name and its columns' types."""
+        lines = self.table("party_lines")
+
+        def read(party: str) -> DataFrame:
+            file_name, schema = files[party]
+            return records_of_lines(lines, file_name).typed(schema)
+
+        return for_each(self.spark, files, read)
 
     def delivered(self, paths: Mapping[str, str]) -> DataFrame:
         """The files that a job handed to the parties, side by side again."""

@@ -7,15 +7,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from partyframe.jobs.tables import deliver_shares
-from partyframe.jobs.uploads import ingest_uploads
+from partyframe.jobs.uploads import assemble_by_position, ingest_uploads
 from partyframe.queries.dataset import Dataset
-from partyframe.session import for_each
+from partyframe.session import for_each, local_frame
 from partyframe.sources.delivery import deliver_json
 from partyframe.sources.tables import count_records
 from partyframe.sources.uploads import infer_file_schemas
 
 UPLOAD_SCHEMA = {"uid": "string", "age": "double", "score": "double", "segment": "string", "note": "string"}
 
+# Each party's file without a key in `party_lines`, and its columns.
+KEYLESS_FILES = {
+    "a": ("rows_a.csv", {"age": "double", "income": "double", "remark": "string"}),
+    "b": ("rows_b.csv", {"spend": "double", "work_years": "double", "occupation": "string"}),
+}
+
 
 def party_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every uploaded record by a declared schema, and set the bad ones aside with their problem."""
@@ -34,6 +40,19 @@ def vertical_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).joint().frame
 
 
+def vertical_assemble_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair two CSV files that share no key record by record, and keep that order in each party's output."""
+    data = Dataset(spark, data_dir)
+    outputs, quarantine = (data.outputs(step, list(KEYLESS_FILES)) for step in ("share", "quarantine"))
+    rows, report = assemble_by_position(spark, data.csv_files(KEYLESS_FILES), outputs, quarantine)
+    deliver_json(spark, data.output("report.json"), report)
+    fields = {name: kind for _, schema in KEYLESS_FILES.values() for name, kind in schema.items()}
+    columns = {"row_no": "bigint", **fields, "a_problem": "string", "b_problem": "string"}
+    if rows is None:
+        return local_frame(spark, [], ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    return rows.select(*columns)
+
+
 def party_split_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the joint table into one CSV per owner and read it back, which must lose nothing."""
     data = Dataset(spark, data_dir)

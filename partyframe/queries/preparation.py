@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from partyframe.functions.columns import array_sql, numeric_columns, quoted
 from partyframe.jobs.tables import deliver_tables
 from partyframe.operators.binning import fit_quantile_bins
-from partyframe.operators.encoding import fit_label_encoder
+from partyframe.operators.encoding import HOT_SUFFIX, fit_label_encoder
 from partyframe.operators.filling import fit_filler
 from partyframe.operators.scaling import fit_minmax_scaler, fit_standard_scaler
-from partyframe.queries.dataset import MODEL_PARTIES, PROFILE_COLUMNS, USAGE_COLUMNS, Dataset
+from partyframe.plans.joins import dimension_join, measured
+from partyframe.queries.dataset import LABEL_PARTY, MODEL_PARTIES, PROFILE_COLUMNS, USAGE_COLUMNS, Dataset
 from partyframe.session import exact_column_names
 from partyframe.sources.delivery import Delivery
 
@@ -71,6 +73,24 @@ def onehot_encoder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _indicators(Dataset(spark, data_dir), MODEL_PARTIES, "uid", ["gender", "city", "education", "occupation"])
 
 
+def onehot_sparse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot encode employers and occupations, however many there are, listing only the indicators that are set."""
+    data, columns, party = Dataset(spark, data_dir), ["employer", "occupation"], [LABEL_PARTY]
+    sparse = {"sparse": True, "indicator_output": data.outputs("indicators", party), "output_format": "parquet"}
+    result = _run(data, "onehot_encoder", party, columns=columns, **sparse)
+    names = measured(data.delivered(result["indicator_output"]).select("number", "name"))
+    numbers = [f"{column}{HOT_SUFFIX}" for column in columns]
+    rows = data.delivered(result["output_paths"]).select("b_row", *numbers)
+    for column, number in zip(columns, numbers):
+        rows = dimension_join(rows, replace(names, frame=names.frame.toDF(number, column)), [number], "inner")
+    return rows.selectExpr(
+        "b_row",
+        f"{result['n_indicators']}L as n_indicators",
+        f"array({', '.join(numbers)}) as hot_indices",
+        f"array({', '.join(columns)}) as hot_columns",
+    )
+
+
 def onehot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode without each column's first category, so that the new columns are not collinear."""
     columns = ["education", "occupation", "insured", "market"]

@@ -123,3 +123,16 @@ select c_row, c_month, coalesce(tariff, 'none') as tariff, coalesce(calls, 0) as
     {each("coalesce({x}, 0) as {name}", ["amount", "traffic_mb"])}
 from party_c
 """
+
+SPARSE_INDICATORS_SQL = """
+with cells as (
+    select b_row, 0 as column_no, 'employer' as column_name, coalesce(employer, 'nan') as category from party_b
+    union all
+    select b_row, 1, 'occupation', coalesce(occupation, 'nan') from party_b
+), numbered as (
+    select *, dense_rank() over (order by column_no, category = 'nan', category) - 1 as number from cells
+)
+select b_row, (select max(number) + 1 from numbered) as n_indicators,
+    list(number order by number) as hot_indices, list(column_name || '_' || category order by number) as hot_columns
+from numbered
+group by b_row"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partyframe.models.linear import LinearModel
 from partyframe.models.registry import registered_model
+from partyframe.monitoring.envelopes import DECODED_COLUMNS
 from partyframe.monitoring.events import LOG_ENTRY_KEY, PARSED_COLUMNS
 from partyframe.monitoring.executions import overdue_executions
 from partyframe.operators.parties import Party
@@ -23,6 +24,15 @@ def status_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("execution_id", "status", "channel", "received_at", *PARSED_COLUMNS, "problem")
 
 
+def status_envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode status messages as workers publish them, and keep the unreadable ones apart without stopping."""
+    data = Dataset(spark, data_dir)
+    published = read_stream(spark, data.path("status_messages"), data.table("status_messages").schema)
+    job = status.envelope_sorter(published, data.work_folder).catch_up()
+    both = job.read("events").unionByName(job.read("quarantine"), allowMissingColumns=True)
+    return both.select("message_id", *DECODED_COLUMNS, "problem")
+
+
 def status_dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the double delivery of status events, which arrive on two channels and carry no id."""
     data = Dataset(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Whole workflows, in which each job reads what the one before it delivered."""
+"""Whole workflows, in which each step works on what the one before it made."""
 
 from __future__ import annotations
 
@@ -10,55 +10,129 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partyframe.functions.csv_text import is_number
 from partyframe.functions.numbers import all_present
 from partyframe.jobs.config import JobConfig
 from partyframe.jobs.evaluation import binary_findings
 from partyframe.jobs.preparation import prepare
+from partyframe.jobs.recipes import load_recipe, save_recipe
 from partyframe.jobs.tables import deliver_tables
+from partyframe.jobs.uploads import quarantine_records
 from partyframe.models.registry import registered_model
-from partyframe.operators.alignment import JointTable
+from partyframe.models.store import SavedModel
+from partyframe.operators.alignment import JointTable, align
 from partyframe.operators.binning import fit_equal_width_bins
 from partyframe.operators.encoding import fit_label_encoder
 from partyframe.operators.evaluation import evaluate_binary
 from partyframe.operators.filling import fit_filler
 from partyframe.operators.fitted import Steps
 from partyframe.operators.intersection import intersect
+from partyframe.operators.parties import Party
 from partyframe.operators.scaling import fit_minmax_scaler, fit_standard_scaler
 from partyframe.operators.statistics import numeric_moments
 from partyframe.plans.storage import cached
 from partyframe.queries.dataset import LABEL_PARTY, MODEL_FEATURES, PROFILE_COLUMNS, Dataset, stacked
 from partyframe.queries.modelling import TREES, WEIGHTS, predict, train
-from partyframe.session import concurrently, local_frame
+from partyframe.session import concurrently, for_each, local_frame
+from partyframe.sources.csv_records import sound_rows
 from partyframe.sources.delivery import Delivery, deliver_json
+from partyframe.sources.file_order import FILE_ORDER
 
 TEST_MONTHS = ("2025-10", "2025-11", "2025-12")
 
+# Each party's export in `party_lines`, and its columns. A label that is no number drops no record.
+EXPORTS = {
+    "party_a": (
+        "export_a.csv",
+        {"uid": "string", "age": "double", "income": "double", "branch": "string", "remark": "string"},
+    ),
+    "party_b": (
+        "export_b.csv",
+        {"uid": "string", "education_years": "double", "work_years": "double", "label": "string"},
+    ),
+}
+
+_PROFILE_TRAINING = {"features": PROFILE_COLUMNS, "params": {"epochs": 3, "learning_rate": 0.1}}
+
 
 def workflow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intersect, standardize, describe, train, predict and evaluate, and sum it all up in one row."""
-    data = Dataset(spark, data_dir)
-    common, scaled = data.outputs("common"), data.outputs("scaled")
-    data.run("psi", input_paths=data.inputs(), output_paths=common, output_format="parquet")
-    scaling = data.run(
-        "standard_scaler", input_data=common, output_data=scaled, columns=PROFILE_COLUMNS, output_format="parquet"
-    )
+    """Intersect, standardize, describe, train, predict and evaluate, and sum it all up in one row.
 
-    def describe() -> None:
-        report = data.output("statistics.json")
-        data.run("table_statistics", input_data=scaled, columns=PROFILE_COLUMNS, output_report=report)
+    The parties are aligned once. Every step gets that joint table, and their files are side outputs.
+    """
+    data = Dataset(spark, data_dir)
+    joint, paths = data.joint(), data.outputs("scaled")
 
-    def model() -> tuple[int, float | None, float | None, float | None]:
-        params = {"epochs": 3, "learning_rate": 0.1}
-        saved = train(data, WEIGHTS, "label", train_data=scaled, features=PROFILE_COLUMNS, params=params)
+    def model(scaled: JointTable) -> tuple[int, float | None, float | None, float | None]:
+        aligned = dict.fromkeys(["train_data", "predict_data"], scaled)
+        saved = train(data, WEIGHTS, "label", train_data=paths, aligned=aligned, **_PROFILE_TRAINING)
         if saved is None:
             return 0, None, None, None
-        _predict_with_saved_model(data, WEIGHTS, scaled, "label")
+        _predict_with_saved_model(data, WEIGHTS, paths, "label", aligned=aligned)
         metrics = _evaluate_classes(data)
         return saved.training_metrics["n_rows"], saved.model.bias, metrics["auc"], metrics["accuracy"]
 
-    summary, _ = concurrently(spark, [model, describe])
+    with cached(joint.frame) as rows:
+        scaled = replace(joint, frame=fit_standard_scaler(rows, PROFILE_COLUMNS).transform(rows))
+        common = {"input_paths": data.inputs(), "output_paths": data.outputs("common"), "output_format": "parquet"}
+        steps = [
+            partial(model, scaled),
+            partial(_deliver_rows, joint, scaled.frame, paths),
+            partial(_describe_profile, data, scaled, paths),
+            partial(data.run, "psi", **common),
+        ]
+        summary, written, *_ = concurrently(spark, steps)
     schema = "aligned_rows bigint, kept_rows bigint, bias double, auc double, accuracy double"
-    return local_frame(spark, [(scaling["output_rows"][LABEL_PARTY], *summary)], schema)
+    return local_frame(spark, [(written[LABEL_PARTY], *summary)], schema)
+
+
+def workflow_plain_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From CSV exports of other programs to predictions: set bad records aside, intersect, prepare and model."""
+    data = Dataset(spark, data_dir)
+    records, paths, scored = data.csv_files(EXPORTS), data.outputs("ready"), data.outputs("predictions", [LABEL_PARTY])
+    deliver_json(spark, data.output("quarantined.json"), quarantine_records(spark, records, data.outputs("quarantine")))
+    parties = {party: Party(sound_rows(rows), ["uid"], FILE_ORDER) for party, rows in records.items()}
+    with Delivery(spark) as delivery:
+        common = for_each(spark, parties, lambda party: intersect(parties, party).drop(FILE_ORDER))
+        deliver_tables(delivery, common, data.outputs("common"))
+
+    joint = align(parties)
+    with cached(joint.frame) as rows:
+        steps = Steps([fit_standard_scaler(rows, PROFILE_COLUMNS), fit_label_encoder(rows, ["branch"])])
+        label = F.when(is_number(F.col("label")), F.col("label").try_cast("double"))
+        ready = replace(joint, frame=steps.transform(rows).withColumn("label", label))
+
+        def model() -> SavedModel | None:
+            inputs = dict.fromkeys(["train_data", "test_data"], paths)
+            testing = {"prediction_output": scored, "keep_columns": ["label"], "aligned": dict.fromkeys(inputs, ready)}
+            if saved := train(data, WEIGHTS, "label", **inputs, **testing, **_PROFILE_TRAINING):
+                _evaluate_classes(data)
+            return saved
+
+        deliver = partial(_deliver_rows, joint, steps.transform(rows), paths, "csv")
+        saved, *_ = concurrently(spark, [model, deliver, partial(_describe_profile, data, ready, paths)])
+
+    prepared = data.delivered(paths).select("uid", "remark", F.col("branch").alias("branch_code"), *PROFILE_COLUMNS)
+    if saved is None:
+        return prepared.withColumn("probability", F.lit(None).cast("double"))
+    return prepared.join(data.delivered(scored).select("uid", "probability"), "uid")
+
+
+def workflow_apply_saved_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a preparation to the earlier months and save it, then prepare the last quarter from what was saved."""
+    data = Dataset(spark, data_dir)
+    joint, recipe, paths = data.joint(), data.output("recipe"), data.outputs("ready")
+    steps = [
+        ("fill_mean", ["income"]),
+        ("standard_scaler", ["income"]),
+        ("minmax_scaler", ["debt_ratio"]),
+        ("label_encoder", ["employer"]),
+    ]
+    columns = ["income", "debt_ratio", "employer"]
+    with cached(joint.frame.where(~_is_later()).select(*columns)) as training:
+        save_recipe(training, steps, recipe)
+    load_recipe(spark, recipe).deliver(replace(joint, frame=joint.frame.where(_is_later())), paths)
+    return data.delivered(paths).select("uid", *columns)
 
 
 def workflow_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,27 +240,40 @@ def _narrowed(joint: JointTable, columns: Sequence[str], keep_rows: Column) -> J
     return replace(narrow, frame=narrow.frame.where(keep_rows))
 
 
-def _deliver_rows(joint: JointTable, rows: DataFrame, paths: Mapping[str, str]) -> None:
+def _deliver_rows(
+    joint: JointTable, rows: DataFrame, paths: Mapping[str, str], file_format: str = "parquet"
+) -> dict[str, int]:
     """Hand each party its share of `rows`, which have the columns of the joint table."""
     shares = {party: replace(joint, frame=rows).part(party) for party in paths}
     with Delivery(rows.sparkSession) as delivery:
-        deliver_tables(delivery, shares, paths, "parquet")
+        return deliver_tables(delivery, shares, paths, file_format)
+
+
+def _describe_profile(data: Dataset, joint: JointTable, paths: Mapping[str, str]) -> None:
+    settings = {"input_data": paths, "columns": PROFILE_COLUMNS, "output_report": data.output("statistics.json")}
+    data.run("table_statistics", aligned={"input_data": joint}, **settings)
+
+
+def _is_later() -> Column:
+    return F.col("a_month").isin(*TEST_MONTHS).eqNullSafe(True)
 
 
 def _split_by_month(data: Dataset) -> tuple[dict[str, str], dict[str, str]]:
     """Deliver the labelled entities as each party's training and test files, and return their paths."""
     joint = _narrowed(data.joint(), [*MODEL_FEATURES, "label", "a_month"], F.col("label").isin(0, 1))
-    is_test = F.col("a_month").isin(*TEST_MONTHS).eqNullSafe(True)
     earlier, later = data.outputs("train"), data.outputs("test")
     with cached(joint.frame) as rows:
-        parts = [(rows.where(~is_test), earlier), (rows.where(is_test), later)]
+        parts = [(rows.where(~_is_later()), earlier), (rows.where(_is_later()), later)]
         concurrently(data.spark, [partial(_deliver_rows, joint, *part) for part in parts])
     return earlier, later
 
 
-def _predict_with_saved_model(data: Dataset, model_type: str, inputs: Mapping[str, str], label: str) -> DataFrame:
+def _predict_with_saved_model(
+    data: Dataset, model_type: str, inputs: Mapping[str, str], label: str, **settings: Any
+) -> DataFrame:
     """Deliver the predictions of the workflow's model to the label owner, beside its labels."""
-    return predict(data, model_type, model_path=data.outputs("model"), predict_data=inputs, keep_columns=[label])
+    settings |= {"model_path": data.outputs("model"), "predict_data": inputs, "keep_columns": [label]}
+    return predict(data, model_type, **settings)
 
 
 def _evaluate_classes(data: Dataset) -> dict[str, Any]:

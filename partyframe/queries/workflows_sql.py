@@ -92,3 +92,22 @@ with members as (
 )
 {union(_PROFILE, ["age", "income", "debt_ratio", "overdue_count"])}
 """
+
+LATER_ROWS_PREPARED_SQL = f"""
+with {ALIGNED}, entities as materialized (
+    select uid, {finite("income")} as income, {finite("debt_ratio")} as debt_ratio,
+        coalesce(employer, 'nan') as employer, coalesce(a_month in ('2025-10', '2025-11', '2025-12'), false) as is_later
+    from aligned
+), training as (
+    select *, coalesce(income, avg(income) over ()) as filled from entities where not is_later
+), figures as (
+    select avg(income) as mean, if(min(income) = max(income), 1, stddev_pop(filled)) as deviation,
+        min(debt_ratio) as low, coalesce(nullif(max(debt_ratio) - min(debt_ratio), 0), 1) as span
+    from training
+), classes as (
+    select employer, row_number() over (order by employer) - 1 as code from training group by employer
+)
+select uid, (coalesce(income, mean) - mean) / deviation as income, (debt_ratio - low) / span as debt_ratio,
+    code as employer
+from entities left join classes using (employer), figures
+where is_later"""

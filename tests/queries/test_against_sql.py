@@ -46,6 +46,7 @@ QUERIES_AND_SQL = {
     preparation.label_encoder_job: preparation_sql.CATEGORY_CODES_SQL,
     preparation.label_encoder_classes: preparation_sql.CLASS_MAPS_SQL,
     preparation.onehot_encoder_job: preparation_sql.ALL_INDICATORS_SQL,
+    preparation.onehot_sparse_job: preparation_sql.SPARSE_INDICATORS_SQL,
     preparation.onehot_drop_first: preparation_sql.INDICATORS_WITHOUT_FIRST_SQL,
     preparation.onehot_if_binary: preparation_sql.SINGLE_BINARY_INDICATORS_SQL,
     preparation.equal_width_binning_job: preparation_sql.WIDTH_BINS_SQL,
@@ -73,6 +74,7 @@ QUERIES_AND_SQL = {
     modelling.gbt_model_roundtrip: modelling_sql.LOADED_TREE_NODES_SQL,
     modelling.regression_predict: modelling_sql.PREDICTED_SPEND_SQL,
     workflows.workflow_end_to_end: workflows_sql.MODELLING_SUMMARY_SQL,
+    workflows.workflow_apply_saved_fit: workflows_sql.LATER_ROWS_PREPARED_SQL,
     workflows.workflow_prepare_features: workflows_sql.PREPARED_FEATURES_SQL,
     workflows.workflow_regression: workflows_sql.REGRESSION_SUMMARY_SQL,
     workflows.workflow_lr_test_data: workflows_sql.LAST_QUARTER_PREDICTIONS_SQL,
