@@ -54,7 +54,7 @@ def in_order(rows: Iterable) -> list[tuple]:
 def awkward_texts(n_texts: int, seed: int = 0) -> list[str]:
     """Random strings of the fragments at which tokenizers split or merge."""
     fragments = [" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", " ", "　", "\x85", "\x00", "\x1c"]
-    fragments += ["the", "ing", "a", "aaa", "Th", "é", "ß", "文字", "\U0001f600", "\U000e0041", "привет", "▁", "1", "2024"]
-    fragments += ["'s", "'ll", "'", ".", "...", ",", "!!", "_", "=", "<|endoftext|>", "<s>", "<0x41>"]
+    fragments += ["the", "ing", "a", "aaa", "Th", "é", "ß", "文字", "\U0001f600", "\U000e0041", "привет", "▁"]
+    fragments += ["1", "2024", "'s", "'ll", "'", ".", "...", ",", "!!", "_", "=", "<|endoftext|>", "<s>", "<0x41>"]
     generator = random.Random(seed)
     return ["".join(generator.choices(fragments, k=generator.randrange(14))) for _ in range(n_texts)]

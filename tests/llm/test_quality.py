@@ -50,7 +50,8 @@ def test_lines_are_labelled_in_context_and_the_share_decides(spark):
 
 def test_decoding_and_expectations_agree_with_trying_all_labellings():
     generator = np.random.default_rng(0)
-    model, chains = ChainModel(generator.normal(size=3), generator.normal(size=(2, 2))), generator.normal(size=(9, 6, 3))
+    model = ChainModel(generator.normal(size=3), generator.normal(size=(2, 2)))
+    chains = generator.normal(size=(9, 6, 3))
     labellings = np.array(list(product([0, 1], repeat=6)))
     steps = np.array([np.bincount([2 * a + b for a, b in pairwise(labels)], minlength=4) for labels in labellings])
     scores = chains @ model.weights @ labellings.T + steps @ model.transitions.ravel()
@@ -74,7 +75,8 @@ def test_a_trained_model_judges_held_out_documents(spark, data_root):
 
 @pytest.mark.parametrize("labels", [[], [(4, 1), (5, None), (None, 0), (6, 1), (7, 0), (7, 1)]])
 def test_without_both_labels_the_prior_stays(spark, labels):
-    assert fit_line_model(documents(spark, ODD_ROWS), table(spark, "doc_id long, quality int", labels)) is PRIOR_LINE_MODEL
+    model = fit_line_model(documents(spark, ODD_ROWS), table(spark, "doc_id long, quality int", labels))
+    assert model is PRIOR_LINE_MODEL
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -26,8 +26,8 @@ PAGES = [
 
 def record(kind, name, *concurrent_to, block=b""):
     links = "".join(f"warc-concurrent-to:\r\n <urn:{other}>\r\n" for other in concurrent_to)
-    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\n{links}Content-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\n{links}"
+    return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 @pytest.fixture(scope="module")
@@ -44,11 +44,12 @@ def test_every_page_comes_back_as_one_capture(spark, archive):
         (request,), (metadata,), holder = capture.requests, capture.metadata, capture.original or capture
         assert request.http_head.startswith("GET /") and request.target_uri == capture.response.target_uri
         assert capture.capture_id.startswith("<urn:uuid:")
-        origin = json.loads(metadata.payload)
+        origin, first = json.loads(metadata.payload), json.loads(holder.metadata[0].payload)
         pages.append((origin["page_id"], origin["url"], holder.response.payload.decode()))
-        kinds.append((origin["page_id"], capture.response.record_type, json.loads(holder.metadata[0].payload)["page_id"]))
+        kinds.append((origin["page_id"], capture.response.record_type, first["page_id"]))
     assert in_order(pages) == in_order((page_id, url, html or "") for page_id, url, html in PAGES)
-    assert in_order(kind for kind in kinds if kind[1] != "response") == [(page, "revisit", first) for page, first in [(0, 0), (1, 0), (3, 2)]]
+    revisits = in_order(kind for kind in kinds if kind[1] != "response")
+    assert revisits == [(0, "revisit", 0), (1, "revisit", 0), (3, "revisit", 2)]
 
 
 def test_each_record_is_a_gzip_member_of_its_own(archive):
@@ -68,9 +69,10 @@ def test_small_payloads_are_not_revisited(spark, tmp_path):
 
 
 def test_links_are_followed_in_either_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "i"), record("response", "a"), record("request", "b-request"), record("metadata", "x", "gone")]
-    second = [record("request", "a-request", "a"), record("metadata", "a-1", "a-request"), record("metadata", "a-2", "a")]
-    second += [record("response", "b", "b-request", "a"), record("metadata", "b-1", "b-request"), record("resource", "c")]
+    first = [record("warcinfo", "i"), record("response", "a"), record("request", "b-request")]
+    first += [record("metadata", "x", "gone"), record("resource", "c"), record("metadata", "a-2", "a")]
+    second = [record("request", "a-request", "a"), record("metadata", "a-1", "a-request")]
+    second += [record("response", "b", "b-request", "a"), record("metadata", "b-1", "b-request")]
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second * 2)))
 
