@@ -14,17 +14,21 @@ from partyframe.plans.storage import checkpointed_with
 
 LINK_SCHEMA = "node long, root long"
 
+# Links are far smaller than the texts that the shuffle partitions are sized for, and fewer tasks need fewer rounds.
+LINKS_PER_TASK = 100_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Given undirected links from `node` to `root`: each `node` but the smallest of its component, and that `root`.
 
     In each round, every task contracts the links of its nodes into stars, and then every link
     jumps to its root's own root. Links are dealt out by their larger end, so the centre of a
-    huge star is no hot key.
+    huge star is no hot key. `links` is read twice, so it should be stored.
     """
+    n_tasks = 1 + links.count() // LINKS_PER_TASK
     while True:
-        contracted = links.select("node", "root").repartition("node").mapInArrow(_stars, LINK_SCHEMA)
-        stars, before = checkpointed_with(contracted, links=F.count("*"))
+        dealt = links.select("node", "root").repartition("node").coalesce(n_tasks)
+        stars, before = checkpointed_with(dealt.mapInArrow(_stars, LINK_SCHEMA), links=F.count("*"))
         parents = measured(stars.groupBy("node").agg(F.min("root")).toDF("root", "parent"))
         jumped, after = checkpointed_with(dimension_join(stars, parents, ["root"], "left"), jumps=F.count("parent"))
         if before["links"] == parents.n_rows and not after["jumps"]:

@@ -16,17 +16,18 @@ group of copies costs work in proportion to its size.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.llm.components import component_roots
-from partyframe.llm.corpus import packed, stored, unpacked, with_group_totals
+from partyframe.llm.corpus import packed, stored, unpacked
 from partyframe.llm.shingles import CLASS_WIDTHS, Similarity, ordered_sets
 from partyframe.llm.tasks import in_slices
 from partyframe.llm.tiles import verified_pairs
-from partyframe.plans.joins import measured
+from partyframe.plans.joins import Measured, dimension_join, measured
 
 # Each side of a tile has about this many shingles or this many sets, whichever is reached first.
 TILE_SHINGLES = 1 << 17
@@ -63,7 +64,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     By its nature this grows with the square of a group of copies. `similarity_components` does not.
     """
     sets = _linkable(ordered_sets(docs, similarity))
-    members = sets.selectExpr("set_id", "n_shingles", "doc_id as node", "anchors[0] as unit")
+    members = sets.selectExpr("set_id", "n_shingles", "prefixes", "doc_id as node", "anchors[0] as unit")
     pairs = _pairs_across_nodes(sets, members, similarity, spanning=False)
     return pairs.selectExpr("root as first_id", "node as second_id", "n_common", "n_union")
 
@@ -75,14 +76,13 @@ def _linkable(sets: DataFrame) -> DataFrame:
 def _roots(all_sets: DataFrame, similarity: Similarity) -> DataFrame:
     sets = _linkable(all_sets)
     roots = component_roots(stored(_links_between_neighbours(sets, similarity)))
-    placed = sets.join(roots, F.col("doc_id") == F.col("node"), "left").selectExpr(
-        "set_id", "n_shingles", "coalesce(root, doc_id) as node", "anchors[0] as anchor"
+    large = measured(roots.groupBy("root").count().where(F.col("count") + 1 >= LARGE_COMPONENT).toDF("node", "large"))
+    placed = sets.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("node", F.coalesce("root", "doc_id"))
+    members = dimension_join(placed, large, ["node"], "left").selectExpr(
+        "set_id", "n_shingles", "prefixes", "node", "if(large is null, anchors[0], xxhash64(node)) as unit"
     )
-    sized = with_group_totals(placed, ["node"], "set_id", n_sets=(F.sum, F.lit(1)))
-    unit = F.when(F.col("n_sets") >= LARGE_COMPONENT, F.xxhash64("node")).otherwise(F.col("anchor"))
-    members = sized.select("set_id", "n_shingles", "node", unit.alias("unit"))
-    further = _pairs_across_nodes(sets, members, similarity, spanning=True)
-    return component_roots(roots.union(further.select("node", "root")))
+    further = stored(_pairs_across_nodes(sets, members, similarity, spanning=True).select("node", "root"))
+    return component_roots(roots.union(further))
 
 
 def _tile_weight() -> Column:
@@ -109,19 +109,18 @@ def _links_between_neighbours(sets: DataFrame, similarity: Similarity) -> DataFr
 
 def _pairs_across_nodes(sets: DataFrame, members: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """The similar pairs of sets with different nodes. `members` gives each set its `node` and any `unit`."""
-    described = with_group_totals(
-        members,
-        ["unit"],
-        "set_id",
-        weight=(F.sum, _tile_weight()),
-        first_node=(F.min, F.col("node")),
-        last_node=(F.max, F.col("node")),
-        smallest=(F.min, F.col("n_shingles")),
-        largest=(F.max, F.col("n_shingles")),
+    members = stored(members)
+    facts = F.struct(
+        F.ceil(F.sum(_tile_weight()) / TILE_SHINGLES).alias("n_chunks"),
+        F.min("node").alias("first_node"),
+        F.max("node").alias("last_node"),
+        F.min("n_shingles").alias("smallest"),
+        F.max("n_shingles").alias("largest"),
     )
-    chunked = stored(described.withColumn("n_chunks", F.ceil(F.col("weight") / TILE_SHINGLES)))
-    chunks = chunked.select("set_id", "node", "unit", F.pmod(F.xxhash64("set_id"), "n_chunks").alias("chunk"))
-    tiles = _tiles(_candidate_units(sets, chunked), chunked, similarity)
+    units = measured(stored(members.groupBy("unit").agg(facts.alias("facts"))))
+    chunk = F.pmod(F.xxhash64("set_id"), "facts.n_chunks").alias("chunk")
+    chunks = dimension_join(members, units, ["unit"], "inner").select("set_id", "node", "unit", chunk)
+    tiles = _tiles(stored(_candidate_units(members)), units, similarity)
     seats = measured(stored(tiles.join(chunks, ["unit", "chunk"]).select("set_id", "node", "tile", "side")))
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -131,10 +130,9 @@ def _pairs_across_nodes(sets: DataFrame, members: DataFrame, similarity: Similar
     return seated.groupBy("tile").applyInArrow(verify, _PAIR_SCHEMA)
 
 
-def _candidate_units(sets: DataFrame, members: DataFrame) -> DataFrame:
+def _candidate_units(members: DataFrame) -> DataFrame:
     """The pairs of different units, `one` and `other`, that share a prefix shingle under every order."""
-    prefixes = sets.select("set_id", "prefixes").join(members.select("set_id", "unit"), "set_id").repartition("unit")
-    by_order = prefixes.select("unit", F.posexplode("prefixes").alias("order", "prefix"))
+    by_order = members.select("unit", F.posexplode("prefixes").alias("order", "prefix"))
     index = by_order.select("unit", "order", F.explode("prefix").alias("shingle")).distinct()
     one, other = (index.withColumnRenamed("unit", name) for name in ("one", "other"))
     meetings = one.join(other, ["order", "shingle"]).where("one < other")
@@ -142,21 +140,18 @@ def _candidate_units(sets: DataFrame, members: DataFrame) -> DataFrame:
     return orders.where(F.col("n_orders") == len(CLASS_WIDTHS)).select("one", "other")
 
 
-def _tiles(candidates: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _tiles(candidates: DataFrame, units: Measured, similarity: Similarity) -> DataFrame:
     """Which `chunk` of which `unit` lies on which `side` of each `tile`.
 
     A unit also meets itself. Units are not compared if all their sets have one node, or if the
     sizes of their sets are too far apart.
     """
-    facts = F.struct("n_chunks", "first_node", "last_node", "smallest", "largest")
-    units = members.select("unit", facts).distinct()
+    pairs = candidates.union(units.frame.select("unit", "unit"))
+    for unit, facts in (("one", "a"), ("other", "b")):
+        pairs = dimension_join(pairs, replace(units, frame=units.frame.toDF(unit, facts)), [unit], "inner")
     numerator, denominator = similarity.ratio
-    pairs = (
-        candidates.union(units.select("unit", "unit"))
-        .join(units.toDF("one", "a"), "one")
-        .join(units.toDF("other", "b"), "other")
-        .where("least(a.first_node, b.first_node) < greatest(a.last_node, b.last_node)")
-        .where(f"least(a.largest, b.largest) * {denominator} >= greatest(a.smallest, b.smallest) * {numerator}")
+    pairs = pairs.where("least(a.first_node, b.first_node) < greatest(a.last_node, b.last_node)").where(
+        f"least(a.largest, b.largest) * {denominator} >= greatest(a.smallest, b.smallest) * {numerator}"
     )
     rows = pairs.selectExpr("*", "explode(sequence(0, a.n_chunks - 1)) as i").repartition("one", "other", "i")
     tiles = rows.selectExpr("*", "explode(sequence(if(one = other, i, 0), b.n_chunks - 1)) as j")

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from partyframe.llm import jaccard, shingles
+from partyframe.llm import components, jaccard, shingles
 from partyframe.llm.components import LINK_SCHEMA, component_roots
 from partyframe.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
 from partyframe.llm.shingles import Similarity
@@ -83,7 +83,8 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = near_copies()
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
-    expected = [(*row, "node") for row, (*_, root) in zip(rows, brute_force_components(rows, Similarity())) if row[0] == root]
+    roots = [root for *_, root in brute_force_components(rows, Similarity())]
+    expected = [(*row, "node") for row, root in zip(rows, roots) if row[0] == root]
     assert kept.dtypes == docs.dtypes
     assert in_order((row.doc_id, row.text, row.node) for row in kept.collect()) == in_order(expected)
 
@@ -92,7 +93,8 @@ def test_an_empty_table_stays_empty(spark):
     assert similarity_components(documents(spark, [])).collect() == []
 
 
-def test_a_long_path_and_a_large_star_become_components(spark, shuffles_only):
+def test_a_long_path_and_a_large_star_become_components(spark, shuffles_only, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 600)
     path = random.Random(2).sample(range(-200, 200), 400)
     links = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(1001, 3000)), (5000, 5000)]
     roots = smallest_reachable({node for link in links for node in link}, links)
