@@ -95,8 +95,9 @@ def exact_column_names(spark: SparkSession, names: Collection[str] | None = None
 
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with the settings of `spark` and these. Nothing set in it reaches `spark`."""
-    child = spark.newSession()
-    for name, value in (spark.conf.getAll | dict(settings)).items() - child.conf.getAll.items():
+    # `newSession` would lose what was set since the start, and not all of that can be set again.
+    child = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         child.conf.set(name, value)
     return child
 

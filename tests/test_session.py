@@ -1,8 +1,9 @@
 import threading
 
 import pytest
+from pyspark.sql import SparkSession
 
-from partyframe.session import concurrently, for_each, local_frame, session_settings
+from partyframe.session import child_session, concurrently, for_each, local_frame, session_settings
 
 SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -17,6 +18,13 @@ def test_overlapping_blocks_restore_a_setting_when_the_last_one_ends(spark):
     assert spark.conf.get(SETTING) == earlier
 
 
+def test_a_child_session_inherits_even_what_only_a_builder_can_set(spark):
+    assert SparkSession.builder.config("spark.task.cpus", "1").getOrCreate() is spark
+    child = child_session(spark, {SETTING: "1234"})
+    assert (child.conf.get("spark.task.cpus"), child.conf.get(SETTING)) == ("1", "1234")
+    assert spark.conf.get(SETTING) != "1234" and SparkSession.builder.getOrCreate() is spark
+
+
 def test_actions_run_side_by_side_and_keep_their_order(spark):
     meeting = threading.Barrier(3, timeout=30)
 
