@@ -38,12 +38,11 @@ def unpacked(frame: DataFrame, *added: str) -> DataFrame:
     return frame.selectExpr(*[f"row.{quoted(name)}" for name in own], *added)
 
 
-def tie_breakers(frame: DataFrame) -> list[Column]:
-    """The sortable columns of a `packed` row. Sorting by them last makes a repeated task repeat its order."""
-    fields = frame.schema["row"].dataType
-    unsortable = ("map<", "variant")
-    names = [field.name for field in fields if not any(kind in field.dataType.simpleString() for kind in unsortable)]
-    return [F.col("row").getField(name) for name in names]
+def tie_breaker(frame: DataFrame) -> Column:
+    """A hash of a `packed` row. Sorting by it last makes a repeated task repeat its order."""
+    unhashable = ("map<", "variant")
+    types = {field.name: field.dataType.simpleString() for field in frame.schema["row"].dataType}
+    return F.xxhash64(*[F.col("row")[name] for name in types if not any(kind in types[name] for kind in unhashable)])
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.llm.corpus import packed, text_or_empty, tie_breakers, unpacked, with_group_totals
+from partyframe.llm.corpus import packed, text_or_empty, tie_breaker, unpacked, with_group_totals
 from partyframe.plans.joins import first_row_per_key
 from partyframe.plans.storage import checkpointed, checkpointed_with
 
@@ -74,7 +74,7 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
     keepers = repeats.split(digests)[1].groupBy("digest").agg(F.max("doc_id").alias("doc_id")).select(key)
     singles, suspects = repeats.split(packed(docs, doc_id=F.col("doc_id"), digest=_digest()))
     chosen = suspects.select("row", key).join(keepers, "key", "left_semi")
-    return unpacked(singles).union(unpacked(first_row_per_key(chosen, ["key"], tie_breakers(chosen))))
+    return unpacked(singles).union(unpacked(first_row_per_key(chosen, ["key"], [tie_breaker(chosen)])))
 
 
 def build_repeat_filter(digests: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BYTES) -> RepeatFilter:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partyframe.llm.corpus import packed, tie_breakers, unpacked, word_count
+from partyframe.llm.corpus import packed, tie_breaker, unpacked, word_count
 from partyframe.plans.storage import checkpointed, checkpointed_with
 
 # Each Spark job tests all midpoints that this many steps of the bisection could ask for.
@@ -126,7 +126,7 @@ def _block_schedule(blocks: DataFrame, sources: DataFrame, seed: int) -> DataFra
 
 
 def _realised(rows: DataFrame, schedule: DataFrame, seed: int) -> DataFrame:
-    order = Window.partitionBy("origin", "block").orderBy(F.xxhash64("row.doc_id", F.lit(seed)), *tie_breakers(rows))
+    order = Window.partitionBy("origin", "block").orderBy(F.xxhash64("row.doc_id", F.lit(seed)), tie_breaker(rows))
     earlier = F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")
     turns = rows.withColumn("earlier", earlier).join(schedule, ["origin", "block"]).select("*", F.inline("turns"))
     within = turns.where("spent + earlier + least(n_tokens, 1) <= budget")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partyframe.functions.columns import array_sql
-from partyframe.llm.corpus import packed, tie_breakers, unpacked
+from partyframe.llm.corpus import packed, tie_breaker, unpacked
 from partyframe.session import shuffle_partitions
 
 # The rows of the matrix are dealt out to all tasks after each such number of halvings.
@@ -50,7 +50,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, n_partiti
     routes = matrix.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("first_rank", "target"))).alias("cuts"))
 
     def permuted(partition: str) -> Column:
-        order = [_random(f"within {partition}", seed), *tie_breakers(rows)]
+        order = [_random(f"within {partition}", seed), tie_breaker(rows)]
         return F.row_number().over(Window.partitionBy(partition).orderBy(*order)) - 1
 
     sent = _with_target(rows.withColumn("rank", permuted("source")).join(routes, "source"), n_targets)
