@@ -6,8 +6,9 @@ from the hypergeometric law that a uniform permutation would induce. Sources per
 and cut them as the matrix says, and targets permute what they receive.
 
 Sources are hash partitions and every random number is a hash of the seed, so a repeated task
-gives the same rows and the result does not depend on how the input is split. A shard consists of
-several targets, so no task has to sort a whole shard.
+gives the same rows and the result does not depend on how the input is split. A source permutes
+only its rows' lots, which are random keys, and notes at which lots the cuts fall. Whole rows are
+then exchanged once. A shard consists of several targets, so no task has to sort a whole shard.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from pyspark.sql import functions as F
 
 from partyframe.functions.columns import array_sql
 from partyframe.llm.corpus import packed, tie_breaker, unpacked
+from partyframe.plans.storage import checkpointed
 from partyframe.session import shuffle_partitions
 
+# The cuts are broadcast and take 12 bytes per cell, so there are fewer sources where targets are many.
+_MAX_MATRIX_CELLS = 1 << 23
+
 # The rows of the matrix are dealt out to all tasks after each such number of halvings.
 _HALVINGS_PER_STAGE = 5
 
@@ -39,26 +44,23 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, n_partiti
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")
     spark = docs.sparkSession
     n_partitions = n_partitions or shuffle_partitions(spark)
-    n_sources = 1 << (n_partitions - 1).bit_length()
-    per_shard = math.ceil(n_partitions / n_shards)
-    n_targets = n_shards * per_shard
-
-    rows = packed(docs).withColumn("source", F.pmod(_random("source", seed), F.lit(n_sources)).cast("int"))
-    counts = dict(rows.groupBy("source").count().collect())
-    sizes = [counts.get(source, 0) for source in range(n_sources)]
-    matrix = communication_matrix(spark, sizes, n_targets, seed)
-    routes = matrix.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("first_rank", "target"))).alias("cuts"))
+    n_targets = n_shards * math.ceil(n_partitions / n_shards)
+    n_sources = 1 << max(1, min(n_partitions, _MAX_MATRIX_CELLS // n_targets)).bit_length() - 1
 
-    def permuted(partition: str) -> Column:
-        order = [_random(f"within {partition}", seed), tie_breaker(rows)]
-        return F.row_number().over(Window.partitionBy(partition).orderBy(*order)) - 1
+    source = F.pmod(_random("source", seed), F.lit(n_sources)).cast("int")
+    rows = packed(docs).withColumns({"source": source, "lot": _random("first order", seed)})
+    lots = checkpointed(rows.select("source", "lot"))
+    sizes = _counts(lots, "source", n_sources)
+    cuts = checkpointed(_cuts(lots, communication_matrix(spark, sizes, n_targets, seed)))
 
-    sent = _with_target(rows.withColumn("rank", permuted("source")).join(routes, "source"), n_targets)
-    placed = sent.withColumn("shard", F.expr(f"int(target div {per_shard})"))
-    target_start = _start_sql("target", sum(sizes), n_targets)
-    shard_start = _start_sql(f"shard * {per_shard}", sum(sizes), n_targets)
-    slot = F.expr(f"{target_start} - {shard_start}") + permuted("target")
-    return unpacked(placed.withColumn("slot", slot), "shard", "slot")
+    # Rows with the same id have the same lot and cannot be cut apart, so arrivals are counted.
+    arrivals = _counts(_with_target(lots, cuts, n_targets), "target", n_targets)
+    second_order = Window.partitionBy("target").orderBy(_random("second order", seed), tie_breaker(rows))
+    earlier = F.expr(array_sql(accumulate(arrivals, initial=0), "bigint"))[F.col("target")]
+    placed = _with_target(rows, cuts, n_targets).withColumn("nth", earlier + F.row_number().over(second_order))
+    sharded = placed.withColumn("shard", F.expr(f"int((nth * {n_shards} - 1) div {max(sum(sizes), 1)}L)"))
+    slot = F.expr(f"nth - 1 - {_start_sql('shard', sum(sizes), n_shards)}")
+    return unpacked(sharded.withColumn("slot", slot), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -110,13 +112,26 @@ def _start_sql(target: str, n_rows: int, n_targets: int) -> str:
     return f"(({target}) * {n_rows}L div {n_targets})"
 
 
-def _with_target(ranked: DataFrame, n_targets: int) -> DataFrame:
-    """Each `row` with the `target` of the last of its source's `cuts` at or below its `rank`, by binary search."""
-    found = ranked.withColumn("cut", F.lit(0))
+def _counts(rows: DataFrame, partition: str, n_partitions: int) -> list[int]:
+    counts = dict(rows.groupBy(partition).count().collect())
+    return [counts.get(number, 0) for number in range(n_partitions)]
+
+
+def _cuts(lots: DataFrame, matrix: DataFrame) -> DataFrame:
+    """For each `source`, the ascending `first_lots` of what it sends to each of its `targets`."""
+    rank = F.row_number().over(Window.partitionBy("source").orderBy("lot")) - 1
+    firsts = lots.withColumn("first_rank", rank).join(matrix, ["source", "first_rank"])
+    listed = firsts.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("lot", "target"))).alias("cuts"))
+    return listed.selectExpr("source", "cuts.lot as first_lots", "cuts.target as targets")
+
+
+def _with_target(rows: DataFrame, cuts: DataFrame, n_targets: int) -> DataFrame:
+    """Add the `target` of the last cut at or below each row's `lot`, found by binary search."""
+    found = rows.join(F.broadcast(cuts), "source").withColumn("cut", F.lit(0))
     for bit in reversed(range((n_targets - 1).bit_length())):
         further = f"cut + {1 << bit}"
-        found = found.withColumn("cut", F.expr(f"if(get(cuts, {further}).first_rank <= rank, {further}, cut)"))
-    return found.selectExpr("row", "cuts[cut].target as target")
+        found = found.withColumn("cut", F.expr(f"if(get(first_lots, {further}) <= lot, {further}, cut)"))
+    return found.selectExpr(*rows.columns, "targets[cut] as target")
 
 
 def _multivariate_draw_sql(pool: str, n_drawn: str, n_sources: int, salt: str) -> str:
