@@ -5,8 +5,9 @@ is a candidate only if that holds under each of several orders (Rong and others,
 scalable processing of string similarity join, 2013), and each candidate is verified on its sets.
 
 No table ever holds the candidate pairs of documents. Documents form units, the filters are first
-intersected for pairs of units, and those are cut into tiles of bounded size. Within a tile the
-filters are intersected for each pair of documents, and the survivors verified.
+intersected for pairs of units, and each unit then hosts all its lighter partners at once, in tiles
+of bounded size. Within a tile the filters are intersected for each pair of documents, and the
+survivors verified.
 
 Where only the components are wanted, a first pass links documents that sort next to each other by
 their anchors. A large component then becomes one unit that is not compared with itself, so a
@@ -27,7 +28,7 @@ from partyframe.llm.corpus import packed, stored, unpacked
 from partyframe.llm.shingles import CLASS_WIDTHS, Similarity, ordered_sets
 from partyframe.llm.tasks import in_slices
 from partyframe.llm.tiles import verified_pairs
-from partyframe.plans.joins import Measured, dimension_join, measured
+from partyframe.plans.joins import dimension_join, measured
 
 # Each side of a tile has about this many shingles or this many sets, whichever is reached first.
 TILE_SHINGLES = 1 << 17
@@ -59,14 +60,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Every pair of similar rows with different ids: `first_id`, the smaller, `second_id`, `n_common`, `n_union`.
+    """Each pair of ids with similar texts, once: `first_id`, the smaller, `second_id`, `n_common`, `n_union`.
 
     By its nature this grows with the square of a group of copies. `similarity_components` does not.
     """
     sets = _linkable(ordered_sets(docs, similarity))
     members = sets.selectExpr("set_id", "n_shingles", "prefixes", "doc_id as node", "anchors[0] as unit")
     pairs = _pairs_across_nodes(sets, members, similarity, spanning=False)
-    return pairs.selectExpr("root as first_id", "node as second_id", "n_common", "n_union")
+    return pairs.selectExpr("root as first_id", "node as second_id", "n_common", "n_union").distinct()
 
 
 def _linkable(sets: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def _roots(all_sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tile_weight() -> Column:
-    return F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_SETS))
+    return F.least(F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_SETS)), F.lit(TILE_SHINGLES))
 
 
 def _links_between_neighbours(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -108,26 +109,20 @@ def _links_between_neighbours(sets: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _pairs_across_nodes(sets: DataFrame, members: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """The similar pairs of sets with different nodes. `members` gives each set its `node` and any `unit`."""
-    members = stored(members)
-    facts = F.struct(
-        F.ceil(F.sum(_tile_weight()) / TILE_SHINGLES).alias("n_chunks"),
-        F.min("node").alias("first_node"),
-        F.max("node").alias("last_node"),
-        F.min("n_shingles").alias("smallest"),
-        F.max("n_shingles").alias("largest"),
-    )
-    units = measured(stored(members.groupBy("unit").agg(facts.alias("facts"))))
-    chunk = F.pmod(F.xxhash64("set_id"), "facts.n_chunks").alias("chunk")
-    chunks = dimension_join(members, units, ["unit"], "inner").select("set_id", "node", "unit", chunk)
-    tiles = _tiles(stored(_candidate_units(members)), units, similarity)
-    seats = measured(stored(tiles.join(chunks, ["unit", "chunk"]).select("set_id", "node", "tile", "side")))
+    """The similar pairs of sets with different nodes, some twice. `members` gives each set its `node` and a `unit`."""
 
     def verify(tile: pa.Table) -> pa.Table:
         return _pair_table(verified_pairs(tile, similarity, spanning))
 
-    seated = sets.select("set_id", *_TILE_COLUMNS).join(seats.as_join_side(), "set_id")
-    return seated.groupBy("tile").applyInArrow(verify, _PAIR_SCHEMA)
+    members = stored(members)
+    visits = measured(_visits(stored(_meetings(members, similarity))))
+    invited = dimension_join(members, visits, ["unit"], "inner").select("set_id", "node", "visits")
+    seated = sets.join(invited, "set_id").select("set_id", "node", *_TILE_COLUMNS, F.inline("visits"))
+    # A set lies in one chunk of its own side, and meets every chunk of the other.
+    chunks = seated.selectExpr("*", "pmod(xxhash64(set_id), n_own) as own", "explode(sequence(0, n_facing - 1)) facing")
+    place = ["if(side = 1, own, facing) as guest_chunk", "if(side = 1, facing, own) as host_chunk"]
+    tiled = chunks.selectExpr("node", *_TILE_COLUMNS, "side", "host", *place)
+    return tiled.groupBy("host", "guest_chunk", "host_chunk").applyInArrow(verify, _PAIR_SCHEMA)
 
 
 def _candidate_units(members: DataFrame) -> DataFrame:
@@ -140,25 +135,47 @@ def _candidate_units(members: DataFrame) -> DataFrame:
     return orders.where(F.col("n_orders") == len(CLASS_WIDTHS)).select("one", "other")
 
 
-def _tiles(candidates: DataFrame, units: Measured, similarity: Similarity) -> DataFrame:
-    """Which `chunk` of which `unit` lies on which `side` of each `tile`.
+def _meetings(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of units to be compared, as facts about the lighter `guest` and the heavier `host`.
 
     A unit also meets itself. Units are not compared if all their sets have one node, or if the
     sizes of their sets are too far apart.
     """
-    pairs = candidates.union(units.frame.select("unit", "unit"))
-    for unit, facts in (("one", "a"), ("other", "b")):
-        pairs = dimension_join(pairs, replace(units, frame=units.frame.toDF(unit, facts)), [unit], "inner")
+    facts = F.struct(
+        F.sum(_tile_weight()).alias("weight"),
+        "unit",
+        F.min("node").alias("first_node"),
+        F.max("node").alias("last_node"),
+        F.min("n_shingles").alias("smallest"),
+        F.max("n_shingles").alias("largest"),
+    )
+    units = measured(stored(members.groupBy("unit").agg(facts.alias("facts"))))
+    pairs = stored(_candidate_units(members)).union(units.frame.select("unit", "unit"))
+    for names in (["one", "a"], ["other", "b"]):
+        pairs = dimension_join(pairs, replace(units, frame=units.frame.toDF(*names)), names[:1], "inner")
     numerator, denominator = similarity.ratio
-    pairs = pairs.where("least(a.first_node, b.first_node) < greatest(a.last_node, b.last_node)").where(
-        f"least(a.largest, b.largest) * {denominator} >= greatest(a.smallest, b.smallest) * {numerator}"
+    return (
+        pairs.where("least(a.first_node, b.first_node) < greatest(a.last_node, b.last_node)")
+        .where(f"least(a.largest, b.largest) * {denominator} >= greatest(a.smallest, b.smallest) * {numerator}")
+        .selectExpr("least(a, b) as guest", "greatest(a, b) as host")
+    )
+
+
+def _visits(meetings: DataFrame) -> DataFrame:
+    """For each `unit`, its `visits`: the `host`, its `side` there, and the chunks of its own side and of the facing.
+
+    All guests of a host are pooled on side 1, so a huge host is not sent out anew for each small guest.
+    """
+    hosts = meetings.groupBy(F.col("host.unit").alias("host")).agg(
+        F.ceil(F.sum("guest.weight") / TILE_SHINGLES).alias("n_guest"),
+        F.ceil(F.max("host.weight") / TILE_SHINGLES).alias("n_host"),
+    )
+    sized = measured(hosts)
+    guests = dimension_join(meetings.selectExpr("guest.unit", "host.unit as host"), sized, ["host"], "inner")
+    sides = guests.selectExpr("unit", "host", "1 as side", "n_guest as n_own", "n_host as n_facing").union(
+        sized.frame.selectExpr("host", "host", "2", "n_host", "n_guest")
     )
-    rows = pairs.selectExpr("*", "explode(sequence(0, a.n_chunks - 1)) as i").repartition("one", "other", "i")
-    tiles = rows.selectExpr("*", "explode(sequence(if(one = other, i, 0), b.n_chunks - 1)) as j")
-    sides = """if(one = other and i = j,
-        array(named_struct('unit', one, 'chunk', i, 'side', 0)),
-        array(named_struct('unit', one, 'chunk', i, 'side', 1), named_struct('unit', other, 'chunk', j, 'side', 2)))"""
-    return tiles.selectExpr("concat_ws(' ', one, other, i, j) as tile", f"inline({sides})")
+    return sides.groupBy("unit").agg(F.collect_list(F.struct(*sides.columns[1:])).alias("visits"))
 
 
 def _pair_table(pairs: Iterable[tuple[int, ...]]) -> pa.Table:
