@@ -11,6 +11,7 @@ a single need are first contracted by pointer doubling, in a logarithmic number
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import reduce
@@ -23,10 +24,10 @@ from partyframe.plans import small_graphs
 from partyframe.plans.joins import Measured, dimension_join, lookup_join, measured
 from partyframe.plans.storage import checkpointed
 
-# Graphs with at most this many rows and edges are solved inside a task, in at most about 100 MB.
-# Levels take some bytes per edge, but ancestors a bit for each pair of nodes.
-MAX_LEVELLED_IN_TASK = 1_000_000
-MAX_TRACED_IN_TASK = 50_000
+# Graphs with at most this many rows and edges are solved inside a task. Ancestors take a bit for each
+# of them and each marked row, and that product is bounded too.
+MAX_SIZE_IN_TASK = 1_000_000
+MAX_BITS_IN_TASK = 2_500_000_000
 
 _NODE = ["graph", "node"]
 _NEED = ["graph", "need"]
@@ -41,22 +42,23 @@ def node_levels(rows: DataFrame) -> DataFrame:
     `width` counts the graph's nodes on that level. Both are null for a node that lies on or behind
     a cycle or an unknown name.
     """
-    small, large = _split_by_size(rows.select("graph", "node", "needs"), MAX_LEVELLED_IN_TASK)
+    small, large = _split_by_size(rows.selectExpr("graph", "node", "needs", "false as marked"))
     levels = _in_tasks(_links(small), small_graphs.levels, _LEVELS_SCHEMA)
     return levels if large is None else levels.union(_levels_by_joins(large))
 
 
 def marked_ancestors(rows: DataFrame) -> DataFrame:
     """For each `asked` row that has any: its `id` and how many distinct `marked` rows are `ancestors`."""
-    small, large = _split_by_size(rows.select("graph", "node", "needs", "id", "marked", "asked"), MAX_TRACED_IN_TASK)
+    small, large = _split_by_size(rows.select("graph", "node", "needs", "id", "marked", "asked"))
     counts = _in_tasks(small, small_graphs.ancestor_counts, "id string, ancestors long")
     return counts if large is None else counts.union(_ancestors_by_joins(large))
 
 
-def _split_by_size(rows: DataFrame, max_size: int) -> tuple[DataFrame, DataFrame | None]:
+def _split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the small graphs, and those of the large ones if there are any."""
-    sizes = rows.groupBy("graph").agg(F.expr("sum(size(needs) + 1) as size"))
-    large = measured(sizes.where(f"size > {max_size}").select("graph"))
+    sizes = rows.groupBy("graph").agg(F.expr("sum(size(needs) + 1) as size"), F.expr("count_if(marked) as marks"))
+    is_large = f"size > {MAX_SIZE_IN_TASK} or double(size) * marks > {MAX_BITS_IN_TASK}"
+    large = measured(sizes.where(is_large).select("graph"))
     if not large.n_rows:
         return rows, None
     large_rows = checkpointed(dimension_join(rows, large, ["graph"], "left_semi"))
@@ -95,20 +97,28 @@ def _shortcut(links: DataFrame, runs: Measured) -> DataFrame:
     return joined.selectExpr(*_NODE, "coalesce(further, need) as need", "steps + coalesce(more, 0) as steps")
 
 
-def _contracted(single_links: DataFrame) -> Measured:
-    """Given the only link of some nodes, a link from each to the first node behind it that has none.
+def _single_links(links: DataFrame) -> DataFrame:
+    """The links of the nodes that have exactly one need."""
+    needs = links.groupBy(*_NODE).agg(F.min("need").alias("need"), F.max("need").alias("last_need"))
+    return needs.where("need = last_need").selectExpr(*_NODE, "need", "1 as steps")
 
-    The reach of the links doubles in each step. A link that ends in a cycle of them stays inside it.
-    """
+
+def _doublings(single_links: DataFrame) -> Iterator[Measured]:
+    """These links, and then again and again with twice the reach, as far as they lead."""
     runs, reach = measured(single_links), 1
+    yield runs
     while reach < runs.n_rows and not runs.frame.where(f"steps = {reach}").isEmpty():
         runs, reach = measured(_shortcut(runs.frame, runs)), 2 * reach
-    return runs
+        yield runs
+
+
+def _contracted(single_links: DataFrame) -> Measured:
+    """A link from each of these nodes to the first one behind it that has none, or into their cycle."""
+    return deque(_doublings(single_links), maxlen=1).pop()
 
 
 def _levels_by_joins(rows: DataFrame) -> DataFrame:
-    needs = _links(rows).groupBy(*_NODE).agg(F.min("need").alias("need"), F.max("need").alias("last_need"))
-    runs = _contracted(needs.where("need = last_need").selectExpr(*_NODE, "need", "1 as steps"))
+    runs = _contracted(_single_links(_links(rows)))
     junctions = measured(_peeled(_shortcut(dimension_join(_links(rows), runs, _NODE, "left_anti"), runs)))
     on_runs = dimension_join(runs.frame, _as_needs(junctions, "level"), _NEED, "left")
     nodes = junctions.frame.union(on_runs.selectExpr(*_NODE, "level + steps"))
@@ -119,7 +129,7 @@ def _levels_by_joins(rows: DataFrame) -> DataFrame:
 def _peeled(all_links: DataFrame) -> DataFrame:
     """Each node's `level`. Nodes without unmet needs are peeled off until the rest is small or stuck."""
     links, peeled = measured(all_links), []
-    while links.n_rows > MAX_LEVELLED_IN_TASK:
+    while links.n_rows > MAX_SIZE_IN_TASK:
         nodes = links.frame.groupBy(*_NODE).agg(F.expr("if(count(need) = 0, max(steps), null) as level"))
         ready = measured(nodes.where("level is not null"))
         if not ready.n_rows:
@@ -148,8 +158,7 @@ def _ancestors_by_joins(rows: DataFrame) -> DataFrame:
     to_common = named.where("common is not null").selectExpr(*_NODE, "common as need")
     links = checkpointed(to_common.union(named.selectExpr("graph", "common", "explode(needs)")).distinct())
     marks = checkpointed(named.where("marked").select(*_NODE, F.monotonically_increasing_id().alias("mark")))
-    single = links.groupBy(*_NODE).agg(F.min("need").alias("need"), F.expr("int(count(*)) as steps")).where("steps = 1")
-    runs = _contracted(single.join(marks.select(*_NODE).distinct(), _NODE, "left_anti"))
+    runs = _contracted(_single_links(links).join(marks.select(*_NODE).distinct(), _NODE, "left_anti"))
     edges = _shortcut(dimension_join(links, runs, _NODE, "left_anti").withColumn("steps", F.lit(1)), runs)
 
     sets = _mark_sets(checkpointed(edges.drop("steps").distinct()), marks)
@@ -161,10 +170,17 @@ def _ancestors_by_joins(rows: DataFrame) -> DataFrame:
 def _mark_sets(edges: DataFrame, marks: DataFrame) -> DataFrame:
     """Per node, the marked rows among its own and its ancestors, as `bits` for each `word` of 64 rows.
 
-    New bits are passed down the edges until there are none.
+    Along runs of single needs, bits travel with links whose reach doubles. After that, new bits are
+    passed down the edges until there are none.
     """
-    words = marks.groupBy(*_NODE, F.expr("mark div 64 as word"))
-    sets = news = measured(words.agg(F.expr("bit_or(shiftleft(1L, int(mark % 64))) as bits")))
+
+    def united(*tables: DataFrame) -> Measured:
+        return measured(reduce(DataFrame.unionByName, tables).groupBy(*_NODE, "word").agg(F.expr("bit_or(bits) bits")))
+
+    sets = united(marks.selectExpr(*_NODE, "mark div 64 as word", "shiftleft(1L, int(mark % 64)) as bits"))
+    for runs in _doublings(_single_links(edges)):
+        sets = united(sets.frame, _inherited(runs.frame.drop("steps"), sets))
+    edges, news = dimension_join(edges, runs, _NODE, "left_anti").unionByName(runs.frame.drop("steps")), sets
     while True:
         known = sets.frame.selectExpr(*_NODE, "word", "0L as offered", "bits as known")
         offers = _inherited(edges, news).selectExpr(*_NODE, "word", "bits as offered", "0L as known")
@@ -172,14 +188,14 @@ def _mark_sets(edges: DataFrame, marks: DataFrame) -> DataFrame:
         news = measured(gains.where("bits != 0"))
         if not news.n_rows:
             return sets.frame
-        sets = measured(sets.frame.union(news.frame).groupBy(*_NODE, "word").agg(F.bit_or("bits").alias("bits")))
+        sets = united(sets.frame, news.frame)
 
 
 def _inherited(edges: DataFrame, sets: Measured) -> DataFrame:
-    """Each edge with every `word` of `bits` that its `need` has."""
+    """Each edge's `graph` and `node` with every `word` of `bits` that its `need` has."""
     words = _as_needs(sets, "word", "bits")
     if words.fits_broadcast:
-        return edges.join(words.as_join_side(), _NEED)
+        return edges.join(words.as_join_side(), _NEED).drop("need")
     # A large set is handed on in pages, so that no task joins all its words to all its dependents.
     page = F.expr(f"word div {_WORDS_PER_PAGE} as page")
     pages = words.frame.groupBy(*_NEED, page).agg(F.expr("collect_list(struct(word, bits)) as words"))

@@ -1,5 +1,6 @@
 """Every graph is solved inside a task, by joins, and by a mix of both. All must equal brute force."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from typing import NamedTuple
@@ -68,8 +69,7 @@ def brute_force_ancestors(rows):
 
 @pytest.fixture(params=[(1000, 1 << 20), (30, 1 << 20), (0, 0)], ids=["in tasks", "mixed", "by shuffled joins"])
 def strategy(request, monkeypatch):
-    monkeypatch.setattr(graphs, "MAX_LEVELLED_IN_TASK", request.param[0])
-    monkeypatch.setattr(graphs, "MAX_TRACED_IN_TASK", request.param[0])
+    monkeypatch.setattr(graphs, "MAX_SIZE_IN_TASK", request.param[0])
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", request.param[1])
 
 
@@ -99,16 +99,15 @@ def stored_sizes(monkeypatch):
         return stored
 
     monkeypatch.setattr(graphs, "measured", measured)
-    monkeypatch.setattr(graphs, "MAX_LEVELLED_IN_TASK", 100)
-    monkeypatch.setattr(graphs, "MAX_TRACED_IN_TASK", 100)
+    monkeypatch.setattr(graphs, "MAX_SIZE_IN_TASK", 100)
     return sizes
 
 
 def test_a_long_path_takes_a_logarithmic_number_of_steps(spark, stored_sizes):
-    rows = [Row(str(n), "path", str(n), [str(n - 1)] if n else [], n in (0, 9), n > 59_997) for n in range(60_000)]
+    rows = [Row(str(n), "path", str(n), [str(n - 1)] if n else [], n % 300 == 0, n > 59_997) for n in range(60_000)]
     assert_rows(graphs.node_levels(table(spark, SCHEMA, rows)), [("path", str(n), n, 1) for n in range(60_000)])
-    assert_rows(graphs.marked_ancestors(table(spark, SCHEMA, rows)), [("59998", 2), ("59999", 2)])
-    assert len(stored_sizes) < 50
+    assert_rows(graphs.marked_ancestors(table(spark, SCHEMA, rows)), [("59998", 200), ("59999", 200)])
+    assert len(stored_sizes) < 4 * math.log2(len(rows))
 
 
 def test_tasks_with_equal_ancestors_share_one_set(spark, stored_sizes):
