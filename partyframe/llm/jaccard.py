@@ -95,10 +95,9 @@ def _links_between_neighbours(sets: DataFrame, similarity: Similarity) -> DataFr
 
     Sets with a frequent anchor take part twice, in different random orders, which ties their tiles together.
     """
-    tile_shingles = TILE_SHINGLES
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in in_slices(batches, "weight", tile_shingles):
+        for tile in in_slices(batches, "weight", TILE_SHINGLES):
             yield from _pair_table(verified_pairs(pa.table(tile), similarity, spanning=True)).to_batches()
 
     turns = F.posexplode(F.slice("anchors", 1, F.when(F.col("anchor_frequency") > LARGE_COMPONENT, 2).otherwise(1)))
