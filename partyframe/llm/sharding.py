@@ -1,14 +1,15 @@
 """A uniform shuffle into shards of exact sizes, in DataFrame operations alone.
 
 The method is Gustedt's (Randomized permutations in a coarse grained parallel environment, 2003).
-A communication matrix says how many rows each source partition sends to each target. It is drawn
+A communication matrix says how many rows each source partition sends to each shard. It is drawn
 from the hypergeometric law that a uniform permutation would induce. Sources permute their rows
-and cut them as the matrix says, and targets permute what they receive.
+and cut them as the matrix says, and shards permute what they receive.
 
 Sources are hash partitions and every random number is a hash of the seed, so a repeated task
 gives the same rows and the result does not depend on how the input is split. A source permutes
 only its rows' lots, which are random keys, and notes at which lots the cuts fall. Whole rows are
-then exchanged once. A shard consists of several targets, so no task has to sort a whole shard.
+then exchanged once. A shard is permuted by dealing its rows into parts at random and permuting
+each, so no task has to sort a whole shard.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from partyframe.llm.corpus import packed, tie_breaker, unpacked
 from partyframe.plans.storage import checkpointed
 from partyframe.session import shuffle_partitions
 
-# The cuts are broadcast and take 12 bytes per cell, so there are fewer sources where targets are many.
+# The cuts are broadcast and take 12 bytes per cell, so there are fewer sources where shards are many.
 _MAX_MATRIX_CELLS = 1 << 23
 
 # The rows of the matrix are dealt out to all tasks after each such number of halvings.
@@ -44,20 +45,24 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, n_partiti
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")
     spark = docs.sparkSession
     n_partitions = n_partitions or shuffle_partitions(spark)
-    n_targets = n_shards * math.ceil(n_partitions / n_shards)
-    n_sources = 1 << max(1, min(n_partitions, _MAX_MATRIX_CELLS // n_targets)).bit_length() - 1
+    n_sources = 1 << max(1, min(n_partitions, _MAX_MATRIX_CELLS // n_shards)).bit_length() - 1
+    n_parts = math.ceil(n_partitions / n_shards)
 
     source = F.pmod(_random("source", seed), F.lit(n_sources)).cast("int")
     rows = packed(docs).withColumns({"source": source, "lot": _random("first order", seed)})
     lots = checkpointed(rows.select("source", "lot"))
     sizes = _counts(lots, "source", n_sources)
-    cuts = checkpointed(_cuts(lots, communication_matrix(spark, sizes, n_targets, seed)))
+    cuts = checkpointed(_cuts(lots, communication_matrix(spark, sizes, n_shards, seed)))
 
-    # Rows with the same id have the same lot and cannot be cut apart, so arrivals are counted.
-    arrivals = _counts(_with_target(lots, cuts, n_targets), "target", n_targets)
-    second_order = Window.partitionBy("target").orderBy(_random("second order", seed), tie_breaker(rows))
-    earlier = F.expr(array_sql(accumulate(arrivals, initial=0), "bigint"))[F.col("target")]
-    placed = _with_target(rows, cuts, n_targets).withColumn("nth", earlier + F.row_number().over(second_order))
+    def routed(frame: DataFrame) -> DataFrame:
+        part = F.col("target") * n_parts + F.pmod(F.xxhash64("lot"), F.lit(n_parts)).cast("int")
+        return _with_target(frame, cuts, n_shards).withColumn("part", part)
+
+    # Rows with the same id have the same lot and cannot be cut apart. Counting lets them run over into the next shard.
+    arrivals = _counts(routed(lots), "part", n_shards * n_parts)
+    second_order = Window.partitionBy("part").orderBy(_random("second order", seed), tie_breaker(rows))
+    earlier = F.expr(array_sql(accumulate(arrivals, initial=0), "bigint"))[F.col("part")]
+    placed = routed(rows).withColumn("nth", earlier + F.row_number().over(second_order))
     sharded = placed.withColumn("shard", F.expr(f"int((nth * {n_shards} - 1) div {max(sum(sizes), 1)}L)"))
     slot = F.expr(f"nth - 1 - {_start_sql('shard', sum(sizes), n_shards)}")
     return unpacked(sharded.withColumn("slot", slot), "shard", "slot")
