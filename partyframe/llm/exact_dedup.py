@@ -4,8 +4,9 @@ The first pass counts, up to two, the texts that fall on each cell of the filter
 have a copy if all its cells were hit twice. The second pass looks this up: such suspects are
 shuffled and grouped by SHA-256, and all other rows pass straight through.
 
-The filter grows with the corpus up to `max_filter_bytes`, which bounds the broadcast. On a corpus
-beyond that, more single texts are suspected and shuffled. The result is exact at every size.
+The counting filter grows with the corpus and stays distributed. Few of its cells are hit twice, so
+where it exceeds `max_filter_bytes`, its layers are laid over each other to fit that bound of the
+broadcast. More single texts are then suspected, but the result is exact at every size.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,10 +81,21 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
 
 def build_repeat_filter(digests: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BYTES) -> RepeatFilter:
     """The filter of a table with `n_rows` hexadecimal SHA-256 values in `digest`. It has at least one block."""
-    n_blocks = max(1, min(math.ceil(n_rows * _CELLS_PER_ROW / _BLOCK_CELLS), 8 * max_bytes // _BLOCK_CELLS))
-    cells = digests.select(F.array(*[_block(n_blocks) * _BLOCK_CELLS + cell for cell in _cells()]).alias("cells"))
-    partial = cells.mapInArrow(_partial_filters, "block long, cells array<short>")
-    return RepeatFilter(checkpointed(partial.groupBy("block").applyInArrow(_merged, _FILTER_SCHEMA)), n_blocks)
+    needed = max(1, math.ceil(n_rows * _CELLS_PER_ROW / _BLOCK_CELLS))
+    n_blocks = min(needed, max(1, 8 * max_bytes // _BLOCK_CELLS))
+    n_layers = math.ceil(needed / n_blocks)
+    layer = _block(n_blocks) * n_layers + _digest_part(33, 12) % n_layers
+    cells = digests.select(F.array(*[layer * _BLOCK_CELLS + cell for cell in _cells()]).alias("cells"))
+    partials = cells.mapInArrow(partial(_partial_filters, n_layers * _BLOCK_CELLS), "block long, cells array<int>")
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = np.zeros(n_layers * _BLOCK_CELLS, np.uint32)
+        for batch in batches:
+            np.add.at(hits, batch["cells"].flatten().to_numpy(), np.uint32(1))
+        bits = np.packbits((hits > 1).reshape(n_layers, -1).any(axis=0), bitorder="little").view("<i8")
+        yield pa.record_batch({"block": [key[0].as_py()], "bits": [bits]})
+
+    return RepeatFilter(checkpointed(partials.groupBy("block").applyInArrow(merge, _FILTER_SCHEMA)), n_blocks)
 
 
 def _first_pass(docs: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, RepeatFilter]:
@@ -107,19 +120,11 @@ def _cells() -> list[Column]:
     return [(_digest_part(13 + 4 * probe, 4) % _BLOCK_CELLS).cast("int") for probe in range(_PROBES)]
 
 
-def _partial_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_filters(cells_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's own filter in sparse form: the cells it hits in each block, listed at most twice."""
     for batch in filter(len, batches):
         cells, hits = np.unique(batch["cells"].flatten().to_numpy(), return_counts=True)
-        block, cell = np.divmod(np.repeat(cells, np.minimum(hits, 2)), _BLOCK_CELLS)
+        block, cell = np.divmod(np.repeat(cells, np.minimum(hits, 2)), cells_per_block)
         blocks, starts = np.unique(block, return_index=True)
-        lists = pa.ListArray.from_arrays(np.append(starts, len(cell)), cell.astype(np.int16))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(cell)), cell.astype(np.int32))
         yield pa.record_batch({"block": blocks, "cells": lists})
-
-
-def _merged(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hits = np.zeros(_BLOCK_CELLS, np.int64)
-    for batch in batches:
-        hits += np.bincount(batch["cells"].flatten().to_numpy(), minlength=_BLOCK_CELLS)
-    bits = np.packbits(hits > 1, bitorder="little").view("<i8")
-    yield pa.record_batch({"block": [key[0].as_py()], "bits": [bits]})

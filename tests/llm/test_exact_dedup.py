@@ -40,6 +40,12 @@ def test_few_single_texts_are_suspected_and_the_rest_is_not_shuffled(spark):
     assert "Exchange hashpartitioning" not in plan_of(singles)
 
 
+def test_a_filter_of_an_eighth_of_the_size_still_spares_most_rows(spark):
+    digests = spark.range(49_000).select(F.sha2(F.expr("string(id % 48000)"), 256).alias("digest"))
+    repeats = build_repeat_filter(digests, 49_000, max_bytes=3 * 4096)
+    assert repeats.blocks.count() == 3 and 2000 <= repeats.split(digests)[1].count() < 4000
+
+
 def test_dropping_keeps_one_row_per_text_with_all_its_columns(spark, shuffles_only):
     docs = with_clashing_columns(documents(spark, ROWS))
     kept = drop_exact_duplicates(docs)
