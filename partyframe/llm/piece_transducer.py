@@ -17,6 +17,7 @@ Either way, the shortest path is the encoding that SentencePiece itself gives.
 from __future__ import annotations
 
 import struct
+from functools import partial
 from itertools import pairwise
 from math import inf
 from typing import NamedTuple
@@ -33,7 +34,8 @@ from partyframe.llm.tasks import binaries, bytes_and_offsets
 _FALLBACK_PENALTY = 10.0
 
 # The grammar is expanded only where inputs lead, and at most so many of its arcs are kept.
-_MAX_GRAMMAR_ARCS = 340_000
+# The same number of shortest paths is remembered.
+_MAX_REMEMBERED = 340_000
 
 # The key under which a state of the trie holds its arc back to the root.
 _OUTPUT = ""
@@ -68,7 +70,7 @@ class PieceTransducer:
         self._separable = np.tile(np.arange(256) >> 6 != 2, (256, 1))
         for index, text in texts.items():
             self._add_piece(index, text)
-        self._segments = SegmentEncoder(self._cuts, lambda segments: map(self._shortest_path, segments))
+        self._segments = SegmentEncoder(self._cuts, partial(map, self._shortest_path), _MAX_REMEMBERED)
 
         surfaces = [model.unknown_surface if piece.kind == Kind.UNKNOWN else b"" for piece in model.pieces]
         for index, text in texts.items():
@@ -177,6 +179,6 @@ class PieceTransducer:
             else:
                 on_right += 1
         weight = inf if is_merged else 0.0
-        if len(self._grammar) < _MAX_GRAMMAR_ARCS:
+        if len(self._grammar) < _MAX_REMEMBERED:
             self._grammar[left.label << 32 | right.label] = weight
         return weight

@@ -12,8 +12,6 @@ import pyarrow as pa
 
 from partyframe.llm.tasks import binaries, bytes_and_offsets
 
-# These bound what a worker remembers, to about 120 MB. Other segments are encoded anew each time.
-_MAX_REMEMBERED = 690_000
 _MAX_REMEMBERED_BYTES = 48
 
 
@@ -31,10 +29,13 @@ class SegmentEncoder:
 
     `cuts` tells for each byte of some UTF-8 text whether a segment may start there, from the bytes
     before it and at most one after it. `encode_segments` gives the serialized ids of each segment.
+    The first `capacity` short segments are remembered, in about 150 bytes each. Others are encoded
+    anew each time.
     """
 
     cuts: Callable[[np.ndarray], np.ndarray]
     encode_segments: Callable[[Sequence[str]], Iterable[bytes]]
+    capacity: int
     _known: dict[bytes, bytes] = field(default_factory=dict)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
@@ -55,6 +56,6 @@ class SegmentEncoder:
         new = [index for index, ids in enumerate(encoded) if ids is None]
         for index, ids in zip(new, self.encode_segments([segments[index].decode() for index in new]), strict=True):
             encoded[index] = ids
-            if len(self._known) < _MAX_REMEMBERED and len(segments[index]) <= _MAX_REMEMBERED_BYTES:
+            if len(self._known) < self.capacity and len(segments[index]) <= _MAX_REMEMBERED_BYTES:
                 self._known[segments[index]] = ids
         return encoded

@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 from partyframe.llm.segments import SegmentEncoder
 from partyframe.llm.tasks import binaries
 
+_MAX_REMEMBERED_WORDS = 690_000
+
 _BYTES = np.arange(256, dtype=np.uint8)
 _IS_VISIBLE_ASCII = (_BYTES > 0x20) & (_BYTES < 0x7F)
 _IS_LETTER = (_BYTES | 0x20 >= ord("a")) & (_BYTES | 0x20 <= ord("z"))
@@ -48,7 +50,8 @@ class IdEncoder:
         self.dtype = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
         self._end = np.array(end_id, self.dtype).tobytes()
         self._is_byte_level, self._merge = _splits_at_words(model), self._tokenizer.model.tokenize
-        self._segments = SegmentEncoder(_word_starts if self._is_byte_level else _no_cuts, self._encode_segments)
+        cuts = _word_starts if self._is_byte_level else _no_cuts
+        self._segments = SegmentEncoder(cuts, self._encode_segments, _MAX_REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         return pc.binary_join_element_wise(self._segments.encode(texts), self._end, b"").to_pylist()
