@@ -24,9 +24,12 @@ from partyframe.llm.queries import PIECE_MODEL, line_model, table
 from partyframe.llm.segments import tokenizer_file
 from partyframe.session import build_session
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or are mostly boilerplate. Null texts go too."""
+    _prefer_small_batches(spark)
     return keep_quality(docs, line_model(spark, sf_dir))
 
 
@@ -37,6 +40,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a Jaccard index of 0.8 on five-word shingles, keep that with the smallest id."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,9 +53,16 @@ def mix_by_temperature(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's SentencePiece ids, and whether decoding them restores its text."""
+    _prefer_small_batches(spark)
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless told otherwise. A task holds several copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 STAGES = [
     ("quality_rules", filter_by_quality),
     ("exact_dedup", remove_exact_copies),
