@@ -70,9 +70,10 @@ def test_small_payloads_are_not_revisited(spark, tmp_path):
 
 def test_links_are_followed_in_either_direction_and_across_files(spark, tmp_path):
     first = [record("warcinfo", "i"), record("response", "a"), record("request", "b-request")]
-    first += [record("metadata", "x", "gone"), record("resource", "c"), record("metadata", "a-2", "a")]
+    first += [record("metadata", "x", "gone")]
     second = [record("request", "a-request", "a"), record("metadata", "a-1", "a-request")]
     second += [record("response", "b", "b-request", "a"), record("metadata", "b-1", "b-request")]
+    second += [record("metadata", "a-2", "a"), record("resource", "c")]
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second * 2)))
 
