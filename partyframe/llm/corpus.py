@@ -12,14 +12,17 @@ from partyframe.functions.columns import quoted
 from partyframe.plans.storage import new_work_folder
 from partyframe.session import session_settings, shuffle_partitions
 
+# Words end at ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def word_count(name: str = "text") -> Column:
-    """The number of words in a text column. They end at ASCII white space."""
-    return F.regexp_count(text_or_empty(name), F.lit(r"[^\x20\x09-\x0D]+"))
+    """The number of words in a text column."""
+    return F.regexp_count(text_or_empty(name), F.lit(WORD))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 A hash rolls over the hashes of a text's lines, and a chunk ends wherever it has a local minimum.
 Whether a line ends a chunk thus depends only on its neighbours, and a passage is cut at the same
-places wherever it stands. Chunks are first compared by hash, without moving any text. Those whose
-hash repeats are then compared byte by byte.
+places wherever it stands. Only the chunks at its two ends reach into the surrounding text, and a
+passage of a few lines has no others. So bridging chunks are laid across the cuts: from each line,
+forwards and backwards, the fewest lines that make a passage.
+
+Chunks are first compared by hash, without moving any text. Those whose hash repeats are then
+compared byte by byte.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.llm.corpus import let, packed, stored, text_or_empty, unpacked, with_group_totals
+from partyframe.llm.corpus import WORD, let, packed, stored, text_or_empty, unpacked, with_group_totals
 from partyframe.plans.storage import checkpointed
 
 
@@ -22,20 +26,41 @@ from partyframe.plans.storage import checkpointed
 class Chunking:
     """The hash rolls over `window` lines, and a minimum must beat `radius` lines on either side.
 
-    Inner chunks have more than `radius` lines, and `2 * radius + 1` on average.
+    Inner chunks have more than `radius` lines, and `2 * radius + 1` on average. Bridging chunks
+    have at least `passage_words` words; with None, there are no such chunks.
     """
 
     window: int = 2
     radius: int = 1
+    passage_words: int | None = 50
 
     def __post_init__(self) -> None:
         if not (1 <= self.window <= 64 and self.radius >= 1):
             raise ValueError(f"window must lie between 1 and 64, and radius be at least 1: {self}")
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError(f"passage_words must be at least 1, or None: {self}")
 
     def spans(self, lines: Column) -> Column:
-        """The chunks of an array of lines, each as its `first_line`, from 0, and `n_lines`."""
+        """The chunks of an array of lines that go if they repeat, each as its `first_line`, from 0, and `n_lines`."""
         rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolled)
-        return let(let(rolled, self._ends), _spans_between)
+        cut = F.filter(let(let(rolled, self._ends), _spans_between), lambda span: span["n_lines"] > 1)
+        return F.concat(cut, let(self._line_of_words(lines), self._bridges)) if self.passage_words else cut
+
+    def _line_of_words(self, lines: Column) -> Column:
+        """The number of each word's line. A line that is a passage by itself is not counted further."""
+        counts = F.transform(lines, lambda line: F.least(F.regexp_count(line, F.lit(WORD)), F.lit(self.passage_words)))
+        return F.flatten(F.transform(counts, lambda count, number: F.array_repeat(number, count)))
+
+    def _bridges(self, line_of: Column) -> Column:
+        """The lines of each run of `passage_words` words that starts or ends with a line."""
+        length = self.passage_words
+
+        def starts_line(word: Column) -> Column:
+            return ~F.get(line_of, word - 1).eqNullSafe(F.get(line_of, word))
+
+        all_runs = F.when(F.size(line_of) >= length, F.sequence(F.lit(0), F.size(line_of) - length))
+        runs = F.filter(all_runs.otherwise(F.array()), lambda word: starts_line(word) | starts_line(word + length))
+        return F.transform(runs, lambda word: _span(line_of[word], line_of[word + length - 1] + 1))
 
     def _rolled(self, hashes: Column) -> Column:
         """The cyclic polynomial hash of the window that ends at each line."""
@@ -59,13 +84,15 @@ class Chunking:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every row, its `text` without the chunks of several lines that occur earlier in the corpus.
+    """Every row, its `text` without the chunks that occur earlier in the corpus.
 
+    A repeated run of lines with at least `passage_words` words goes from its first word to its last.
     The first occurrence stays: that in the document with the smallest id, and there the topmost.
-    The added column `removed` lists the `first_line` and `n_lines` of what went. Lines end at LF.
-    Chunks of one line always stay, so null and empty texts pass unchanged. A text that loses all
-    its lines becomes empty. A null id is the smallest. Rows with the same id and text count as one
-    document and get the same result.
+    The added column `removed` lists the `first_line` and `n_lines` of each gap. Lines end at LF.
+
+    A single line with fewer words is no chunk, so null and empty texts pass unchanged. A text that
+    loses all its lines becomes empty. A null id is the smallest. Rows with the same id and text
+    count as one document and get the same result. An empty table stays empty.
     """
     rows = packed(docs, doc=F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")))
     lines = F.split(text_or_empty("row.text"), "\n")
@@ -77,7 +104,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     firsts = stored(chunks.groupBy("chunk").agg(F.min(F.struct("doc", "span")).alias("first")).select("first.*"))
 
     repeats = _spans_by_document(suspects.join(firsts, ["doc", "span"], "left_anti"))
-    decided = rows.join(repeats, "doc", "left").withColumn("removed", F.coalesce("spans", F.array()))
+    decided = rows.join(repeats, "doc", "left").withColumn("removed", _merged(F.coalesce("spans", F.array())))
     shortened = let(lines, lambda bound: _without(bound, F.col("removed")))
     text = F.when(F.size("removed") > 0, shortened).otherwise(F.col("row.text"))
     return unpacked(decided.withColumn("row", F.col("row").withField("text", text)), "removed")
@@ -92,13 +119,13 @@ def _chunk_hash(chunk: Column) -> Column:
 
 
 def _suspects(rows: DataFrame, lines: Column, chunking: Chunking) -> DataFrame:
-    """The `doc` and `span` of each chunk of several lines whose hash occurs more than once."""
+    """The `doc` and `span` of each chunk whose hash occurs more than once."""
 
-    def chunks_of(bound: Column) -> Column:
-        return _cut(bound, F.filter(chunking.spans(bound), lambda span: span["n_lines"] > 1))
+    def hashes_of(bound: Column) -> Column:
+        spans = _distinct(chunking.spans(bound))
+        return F.transform(spans, lambda span: F.struct(span, _chunk_hash(_text_of(bound, span))))
 
-    chunks = rows.select("doc", F.inline(let(lines, chunks_of)))
-    hashed = checkpointed(chunks.select("doc", "span", _chunk_hash(F.col("chunk")).alias("hash")))
+    hashed = checkpointed(rows.select("doc", F.inline(let(lines, hashes_of)).alias("span", "hash")))
     counted = with_group_totals(hashed, ["hash"], "doc", occurrences=(F.sum, F.lit(1)))
     return counted.where("occurrences > 1").select("doc", "span")
 
@@ -107,30 +134,48 @@ def _spans_by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("doc").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.cast("int").alias("first_line"), (end - start).cast("int").alias("n_lines"))
+
+
+def _end(span: Column) -> Column:
+    return span["first_line"] + span["n_lines"]
+
+
 def _spans_between(ends: Column) -> Column:
-    def span(end: Column, index: Column) -> Column:
-        start = F.coalesce(F.get(ends, index - 1), F.lit(0))
-        return F.struct(start.alias("first_line"), (end - start).alias("n_lines"))
+    return F.transform(ends, lambda end, index: _span(F.coalesce(F.get(ends, index - 1), F.lit(0)), end))
 
-    return F.transform(ends, span)
 
+def _distinct(spans: Column) -> Column:
+    """Each span once. Spark hashes numbers to find the distinct ones, but would compare all pairs of structs."""
+    codes = F.array_distinct(F.transform(spans, lambda span: span["first_line"] * (1 << 32) + _end(span)))
+    return F.transform(codes, lambda code: _span(F.shiftright(code, 32), code % (1 << 32)))
 
-def _cut(lines: Column, spans: Column) -> Column:
-    """Each `span` with its text, the `chunk`."""
 
-    def with_text(span: Column) -> Column:
-        chunk = F.array_join(F.slice(lines, span["first_line"] + 1, span["n_lines"]), "\n")
-        return F.struct(span.alias("span"), chunk.alias("chunk"))
+def _merged(spans: Column) -> Column:
+    """The longest runs of lines that some sorted spans cover."""
+
+    def runs(covered: Column) -> Column:
+        following = F.transform(covered, lambda line: line + 1)
+        return F.zip_with(F.array_except(covered, following), F.array_except(following, covered), _span)
+
+    return let(F.flatten(F.transform(spans, lambda span: F.sequence(span["first_line"], _end(span) - 1))), runs)
+
 
-    return F.transform(spans, with_text)
+def _text_of(lines: Column, span: Column) -> Column:
+    return F.array_join(F.slice(lines, span["first_line"] + 1, span["n_lines"]), "\n")
+
+
+def _cut(lines: Column, spans: Column) -> Column:
+    """Each `span` with its text, the `chunk`."""
+    return F.transform(spans, lambda span: F.struct(span.alias("span"), _text_of(lines, span).alias("chunk")))
 
 
 def _without(lines: Column, spans: Column) -> Column:
     """The text of the lines before, between and after some sorted spans."""
 
     def gap(index: Column) -> Column:
-        earlier = F.get(spans, index - 1)
-        start = F.coalesce(earlier["first_line"] + earlier["n_lines"], F.lit(0))
+        start = F.coalesce(_end(F.get(spans, index - 1)), F.lit(0))
         return F.slice(lines, start + 1, F.coalesce(F.get(spans, index)["first_line"], F.size(lines)) - start)
 
     return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), gap)), "\n")
