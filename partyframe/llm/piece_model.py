@@ -36,10 +36,12 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or byte-pair model with byte fallback. A piece's id is its index."""
+    """A unigram or byte-pair model. A piece's id is its index, and `character_map` may be empty."""
 
     pieces: list[Piece]
     is_byte_pair: bool
+    has_byte_fallback: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_surface: bytes
@@ -60,10 +62,9 @@ def read_piece_model(model: bytes) -> PieceModel:
     trainer, normalizer = message(_TRAINER), message(_NORMALIZER)
     features = {
         "word or character pieces": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
-        "no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
         "unescaped spaces": not normalizer.get(_ESCAPE_SPACES, True),
-        "a character map": normalizer.get(_CHARACTER_MAP) or message(_DENORMALIZER).get(_CHARACTER_MAP),
+        "rules for denormalising": message(_DENORMALIZER).get(_CHARACTER_MAP),
         "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
     }
     if unsupported := [feature for feature, is_used in features.items() if is_used]:
@@ -71,6 +72,8 @@ def read_piece_model(model: bytes) -> PieceModel:
     return PieceModel(
         pieces,
         is_byte_pair=trainer.get(_MODEL_TYPE) == _BPE,
+        has_byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+        character_map=normalizer.get(_CHARACTER_MAP, b""),
         adds_prefix=bool(normalizer.get(_DUMMY_PREFIX, True)),
         squeezes_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode()),

@@ -2,9 +2,10 @@
 
 An input is composed with a cascade of three machines:
 
-1. The normaliser, a few rewrite rules without weights, which run as regular expressions.
+1. The normaliser, without weights: the model's `CharacterMap`, and then its few rules for spaces.
 2. The lexicon, a trie that reads characters and writes a piece on each arc back to its root. A
-   character that is no piece has a fallback arc, which writes its UTF-8 bytes.
+   character that is no piece has a fallback arc, which writes its UTF-8 bytes or, in a model
+   without byte fallback, the unknown id.
 3. The grammar, whose state is the last piece, and which weighs the next.
 
 For a unigram model a piece weighs its negative log probability. The scores of a byte-pair model
@@ -26,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from partyframe.llm.character_map import CharacterMap
 from partyframe.llm.piece_model import SPACE_MARK, Kind, read_piece_model
 from partyframe.llm.segments import SegmentEncoder
 from partyframe.llm.tasks import binaries, bytes_and_offsets
@@ -63,6 +65,8 @@ class PieceTransducer:
         self._costs = {texts[index]: -piece.score for index, piece in normal.items()}
         self._byte_ids = {int(text[1:-1], 16): struct.pack("<i", index) for index, text in fallback.items()}
         self._fallback_weight = 0.0 if model.is_byte_pair else max(self._costs.values()) + _FALLBACK_PENALTY
+        self._unknown_id = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._grammar: dict[int, float] = {}
 
         self._lexicon: dict = {}
@@ -87,8 +91,11 @@ class PieceTransducer:
         self._ends_opening = np.array([bool(surface) for surface in (openers if model.squeezes_spaces else surfaces)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids, offsets = bytes_and_offsets(self._segments.encode(self._normalised(texts)))
-        return pa.ListArray.from_arrays(offsets // 4, ids.view("<i4"))
+        data, offsets = bytes_and_offsets(self._segments.encode(self._normalised(texts)))
+        ids, starts = data.view("<i4"), offsets // 4
+        if not self._model.has_byte_fallback:
+            ids, starts = _without_repeats_of(self._unknown_id, ids, starts)
+        return pa.ListArray.from_arrays(starts, ids)
 
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
         """The inverse machine's output for each list of ids. Arbitrary fallback ids need not give valid UTF-8."""
@@ -102,11 +109,15 @@ class PieceTransducer:
         return binaries(data, offsets[starts])
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
+        # A text keeps its prefix even if the map deletes all its characters.
+        was_empty = pc.equal(texts, "")
+        if self._character_map:
+            texts = self._character_map.rewrite(texts)
         if self._model.squeezes_spaces:
             texts = pc.ascii_trim(pc.replace_substring_regex(texts, "  +", " "), " ")
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self._model.adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            texts = pc.if_else(was_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return pc.ascii_rtrim(texts, " ") if self._model.squeezes_spaces else texts
 
     def _add_piece(self, index: int, text: str) -> None:
@@ -130,7 +141,9 @@ class PieceTransducer:
             self._separable[pair] = False
 
     def _fallback_arc(self, character: str) -> _Arc:
-        ids, alone = b"".join(map(self._byte_ids.get, character.encode())), ((character, inf),)
+        ids, alone = struct.pack("<i", self._unknown_id), ((character, inf),)
+        if self._model.has_byte_fallback:
+            ids = b"".join(map(self._byte_ids.get, character.encode()))
         return _Arc(len(self._surfaces) + ord(character), ids, self._fallback_weight, alone, alone)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
@@ -182,3 +195,11 @@ class PieceTransducer:
         if len(self._grammar) < _MAX_REMEMBERED:
             self._grammar[left.label << 32 | right.label] = weight
         return weight
+
+
+def _without_repeats_of(repeated: int, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts and where each `starts`, with each run of one id within a text written once."""
+    stays = np.ones(len(ids) + 1, bool)
+    stays[1:-1] = (ids[1:] != repeated) | (ids[:-1] != repeated)
+    stays[starts] = True
+    return ids[stays[:-1]], np.cumsum(stays)[starts] - 1

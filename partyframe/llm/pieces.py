@@ -20,7 +20,9 @@ def encode_pieces(docs: DataFrame, model: str | Path) -> DataFrame:
     """One row per input row: `doc_id`, the piece `ids` of its whole text, `n_tokens` and `round_trips`.
 
     `round_trips` tells whether decoding the ids gives back the text. It is false only where the
-    model's normaliser loses something: its own space mark in a text, or spaces that it squeezes.
+    model loses something: its own space mark in a text, spaces that it squeezes, characters that
+    it maps to others, or, without byte fallback, characters that it does not know.
+
     No start or end id is added, so a null or empty text has no ids. Each row is encoded alone, so
     repeated rows and null ids pass through.
     """

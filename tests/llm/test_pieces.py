@@ -1,9 +1,13 @@
+import random
+import re
 from functools import cache
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from partyframe.llm.character_map import CharacterMap
+from partyframe.llm.piece_model import read_piece_model
 from partyframe.llm.piece_transducer import PieceTransducer
 from partyframe.llm.pieces import decode_pieces, encode_pieces
 from tests.llm.corpora import ODD_ROWS, awkward_texts, documents, in_order, with_clashing_columns
@@ -13,7 +17,11 @@ from tests.support import table
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 SQUEEZE_SPACES = b"\x1a\x02\x20\x01"
-CHARACTER_MAP = b"\x1a\x03\x12\x01x"
+ESCAPE_SPACES = b"\x1a\x02\x28\x01"
+NO_BYTE_FALLBACK = b"\x12\x03\x98\x02\x00"
+WORD_PIECES = b"\x12\x02\x18\x03"
+# Made up for the test: a map of a single byte.
+DAMAGED_CHARACTER_MAP = b"\x1a\x03\x12\x01x"
 
 
 @pytest.fixture(scope="module")
@@ -21,15 +29,49 @@ def model(vocabulary):
     return vocabulary("piece_bpe_32k.model")
 
 
-@pytest.mark.parametrize("override", [b"", NO_DUMMY_PREFIX, SQUEEZE_SPACES])
-def test_the_shortest_path_is_the_byte_pair_encoding(model, override):
-    content, texts = model.read_bytes() + override, [*awkward_texts(5000), " " * 45, "=" * 70, "a" * 33]
+def assert_same_as_library(content, texts):
     transducer, library = PieceTransducer(content), SentencePieceProcessor(model_proto=content)
     ids = transducer.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
     assert [text.decode() for text in transducer.decode(ids).to_pylist()] == list(map(library.decode, ids.to_pylist()))
 
 
+def unnormalised_texts():
+    """Made-up strings of ligatures, wide and combining forms, control characters and odd spaces."""
+    fragments = [*"aeA \n\x00\x01ﬁ①Ａｶﾞ㍿¨ßİ▁ﷺ", *"\u0301\u0323\u1100\u1161\u11a8\u200b\u3000\ufeff"]
+    generator = random.Random(0)
+    return ["".join(generator.choices(fragments, k=generator.randrange(9))) for _ in range(3000)]
+
+
+@pytest.mark.parametrize("override", [b"", NO_DUMMY_PREFIX, SQUEEZE_SPACES])
+def test_the_shortest_path_is_the_byte_pair_encoding(model, override):
+    assert_same_as_library(model.read_bytes() + override, [*awkward_texts(5000), " " * 45, "=" * 70, "a" * 33])
+
+
+@pytest.mark.parametrize(("rules", "tidies_spaces"), [("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
+def test_a_character_map_is_applied_before_the_pieces(model, rules, tidies_spaces):
+    normalizer = SentencePieceNormalizer(
+        rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=tidies_spaces
+    )
+    content = model.read_bytes() + normalizer.serialized_model_proto()
+    assert_same_as_library(content, [*unnormalised_texts(), *awkward_texts(1000)])
+
+
+def test_the_character_map_rewrites_every_character_as_the_library_does(model):
+    normalizer = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=False, escape_whitespaces=False, remove_extra_whitespaces=False
+    )
+    compiled = read_piece_model(model.read_bytes() + normalizer.serialized_model_proto() + ESCAPE_SPACES).character_map
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    assert CharacterMap(compiled).rewrite(pa.array([text, ""])).to_pylist() == [normalizer.normalize(text), ""]
+
+
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_id(model):
+    content = re.sub(rb"\n\x0f\n\x06<0x..>\x15\0\0\0\0\x18\x06", b"", model.read_bytes()) + NO_BYTE_FALLBACK
+    assert_same_as_library(content, ["\U000e0041" * 3, "", "\n\n", *awkward_texts(3000)])
+    assert_same_as_library(content + NO_DUMMY_PREFIX, ["\n\n", "\n", "", "\na\n", ""])
+
+
 def test_the_shortest_path_of_a_unigram_model_has_the_best_score(model):
     content = model.read_bytes() + AS_UNIGRAM
     library = SentencePieceProcessor(model_proto=content)
@@ -66,4 +108,6 @@ def test_unknown_ids_and_unsupported_models_are_refused(model):
     with pytest.raises(ValueError, match="between 0 and 31999"):
         PieceTransducer(model.read_bytes()).decode(pa.array([[32_000]]))
     with pytest.raises(ValueError, match="character map"):
-        PieceTransducer(model.read_bytes() + CHARACTER_MAP)
+        PieceTransducer(model.read_bytes() + DAMAGED_CHARACTER_MAP)
+    with pytest.raises(ValueError, match="word or character pieces"):
+        PieceTransducer(model.read_bytes() + WORD_PIECES)
