@@ -44,23 +44,24 @@ class Chunking:
         """The chunks of an array of lines that go if they repeat, each as its `first_line`, from 0, and `n_lines`."""
         rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolled)
         cut = F.filter(let(let(rolled, self._ends), _spans_between), lambda span: span["n_lines"] > 1)
-        return F.concat(cut, let(self._line_of_words(lines), self._bridges)) if self.passage_words else cut
+        return F.concat(cut, let(self._word_counts(lines), self._bridges)) if self.passage_words else cut
 
-    def _line_of_words(self, lines: Column) -> Column:
-        """The number of each word's line. A line that is a passage by itself is not counted further."""
-        counts = F.transform(lines, lambda line: F.least(F.regexp_count(line, F.lit(WORD)), F.lit(self.passage_words)))
-        return F.flatten(F.transform(counts, lambda count, number: F.array_repeat(number, count)))
+    def _word_counts(self, lines: Column) -> Column:
+        """The words of each line. A line that is a passage by itself is not counted further."""
+        return F.transform(lines, lambda line: F.least(F.regexp_count(line, F.lit(WORD)), F.lit(self.passage_words)))
 
-    def _bridges(self, line_of: Column) -> Column:
+    def _bridges(self, counts: Column) -> Column:
         """The lines of each run of `passage_words` words that starts or ends with a line."""
-        length = self.passage_words
+        line_of = F.flatten(F.transform(counts, lambda count, line: F.array_repeat(line, count)))
 
-        def starts_line(word: Column) -> Column:
-            return ~F.get(line_of, word - 1).eqNullSafe(F.get(line_of, word))
+        def runs(words: Column) -> Column:
+            line, last = words["line"], self.passage_words - 1
+            forwards = F.array_prepend(words["ends"], 0)
+            backwards = F.transform(words["ends"], lambda end: end - self.passage_words)
+            starts = F.filter(F.concat(forwards, backwards), lambda start: (start >= 0) & (start + last < F.size(line)))
+            return F.transform(starts, lambda start: _span(line[start], line[start + last] + 1))
 
-        all_runs = F.when(F.size(line_of) >= length, F.sequence(F.lit(0), F.size(line_of) - length))
-        runs = F.filter(all_runs.otherwise(F.array()), lambda word: starts_line(word) | starts_line(word + length))
-        return F.transform(runs, lambda word: _span(line_of[word], line_of[word + length - 1] + 1))
+        return let(F.struct(line_of.alias("line"), _running_sums(counts).alias("ends")), runs)
 
     def _rolled(self, hashes: Column) -> Column:
         """The cyclic polynomial hash of the window that ends at each line."""
@@ -114,6 +115,17 @@ def _xor(left: Column, right: Column) -> Column:
     return left.bitwiseXOR(right)
 
 
+def _running_sums(counts: Column) -> Column:
+    """By doubling the reach of each sum. Appending one sum at a time would copy the array for each."""
+
+    def doubled(sums: Column, step: Column) -> Column:
+        reach = F.pow(F.lit(2), step).cast("int")
+        earlier = F.concat(F.array_repeat(F.lit(0), reach), F.slice(sums, 1, F.size(sums) - reach))
+        return F.zip_with(sums, earlier, lambda own, other: own + other)
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(counts)).cast("int")), counts, doubled)
+
+
 def _chunk_hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
