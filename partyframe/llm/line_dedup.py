@@ -159,9 +159,16 @@ def _spans_between(ends: Column) -> Column:
 
 
 def _distinct(spans: Column) -> Column:
-    """Each span once. Spark hashes numbers to find the distinct ones, but would compare all pairs of structs."""
-    codes = F.array_distinct(F.transform(spans, lambda span: span["first_line"] * (1 << 32) + _end(span)))
-    return F.transform(codes, lambda code: _span(F.shiftright(code, 32), code % (1 << 32)))
+    """Each span once. Spark hashes numbers to find the distinct ones, but would compare all pairs of structs.
+
+    A long's hash is the XOR of its halves, so codes made of the start and the end would mostly collide.
+    """
+
+    def decoded(code: Column) -> Column:
+        return _span(F.shiftright(code, 32), F.shiftright(code, 32) + code % (1 << 32))
+
+    codes = F.transform(spans, lambda span: span["first_line"] * (1 << 32) + span["n_lines"])
+    return F.transform(F.array_distinct(codes), decoded)
 
 
 def _merged(spans: Column) -> Column:
