@@ -17,18 +17,18 @@ group of copies costs work in proportion to its size.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.llm.components import component_roots
-from partyframe.llm.corpus import packed, stored, unpacked
+from partyframe.llm.corpus import packed, stored, unpacked, with_group_totals
 from partyframe.llm.shingles import CLASS_WIDTHS, Similarity, ordered_sets
 from partyframe.llm.tasks import in_slices
 from partyframe.llm.tiles import verified_pairs
-from partyframe.plans.joins import dimension_join, measured
+from partyframe.plans.joins import dimension_join, lookup_join, measured
 
 # Each side of a tile has about this many shingles or this many sets, whichever is reached first.
 TILE_SHINGLES = 1 << 17
@@ -42,6 +42,19 @@ _PAIR_SCHEMA = ", ".join(f"{name} long" for name in _PAIR_COLUMNS)
 _TILE_COLUMNS = ("n_shingles", "shared", "prefixes")
 
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """All links of a corpus. Rows with equal shingle sets form a class, which goes by its smallest id.
+
+    `members` has one row per input row: `doc_id`, `n_shingles`, `class_id`, `class_size` and `n_links`,
+    the number of other rows that are similar to it. `links` has one row per pair of similar classes:
+    `first_id`, the smaller, `second_id`, `n_common` and `n_union`.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, and `component_id`, the smallest id that links reach.
 
@@ -59,15 +72,54 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpacked(packed(docs, node=F.col("doc_id")).join(dropped.as_join_side(), "node", "left_anti"))
 
 
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarityJoin:
+    """Every link between different texts, and each row's number of links, without expanding copies into pairs.
+
+    A row without words or without an id is a class of its own and has no links. Rows that share an
+    id count separately, so two classes may go by that id. An empty table gives empty tables.
+    """
+    sets = ordered_sets(docs, similarity)
+    classes = stored(_classes(sets))
+    heads = classes.where("set_id = head").select("head", "class_id", "class_size")
+    chosen = _linkable(sets).join(heads, F.col("set_id") == F.col("head"), "left_semi")
+    pairs = _distinct_pairs(chosen, "set_id", similarity)
+    for end in ("node", "root"):
+        described = heads.selectExpr(f"head as {end}", f"struct(class_id, class_size) as {end}_class")
+        pairs = lookup_join(stored(pairs), described, [end], "inner")
+    pairs = stored(pairs)
+
+    ends = pairs.selectExpr("stack(2, node, root_class.class_size, root, node_class.class_size) as (head, n_rows)")
+    outside = ends.groupBy("head").agg(F.sum("n_rows").alias("n_outside"))
+    members = lookup_join(classes, outside, ["head"], "left").selectExpr(
+        "doc_id", "n_shingles", "class_id", "class_size", "class_size - 1 + coalesce(n_outside, 0) as n_links"
+    )
+    ids = "node_class.class_id, root_class.class_id"
+    links = pairs.selectExpr(f"least({ids}) as first_id", f"greatest({ids}) as second_id", "n_common", "n_union")
+    return SimilarityJoin(members, links)
+
+
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each pair of ids with similar texts, once: `first_id`, the smaller, `second_id`, `n_common`, `n_union`.
 
-    By its nature this grows with the square of a group of copies. `similarity_components` does not.
+    By its nature this grows with the square of a group of copies. `similarity_join` folds equal ones.
     """
-    sets = _linkable(ordered_sets(docs, similarity))
-    members = sets.selectExpr("set_id", "n_shingles", "prefixes", "doc_id as node", "anchors[0] as unit")
-    pairs = _pairs_across_nodes(sets, members, similarity, spanning=False)
-    return pairs.selectExpr("root as first_id", "node as second_id", "n_common", "n_union").distinct()
+    pairs = _distinct_pairs(_linkable(ordered_sets(docs, similarity)), "doc_id", similarity)
+    return pairs.selectExpr("root as first_id", "node as second_id", "n_common", "n_union")
+
+
+def _classes(sets: DataFrame) -> DataFrame:
+    """Each set with the `class_id` and `class_size` of those equal to it, and `head`, the one that stands for all."""
+    # Only a set that shares all its shingles, of eight bytes each, can equal another.
+    content = "if(doc_id is not null and length(shared) = 8 * n_shingles, sha2(shared, 256), string(set_id))"
+    keyed = stored(sets.selectExpr("set_id", "doc_id", "n_shingles", f"{content} as content"))
+    first = F.struct(F.col("doc_id").alias("class_id"), F.col("set_id").alias("head"))
+    grouped = with_group_totals(keyed, ["content"], "set_id", first=(F.min, first), class_size=(F.sum, F.lit(1)))
+    return grouped.select("set_id", "doc_id", "n_shingles", "first.*", "class_size")
+
+
+def _distinct_pairs(sets: DataFrame, node: str, similarity: Similarity) -> DataFrame:
+    members = sets.selectExpr("set_id", "n_shingles", "prefixes", f"{node} as node", "anchors[0] as unit")
+    return _pairs_across_nodes(sets, members, similarity, spanning=False).distinct()
 
 
 def _linkable(sets: DataFrame) -> DataFrame:

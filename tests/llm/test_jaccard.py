@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -6,7 +7,7 @@ import pytest
 
 from partyframe.llm import components, jaccard, shingles
 from partyframe.llm.components import LINK_SCHEMA, component_roots
-from partyframe.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
+from partyframe.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components, similarity_join
 from partyframe.llm.shingles import Similarity
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashing_columns, words
 from tests.support import table
@@ -79,6 +80,37 @@ def test_no_similar_pair_is_lost(spark, tiny_tiles):
     assert in_order(found) == in_order(all_similar_pairs(rows, similarity))
 
 
+def test_the_join_counts_every_link_and_lists_those_between_different_sets(spark):
+    rows, similarity = near_copies(), Similarity()
+    sets = [frozenset(shingle_set(text, similarity.n_words)) for _, text in rows]
+    classes = {}
+    for place, (doc_id, _) in enumerate(rows):
+        classes.setdefault(sets[place] if sets[place] and doc_id is not None else place, []).append(place)
+    heads = {min(places, key=lambda place: rows[place][0]): places for places in classes.values()}
+    numbered = [(place, text) for place, (doc_id, text) in enumerate(rows) if doc_id is not None]
+    pairs = list(all_similar_pairs(numbered, similarity))
+    n_links = Counter(place for pair in pairs for place in pair[:2])
+
+    joined = similarity_join(with_clashing_columns(documents(spark, rows)), similarity)
+    assert in_order(joined.members.collect()) == in_order(
+        (rows[place][0], len(sets[place]), rows[head][0], len(places), n_links[place])
+        for head, places in heads.items()
+        for place in places
+    )
+    assert in_order(joined.links.collect()) == in_order(
+        (*sorted([rows[one][0], rows[other][0]]), *sizes) for one, other, *sizes in pairs if {one, other} <= set(heads)
+    )
+
+
+def test_the_join_does_not_expand_large_groups_of_copies(spark):
+    text = " ".join(words(30, "copied"))
+    docs = spark.range(30_000).selectExpr("id as doc_id", f"if(id % 3 = 0, '{text} more', '{text}') as text")
+    joined = similarity_join(docs)
+    assert joined.links.collect() == [(0, 1, 26, 27)]
+    classes = joined.members.select("class_id", "class_size", "n_links").distinct().collect()
+    assert in_order(classes) == [(0, 10_000, 29_999), (1, 20_000, 29_999)]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = near_copies()
     docs = with_clashing_columns(documents(spark, rows))
@@ -93,6 +125,11 @@ def test_an_empty_table_stays_empty(spark):
     assert similarity_components(documents(spark, [])).collect() == []
 
 
+def test_the_join_of_an_empty_table_is_empty(spark):
+    joined = similarity_join(documents(spark, []))
+    assert joined.members.collect() == joined.links.collect() == []
+
+
 def test_a_long_path_and_a_large_star_become_components(spark, shuffles_only, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 600)
     path = random.Random(2).sample(range(-200, 200), 400)
