@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from partyframe.llm.corpus import packed
+from partyframe.llm.corpus import packed, stored
 from partyframe.llm.tasks import SLICE_BYTES, open_file
 from partyframe.llm.warc_records import RECORD_SCHEMA, parsed_records
 from partyframe.llm.warc_writer import FILE_TABLE
-from partyframe.plans.joins import lookup_join
+from partyframe.plans.joins import dimension_join, lookup_join, measured
 from partyframe.session import shuffle_partitions
 from partyframe.sources.files import Files
 
 # The records that hold what was captured. All others of a transaction accompany one of these.
 ANSWER_TYPES = ("response", "revisit", "resource")
 
+# A sound transaction has a handful of records. A faulty crawler may let millions name the same id.
+MAX_COMPANIONS = 128
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _HEADER_BYTES = 500
 
@@ -52,7 +55,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return names.repartition(shuffle_partitions(spark)).mapInArrow(read, RECORD_SCHEMA)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, max_companions: int = MAX_COMPANIONS) -> DataFrame:
     """One row per capture: `capture_id`, its `response`, and the arrays `requests` and `metadata`.
 
     Each holds whole rows of `records`, which need `record_id`, `record_type` and `concurrent_to`.
@@ -61,43 +64,58 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     response. Records whose response is missing form a capture without one. Repeated records count
     once, and records of other types or without an id belong to no capture.
 
+    Where more than `max_companions` records name the same id, they continue their capture in further
+    rows of about that many. Such a row has no response, and a label in `part`, which is otherwise null.
+
     The records are read more than once, so store them first if they are costly to make.
     """
     is_answer = F.col("record_type").isin(*ANSWER_TYPES)
     relevant = records.where(is_answer | F.col("record_type").isin("request", "metadata")).dropna(subset="record_id")
     named = F.array_compact(F.coalesce("concurrent_to", F.array()))
+    linked = packed(relevant.where(~is_answer), named=F.get(named, 0), link=F.coalesce(F.get(named, 0), "record_id"))
+    companions = _with_parts(linked, max_companions)
 
     # An id stands for its own answer, else for an answer that names it, else for what its request names.
     claims = (
         relevant.where(is_answer)
         .select(F.col("record_id").alias("capture_id"), F.posexplode(F.array_prepend(named, F.col("record_id"))))
-        .selectExpr("col as link", "least(pos, 1) as rank", "capture_id")
-        .union(relevant.where("record_type = 'request'").select("record_id", F.lit(2), F.get(named, 0)))
+        .selectExpr("col as link", "least(pos, 1) as rank", "capture_id", "null as part")
+        .union(companions.where("row.record_type = 'request'").selectExpr("row.record_id", "2", "named", "part"))
+    )
+    owners = claims.groupBy("link").agg(F.min(F.struct("rank", "capture_id", "part")).alias("owner"))
+    attached = lookup_join(companions, owners, ["link"], "left").selectExpr(
+        "row", "coalesce(owner.capture_id, link) as capture_id", "coalesce(part, owner.part) as part"
     )
-    owners = claims.groupBy("link").agg(F.min(F.struct("rank", "capture_id"))["capture_id"].alias("owner"))
-    companions = packed(relevant.where(~is_answer), link=F.coalesce(F.get(named, 0), "record_id"))
-    attached = companions.join(owners, "link", "left").select("row", F.coalesce("owner", "link").alias("capture_id"))
 
     def of_type(*types: str) -> Column:
         return F.when(F.col("row.record_type").isin(*types), F.col("row"))
 
-    answers = packed(relevant.where(is_answer), capture_id=F.col("record_id"))
-    return answers.union(attached).groupBy("capture_id").agg(
+    answers = packed(relevant.where(is_answer), capture_id=F.col("record_id"), part=F.lit(None))
+    captures = answers.union(attached).groupBy("capture_id", "part").agg(
         F.max(of_type(*ANSWER_TYPES)).alias("response"),
         F.sort_array(F.collect_set(of_type("request"))).alias("requests"),
         F.sort_array(F.collect_set(of_type("metadata"))).alias("metadata"),
     )
+    return captures.select("capture_id", "response", "requests", "metadata", "part")
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
     """Add `original`: for a revisit, the capture whose response holds its payload, if that is present."""
-    originals = captures.select(F.col("capture_id").alias("_link"), F.struct("*").alias("original"))
+    originals = captures.where("response is not null").selectExpr("capture_id as _link", "struct(*) as original")
     is_revisit = F.col("response.record_type").eqNullSafe("revisit") & F.col("response.refers_to").isNotNull()
     revisits = captures.where(is_revisit).withColumn("_link", F.col("response.refers_to"))
     resolved = lookup_join(revisits, originals, ["_link"], "left").drop("_link")
     return resolved.unionByName(captures.where(~is_revisit), allowMissingColumns=True)
 
 
+def _with_parts(companions: DataFrame, max_companions: int) -> DataFrame:
+    """Add `part`, which deals out the records of each `link` that has too many, and is null for all others."""
+    sizes = companions.groupBy("link").agg(F.ceil(F.count("*") / max_companions).alias("n_parts"))
+    sized = dimension_join(companions, measured(stored(sizes.where("n_parts > 1"))), ["link"], "left")
+    part = F.expr("if(n_parts > 1, xxhash64(link, pmod(xxhash64(row.record_id), n_parts)), null)")
+    return sized.withColumn("part", part).drop("n_parts")
+
+
 def _records_of_file(name: str) -> Iterator[list[dict]]:
     records, n_bytes = [], 0
     with open_file(name) as file:

@@ -103,3 +103,21 @@ def test_an_empty_table_gives_an_empty_archive_that_is_not_overwritten(spark, tm
     assert assemble_captures(read_records(spark, str(tmp_path / "a"))).collect() == []
     with pytest.raises(ValueError, match="exists"):
         write_archives(table(spark, PAGE_SCHEMA, []), str(tmp_path / "a"))
+
+
+def test_records_that_crowd_one_response_continue_it_in_bounded_rows(spark, shuffles_only):
+    # A made-up faulty crawl: all requests name one response, and each has a metadata record of its own.
+    rows = [("hot", "response", [], None), ("again", "revisit", [], "hot"), ("lone", "request", ["again"], None)]
+    rows += [(f"q{index}", "request", ["hot"], None) for index in [0, *range(300)]]
+    rows += [(f"m{index}", "metadata", [f"q{index}"], None) for index in range(300)]
+    records = table(spark, "record_id string, record_type string, concurrent_to array<string>, refers_to string", rows)
+    captures = with_originals(assemble_captures(records, max_companions=20)).collect()
+
+    first_rows = {row.capture_id: row for row in captures if row.part is None}
+    further = [row for row in captures if row.part is not None]
+    assert len(captures) == len(further) + 2 and first_rows["again"].original.response.record_id == "hot"
+    assert [request.record_id for request in first_rows["again"].requests] == ["lone"]
+    assert sorted(int(request.record_id[1:]) for row in further for request in row.requests) == list(range(300))
+    for row in further:
+        assert (row.capture_id, row.response) == ("hot", None) and len(row.requests) <= 40
+        assert [note.concurrent_to for note in row.metadata] == [[request.record_id] for request in row.requests]
