@@ -41,6 +41,11 @@ def unpacked(frame: DataFrame, *added: str) -> DataFrame:
     return frame.selectExpr(*[f"row.{quoted(name)}" for name in own], *added)
 
 
+def row_identity(docs: DataFrame) -> Column:
+    """A hash of `doc_id` and, if the table has it, `text`. By it, rows with a null or shared id spread like others."""
+    return F.xxhash64("doc_id", "text") if "text" in docs.columns else F.xxhash64("doc_id")
+
+
 def tie_breaker(frame: DataFrame) -> Column:
     """A hash of a `packed` row. Sorting by it last makes a repeated task repeat its order."""
     unhashable = ("map<", "variant")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partyframe.llm.corpus import packed, tie_breaker, unpacked, word_count
+from partyframe.llm.corpus import packed, row_identity, tie_breaker, unpacked, word_count
 from partyframe.plans.storage import checkpointed, checkpointed_with
 
 # Each Spark job tests all midpoints that this many steps of the bisection could ask for.
@@ -73,7 +73,7 @@ def mix_sources(
         docs,
         # As a struct, a null source matches itself.
         origin=F.struct(F.col("source").alias("source")),
-        block=F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n_blocks)),
+        block=F.pmod(F.xxhash64(F.lit(seed), row_identity(docs)), F.lit(n_blocks)),
         n_tokens=F.greatest(counted.cast("long"), F.lit(0)),
     )
     blocks = checkpointed(rows.groupBy("origin", "block").agg(F.sum("n_tokens").alias("block_tokens")))

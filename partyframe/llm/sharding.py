@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partyframe.functions.columns import array_sql
-from partyframe.llm.corpus import packed, tie_breaker, unpacked
+from partyframe.llm.corpus import packed, row_identity, tie_breaker, unpacked
 from partyframe.plans.storage import checkpointed
 from partyframe.session import shuffle_partitions
 
@@ -38,8 +38,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, n_partiti
 
     Shard sizes differ by at most one row. The same rows, `seed` and `n_partitions` (by default the
     session's shuffle partitions) give the same result. Texts pass unchanged, null ones too. Rows
-    with a null or repeated id each get a slot of their own, but tend to share a shard. With fewer
-    rows than shards, some shards stay empty.
+    with a null or shared id are shuffled like any other. Those equal in both id and text each get a
+    slot of their own, but lie side by side. With fewer rows than shards, some shards stay empty.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")
@@ -49,7 +49,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, n_partiti
     n_parts = math.ceil(n_partitions / n_shards)
 
     source = F.pmod(_random("source", seed), F.lit(n_sources)).cast("int")
-    rows = packed(docs).withColumns({"source": source, "lot": _random("first order", seed)})
+    identified = packed(docs, identity=row_identity(docs))
+    rows = identified.withColumns({"source": source, "lot": _random("first order", seed)})
     lots = checkpointed(rows.select("source", "lot"))
     sizes = _counts(lots, "source", n_sources)
     cuts = checkpointed(_cuts(lots, communication_matrix(spark, sizes, n_shards, seed)))
@@ -58,7 +59,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, n_partiti
         part = F.col("target") * n_parts + F.pmod(F.xxhash64("lot"), F.lit(n_parts)).cast("int")
         return _with_target(frame, cuts, n_shards).withColumn("part", part)
 
-    # Rows with the same id have the same lot and cannot be cut apart. Counting lets them run over into the next shard.
+    # Repeated rows have the same lot and cannot be cut apart. Counting lets them run over into the next shard.
     arrivals = _counts(routed(lots), "part", n_shards * n_parts)
     second_order = Window.partitionBy("part").orderBy(_random("second order", seed), tie_breaker(rows))
     earlier = F.expr(array_sql(accumulate(arrivals, initial=0), "bigint"))[F.col("part")]
@@ -109,7 +110,7 @@ def communication_matrix(spark: SparkSession, sizes: Sequence[int], n_targets: i
 
 
 def _random(purpose: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(f"{purpose} {seed}"), "row.doc_id")
+    return F.xxhash64(F.lit(f"{purpose} {seed}"), "identity")
 
 
 def _start_sql(target: str, n_rows: int, n_targets: int) -> str:

@@ -90,3 +90,10 @@ def test_an_empty_table_gives_an_empty_mixture(spark):
 def test_impossible_targets_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):
         MixingTarget(**settings)
+
+
+def test_rows_without_an_id_do_not_meet_in_one_task(spark, shuffles_only):
+    docs = spark.range(4000).selectExpr("bigint(null) as doc_id", "string(id) as text", "'web' as source")
+    tasks = mix_sources(docs).documents.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 4000 and max(sizes) < 1000

@@ -80,3 +80,11 @@ def test_each_shard_is_written_to_its_own_folder(spark, tmp_path):
 def test_no_shards_are_refused(spark):
     with pytest.raises(ValueError, match="n_shards"):
         shuffle_into_shards(documents(spark, []), 0)
+
+
+def test_rows_with_a_null_or_shared_id_spread_over_all_shards(spark):
+    docs = spark.range(6000).selectExpr("array(null, 7, id)[int(id % 3)] as doc_id", "string(id) as text")
+    rows = shuffle_into_shards(docs, 5).collect()
+    assert_exact_shards(rows, 5)
+    for doc_id in (None, 7):
+        assert all(330 < sum(row.doc_id == doc_id and row.shard == shard for row in rows) < 470 for shard in range(5))
