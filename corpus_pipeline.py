@@ -14,7 +14,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partyframe.llm.corpus import packed, stored, unpacked, word_count
+from partyframe.llm.corpus import packed, row_identity, stored, unpacked, word_count
 from partyframe.llm.exact_dedup import drop_exact_duplicates
 from partyframe.llm.jaccard import drop_near_duplicates
 from partyframe.llm.mixing import mix_sources
@@ -47,7 +47,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_by_temperature(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources within the corpus's own size. A document has one row for each time it is used."""
     # Packed, the rows keep even those columns whose names the mixture uses.
-    carried = packed(docs, doc_id=docs["doc_id"], source=docs["source"])
+    carried = packed(docs, doc_id=row_identity(docs), source=docs["source"])
     return unpacked(mix_sources(carried, tokens=word_count("row.text")).documents)
 
 
