@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from partyframe.jobs import evaluation, intersection, modelling, preparation, reports
 from partyframe.jobs.config import JobConfig
 from partyframe.operators.alignment import JointTable
+from partyframe.operators.fitted import Transformer
 from partyframe.session import EXACT_NAMES, child_session
 
 JOBS: dict[str, Callable[[SparkSession, JobConfig], dict[str, Any]]] = {
@@ -38,14 +39,18 @@ _log = logging.getLogger(__name__)
 
 
 def run_job(
-    spark: SparkSession, task_config: Mapping[str, Any], aligned: Mapping[str, JointTable] | None = None
+    spark: SparkSession,
+    task_config: Mapping[str, Any],
+    aligned: Mapping[str, JointTable] | None = None,
+    on_fit: Callable[[Transformer], None] | None = None,
 ) -> dict[str, Any]:
     """Run the job that `task_type` names and return its result. A faulty request is a ValueError.
 
     The job has a session of its own, so its settings never reach the caller's. A workflow that has
     the joint table of an input field at hand can pass it in `aligned`, to spare reading and joining.
+    `on_fit` gets what a preparation job has fitted, to apply it without reading the delivered files.
     """
-    config = JobConfig(task_config, aligned=aligned)
+    config = JobConfig(task_config, aligned=aligned, on_fit=on_fit)
     task_type = config.text("task_type")
     if task_type not in JOBS:
         raise ValueError(f"unknown task_type {task_type!r}; the known ones are {sorted(JOBS)}")

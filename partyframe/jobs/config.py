@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from partyframe.operators.alignment import JointTable
+from partyframe.operators.fitted import Transformer
 
 
 class JobConfig:
@@ -14,12 +15,19 @@ class JobConfig:
 
     `aligned` holds the joint table of any input field that the caller has at hand already, and
     `quarantined` counts the records of each party that reading the inputs has set aside.
+    A preparation job hands its fitted transformer to `on_fit` once its files are delivered.
     """
 
-    def __init__(self, values: object, what: str = "task_config", aligned: Mapping[str, JointTable] | None = None):
+    def __init__(
+        self,
+        values: object,
+        what: str = "task_config",
+        aligned: Mapping[str, JointTable] | None = None,
+        on_fit: Callable[[Transformer], None] | None = None,
+    ):
         if not isinstance(values, Mapping):
             raise ValueError(f"{what} must be an object")
-        self._values, self.aligned = values, aligned or {}
+        self._values, self.aligned, self.on_fit = values, aligned or {}, on_fit
         self.quarantined: Counter[str] = Counter()
 
     def has(self, name: str) -> bool:

@@ -56,6 +56,8 @@ def prepare[T: Transformer](
         shares = {party: joint.part(party, fitted.transform) for party in inputs}
         written = deliver_tables(delivery, shares, outputs, file_format)
         further = also_deliver(fitted, joint, delivery)
+    if config.on_fit:
+        config.on_fit(fitted)
     report = {"output_paths": outputs, columns_field: columns, "output_rows": written, "parties": list(inputs)}
     return fitted, report | further
 

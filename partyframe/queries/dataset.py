@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, reduce
 from typing import Any
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from partyframe.jobs.catalog import run_job
 from partyframe.operators.alignment import JointTable, align
+from partyframe.operators.fitted import Transformer
 from partyframe.operators.parties import Party
 from partyframe.plans.storage import new_work_folder
 from partyframe.session import for_each
@@ -90,11 +91,12 @@ class Dataset:
         task_type: str,
         parties: Sequence[str] = MODEL_PARTIES,
         aligned: Mapping[str, JointTable] | None = None,
+        on_fit: Callable[[Transformer], None] | None = None,
         **settings: Any,
     ) -> dict[str, Any]:
         """Run a job over the files of these parties, or over their joint tables where these are `aligned`."""
         matching = self.matching(parties) if parties else {}
-        return run_job(self.spark, {"task_type": task_type, **matching, **settings}, aligned)
+        return run_job(self.spark, {"task_type": task_type, **matching, **settings}, aligned, on_fit)
 
     def csv_files(self, files: Mapping[str, tuple[str, Mapping[str, str]]]) -> dict[str, DataFrame]:
         """The typed records of each party's file in `party_lines`, given its name and its columns' types."""

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partyframe.functions.columns import array_sql, numeric_columns, quoted
 from partyframe.jobs.tables import deliver_tables
+from partyframe.operators.alignment import align
 from partyframe.operators.binning import fit_quantile_bins
 from partyframe.operators.encoding import HOT_SUFFIX, fit_label_encoder
 from partyframe.operators.filling import fit_filler
+from partyframe.operators.fitted import Transformer
 from partyframe.operators.scaling import fit_minmax_scaler, fit_standard_scaler
 from partyframe.plans.joins import dimension_join, measured
 from partyframe.queries.dataset import LABEL_PARTY, MODEL_PARTIES, PROFILE_COLUMNS, USAGE_COLUMNS, Dataset
@@ -153,17 +155,26 @@ def _run(data: Dataset, task_type: str, parties: Sequence[str], **settings: Any)
     return data.run(task_type, parties, **paths, **settings)
 
 
+def _fitted_by(data: Dataset, task_type: str, parties: Sequence[str], **settings: Any) -> Transformer:
+    fits: list[Transformer] = []
+    _run(data, task_type, parties, on_fit=fits.append, **settings)
+    return fits[0]
+
+
 def _transformed(data: Dataset, task_type: str, columns: list[str]) -> DataFrame:
-    return data.delivered(_run(data, task_type, MODEL_PARTIES, columns=columns)["output_paths"]).select("uid", *columns)
+    """Run a job, and apply its fit to only these columns. That spares parsing the wide files that it delivered."""
+    fitted = _fitted_by(data, task_type, MODEL_PARTIES, columns=columns)
+    return fitted.transform(data.joint().frame.select("uid", *columns))
 
 
 def _indicators(data: Dataset, parties: Sequence[str], key: str, columns: list[str], **settings: Any) -> DataFrame:
-    """Run one-hot encoding and fold the delivered columns, which depend on the data, into two arrays."""
-    result = _run(data, "onehot_encoder", parties, columns=columns, **settings)
-    groups = [result["new_columns"][column] for column in columns]
+    """Run one-hot encoding and fold the new columns, which depend on the data, into two arrays."""
+    encoder = _fitted_by(data, "onehot_encoder", parties, columns=columns, **settings)
+    categories = align(data.parties(parties)).frame.select(key, *columns)
+    groups = [encoder.indicator_names(column) for column in columns]
     values = [f"array({', '.join(map(quoted, names))})::array<double>" for names in groups]
     with exact_column_names(data.spark):
-        folded = data.delivered(result["output_paths"]).selectExpr(key, *values).toDF(key, *columns)
+        folded = encoder.transform(categories).selectExpr(key, *values).toDF(key, *columns)
     hot = [
         f"get({array_sql(names, 'string')}, int(array_position({column}, 1D)) - 1)"
         for column, names in zip(columns, groups)

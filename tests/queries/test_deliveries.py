@@ -7,7 +7,7 @@ import pytest
 
 from partyframe.models.registry import registered_model
 from partyframe.models.store import load_model
-from partyframe.queries import intersection, modelling, party_files, workflows
+from partyframe.queries import intersection, modelling, party_files, preparation, workflows
 from tests.support import read_csv_folder, visible_and_drafts
 
 
@@ -25,6 +25,14 @@ def run(spark, data_root):
     return run_query
 
 
+def records_by_key(folder, step):
+    """The CSV records that both parties got from a step, side by side."""
+    files = [read_csv_folder(folder / party / step) for party in ("party_a", "party_b")]
+    first, second = ({record["uid"]: record for record in records} for records in files)
+    assert first.keys() == second.keys() and len(first) == len(files[0]) == len(files[1])
+    return {key: record | second[key] for key, record in first.items()}
+
+
 def test_sorted_files_hold_each_row_at_its_position(run):
     rows, folder = run(intersection.psi_sorted_positions)
     for party, row_number in {"party_a": "a_row", "party_b": "b_row"}.items():
@@ -42,6 +50,29 @@ def test_a_split_gives_no_party_a_foreign_column_and_counts_records(run):
         assert {report["owners"][name] for name in records[0] if name != "uid"} == {party}
 
 
+@pytest.mark.parametrize(
+    "task_type",
+    ["standard_scaler", "minmax_scaler", "label_encoder", "equal_width_binning", "quantile_binning", "fillna"],
+)
+def test_a_preparation_job_delivers_the_values_that_it_returns(run, task_type):
+    rows, folder = run(getattr(preparation, f"{task_type}_job"))
+    records = records_by_key(folder, task_type)
+    assert len(records) == len(rows) > 0
+    for row in rows:
+        fields = [records[row.uid][name] for name in row.__fields__[1:]]
+        assert tuple(float(field) if field else None for field in fields) == row[1:]
+
+
+def test_one_hot_encoding_delivers_the_indicators_that_it_returns(run):
+    rows, folder = run(preparation.onehot_encoder_job)
+    records, prefixes = records_by_key(folder, "onehot_encoder"), ("gender_", "city_", "education_", "occupation_")
+    names = [name for name in records[rows[0].uid] if name.startswith(prefixes) and name != "education_years"]
+    assert len(records) == len(rows)
+    for row in rows:
+        assert [float(records[row.uid][name]) for name in names] == row.indicators
+        assert [name for name, value in zip(names, row.indicators) if value] == row.hot_columns
+
+
 def test_the_whole_workflow_leaves_every_step_behind_and_predictions_for_one_party(run):
     (summary,), folder = run(workflows.workflow_end_to_end)
     assert visible_and_drafts(folder) == ["evaluation.json", "party_a", "party_b", "statistics.json"]
